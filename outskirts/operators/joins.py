@@ -67,16 +67,16 @@ def salted_join(
     The salt is a hash of the whole row, so a retried task sends every row to the same place again.
     """
     heaviest = heavy_keys(rows, keys, HOT_KEY_ROWS.of(rows)).orderBy(F.desc("n_parts")).limit(MAX_SALTED_KEYS)
-    hot, n_hot = checkpoint_counted(heaviest)
+    hot, n_hot = checkpoint_counted(heaviest.withColumnRenamed("n_parts", "n_salts"))
     if not n_hot:
         return _join(rows, table, keys, how, where)
 
     def salted(frame: DataFrame, salt: Column) -> DataFrame:
         return frame.join(F.broadcast(hot), list(keys), "left").select(*frame.columns, salt.alias("salt"))
 
-    n_parts = F.coalesce("n_parts", F.lit(1))
-    rows = salted(rows, F.pmod(F.xxhash64(*rows.columns), n_parts))
-    table = salted(table, F.explode(F.sequence(F.lit(0), n_parts - 1)))
+    n_salts = F.coalesce("n_salts", F.lit(1))
+    rows = salted(rows, F.pmod(F.xxhash64(*rows.columns), n_salts))
+    table = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return _join(rows, table, [*keys, "salt"], how, where).drop("salt")
 
 

@@ -117,9 +117,13 @@ class CenterLoads(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, centers: DataFrame) -> None:
         super().__init__(spark, folder)
-        self.centers = centers
+        self.centers, self.n_centers = checkpoint_counted(centers)
         self.table = SnapshotTable(spark, f"{folder}/loads", "center_id bigint, n_points bigint, radius double")
 
+    @property
+    def is_finished(self) -> bool:
+        return not self.n_centers
+
     def transform(self, stream: DataFrame) -> DataFrame:
         return deduplicate(usable_points(stream), "point_id")
 
