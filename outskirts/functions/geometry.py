@@ -20,6 +20,8 @@ MAX_COORDINATE = 1e9
 # Up to here, doubles tell adjacent cell indexes apart with room to spare.
 MAX_CELL_INDEX = 2.0**48
 
+POINT_COLUMNS = ("point_id", "x", "y")
+
 BOX_COLUMNS = ("min_x", "max_x", "min_y", "max_y")
 
 

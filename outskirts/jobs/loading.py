@@ -13,7 +13,7 @@ from outskirts.operators.kcenter import bucket_by_hash
 from outskirts.operators.outliers import exact_outliers
 from outskirts.sources.lines import bad_lines, good_lines, parse_point_lines, read_point_lines, reject_bad_lines
 from outskirts.sources.results import publish
-from outskirts.sources.scratch import cached
+from outskirts.sources.scratch import cached, with_partitions
 
 
 class LoadedFiles(NamedTuple):
@@ -44,9 +44,7 @@ def load_point_files(
     `min_partitions` files; a large input keeps the higher number that its size calls for.
     """
     require_count("L", min_partitions, 1)
-    lines = read_point_lines(spark, path)
-    if lines.rdd.getNumPartitions() < min_partitions:
-        lines = lines.repartition(min_partitions, "line_id")
+    lines = with_partitions(read_point_lines(spark, path), min_partitions)
     with cached(parse_point_lines(lines)) as parsed:
         if strict:
             reject_bad_lines(parsed)

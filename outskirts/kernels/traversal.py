@@ -1,4 +1,4 @@
-"""Farthest-first traversal of one slice of points."""
+"""Farthest-first traversal of the points that one task holds."""
 
 from __future__ import annotations
 
@@ -13,31 +13,34 @@ from outskirts.kernels.distances import coordinates
 PICK_FIELDS = "rank bigint, gap double, squared_radius double"
 
 
-def traverse(points: pa.Table, k: int, order: Sequence[str], n_hidden: int = 0) -> pa.Table:
+def traverse(points: pa.Table, k: int, order: Sequence[str], guess: pa.Table | None = None) -> pa.Table:
     """Up to `k` picks with `PICK_FIELDS`. The start and all ties go to the first point by `order`.
 
-    The first `n_hidden` rows take part, and win against copies of themselves, but are left out of the result.
+    The points of a `guess` take part, and win against their own copies, but are left out of the result.
     """
-    rows = np.lexsort([points[name].to_numpy() for name in reversed(order)])
-    x, y = (axis[rows] for axis in coordinates(points))
-    squared = np.full(len(rows), np.inf)
-    picks, gaps = [], []
-    while len(picks) < min(k, len(rows)) and squared[farthest := squared.argmax()] > 0:
-        picks.append(rows[farthest])
-        gaps.append(squared[farthest])
-        dx, dy = x - x[farthest], y - y[farthest]
-        np.minimum(squared, dx * dx + dy * dy, out=squared)
-    picks, gaps = np.array(picks, np.int64), np.array([*gaps, squared.max(initial=0.0)])
-    added = {"rank": np.arange(1, len(picks) + 1), "gap": gaps[:-1], "squared_radius": gaps[1:]}
-    picked = points.take(picks)
-    return pa.table({**dict(zip(picked.column_names, picked.columns)), **added}).filter(picks >= n_hidden)
-
-
-def challenge(points: pa.Table, guess: pa.Table, k: int, order: Sequence[str]) -> pa.Table:
-    """Those of `points` that get picked when they are traversed together with the picks in `guess`."""
-    if guess.num_rows:
+    n_guessed = guess.num_rows if guess else 0
+    if n_guessed:
         points = pa.concat_tables([guess.select(points.column_names).cast(points.schema), points])
-    return traverse(points, k, order, n_hidden=guess.num_rows)
+    rows = np.lexsort([points[name].to_numpy() for name in reversed(order)])
+    x, y = coordinates(points)
+    picks = [(rows[row], *fields) for row, *fields in _picks(x[rows], y[rows], k)]
+    return _with_fields(points, [pick for pick in picks if pick[0] >= n_guessed])
+
+
+def traverse_groups(
+    batches: Iterable[pa.RecordBatch], k: int | str, by: Sequence[str], n_extra: int
+) -> Iterator[pa.RecordBatch]:
+    """Traverse each group of rows sorted by group and order, for `k` picks, a number or a column, and `n_extra`."""
+    for points in _whole_groups(batches, by):
+        x, y = coordinates(points)
+        starts = _group_starts(points, by)
+        limits = points[k].to_numpy()[starts].tolist() if isinstance(k, str) else [k] * len(starts)
+        picks = [
+            (start + row, *fields)
+            for start, end, limit in zip(starts, [*starts[1:], len(x)], limits)
+            for row, *fields in _picks(x[start:end], y[start:end], limit + n_extra)
+        ]
+        yield from _with_fields(points, picks).to_batches()
 
 
 def slices(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
@@ -51,3 +54,49 @@ def slices(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]
             held, n_held = [], 0
     if n_held:
         yield pa.Table.from_batches(held)
+
+
+def _picks(x: np.ndarray, y: np.ndarray, k: int) -> Iterator[tuple[int, int, float, float]]:
+    """The row and the `PICK_FIELDS` of each pick."""
+    squared, dx, dy = np.full(len(x), np.inf), np.empty(len(x)), np.empty(len(x))
+    row, gap = 0, np.inf
+    for rank in range(1, min(k, len(x)) + 1):
+        np.square(np.subtract(x, x[row], out=dx), out=dx)
+        np.square(np.subtract(y, y[row], out=dy), out=dy)
+        farthest = np.minimum(squared, np.add(dx, dy, out=dx), out=squared).argmax()
+        yield row, rank, gap, squared[farthest]
+        row, gap = farthest, squared[farthest]
+        if not gap:
+            return
+
+
+def _with_fields(points: pa.Table, picks: Sequence[tuple]) -> pa.Table:
+    fields = np.array(picks, [("row", "i8"), ("rank", "i8"), ("gap", "f8"), ("squared_radius", "f8")])
+    picked = points.take(fields["row"])
+    for name in fields.dtype.names[1:]:
+        picked = picked.append_column(name, [fields[name]])
+    return picked
+
+
+def _group_starts(rows: pa.Table | pa.RecordBatch, by: Sequence[str]) -> np.ndarray:
+    is_start = np.arange(rows.num_rows) == 0
+    for name in by:
+        values = np.asarray(rows[name])
+        is_start[1:] |= values[1:] != values[:-1]
+    return np.flatnonzero(is_start)
+
+
+def _whole_groups(batches: Iterable[pa.RecordBatch], by: Sequence[str]) -> Iterator[pa.Table]:
+    """Cut sorted batches anew, so that no group is split. Holds one batch and one unfinished group."""
+    held = []
+    for batch in filter(len, batches):
+        last_start = _group_starts(batch, by)[-1]
+        if last_start:
+            yield pa.Table.from_batches([*held, batch[:last_start]])
+            held = []
+        elif held and any(batch[name][0] != held[0][name][0] for name in by):
+            yield pa.Table.from_batches(held)
+            held = []
+        held.append(batch[last_start:])
+    if held:
+        yield pa.Table.from_batches(held)

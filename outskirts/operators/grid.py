@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from outskirts.arguments import Share, require_count, require_distance, require_share
 from outskirts.functions.counting import reaches_share, total
 from outskirts.functions.geometry import Distance, cell_of, cell_side
+from outskirts.functions.sweeps import each
 from outskirts.operators.joins import lookup
 from outskirts.operators.ranking import top
 
@@ -53,16 +54,19 @@ def count_around(targets: DataFrame, spread: DataFrame, by: Sequence[str] = ())
 
     A block has a fixed number of cells, so no join key is hot, however the points are distributed.
     """
+
+    def within(steps: int) -> Column:
+        return F.expr(f"other_i between i - {steps} and i + {steps} and other_j between j - {steps} and j + {steps}")
+
     blocks = {f"block_{axis}": F.shiftright(axis, BLOCK_BITS) for axis in "ij"}
-    steps = F.greatest(*(F.abs(F.col(axis) - F.col(f"other_{axis}")) for axis in "ij"))
     keys = [*by, *BLOCK_KEYS]
     others = spread.withColumnsRenamed({key: f"other_{key}" for key in keys}).hint("merge")
-    meet = [*(F.col(key) == F.col(f"other_{key}") for key in keys), steps <= 3]
+    meet = [*(F.col(key) == F.col(f"other_{key}") for key in keys), within(3)]
     return (
         targets.withColumns(blocks)
         .join(others, meet, "left")
         .groupBy(*BLOCK_KEYS, *targets.columns)
-        .agg(total("other_size", steps <= 1).alias("n3"), total("other_size").alias("n7"))
+        .agg(total("other_size", within(1)).alias("n3"), total("other_size").alias("n7"))
         .drop(*BLOCK_KEYS)
     )
 
@@ -133,8 +137,7 @@ def bounds_sweep(points: DataFrame, distances: Sequence[float], limits: Sequence
         require_distance("D", distance)
     for limit in limits:
         require_count("M", limit, 0)
-    each_d = F.explode(F.lit(sorted(set(distances))).cast("array<double>")).alias("d")
-    each_m = F.explode(F.lit(sorted(set(limits))).cast("array<bigint>")).alias("m")
+    each_d, each_m = each(distances, "double").alias("d"), each(limits).alias("m")
     cells = neighborhoods(cell_sizes(points.select("x", "y", each_d), F.col("d"), ["d"]), ["d"])
     no_cells = points.sparkSession.range(1, numPartitions=1).select(each_d)
     return (

@@ -11,18 +11,21 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from outskirts.arguments import require_count, require_share
-from outskirts.functions.geometry import MAX_CELL_INDEX, bounding_box, cell_of, squared_distance
+from outskirts.functions.counting import total
+from outskirts.functions.geometry import MAX_CELL_INDEX, POINT_COLUMNS, bounding_box, cell_of, squared_distance
+from outskirts.functions.sweeps import each
 from outskirts.limits import BROADCAST_ROWS
 from outskirts.operators.grid import neighborhoods
 from outskirts.operators.joins import lookup, union_all
-from outskirts.operators.neighbors import BINS_IN_REACH, join_sparse
+from outskirts.operators.neighbors import BINS_IN_REACH, join_sparse, locations
 from outskirts.operators.ranking import top, top_per_group
-from outskirts.sources.scratch import checkpoint
+from outskirts.sources.scratch import checkpoint, with_partitions
 
 # The rank of an estimated quantile is off by at most one part in this many.
 QUANTILE_ACCURACY = 10_000
@@ -63,87 +66,108 @@ def _extent(points: DataFrame) -> Row:
     return points.agg(F.count("*").alias("n_points"), *bounding_box()).first()
 
 
+class _Ladder(NamedTuple):
+    """The thin cells, those with at most M points in their 3x3 cells, of the levels from `low` to `high`."""
+
+    thin_cells: DataFrame
+    n_thin_cells: int
+    low: int
+    high: int
+    sets_enough_apart: bool
+
+
 def _largest_reaches(points: DataFrame, extent: Row, m: int, n_wanted: int) -> DataFrame:
     """At least `n_wanted` points, or all, with their `squared_reach`; the first `n_wanted` are among them."""
-    points = points.select("point_id", "x", "y")
+    points = points.select(*POINT_COLUMNS)
     if extent.n_points <= m:
-        return points.limit(0).withColumn("squared_reach", F.lit(0.0))
-    thin_cells, level, top_level, is_proven = _thin_cells(points, extent, m, min(n_wanted, extent.n_points))
-    if is_proven:
-        in_cells = points.withColumns(cell_of(2.0**level))
-        candidates = lookup(in_cells, thin_cells.where(F.col("level") == level), ["i", "j"], "semi")
-        return _measure(_with_search_level(candidates, thin_cells, level, top_level), points, m)
+        return _with_no_reach(points.limit(0))
+    ladder = _descend(points, extent, m, min(n_wanted, extent.n_points))
+    in_cells, sites = points.withColumns(cell_of(2.0**ladder.low)), checkpoint(locations(points))
+    if ladder.sets_enough_apart:
+        lowest = ladder.thin_cells.where(F.col("level") == ladder.low)
+        candidates = lookup(in_cells, lowest, ["i", "j"], "semi", table_rows=ladder.n_thin_cells)
+        return _measure(_with_search_level(candidates, ladder), sites, m)
 
     # No grid sets enough points apart, so most of them lie in heaps of more than M, where the reach is 0.
-    heaps = checkpoint(points.groupBy("x", "y").count().where(F.col("count") > m))
-    candidates = lookup(points, heaps, ["x", "y"], "anti").withColumns(cell_of(2.0**level))
-    heaped = lookup(points, heaps, ["x", "y"], "semi").withColumn("squared_reach", F.lit(0.0))
-    return _measure(_with_search_level(candidates, thin_cells, level, top_level), points, m).unionByName(heaped)
+    heaps = sites.where(F.col("weight") > m).select("x", "y")
+    measured = _measure(_with_search_level(lookup(in_cells, heaps, ["x", "y"], "anti"), ladder), sites, m)
+    return measured.unionByName(_with_no_reach(lookup(points, heaps, ["x", "y"], "semi")))
 
 
-def _thin_cells(points: DataFrame, extent: Row, m: int, n_wanted: int) -> tuple[DataFrame, int, int, bool]:
-    """Search for the coarsest level at which `n_wanted` points have at most M points in their 7x7 cells.
+def _descend(points: DataFrame, extent: Row, m: int, n_wanted: int) -> _Ladder:
+    """Go down to the coarsest level at which `n_wanted` points have at most M points in their 7x7 cells.
 
     Their reach is over 3 sides, while any point with more than M in its 3x3 cells has a reach under 2√2 sides.
-    So the wanted points lie in thin cells, those with `n3 <= M`. Returns the thin cells of all levels seen,
-    the level found or else the finest possible one, the top level, and whether the search succeeded.
+    So the wanted points lie in the thin cells of that level. If there is none, stop at the finest possible one.
     """
     span = max(extent.max_x - extent.min_x, extent.max_y - extent.min_y)
     magnitude = max(-extent.min_x, extent.max_x, -extent.min_y, extent.max_y)
     finest = max(math.frexp(magnitude / MAX_CELL_INDEX)[1], LOWEST_LEVEL)
-    top_level = max(math.frexp(span)[1], finest) if span else finest
-    # Evenly spread points would be set apart after this many halvings; clustered ones need more.
+    high = max(math.frexp(span)[1], finest) if span else finest
+    # Evenly spread points would be set apart after this many halvings; clustered ones may need more.
     n_levels = math.ceil(math.log(extent.n_points / (m + 1), 4)) + 5
-    high, step, seen = top_level, 3, []
+    seen, levels = [], []
     while True:
         low = max(high - n_levels + 1, finest)
         base = points.withColumns(cell_of(2.0**low)).groupBy("i", "j").agg(F.count("*").alias("size"))
-        cells = _ancestors(base, low, high).groupBy("level", "i", "j").agg(F.sum("size").alias("size"))
-        thin = checkpoint(neighborhoods(cells, ["level"]).where(F.col("n3") <= m))
-        seen.append(thin.select("level", "i", "j"))
-        apart = thin.where(F.col("n7") <= m).groupBy("level").agg(F.sum("size").alias("n")).collect()
-        proven = [row.level for row in apart if row.n >= n_wanted]
-        if proven or low == finest:
-            return union_all(seen), max(proven, default=finest), top_level, bool(proven)
-        high, n_levels, step = low - 1, step, 2 * step
+        cells = _ancestors(base, low, range(low, high + 1)).groupBy("level", "i", "j").agg(total("size").alias("size"))
+        seen.append(checkpoint(neighborhoods(cells, ["level"]).where(F.col("n3") <= m)))
+        measures = F.count("*").alias("n_cells"), total("size", F.col("n7") <= m).alias("n_apart")
+        levels += seen[-1].groupBy("level").agg(*measures).collect()
+        enough = [row.level for row in levels if row.n_apart >= n_wanted]
+        if enough or low == finest:
+            break
+        high, n_levels = low - 1, 2 ** max(1, len(seen) - 1)
+    low = max(enough, default=finest)
+    levels = [row for row in levels if row.level >= low]
+    return _Ladder(
+        thin_cells=union_all(seen).where(F.col("level") >= low).select("level", "i", "j"),
+        n_thin_cells=sum(row.n_cells for row in levels),
+        low=low,
+        high=max((row.level for row in levels), default=low),
+        sets_enough_apart=bool(enough),
+    )
 
 
-def _ancestors(cells: DataFrame, low: int, high: int) -> DataFrame:
-    """Repeat rows whose `i` and `j` are at level `low` with their cell at every `level` up to `high`."""
-    repeated = cells.withColumn("level", F.explode(F.lit(list(range(low, high + 1)))))
-    return repeated.withColumns({axis: F.expr(f"shiftright({axis}, level - ({low}))") for axis in "ij"})
+def _ancestors(cells: DataFrame, own_level: int, levels: Sequence[int]) -> DataFrame:
+    """Repeat rows whose `i` and `j` are at `own_level`, with their cell at each `level` of `levels`."""
+    repeated = cells.withColumn("level", each(levels, "int"))
+    return repeated.withColumns({axis: F.expr(f"shiftright({axis}, level - ({own_level}))") for axis in "ij"})
 
 
-def _with_search_level(candidates: DataFrame, thin_cells: DataFrame, low: int, high: int) -> DataFrame:
-    """Give each candidate the finest `level` whose 3x3 cells hold it and M others: its reach is under 3 sides."""
-    marked = thin_cells.where(F.col("level") >= low).withColumn("is_thin", F.lit(True))
-    ancestors = lookup(_ancestors(candidates, low, high), marked, ["level", "i", "j"], "left")
-    return checkpoint(ancestors.groupBy("point_id", "x", "y").agg((F.count("is_thin") + low).alias("level")))
+def _with_search_level(candidates: DataFrame, ladder: _Ladder) -> DataFrame:
+    """Give each candidate a `level` just above those at which its cell is thin: its reach is under 3 sides."""
+    above = _ancestors(candidates, ladder.low, range(ladder.low + 1, ladder.high + 2))
+    coarser = ladder.thin_cells.where(F.col("level") > ladder.low)
+    thin_at = lookup(above, coarser, ["level", "i", "j"], "semi", table_rows=ladder.n_thin_cells)
+    thin_at = thin_at.unionByName(candidates.withColumn("level", F.lit(ladder.low)))
+    return checkpoint(thin_at.groupBy(*POINT_COLUMNS).agg((F.max("level") + 1).alias("level")))
 
 
-def _measure(candidates: DataFrame, points: DataFrame, m: int) -> DataFrame:
-    """The exact `squared_reach` of each candidate, from the points within three sides of its level."""
+def _measure(candidates: DataFrame, sites: DataFrame, m: int) -> DataFrame:
+    """The exact `squared_reach` of each candidate, from the locations within three sides of its level."""
     sizes = sorted(candidates.groupBy("level").count().collect(), reverse=True)
     if not sizes:
-        return points.limit(0).withColumn("squared_reach", F.lit(0.0))
+        return _with_no_reach(candidates.select(*POINT_COLUMNS))
+    # A reach is decided by the nearest M + 1 points, so further copies of one location change nothing.
+    copy = F.explode(F.sequence(F.lit(1), F.least("weight", F.lit(m + 1)))).alias("copy")
+    neighbors = with_partitions(sites).select("x", "y", copy)
     # The coarse levels have few candidates. Broadcasting these spares a shuffle of all points per level.
-    budget = BROADCAST_ROWS.of(points) // BINS_IN_REACH
+    budget = BROADCAST_ROWS.of(sites) // BINS_IN_REACH
     n_coarse = sum(size <= budget for size in accumulate(size for _, size in sizes))
     pairs = []
     for part in filter(None, (sizes[:n_coarse], sizes[n_coarse:])):
-        levels = [level for level, _ in part]
-        pairs.append(
-            join_sparse(
-                points.withColumn("level", F.explode(F.lit(levels).cast("array<bigint>"))),
-                candidates.where(F.col("level").isin(levels)),
-                3 * F.pow(2.0, "level"),
-                n_others=sum(size for _, size in part),
-                by=["level"],
-            )
-        )
+        radii = [3 * 2.0**level for level, _ in part]
+        searching = candidates.withColumn("radius", 3 * F.pow(2.0, "level")).where(F.col("radius").isin(radii))
+        searched = neighbors.withColumn("radius", each(radii, "double"))
+        n_searching = sum(size for _, size in part)
+        pairs.append(join_sparse(searched, searching, F.col("radius"), n_others=n_searching, by=["radius"]))
     distances = union_all(pairs).select(
-        *(F.col(f"other_{name}").alias(name) for name in points.columns),
-        squared_distance().alias("squared_reach"),
+        *(F.col(f"other_{name}").alias(name) for name in POINT_COLUMNS), squared_distance().alias("squared_reach")
     )
     nearest = top_per_group(distances, m + 1, ["squared_reach"], ["point_id"])
     return nearest.where(F.col("rank") == m + 1).drop("rank")
+
+
+def _with_no_reach(points: DataFrame) -> DataFrame:
+    return points.withColumn("squared_reach", F.lit(0.0))

@@ -69,7 +69,7 @@ def salted_join(
     heaviest = heavy_keys(rows, keys, HOT_KEY_ROWS.of(rows)).orderBy(F.desc("n_parts")).limit(MAX_SALTED_KEYS)
     hot, n_hot = checkpoint_counted(heaviest.withColumnRenamed("n_parts", "n_salts"))
     if not n_hot:
-        return _join(rows, table, keys, how, where)
+        return _join(rows, table.hint("merge"), keys, how, where)
 
     def salted(frame: DataFrame, salt: Column) -> DataFrame:
         return frame.join(F.broadcast(hot), list(keys), "left").select(*frame.columns, salt.alias("salt"))
@@ -77,7 +77,7 @@ def salted_join(
     n_salts = F.coalesce("n_salts", F.lit(1))
     rows = salted(rows, F.pmod(F.xxhash64(*rows.columns), n_salts))
     table = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return _join(rows, table, [*keys, "salt"], how, where).drop("salt")
+    return _join(rows, table.hint("merge"), [*keys, "salt"], how, where).drop("salt")
 
 
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, where: Column | None) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.arguments import require_count
+from outskirts.functions.sweeps import each
 from outskirts.operators import grid
 from outskirts.operators.joins import lookup
 from outskirts.operators.nearest import covering_radius, layout_radii
@@ -65,8 +66,7 @@ def kcenter_sweep(points: DataFrame, center_counts: Sequence[int], bucket_counts
     for name, counts in (("K", center_counts), ("L", bucket_counts)):
         for value in counts:
             require_count(name, value, 1)
-    each_k = F.explode(F.lit(sorted(set(center_counts))).cast("array<bigint>")).alias("k")
-    each_l = F.explode(F.lit(sorted(set(bucket_counts))).cast("array<bigint>")).alias("l")
+    each_k, each_l = each(center_counts).alias("k"), each(bucket_counts).alias("l")
     bucketed = points.select("point_id", "x", "y", each_l).withColumn("bucket", bucket_by_id(F.col("l")))
     longest = farthest_first_by(bucketed, max(center_counts), ["l", "bucket"])
     picks = longest.select("*", each_k).where(F.col("rank") <= F.col("k"))

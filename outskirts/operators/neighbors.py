@@ -91,7 +91,7 @@ def join_dense(
             callers = lookup(visitors, crowded, box, "anti", table_rows=n_crowded) if n_crowded else visitors
             pairs = callers.join(calm.hint("merge"), box)
         else:
-            pairs = salted_join(visitors, calm.hint("merge"), box)
+            pairs = salted_join(visitors, calm, box)
         found.append(pairs.where(squared_distance() <= limit))
         if not n_crowded:
             break

@@ -17,7 +17,7 @@ from outskirts.operators.joins import lookup
 from outskirts.operators.neighbors import join_sparse
 from outskirts.operators.ranking import top
 from outskirts.operators.reservoir import uniform_sample
-from outskirts.sources.scratch import checkpoint_counted
+from outskirts.sources.scratch import checkpoint_counted, checkpoint_measured
 
 # A little under 1/√2: in a square of this many distances a side, all points are neighbors of each other.
 CLIQUE_SIDE = 0.69
@@ -48,9 +48,19 @@ def exact_outliers(
     if suspects is not None:
         judged = in_cliques(suspects, distance)
         members = lookup(members, judged.select(*cell).distinct(), cell, "semi")
-    thin_cells = members.groupBy(*cell).count().where(F.col("count") <= max_neighbors).drop("count")
-    candidates = lookup(judged, thin_cells, cell, "semi").drop("i", "j")
-    return count_neighbors(candidates, points, distance, by).where(F.col("n_neighbors") <= max_neighbors)
+    is_thin = F.col("count") <= max_neighbors
+    cells, n = checkpoint_measured(
+        members.groupBy(*cell).count(),
+        thin=F.count_if(is_thin),
+        dense=F.count_if(~is_thin),
+        candidates=total("count", is_thin),
+    )
+    if n.thin <= n.dense:
+        candidates = lookup(judged, cells.where(is_thin).select(*cell), cell, "semi", table_rows=n.thin)
+    else:
+        candidates = lookup(judged, cells.where(~is_thin).select(*cell), cell, "anti", table_rows=n.dense)
+    counted = count_neighbors(candidates.drop("i", "j"), points, distance, by, n_candidates=n.candidates)
+    return counted.where(F.col("n_neighbors") <= max_neighbors)
 
 
 def count_neighbors(
@@ -59,10 +69,11 @@ def count_neighbors(
     distance: Distance,
     by: Sequence[str] = (),
     *,
+    n_candidates: int | None = None,
     squared: float | None = None,
 ) -> DataFrame:
     """The thinly spread `candidates` that have `points` within `distance`, with their number, `n_neighbors`."""
-    pairs = join_sparse(points, candidates, distance, by=by, squared=squared)
+    pairs = join_sparse(points, candidates, distance, n_others=n_candidates, by=by, squared=squared)
     candidate = [F.col(name if name in by else f"other_{name}").alias(name) for name in candidates.columns]
     return pairs.select(*candidate).groupBy(*candidates.columns).agg(F.count("*").alias("n_neighbors"))
 

@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outskirts.arguments import require_count
+from outskirts.limits import BROADCAST_ROWS, TASK_ROWS
 from outskirts.operators.joins import lookup
+from outskirts.sources.scratch import checkpoint_counted
 
 BLOCK_BITS = 20
 SPAN_BITS = 22
@@ -22,42 +24,45 @@ SPAN_BITS = 22
 def first_n(items: DataFrame, n: int) -> DataFrame:
     """The first `n` rows by `seq`, with their `position` from 1."""
     require_count("n", n, 0)
-    blocks = _blocks(items, []).where(F.col("n_before") < n)
-    return _numbered(_with_block(items).join(blocks, "block"), items, []).where(F.col("position") <= n)
+    blocks, n_blocks = _blocks(items, [])
+    return _numbered(items, blocks.where(F.col("n_before") < n), n_blocks, []).where(F.col("position") <= n)
 
 
 def rows_at(items: DataFrame, wanted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Join each `wanted` row to the item at its `position`. Only the blocks that hold one are shuffled."""
+    blocks, n_blocks = _blocks(items, by)
     first, last = F.col("n_before") + 1, F.col("n_before") + F.col("size")
     # Positions are matched with the range of a block through stretches, of which a block touches at most two.
     stretches = F.explode(F.sequence(F.shiftright(first, BLOCK_BITS), F.shiftright(last, BLOCK_BITS)))
     positions = wanted.select(*by, "position", F.shiftright("position", BLOCK_BITS).alias("stretch"))
-    hits = _blocks(items, by).withColumn("stretch", stretches).join(positions, [*by, "stretch"])
-    blocks = hits.where(F.col("position").between(first, last)).select(*by, "block", "n_before").distinct()
-    return _numbered(lookup(_with_block(items), blocks, [*by, "block"]), items, by).join(wanted, [*by, "position"])
+    hits = blocks.withColumn("stretch", stretches).join(positions, [*by, "stretch"])
+    needed = hits.where(F.col("position").between(first, last)).select(*blocks.columns).distinct()
+    n_needed = n_blocks if n_blocks <= BROADCAST_ROWS.of(items) else None
+    return _numbered(items, needed, n_needed, by).join(wanted, [*by, "position"])
 
 
 def _with_block(items: DataFrame) -> DataFrame:
     return items.withColumn("block", F.shiftright("seq", BLOCK_BITS))
 
 
-def _blocks(items: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The `size` of each non-empty `block`, and `n_before`, the number of rows in earlier ones."""
+def _blocks(items: DataFrame, by: Sequence[str]) -> tuple[DataFrame, int]:
+    """The `size` of each non-empty `block` with `n_before`, the rows in earlier ones; and the number of blocks."""
 
     def earlier(order: str, *within: str) -> Column:
         return F.sum("size").over(Window.partitionBy(*by, *within).orderBy(order)) - F.col("size")
 
-    blocks = _with_block(items).groupBy(*by, "block").agg(F.count("*").alias("size"))
-    blocks = blocks.withColumn("span", F.shiftright("block", SPAN_BITS))
-    spans = blocks.groupBy(*by, "span").agg(F.sum("size").alias("size"))
+    blocks, n_blocks = checkpoint_counted(_with_block(items).groupBy(*by, "block").agg(F.count("*").alias("size")))
+    if n_blocks <= TASK_ROWS.of(items):
+        return blocks.coalesce(1).withColumn("n_before", earlier("block")), n_blocks
+    in_spans = blocks.withColumn("span", F.shiftright("block", SPAN_BITS))
+    spans = in_spans.groupBy(*by, "span").agg(F.sum("size").alias("size"))
     spans = spans.select(*by, "span", earlier("span").alias("before_span"))
-    return (
-        blocks.withColumn("within_span", earlier("block", "span"))
-        .join(spans, [*by, "span"])
-        .select(*by, "block", "size", (F.col("before_span") + F.col("within_span")).alias("n_before"))
-    )
+    n_before = F.col("before_span") + earlier("block", "span")
+    return in_spans.join(spans, [*by, "span"]).select(*blocks.columns, n_before.alias("n_before")), n_blocks
 
 
-def _numbered(in_blocks: DataFrame, items: DataFrame, by: Sequence[str]) -> DataFrame:
+def _numbered(items: DataFrame, blocks: DataFrame, n_blocks: int | None, by: Sequence[str]) -> DataFrame:
+    """The items in the `blocks`, with their `position`."""
+    in_blocks = lookup(_with_block(items), blocks.drop("size"), [*by, "block"], table_rows=n_blocks)
     within_block = F.row_number().over(Window.partitionBy(*by, "block").orderBy("seq"))
     return in_blocks.select(*items.columns, (F.col("n_before") + within_block).alias("position"))

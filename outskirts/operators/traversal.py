@@ -41,21 +41,21 @@ def farthest_first(
     require_count("K", k, 1)
     slice_rows = TASK_ROWS.of(points)
     if max_rows is not None and max_rows <= slice_rows:
-        return _traverse_groups(points, k, [F.lit(True)], order).drop("gap")
+        return _traverse_groups(points, k, [], order).drop("gap")
 
-    def challengers(guess: pa.Table) -> pa.Table:
+    def challengers(guess: pa.Table | None) -> pa.Table:
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for piece in kernel.slices(batches, slice_rows):
-                yield from kernel.challenge(piece, guess, k + 1, order).to_batches()
+                yield from kernel.traverse(piece, k + 1, order, guess).to_batches()
 
         return _strongest(points.mapInArrow(scan, _pick_schema(points)), [], order, points.columns).toArrow()
 
     # One pick more than asked for is settled, because its distance is the radius of the others.
-    guess, pool = pa.table({}), []
+    guess, pool = None, []
     while (found := challengers(guess)).num_rows:
         pool.append(found)
         guess = kernel.traverse(pa.concat_tables(pool), k + 1, order)
-    picks = points.sparkSession.createDataFrame(guess if pool else [], _pick_schema(points))
+    picks = points.sparkSession.createDataFrame(guess or [], _pick_schema(points))
     return picks.where(F.col("rank") <= k).drop("gap")
 
 
@@ -85,13 +85,17 @@ def farthest_first_by(
     return of_small.unionByName(_traverse_in_slices(points, large, n_large, k, by, order)).drop("gap")
 
 
-def _traverse_groups(points: DataFrame, k: int | str, by: Sequence, order: Sequence[str], extra: int = 0):
-    """Traverse each group within one task, for `extra` picks beyond its `k`."""
-
-    def traverse(group: pa.Table) -> pa.Table:
-        return kernel.traverse(group, _picks_for(group, k) + extra, order)
+def _traverse_groups(
+    points: DataFrame, k: int | str, by: Sequence[str], order: Sequence[str], n_extra: int = 0
+) -> DataFrame:
+    """Traverse groups that each fit in a task, for `n_extra` picks beyond their `k`.
 
-    return points.groupBy(*by).applyInArrow(traverse, _pick_schema(points))
+    The groups are sorted and handed over many at a time, because a call per group costs more than a small group.
+    """
+    together = points.repartition(*by) if by else points.repartition(1)
+    return together.sortWithinPartitions(*by, *order).mapInArrow(
+        lambda batches: kernel.traverse_groups(batches, k, by, n_extra), _pick_schema(points)
+    )
 
 
 def _traverse_in_slices(
@@ -99,8 +103,9 @@ def _traverse_in_slices(
 ) -> DataFrame:
     """Guess and challenge for all `large` groups at once, with their pools and guesses kept on the cluster."""
 
-    def challenge(piece: pa.Table, guess: pa.Table) -> pa.Table:
-        return kernel.challenge(piece.drop_columns("slice"), guess, _picks_for(piece, k) + 1, order)
+    def challenge(group: tuple[pa.Scalar, ...], piece: pa.Table, guess: pa.Table) -> pa.Table:
+        own_k = group[by.index(k)].as_py() if isinstance(k, str) else k
+        return kernel.traverse(piece.drop_columns("slice"), own_k + 1, order, guess)
 
     sized = lookup(points, large, by, table_rows=n_large)
     sliced = sized.select(*points.columns, F.pmod(F.xxhash64(*order), "n_slices").alias("slice"))
@@ -117,7 +122,7 @@ def _traverse_in_slices(
             if not n_found:
                 return guess.where(F.col("rank") <= (F.col(k) if isinstance(k, str) else k))
             pool.append(found)
-            guess = checkpoint(_traverse_groups(union_all(pool), k, by, order, extra=1))
+            guess = checkpoint(_traverse_groups(union_all(pool), k, by, order, n_extra=1))
 
 
 def _strongest(picked: DataFrame, by: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -126,11 +131,5 @@ def _strongest(picked: DataFrame, by: Sequence[str], order: Sequence[str], colum
     )
 
 
-def _picks_for(group: pa.Table, k: int | str) -> int:
-    if not isinstance(k, str):
-        return k
-    return group[k][0].as_py() if group.num_rows else 0
-
-
 def _pick_schema(points: DataFrame) -> StructType:
     return StructType([*points.schema, *StructType.fromDDL(kernel.PICK_FIELDS)]).toNullable()

@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 FOLDER_SETTING = "spark.checkpoint.dir"
@@ -38,11 +38,17 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def checkpoint_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, Row]:
+    """`checkpoint`, and the values of some aggregates over its rows, computed in the same job."""
+    observation = Observation()
+    saved = checkpoint(frame.observe(observation, *(value.alias(name) for name, value in measures.items())))
+    return saved, Row(**observation.get)
+
+
 def checkpoint_counted(frame: DataFrame) -> tuple[DataFrame, int]:
-    """`checkpoint`, and the number of rows, counted in the same job."""
-    rows = Observation()
-    saved = checkpoint(frame.observe(rows, F.count("*").alias("count")))
-    return saved, rows.get["count"]
+    """`checkpoint`, and the number of rows."""
+    saved, measured = checkpoint_measured(frame, n_rows=F.count("*"))
+    return saved, measured.n_rows
 
 
 def write_scratch(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -53,6 +59,12 @@ def write_scratch(frame: DataFrame, partition_by: str | None = None) -> DataFram
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def with_partitions(stored: DataFrame, minimum: int | None = None) -> DataFrame:
+    """Spread a small file or checkpoint over `minimum` partitions, by default one per core. A large one stays."""
+    minimum = minimum or stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(minimum) if stored.rdd.getNumPartitions() < minimum else stored
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep `frame` cached within a block. Its lineage stays, so lost blocks are computed again."""

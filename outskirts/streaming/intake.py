@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from outskirts.arguments import require_count
 from outskirts.operators.positions import first_n
 from outskirts.sources.lines import bad_lines, good_lines, parse_item_lines, reject_bad_lines
 from outskirts.sources.results import ResultTable
-from outskirts.sources.scratch import cached
+from outskirts.sources.scratch import cached, checkpoint_measured
 from outskirts.streaming.job import StreamJob, deduplicate
 
 BAD_LINES = "seq bigint, line string, fault string"
@@ -62,8 +62,10 @@ class FirstItems(StreamJob):
         self._take(first_n(batch, self.n - self.n_taken), name)
 
     def _take(self, numbered: DataFrame, name: str) -> None:
-        self.table.append(numbered.withColumn("position", F.col("position") + self.n_taken), name)
-        self.n_taken += self.table.written_as(name).count()
+        written = Observation()
+        shifted = numbered.withColumn("position", F.col("position") + self.n_taken)
+        self.table.append(shifted.observe(written, F.count("*").alias("n_rows")), name)
+        self.n_taken += written.get["n_rows"]
 
 
 class FirstItemsOfLines(FirstItems):
@@ -86,9 +88,11 @@ class FirstItemsOfLines(FirstItems):
         if "seq" not in batch.columns:
             batch = batch.withColumn("seq", F.monotonically_increasing_id())
         n_missing = self.n - self.n_taken
-        with cached(batch), cached(first_n(good_lines(batch), n_missing)) as numbered:
-            last = numbered.where(F.col("position") == n_missing).agg(F.max("seq")).first()[0]
-            consumed = batch if last is None else batch.where(F.col("seq") < last)
+        with cached(batch):
+            numbered, taken = checkpoint_measured(
+                first_n(good_lines(batch), n_missing), n_rows=F.count("*"), last_seq=F.max("seq")
+            )
+            consumed = batch if taken.n_rows < n_missing else batch.where(F.col("seq") < taken.last_seq)
             if self.strict:
                 reject_bad_lines(consumed)
             self.quarantine.append(bad_lines(consumed), name)
