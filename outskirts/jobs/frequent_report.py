@@ -50,10 +50,7 @@ def run_frequent_items_job(
     intake = FirstItemsOfLines(spark, output, n, strict)
     if source_format == "table":
         lines = spark.read.schema(SCHEMAS["item_lines"]).parquet(source).select("seq", "line")
-        for stream in replay_in_order(lines, f"{output}/replay"):
-            intake.run(stream)
-            if intake.is_finished:
-                break
+        intake.run_steps(replay_in_order(lines, f"{output}/replay"))
     else:
         intake.run(read_item_lines(spark, source, source_format), follow or source_format == "socket")
 

@@ -54,7 +54,7 @@ def load_point_files(
 
 def split_into_buckets(points: DataFrame, n_buckets: int, output: str) -> DataFrame:
     """Store the points with one folder for each non-empty `bucket`. Buckets are even and depend on ids only."""
-    return publish(points.withColumn("bucket", bucket_by_hash(n_buckets)), output, partition_by="bucket")
+    return publish(points.withColumn("bucket", bucket_by_hash(n_buckets)), output, partition_by=["bucket"])
 
 
 def remove_outliers(rows: DataFrame, distance: float, max_neighbors: int, output: str) -> CleanedPoints:

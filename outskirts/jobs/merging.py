@@ -15,10 +15,9 @@ from outskirts.operators.frequent import item_counts
 from outskirts.operators.kcenter import bucket_by_id, coreset
 from outskirts.operators.outliers import count_neighbors, exact_outliers
 from outskirts.operators.traversal import farthest_first
-from outskirts.sources.lines import bad_lines, good_lines, parse_item_lines
+from outskirts.sources.lines import BAD_ITEM_LINES, bad_lines, good_lines, parse_item_lines
 from outskirts.sources.results import KeyedTable, ResultTable
 from outskirts.sources.scratch import checkpoint
-from outskirts.streaming.intake import BAD_LINES
 
 
 class CountTable:
@@ -49,7 +48,7 @@ def merge_item_lines(histogram: CountTable, lines: DataFrame, delivery: str, qua
     if histogram.table.has(delivery):
         return
     parsed = checkpoint(parse_item_lines(lines.select("seq", "line")).distinct())
-    ResultTable(lines.sparkSession, quarantine, BAD_LINES).append(bad_lines(parsed), delivery)
+    ResultTable(lines.sparkSession, quarantine, BAD_ITEM_LINES).append(bad_lines(parsed), delivery)
     histogram.merge(item_counts(good_lines(parsed)), delivery)
 
 

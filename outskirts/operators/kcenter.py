@@ -18,6 +18,7 @@ from outskirts.operators.joins import lookup
 from outskirts.operators.nearest import covering_radius, layout_radii
 from outskirts.operators.outliers import settle_verdicts
 from outskirts.operators.traversal import farthest_first, farthest_first_by
+from outskirts.sources.results import no_rows
 from outskirts.sources.scratch import checkpoint, checkpoint_counted
 
 CENTER_COLUMNS = ("rank", "point_id", "x", "y")
@@ -95,8 +96,7 @@ def outliers_at_radius(points: DataFrame, k: int, max_neighbors: int) -> DataFra
     require_count("M", max_neighbors, 0)
     squared_radius = final_squared_radius(farthest_first(points, k))
     if not squared_radius:
-        schema = "point_id bigint, radius double, verdict string, is_outlier boolean"
-        return points.sparkSession.createDataFrame([], schema)
+        return no_rows(points.sparkSession, "point_id bigint, radius double, verdict string, is_outlier boolean")
     settled = settle_verdicts(points, squared_radius, max_neighbors)
     return settled.select("point_id", F.sqrt(F.lit(squared_radius)).alias("radius"), "verdict", "is_outlier")
 

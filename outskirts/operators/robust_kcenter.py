@@ -10,18 +10,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outskirts.arguments import ArgumentError, require_count
+from outskirts.arguments import require_count
 from outskirts.kernels import disks
 from outskirts.kernels.distances import coordinates
 from outskirts.kernels.traversal import traverse
-from outskirts.limits import PAGE_CENTERS
 from outskirts.operators.nearest import assign_nearest
 from outskirts.operators.outline import outline
+from outskirts.sources.results import no_rows
 from outskirts.sources.scratch import checkpoint
 
 # With this many cells per center and one per outlier, a cell's diagonal is under 0.61 of the best radius.
 CELLS_PER_CENTER = 128
 
+# The outline is sent to every trial. Beyond this size its cells grow instead; the reported radius stays exact.
+MAX_CELLS = 50_000
+
 N_TRIAL_RADII = 16
 
 # 3 gives the guarantee of Charikar et al. (SODA 2001); the tighter ones usually give the better centers.
@@ -38,13 +41,10 @@ def kcenter_with_budget(points: DataFrame, k: int, budget: int) -> DataFrame:
     """
     require_count("K", k, 1)
     require_count("z", budget, 0)
-    max_cells = CELLS_PER_CENTER * k + budget
-    if max_cells > PAGE_CENTERS.of(points):
-        raise ArgumentError(f"K and z need an outline of {max_cells} rows; raise {PAGE_CENTERS.key} to allow it")
     spark = points.sparkSession
-    summary = outline(points, max_cells).toArrow()
+    summary = outline(points, min(CELLS_PER_CENTER * k + budget, MAX_CELLS)).toArrow()
     if not summary.num_rows:
-        return spark.createDataFrame([], f"{_CENTERS}, radius double, n_uncovered bigint")
+        return no_rows(spark, f"{_CENTERS}, radius double, n_uncovered bigint")
     trials = [(radius, widening) for radius in _trial_radii(summary, k, budget) for widening in WIDENINGS]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -24,6 +24,7 @@ from outskirts.kernels import traversal as kernel
 from outskirts.limits import TASK_ROWS
 from outskirts.operators.joins import lookup, union_all
 from outskirts.operators.ranking import top_per_group
+from outskirts.sources.results import no_rows
 from outskirts.sources.scratch import cached, checkpoint, checkpoint_counted
 
 # Challengers admitted per rank and pass. One would do for exactness; more make better guesses.
@@ -48,7 +49,7 @@ def farthest_first(
             for piece in kernel.slices(batches, slice_rows):
                 yield from kernel.traverse(piece, k + 1, order, guess).to_batches()
 
-        return _strongest(points.mapInArrow(scan, _pick_schema(points)), [], order, points.columns).toArrow()
+        return _strongest(points.mapInArrow(scan, _pick_schema(points)), [], order).toArrow()
 
     # One pick more than asked for is settled, because its distance is the radius of the others.
     guess, pool = None, []
@@ -112,23 +113,25 @@ def _traverse_in_slices(
     every_slice = F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)).alias("slice")
     # Fresh aliases keep the two sides of the cogroup apart, although they have the same origin.
     fresh = [F.col(name).alias(name) for name in points.columns]
-    guess, pool = points.sparkSession.createDataFrame([], _pick_schema(points)), []
+    guess, pool = no_rows(points.sparkSession, _pick_schema(points)), []
+    unsettled = large
     with cached(sliced.repartition(*by, "slice")) as pieces:
         while True:
-            copies = lookup(guess, large, by, table_rows=n_large).select(*fresh, every_slice)
-            both = pieces.groupBy(*by, "slice").cogroup(copies.groupBy(*by, "slice"))
-            picked = both.applyInArrow(challenge, _pick_schema(points))
-            found, n_found = checkpoint_counted(_strongest(picked, by, order, points.columns))
+            open_pieces = lookup(pieces, unsettled, by, "semi", table_rows=n_large)
+            copies = lookup(guess, unsettled, by, table_rows=n_large).select(*fresh, every_slice)
+            both = open_pieces.groupBy(*by, "slice").cogroup(copies.groupBy(*by, "slice"))
+            found, n_found = checkpoint_counted(_strongest(both.applyInArrow(challenge, guess.schema), by, order))
             if not n_found:
                 return guess.where(F.col("rank") <= (F.col(k) if isinstance(k, str) else k))
             pool.append(found)
             guess = checkpoint(_traverse_groups(union_all(pool), k, by, order, n_extra=1))
+            unsettled = large.join(found, list(by), "semi")
 
 
-def _strongest(picked: DataFrame, by: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    return top_per_group(picked, CHALLENGERS_PER_RANK, [F.desc("gap"), *order], [*by, "rank"], "place").select(
-        *columns
-    )
+def _strongest(picked: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The points that were picked at the largest distances, for each group and rank."""
+    best = top_per_group(picked, CHALLENGERS_PER_RANK, [F.desc("gap"), *order], [*by, "rank"], "place")
+    return best.drop("place", "rank", "gap", "squared_radius")
 
 
 def _pick_schema(points: DataFrame) -> StructType:

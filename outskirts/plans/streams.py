@@ -35,7 +35,8 @@ def frequent_items_job(
 ) -> DataFrame:
     """Find the frequent ones among the first `n` items of the raw lines, exactly and with both samplers."""
     if n is None:
-        n = _default_length(good_lines(parse_item_lines(read_table(spark, data_dir, "item_lines"))).select("seq").distinct())
+        items = good_lines(parse_item_lines(read_table(spark, data_dir, "item_lines")))
+        n = _default_length(items.select("seq").distinct())
     return run_frequent_items_job(spark, n, phi, epsilon, delta, table_path(data_dir, "item_lines"), output=output)
 
 
@@ -52,10 +53,7 @@ def stream_first_n(spark: SparkSession, data_dir: str, *, n: int | None = None,
     """Take the first `n` items, by default four fifths, numbered across batches, and then stop."""
     n = _default_length(read_items(spark, data_dir)) if n is None else n
     job = intake.FirstItems(spark, _folder(spark, output), n)
-    for stream in replay_in_order(_arrivals(spark, data_dir, "seq", "item"), f"{job.folder}/replay"):
-        job.run(stream)
-        if job.is_finished:
-            break
+    job.run_steps(replay_in_order(_arrivals(spark, data_dir, "seq", "item"), f"{job.folder}/replay"))
     return job.table.read()
 
 

@@ -12,6 +12,8 @@ from outskirts.functions import parsing
 from outskirts.sources.files import Folder
 from outskirts.sources.tables import SCHEMAS
 
+BAD_ITEM_LINES = "seq bigint, line string, fault string"
+
 
 class BadLineError(ValueError):
     """A strict run met a line that it cannot use."""

@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,100 +36,101 @@ class Write(NamedTuple):
 
 
 class ResultTable:
-    """A table that is replaced or appended to. `schema` is in DDL form."""
+    """A table that is replaced or appended to. It sees its own writes and those finished before it was opened.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+    With `prune`, it removes the writes that it made itself once they have been superseded twice. Their names
+    are then forgotten, which suits a stream, where only the last batch can come again.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, *, prune: bool = False) -> None:
         require_path("path", path)
         self.spark = spark
         self.path = path
-        self.schema = StructType.fromDDL(schema)
+        self.schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
+        self._prune = prune
         self._folder = Folder(spark, path)
-        self.refresh()
-
-    def refresh(self) -> None:
-        """Catch up with what other processes have written."""
-        matches = filter(None, map(_SUBFOLDER.fullmatch, self._folder.names()))
+        self._own_writes: list[Write] = []
         self.writes = [
             Write(int(match["number"]), match["kind"] == "whole", match["name"], match.string)
-            for match in matches
-            if self._folder.has(f"{match.string}/_SUCCESS")
+            for match in map(_SUBFOLDER.fullmatch, self._folder.names())
+            if match and self._folder.has(f"{match.string}/_SUCCESS")
         ]
 
+    @property
+    def next_number(self) -> int:
+        """The number that the next write will have."""
+        return self.writes[-1].number + 1 if self.writes else 0
+
     def has(self, name: str) -> bool:
         """Whether a write of this name has finished."""
         return any(write.name == name for write in self.writes)
 
+    def current_writes(self) -> list[Write]:
+        """The writes that make up the current rows."""
+        start = max((index for index, write in enumerate(self.writes) if write.is_whole), default=0)
+        return self.writes[start:]
+
     def read(self) -> DataFrame:
         """The current rows."""
         return self._load(self.current_writes())
 
-    def replace(self, rows: DataFrame, name: str | None = None, partition_by: str | None = None) -> None:
-        """Make `rows` the whole content, in one step."""
-        self._write(rows, name, is_whole=True, partition_by=partition_by)
-
-    def append(self, rows: DataFrame, name: str) -> None:
-        """Add `rows`."""
-        self._write(rows, name, is_whole=False)
-
     def written_as(self, name: str) -> DataFrame:
         """The rows of one write."""
         return self._load([write for write in self.writes if write.name == name])
 
-    def current_writes(self) -> list[Write]:
-        """The writes that make up the current rows."""
-        start = max((index for index, write in enumerate(self.writes) if write.is_whole), default=0)
-        return self.writes[start:]
+    def read_stream(self, **options: object) -> DataFrame:
+        """The current rows as a file stream. A query that is restarted on it reads only the newer writes."""
+        files = self.spark.readStream.schema(self.schema).options(**options).parquet(f"{self.path}/*")
+        finished = "|".join(re.escape(write.subfolder) for write in self.current_writes())
+        return files.where(F.col("_metadata.file_path").rlike(f"/({finished})/"))
+
+    def replace(self, rows: DataFrame, name: str | None = None, partition_by: Sequence[str] = ()) -> None:
+        """Make `rows` the whole content, in one step."""
+        if self.has(name):
+            return
+        still_readable = self.current_writes()
+        self._write(self._writer(rows).partitionBy(*partition_by), name, is_whole=True)
+        while self._prune and self._own_writes[0] not in (*still_readable, self.writes[-1]):
+            outdated = self._own_writes.pop(0)
+            self.writes.remove(outdated)
+            self._folder.remove(outdated.subfolder)
+
+    def append(self, rows: DataFrame, name: str, **options: object) -> None:
+        """Add `rows`. The `options` go to the Parquet writer."""
+        if not self.has(name):
+            self._write(self._writer(rows).options(**options), name, is_whole=False)
 
     def _load(self, writes: Sequence[Write]) -> DataFrame:
         if not writes:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            return self.spark.range(1).select(*nulls).limit(0)
+            return no_rows(self.spark, self.schema)
         paths = [f"{self.path}/{write.subfolder}" for write in writes]
         return self.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.names)
 
-    def _write(
-        self, rows: DataFrame, name: str | None, *, is_whole: bool, partition_by: str | None = None
-    ) -> None:
-        if name is not None and not re.fullmatch(_NAME, name):
-            raise ArgumentError(f"a name may hold only ASCII letters, digits, '_' and '-', not {name!r}")
-        if name is not None and self.has(name):
-            return
-        number, attempt = self._next_number(), uuid.uuid4().hex
-        name = name or f"run-{attempt[:8]}"
-        subfolder = f"{number:010d}.{'whole' if is_whole else 'part'}.{name}.{attempt}"
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        writer = typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{subfolder}", partitionBy=partition_by)
-        self.writes.append(Write(number, is_whole, name, subfolder))
-
-    def _next_number(self) -> int:
-        return self.writes[-1].number + 1 if self.writes else 0
-
-
-class SnapshotTable(ResultTable):
-    """The state of a stream, replaced after every batch. Of the snapshots it writes, it keeps the last two."""
+        return typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        super().__init__(spark, path, schema)
-        self._own_writes: list[Write] = []
-
-    def replace(self, rows: DataFrame, name: str | None = None, partition_by: str | None = None) -> None:
-        n_before = len(self.writes)
-        super().replace(rows, name, partition_by)
-        self._own_writes += self.writes[n_before:]
-        if len(self._own_writes) > 2:
-            outdated = self._own_writes.pop(0)
-            self.writes.remove(outdated)
-            self._folder.remove(outdated.subfolder)
+    def _write(self, writer: DataFrameWriter, name: str | None, *, is_whole: bool) -> None:
+        attempt = uuid.uuid4().hex
+        name = f"run-{attempt[:8]}" if name is None else name
+        if not re.fullmatch(_NAME, name):
+            raise ArgumentError(f"a name may hold only ASCII letters, digits, '_' and '-', not {name!r}")
+        subfolder = f"{self.next_number:010d}.{'whole' if is_whole else 'part'}.{name}.{attempt}"
+        writer.parquet(f"{self.path}/{subfolder}")
+        write = Write(self.next_number, is_whole, name, subfolder)
+        self.writes.append(write)
+        self._own_writes.append(write)
 
 
 class KeyedTable:
     """A table with one row per key. An upsert writes only the changed rows, and the latest row of a key wins."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], *, prune: bool = False
+    ) -> None:
         self.keys = list(keys)
         self.columns = StructType.fromDDL(schema).names
-        self._log = ResultTable(spark, path, f"{schema}, is_deleted boolean, version bigint")
+        self._log = ResultTable(spark, path, f"{schema}, is_deleted boolean, version bigint", prune=prune)
 
     @property
     def latest_name(self) -> str | None:
@@ -150,6 +151,8 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, name: str, delete: Column | None = None) -> None:
         """Insert or update `rows`, which have distinct keys, and delete those that meet `delete`."""
+        if self.has(name):
+            return
         if len(self._log.current_writes()) > MAX_UPSERTS:
             self._log.replace(self._versioned(self.read(), None))
         self._log.append(self._versioned(rows, delete), name)
@@ -160,11 +163,17 @@ class KeyedTable:
 
     def _versioned(self, rows: DataFrame, delete: Column | None) -> DataFrame:
         is_deleted = F.lit(False) if delete is None else delete
-        return rows.withColumns({"is_deleted": is_deleted, "version": F.lit(len(self._log.writes))})
+        return rows.withColumns({"is_deleted": is_deleted, "version": F.lit(self._log.next_number)})
 
 
-def publish(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the result table at `path` with `rows`, and read it back."""
-    table = ResultTable(rows.sparkSession, path, rows.schema.toNullable().toDDL())
+    table = ResultTable(rows.sparkSession, path, rows.schema)
     table.replace(rows, partition_by=partition_by)
     return table.read()
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table that the optimizer knows to be empty, so that it drops out of joins and unions."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields)).limit(0)

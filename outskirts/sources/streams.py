@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,29 +53,28 @@ def replay(rows: DataFrame, folder: str, n_batches: int = N_BATCHES) -> DataFram
     The rows are copied to `folder` once; a later call with the same folder gives the same stream.
     """
     require_count("the number of batches", n_batches, 1)
-    staged = ResultTable(rows.sparkSession, folder, rows.schema.toNullable().toDDL())
-    n_files = rows.rdd.getNumPartitions()
-    staged.replace(rows.repartition(n_batches) if n_files < n_batches else rows, "all")
-    per_batch = math.ceil(max(n_files, n_batches) / n_batches)
-    reader = rows.sparkSession.readStream.schema(staged.schema).option("maxFilesPerTrigger", per_batch)
-    return reader.parquet(f"{folder}/{staged.writes[-1].subfolder}")
+    staged = ResultTable(rows.sparkSession, folder, rows.schema)
+    if not staged.writes:
+        staged.append(rows, "all", maxRecordsPerFile=math.ceil(rows.count() / n_batches))
+    n_files = len(staged.read().inputFiles())
+    return staged.read_stream(maxFilesPerTrigger=max(1, round(n_files / n_batches)))
 
 
 def replay_in_order(rows: DataFrame, folder: str, n_batches: int = N_BATCHES) -> Iterator[DataFrame]:
     """Stored rows as a stream in ascending `seq`: each step delivers the next range to `folder`.
 
-    Every step yields the same stream, to be run until it has no more input. Ranges are plain filters, so the
+    Every step yields the stream so far, to be run until it has no more input. Ranges are plain filters, so the
     table is never sorted, and a consumer that stops early spares the copy of the rest. A later call with the
     same folder goes on where this one stopped.
     """
     require_count("the number of batches", n_batches, 1)
-    spark, seq = rows.sparkSession, F.col("seq")
-    cuts = ResultTable(spark, f"{folder}/cuts", "seq bigint")
-    quantiles = [step / n_batches for step in range(1, n_batches + 1)]
-    cuts.replace(rows.agg(F.percentile_approx(seq, quantiles, 100).alias("seq")).select(F.explode(seq).alias("seq")), "all")
-    inner_cuts = sorted(row.seq for row in cuts.read().collect())[:-1]
-    staged = ResultTable(spark, f"{folder}/ranges", rows.schema.toNullable().toDDL())
-    for number, (low, high) in enumerate(zip([None, *inner_cuts], [*inner_cuts, None])):
+    seq = F.col("seq")
+    quantiles = F.percentile_approx(seq, [step / n_batches for step in range(1, n_batches + 1)], 20 * n_batches)
+    stored_cuts = ResultTable(rows.sparkSession, f"{folder}/cuts", "cuts array<bigint>")
+    stored_cuts.replace(rows.agg(quantiles.alias("cuts")), "all")
+    cuts = (stored_cuts.read().first().cuts or [])[:-1]
+    staged = ResultTable(rows.sparkSession, f"{folder}/ranges", rows.schema)
+    for number, (low, high) in enumerate(pairwise([None, *cuts, None])):
         part = rows if low is None else rows.where(seq > low)
         staged.append(part if high is None else part.where(seq <= high), f"range-{number}")
-        yield spark.readStream.schema(staged.schema).parquet(staged.path, recursiveFileLookup=True)
+        yield staged.read_stream()

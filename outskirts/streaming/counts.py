@@ -20,7 +20,7 @@ class ItemCounter(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.table = KeyedTable(spark, f"{folder}/counts", "item bigint, freq bigint", ["item"])
+        self.table = KeyedTable(spark, f"{folder}/counts", "item bigint, freq bigint", ["item"], prune=True)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return frequent.item_counts(stream.where(F.col("item").isNotNull()))
@@ -46,7 +46,7 @@ class HourlyItemCounter(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         schema = "hour_start timestamp_ntz, item bigint, freq bigint"
-        self.table = KeyedTable(spark, f"{folder}/counts", schema, ["hour_start", "item"])
+        self.table = KeyedTable(spark, f"{folder}/counts", schema, ["hour_start", "item"], prune=True)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         items = stream.where(F.col("item").isNotNull() & F.col("sent_at").isNotNull())

@@ -7,13 +7,11 @@ from pyspark.sql import functions as F
 
 from outskirts.arguments import require_count
 from outskirts.operators.positions import first_n
-from outskirts.sources.lines import bad_lines, good_lines, parse_item_lines, reject_bad_lines
+from outskirts.sources.lines import BAD_ITEM_LINES, bad_lines, good_lines, parse_item_lines, reject_bad_lines
 from outskirts.sources.results import ResultTable
 from outskirts.sources.scratch import cached, checkpoint_measured
 from outskirts.streaming.job import StreamJob, deduplicate
 
-BAD_LINES = "seq bigint, line string, fault string"
-
 
 class ItemIngest(StreamJob):
     """Appends the item of each arrival to `table` exactly once, and each bad line to `quarantine`.
@@ -24,7 +22,7 @@ class ItemIngest(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, strict: bool = False) -> None:
         super().__init__(spark, folder)
         self.strict = strict
-        self.quarantine = ResultTable(spark, f"{folder}/bad_lines", BAD_LINES)
+        self.quarantine = ResultTable(spark, f"{folder}/bad_lines", BAD_ITEM_LINES)
         self.table = ResultTable(spark, f"{folder}/items", "seq bigint, received_at timestamp_ntz, item bigint")
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -77,7 +75,7 @@ class FirstItemsOfLines(FirstItems):
     def __init__(self, spark: SparkSession, folder: str, n: int, strict: bool = False) -> None:
         super().__init__(spark, folder, n)
         self.strict = strict
-        self.quarantine = ResultTable(spark, f"{folder}/bad_lines", BAD_LINES)
+        self.quarantine = ResultTable(spark, f"{folder}/bad_lines", BAD_ITEM_LINES)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         if "seq" not in stream.columns:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from outskirts.arguments import require_path
@@ -46,6 +47,11 @@ class StreamJob(ABC):
         require_path("folder", folder)
         self.spark = spark
         self.folder = folder
+        self._failure: Exception | None = None
+
+    def state_table(self, name: str, schema: str) -> ResultTable:
+        """A table in the job's folder that every batch replaces, and whose old contents are not kept."""
+        return ResultTable(self.spark, f"{self.folder}/{name}", schema, prune=True)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming operators that come before `process`."""
@@ -76,16 +82,30 @@ class StreamJob(ABC):
         try:
             while not query.awaitTermination(POLL_SECONDS) and not self.is_finished:
                 pass
+        except StreamingQueryException as wrapped:
+            failure, self._failure = self._failure, None
+            raise failure or wrapped from None
         finally:
             query.stop()
 
+    def run_steps(self, steps: Iterable[DataFrame]) -> None:
+        """`run` after each step of a growing stream, and ask for no further step once the job is finished."""
+        steps = iter(steps)
+        while not self.is_finished and (stream := next(steps, None)) is not None:
+            self.run(stream)
+
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         name = f"batch-{batch_id}"
         if self.is_finished or self.table.has(name):
             # Stateful operators commit their state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
-        else:
+            return
+        try:
             self.process(batch, name)
+        except Exception as failure:
+            # Spark passes on only its text; `run` raises the exception itself.
+            self._failure = failure
+            raise
 
 
 def deduplicate(stream: DataFrame, key: str) -> DataFrame:

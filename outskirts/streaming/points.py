@@ -15,7 +15,7 @@ from outskirts.operators.joins import lookup
 from outskirts.operators.nearest import assign_nearest
 from outskirts.operators.outliers import exact_outliers
 from outskirts.operators.traversal import farthest_first
-from outskirts.sources.results import KeyedTable, ResultTable, SnapshotTable
+from outskirts.sources.results import KeyedTable, ResultTable
 from outskirts.sources.scratch import cached, checkpoint_counted
 from outskirts.streaming.job import StreamJob, deduplicate
 
@@ -45,7 +45,7 @@ class CellTracker(_OutlierJob):
 
     def __init__(self, spark: SparkSession, folder: str, distance: float, max_neighbors: int) -> None:
         super().__init__(spark, folder, distance, max_neighbors)
-        self.table = KeyedTable(spark, f"{folder}/cells", CELLS, ["i", "j"])
+        self.table = KeyedTable(spark, f"{folder}/cells", CELLS, ["i", "j"], prune=True)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return grid.cell_sizes(deduplicate(usable_points(stream), "point_id"), self.distance)
@@ -118,7 +118,7 @@ class CenterLoads(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, centers: DataFrame) -> None:
         super().__init__(spark, folder)
         self.centers, self.n_centers = checkpoint_counted(centers)
-        self.table = SnapshotTable(spark, f"{folder}/loads", "center_id bigint, n_points bigint, radius double")
+        self.table = self.state_table("loads", "center_id bigint, n_points bigint, radius double")
 
     @property
     def is_finished(self) -> bool:
@@ -148,7 +148,7 @@ class StreamingKCenter(StreamJob):
         super().__init__(spark, folder)
         self.k = k
         self.max_cells = self.CELLS_PER_CENTER * k
-        self.table = SnapshotTable(spark, f"{folder}/outline", outline.SCHEMA)
+        self.table = self.state_table("outline", outline.SCHEMA)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return usable_points(stream)

@@ -13,7 +13,6 @@ from outskirts.arguments import Share, require_count
 from outskirts.functions.draws import DEFAULT_SEED
 from outskirts.operators import reservoir, sticky
 from outskirts.operators.joins import lookup
-from outskirts.sources.results import SnapshotTable
 from outskirts.sources.scratch import checkpoint_counted
 from outskirts.streaming.job import StreamJob
 
@@ -25,7 +24,7 @@ class ReservoirSampler(StreamJob):
         self.size = reservoir.reservoir_size(phi)
         super().__init__(spark, folder)
         self.seed = seed
-        self.table = SnapshotTable(spark, f"{folder}/sample", "seq bigint, item bigint, priority double")
+        self.table = self.state_table("sample", "seq bigint, item bigint, priority double")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         items = stream.where(F.col("item").isNotNull()).select("seq", "item")
@@ -50,7 +49,7 @@ class StickySampler(StreamJob):
         self.guarantee = guarantee
         self.n_items = n_items
         self.seed = seed
-        self.table = SnapshotTable(spark, f"{folder}/tracked", "item bigint, est_freq bigint")
+        self.table = self.state_table("tracked", "item bigint, est_freq bigint")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.col("item").isNotNull()).select("seq", "item")
@@ -79,7 +78,7 @@ class PortStickySampler(StreamJob):
         self.guarantee = guarantee
         self.lengths, self.n_ports = checkpoint_counted(lengths)
         self.seed = seed
-        self.table = SnapshotTable(spark, f"{folder}/tracked", "port bigint, item bigint, est_freq bigint")
+        self.table = self.state_table("tracked", "port bigint, item bigint, est_freq bigint")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.col("item").isNotNull()).select("seq", "port", "item")

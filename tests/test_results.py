@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from outskirts.arguments import ArgumentError
 from outskirts.sources import results, scratch
-from outskirts.sources.results import KeyedTable, ResultTable, SnapshotTable
+from outskirts.sources.results import KeyedTable, ResultTable
 from tests.brute import tuples
 
 
@@ -33,18 +33,15 @@ def test_a_name_cannot_leave_the_folder(spark, tmp_path):
         ResultTable(spark, str(tmp_path), "id bigint").append(spark.range(1), "../elsewhere")
 
 
-def test_snapshots_remove_only_what_the_same_run_wrote(spark, tmp_path):
+def test_pruning_removes_only_what_the_same_run_wrote(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
-    SnapshotTable(spark, str(tmp_path), "id bigint").replace(spark.range(1), "earlier")
-    table = SnapshotTable(spark, str(tmp_path), "id bigint")
+    ResultTable(spark, str(tmp_path), "id bigint", prune=True).replace(spark.range(1), "earlier")
+    table = ResultTable(spark, str(tmp_path), "id bigint", prune=True)
     for number in range(4):
         table.replace(spark.range(number, number + 1), f"batch-{number}")
     assert tuples(table.read()) == [(3,)]
-    assert [write.name for write in SnapshotTable(spark, str(tmp_path), "id bigint").writes] == [
-        "earlier",
-        "batch-2",
-        "batch-3",
-    ]
+    left = ResultTable(spark, str(tmp_path), "id bigint").writes
+    assert [write.name for write in left] == ["earlier", "batch-2", "batch-3"]
     assert (tmp_path / "notes.txt").exists()
 
 

@@ -6,9 +6,9 @@ from itertools import combinations
 
 import numpy as np
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from outskirts.operators import reservoir, sticky
+from outskirts.sources.lines import BadLineError
 from outskirts.sources.streams import replay, replay_in_order
 from outskirts.sources.tables import SCHEMAS
 from outskirts.streaming import counts, intake, points, samplers
@@ -41,7 +41,7 @@ def crash_after_writing(job, stream):
         raise RuntimeError("power cut")
 
     job.process = process_then_fail
-    with pytest.raises(StreamingQueryException, match="power cut"):
+    with pytest.raises(RuntimeError, match="power cut"):
         job.run(stream)
 
 
@@ -58,7 +58,7 @@ def test_ingest_takes_each_arrival_once_despite_replays_and_a_crash(spark, tmp_p
 def test_strict_ingest_fails_and_a_lenient_restart_loses_nothing(spark, tmp_path):
     stream = Inbox(spark, tmp_path, SCHEMAS["item_lines"]).deliver([(1, NOON, "7"), (2, NOON, "7.5")])
     strict = intake.ItemIngest(spark, str(tmp_path), strict=True)
-    with pytest.raises(Exception, match="bad line in strict mode"):
+    with pytest.raises(BadLineError, match="7.5"):
         strict.run(stream)
     assert strict.table.read().isEmpty()
     lenient = intake.ItemIngest(spark, str(tmp_path))
@@ -216,7 +216,6 @@ def test_an_ordered_replay_resumes_where_it_stopped(spark, tmp_path):
     table, folder = frame(spark, ITEMS[::-1], ITEM_SCHEMA), str(tmp_path / "replay")
     intake.FirstItems(spark, str(tmp_path), 2900).run(next(replay_in_order(table, folder)))
     job = intake.FirstItems(spark, str(tmp_path), 2900)
-    for stream in replay_in_order(table.repartition(2), folder):
-        job.run(stream)
+    job.run_steps(replay_in_order(table.repartition(2), folder))
     assert len(job.table.writes) == 3
     assert tuples(job.table.read(), "position", "seq") == list(enumerate((seq for seq, _ in ITEMS[:2900]), 1))
