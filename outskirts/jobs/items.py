@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from outskirts.functions.draws import DEFAULT_SEED
 from outskirts.operators import reservoir
+from outskirts.operators.frequent import group_lengths
 from outskirts.operators.item_runs import answer_runs, run_fault
 from outskirts.operators.joins import lookup
 from outskirts.sources.results import publish
@@ -20,7 +21,8 @@ def serve_runs(items: DataFrame, runs: DataFrame, rejected: str) -> DataFrame:
 
 def store_port_reservoirs(items: DataFrame, size: int, output: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Store a uniform sample of each `port` at `output`, with the port's `n_items` and each row's `priority`."""
-    return publish(reservoir.sample_per_group(items, size, ["port"], seed), output)
+    sized = lookup(items, group_lengths(items, ["port"]), ["port"])
+    return publish(reservoir.sample_per_group(sized, size, ["port"], seed), output)
 
 
 def merge_reservoirs(reservoirs: DataFrame, size: int) -> DataFrame:

@@ -12,8 +12,6 @@ from outskirts.operators.joins import union_all
 from outskirts.operators.reservoir import sampled_items
 from outskirts.operators.sticky import Guarantee, sticky_table
 
-METHODS = ("exact", "reservoir", "sticky")
-
 
 def run_methods(
     items: DataFrame, guarantee: Guarantee, seed: int = DEFAULT_SEED, planned_length: int | None = None

@@ -1,6 +1,7 @@
-"""A whole table of frequent-item requests, answered exactly and together.
+"""A whole table of frequent-item requests, answered together.
 
-A run has a unique `run_id`, and asks for the items that are frequent at `phi` among the first `n` of a `port`.
+A run has a unique `run_id`, and asks for the items that are frequent at `phi` among the first `n` of a `port`,
+with the sampling accuracy `epsilon` and the failure probability `delta`. These three are decimals.
 """
 
 from __future__ import annotations
@@ -8,10 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from outskirts.functions.draws import DEFAULT_SEED
 from outskirts.operators.frequent import group_lengths, item_counts
 from outskirts.operators.joins import lookup
 from outskirts.operators.positions import rows_at
-from outskirts.sources.scratch import checkpoint_counted
+from outskirts.operators.reservoir import sample_per_group
+from outskirts.operators.sticky import sticky_table
+from outskirts.sources.scratch import checkpoint, checkpoint_counted
 
 
 def run_fault() -> Column:
@@ -24,25 +28,55 @@ def run_fault() -> Column:
 
 
 def answer_runs(items: DataFrame, runs: DataFrame) -> DataFrame:
-    """`run_id`, `item`, `freq` and `n_seen` for the frequent items of every run without a fault.
+    """`run_id`, `item`, `freq` and `n_seen` for the truly frequent items of every run without a fault.
 
     The prefixes that the runs ask for cut each port into segments. Items are counted once per segment, and a run
     adds up its segments, so no item is read once per run.
     """
-    runs = runs.where(run_fault().isNull()).join(group_lengths(items, ["port"]), "port")
-    runs, n_runs = checkpoint_counted(runs.select("run_id", "port", "phi", F.least("n", "n_items").alias("n_seen")))
-
-    ends = runs.select("port", F.col("n_seen").alias("position")).distinct()
-    segments = rows_at(items.select("port", "seq"), ends, ["port"]).select(
-        "port",
-        F.col("position").alias("end"),
-        F.lag("seq").over(Window.partitionBy("port").orderBy("seq")).alias("after_seq"),
-        F.col("seq").alias("last_seq"),
-    )
-    seq, after_seq = F.col("seq"), F.col("after_seq")
-    is_inside = (after_seq.isNull() | (seq > after_seq)) & (seq <= F.col("last_seq"))
-    counts = item_counts(lookup(items, segments, ["port"], where=is_inside, table_rows=n_runs), ["port", "end"])
-
-    seen = lookup(counts, runs, ["port"], where=F.col("end") <= F.col("n_seen"), table_rows=n_runs)
-    totals = seen.groupBy("run_id", "phi", "n_seen", "item").agg(F.sum("freq").alias("freq"))
-    return totals.where(F.col("freq") >= F.col("phi") * F.col("n_seen")).select("run_id", "item", "freq", "n_seen")
+    runs, n_runs = _with_prefix(runs, items)
+    after_seq = F.lag("last_seq").over(Window.partitionBy("port").orderBy("last_seq"))
+    segments = runs.select("port", "last_seq").distinct().withColumn("after_seq", after_seq)
+    is_inside = F.expr("(after_seq is null or seq > after_seq) and seq <= last_seq")
+    in_segments = lookup(items, segments, ["port"], where=is_inside, table_rows=n_runs)
+    counts = item_counts(in_segments.withColumnRenamed("last_seq", "segment_end"), ["port", "segment_end"])
+
+    seen = lookup(counts, runs, ["port"], where=F.col("segment_end") <= F.col("last_seq"), table_rows=n_runs)
+    totals = seen.groupBy("run_id", "phi", "n_items", "item").agg(F.sum("freq").alias("freq"))
+    return totals.where(_is_frequent()).select("run_id", "item", "freq", F.col("n_items").alias("n_seen"))
+
+
+def estimate_runs(items: DataFrame, runs: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """What each sampling `method` reports for every run without a fault.
+
+    Each row has `run_id`, `method`, `item`, the sampler's own count `n_held`, the exact `freq`, and the `sign`
+    that says whether the item is truly frequent.
+    """
+    runs, n_runs = _with_prefix(runs, items)
+    seen = lookup(items, runs, ["port"], where=F.col("seq") <= F.col("last_seq"), table_rows=n_runs)
+    run = ["run_id", "phi", "epsilon", "n_items"]
+
+    sample = sample_per_group(seen, F.ceil(1 / F.col("phi")), ["run_id"], seed)
+    drawn = sample.groupBy("run_id", "item").agg(F.count("*").alias("n_held"))
+    by_reservoir = item_counts(lookup(seen, drawn, ["run_id", "item"]), [*run, "n_held"])
+
+    rate = F.expr("-ln(phi * delta) / (epsilon * n_items)")
+    tracked = sticky_table(seen, rate, run, seed).withColumnRenamed("est_freq", "n_held")
+    by_sticky = tracked.where("n_held >= (phi - epsilon) * n_items")
+
+    def estimates(method: str, reported: DataFrame) -> DataFrame:
+        sign = F.when(_is_frequent(), "+").otherwise("-").alias("sign")
+        return reported.select("run_id", F.lit(method).alias("method"), "item", "n_held", "freq", sign)
+
+    return estimates("reservoir", by_reservoir).unionByName(estimates("sticky", by_sticky))
+
+
+def _with_prefix(runs: DataFrame, items: DataFrame) -> tuple[DataFrame, int]:
+    """The valid runs that see any item, with the `n_items` that they see up to `last_seq`; and their number."""
+    sized = runs.where(run_fault().isNull()).join(group_lengths(items, ["port"]), "port")
+    wanted = checkpoint(sized.withColumn("position", F.least("n", "n_items")).drop("n", "n_items"))
+    found = rows_at(items.select("port", "seq"), wanted, ["port"])
+    return checkpoint_counted(found.withColumnsRenamed({"position": "n_items", "seq": "last_seq"}))
+
+
+def _is_frequent() -> Column:
+    return F.col("freq") >= F.col("phi") * F.col("n_items")

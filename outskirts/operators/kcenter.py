@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.arguments import require_count
+from outskirts.functions.draws import DEFAULT_SEED
+from outskirts.functions.geometry import POINT_COLUMNS
 from outskirts.functions.sweeps import each
 from outskirts.operators import grid
 from outskirts.operators.joins import lookup
@@ -21,7 +23,7 @@ from outskirts.operators.traversal import farthest_first, farthest_first_by
 from outskirts.sources.results import no_rows
 from outskirts.sources.scratch import checkpoint, checkpoint_counted
 
-CENTER_COLUMNS = ("rank", "point_id", "x", "y")
+CENTER_COLUMNS = ("rank", *POINT_COLUMNS)
 
 
 def bucket_by_hash(n_buckets: int) -> Column:
@@ -83,6 +85,24 @@ def kcenter_sweep(points: DataFrame, center_counts: Sequence[int], bucket_counts
     )
 
 
+def kcenter_restarts(points: DataFrame, k: int, n_buckets: int, n_trials: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The ranked centers and the `radius` of each `trial` of `kcenter` with random buckets and a random start.
+
+    Every trial keeps the factor of four, but their radii differ, so the best of several is usually better.
+    """
+    require_count("K", k, 1)
+    require_count("L", n_buckets, 1)
+    require_count("the number of trials", n_trials, 1)
+    order = ["draw", "point_id"]
+    shuffled = points.select(*POINT_COLUMNS, each(range(1, n_trials + 1)).alias("trial"))
+    shuffled = shuffled.withColumn("draw", F.xxhash64(F.lit(seed), "trial", "point_id"))
+    bucketed = shuffled.withColumn("bucket", F.pmod("draw", F.lit(n_buckets)))
+    picks = farthest_first_by(bucketed, k, ["trial", "bucket"], order=order).select(*shuffled.columns)
+    centers = checkpoint(farthest_first_by(picks, k, ["trial"], order=order, max_rows=k * n_buckets))
+    radii = layout_radii(points, centers, ["trial"], "rank")
+    return lookup(centers, radii, ["trial"], table_rows=n_trials).select("trial", *CENTER_COLUMNS, "radius")
+
+
 def final_squared_radius(picks: DataFrame) -> float | None:
     """The squared radius of all `picks` of a traversal together, or None if there are none."""
     return picks.agg(F.min("squared_radius")).first()[0]

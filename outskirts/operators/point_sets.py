@@ -6,16 +6,17 @@ a `set_id`. The set is just one more key of each shuffle, so a large set is spre
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from outskirts.functions.geometry import squared_distance
+from outskirts.functions.geometry import POINT_COLUMNS, squared_distance
 from outskirts.operators.grid import outlier_bounds
 from outskirts.operators.joins import lookup
 from outskirts.operators.kcenter import CENTER_COLUMNS, bucket_by_id
-from outskirts.operators.outliers import outlier_totals
+from outskirts.operators.outliers import exact_outliers, outlier_totals
+from outskirts.operators.ranking import top_per_group
 from outskirts.operators.traversal import farthest_first_by
-from outskirts.sources.scratch import checkpoint, checkpoint_counted
+from outskirts.sources.scratch import checkpoint, checkpoint_counted, checkpoint_measured
 
 # The range of distances that a set may ask for.
 MIN_DISTANCE = 0.001
@@ -24,7 +25,7 @@ MAX_DISTANCE = 1e9
 
 def outliers_per_set(points: DataFrame, sets: DataFrame) -> DataFrame:
     """The `outlier_totals` of every set with `status` 'ok', and nulls for the sets that are 'rejected'."""
-    is_ok = F.col("arg_d").between(MIN_DISTANCE, MAX_DISTANCE) & (F.col("arg_m") >= 0)
+    is_ok = _has_outlier_arguments()
     arguments = sets.where(is_ok).select("set_id", "arg_d", "arg_m")
     members = lookup(points, arguments, ["set_id"])
     totals = outlier_totals(members, F.col("arg_d"), F.col("arg_m"), arguments.columns).drop("arg_d", "arg_m")
@@ -33,6 +34,16 @@ def outliers_per_set(points: DataFrame, sets: DataFrame) -> DataFrame:
     return sets.join(totals, "set_id", "left").select("set_id", status, *counts)
 
 
+def top_outliers_per_set(points: DataFrame, sets: DataFrame) -> DataFrame:
+    """The `arg_k` outliers with the fewest neighbors of every set with usable arguments, ranked."""
+    usable = sets.where(_has_outlier_arguments() & (F.col("arg_k") >= 1)).select("set_id", "arg_d", "arg_m", "arg_k")
+    arguments, extent = checkpoint_measured(usable, n_sets=F.count("*"), largest_k=F.max("arg_k"))
+    members = lookup(points, arguments, ["set_id"], table_rows=extent.n_sets)
+    outliers = exact_outliers(members, F.col("arg_d"), F.col("arg_m"), arguments.columns)
+    ranked = top_per_group(outliers, extent.largest_k or 0, ["n_neighbors", "point_id"], ["set_id"])
+    return ranked.where(F.col("rank") <= F.col("arg_k")).select("set_id", "rank", *POINT_COLUMNS, "n_neighbors")
+
+
 def kcenter_per_set(points: DataFrame, sets: DataFrame) -> DataFrame:
     """The ranked farthest-first centers of every set with `arg_k >= 1`, each with the set's `radius`."""
     arguments = sets.where(F.col("arg_k") >= 1).select("set_id", "arg_k")
@@ -67,3 +78,7 @@ def radius_outliers_per_set(points: DataFrame, sets: DataFrame) -> DataFrame:
     gridded = lookup(points, grids, ["set_id"], table_rows=n_sets)
     bounds = outlier_bounds(gridded, F.col("radius"), F.col("arg_m"), grids.columns)
     return radii.drop("arg_m").join(bounds.select("set_id", "n_sure", "n_uncertain"), "set_id", "left")
+
+
+def _has_outlier_arguments() -> Column:
+    return F.col("arg_d").between(MIN_DISTANCE, MAX_DISTANCE) & (F.col("arg_m") >= 0)

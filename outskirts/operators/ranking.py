@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 
 from outskirts.arguments import require_count
 
+# The default of spark.sql.optimizer.windowGroupLimitThreshold.
+MAX_K_BEFORE_SHUFFLE = 1000
+
+N_SALTS = 4096
+
 
 def top(rows: DataFrame, k: int, order: Sequence[str | Column]) -> DataFrame:
     """The first `k` rows by `order`, headed by `rank`. Only those `k` rows are numbered in one task."""
@@ -22,8 +27,15 @@ def top_per_group(
 ) -> DataFrame:
     """The first `k` rows of each group by `order`, numbered in the column `name`.
 
-    Spark cuts every input partition to `k` rows per group before the shuffle, so hot groups are harmless.
+    Spark cuts every input partition to `k` rows per group before the shuffle, so hot groups are harmless. For a
+    `k` too large for that, groups are first cut in salted parts.
     """
     require_count("K", k, 0)
-    numbered = rows.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
-    return numbered.where(F.col(name) <= k).withColumn(name, F.col(name).cast("bigint"))
+
+    def first_rows(frame: DataFrame, *salt: Column) -> DataFrame:
+        window = Window.partitionBy(*by, *salt).orderBy(*order)
+        return frame.withColumn(name, F.row_number().over(window)).where(F.col(name) <= k)
+
+    if k > MAX_K_BEFORE_SHUFFLE:
+        rows = first_rows(rows, F.pmod(F.xxhash64(*rows.columns), F.lit(N_SALTS)))
+    return first_rows(rows).withColumn(name, F.col(name).cast("bigint"))

@@ -12,17 +12,17 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outskirts.arguments import Share, require_count, require_share
 from outskirts.functions.counting import reaches_share, truth_sign
 from outskirts.functions.draws import DEFAULT_SEED, uniform
-from outskirts.operators.frequent import counts_of, group_lengths, item_counts
+from outskirts.operators.frequent import counts_of, item_counts
 from outskirts.operators.joins import lookup
 from outskirts.operators.positions import rows_at
-from outskirts.operators.ranking import top, top_per_group
-from outskirts.sources.scratch import checkpoint_counted
+from outskirts.operators.ranking import top
+from outskirts.sources.scratch import checkpoint, checkpoint_counted
 
 
 def reservoir_size(phi: Share) -> int:
@@ -45,16 +45,16 @@ def uniform_sample(
 ) -> DataFrame:
     """`size` of the `n_rows` rows, or all if there are fewer, with their `priority`."""
     require_count("the sample size", size, 1)
-    contenders = with_priority(rows, key, seed).where(_may_be_drawn(size, F.lit(n_rows)))
+    contenders = with_priority(rows, key, seed).where(_may_be_drawn(F.lit(size), F.lit(n_rows)))
     return lowest_priorities(contenders, size, key)
 
 
-def sample_per_group(items: DataFrame, size: int, by: Sequence[str], seed: int = DEFAULT_SEED) -> DataFrame:
-    """A uniform sample of each group, with `priority` and the group's `n_items`."""
+def sample_per_group(items: DataFrame, size: int | Column, by: Sequence[str], seed: int = DEFAULT_SEED) -> DataFrame:
+    """A uniform sample of each group, with `priority`. Every row carries the length of its group, `n_items`."""
     require_count("the sample size", size, 1)
-    sized = lookup(with_priority(items, seed=seed), group_lengths(items, by), by)
-    contenders = sized.where(_may_be_drawn(size, F.col("n_items")))
-    return top_per_group(contenders, size, ["priority", "seq"], by).drop("rank")
+    contenders = with_priority(items, seed=seed).where(_may_be_drawn(F.lit(size), F.col("n_items")))
+    place = F.row_number().over(Window.partitionBy(*by).orderBy("priority", "seq"))
+    return contenders.withColumn("place", place).where(F.col("place") <= size).drop("place")
 
 
 def sampled_items(items: DataFrame, phi: Share, n_items: int, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -89,14 +89,12 @@ def hit_counts(items: DataFrame, phi: Share, n_samples: int, seed: int = DEFAULT
             drawn = [np.random.default_rng([seed, own]).choice(n_items, size, replace=False) for own in samples]
             yield pa.record_batch({"sample": np.repeat(samples, size), "position": np.concatenate(drawn) + 1})
 
-    wanted, _ = checkpoint_counted(
-        items.sparkSession.range(n_samples).mapInArrow(draw, "sample bigint, position bigint")
-    )
+    wanted = checkpoint(items.sparkSession.range(n_samples).mapInArrow(draw, "sample bigint, position bigint"))
     hits = rows_at(items, wanted).groupBy("item").agg(F.count_distinct("sample").alias("n_hits"))
     frequent = item_counts(items).where(reaches_share(F.col("freq"), phi, n_items))
     return frequent.join(hits, "item", "left").fillna(0, ["n_hits"])
 
 
-def _may_be_drawn(size: int, n_rows: Column) -> Column:
+def _may_be_drawn(size: Column, n_rows: Column) -> Column:
     """Let little more than `size` rows reach the shuffle. The chance that fewer pass is below 1e-20."""
-    return F.col("priority") * n_rows <= size + 10 * math.sqrt(size) + 100
+    return F.col("priority") * n_rows <= size + 10 * F.sqrt(size) + 100

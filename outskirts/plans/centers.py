@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from outskirts.functions.draws import DEFAULT_SEED
 from outskirts.jobs.clustering import KCenterModel, profile_clusters
 from outskirts.jobs.merging import CoresetTable
 from outskirts.operators import covering, kcenter, nearest, point_sets, robust_kcenter, traversal
@@ -62,6 +63,13 @@ def kcenter_parameter_sweep(
     return kcenter.kcenter_sweep(read_points(spark, data_dir), center_counts, bucket_counts)
 
 
+def kcenter_restarts(
+    spark: SparkSession, data_dir: str, *, k: int = 30, n_buckets: int = 64, n_trials: int = 5, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Repeat coreset clustering with random buckets and starts, to see how the radius varies and keep the best."""
+    return kcenter.kcenter_restarts(read_points(spark, data_dir), k, n_buckets, n_trials, seed)
+
+
 def centers_for_target_radius(spark: SparkSession, data_dir: str, *, radius: float = 100) -> DataFrame:
     """Pick centers that are more than `radius` apart and cover every point within it."""
     return covering.centers_within(read_points(spark, data_dir), radius)

@@ -110,7 +110,9 @@ RADIUS_OUTLIERS_PER_SET = f"""
     picks AS MATERIALIZED {_traversal("coreset", "arg_k", "set_id")},
     radii AS MATERIALIZED (
         SELECT set_id, arg_m, count(*) AS n_points, sqrt(max(d2)) AS radius
-        FROM (SELECT set_id, a.arg_m, a.point_id, min({D2}) AS d2 FROM members a JOIN picks b USING (set_id) GROUP BY ALL)
+        FROM (
+            SELECT set_id, a.arg_m, a.point_id, min({D2}) AS d2 FROM members a JOIN picks b USING (set_id) GROUP BY ALL
+        )
         GROUP BY ALL
     ),
     spread AS MATERIALIZED (SELECT set_id, x, y, radius FROM members JOIN radii USING (set_id) WHERE radius > 0)

@@ -57,6 +57,12 @@ def outliers_per_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return point_sets.outliers_per_set(read_points(spark, data_dir, "set_id"), sets)
 
 
+def top_outliers_per_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the outliers with the fewest neighbors in every point set, each with its own D, M and K."""
+    sets = read_table(spark, data_dir, "point_sets")
+    return point_sets.top_outliers_per_set(read_points(spark, data_dir, "set_id"), sets)
+
+
 def remove_outliers(
     spark: SparkSession, data_dir: str, *, d: float = 5, m: int = 3, output: str | None = None
 ) -> DataFrame:

@@ -45,14 +45,14 @@ GRID_VERDICT_ACCURACY = f"""
     GROUP BY verdict
 """
 
-OUTLIERS_PER_SET = f"""
-    WITH runs AS (SELECT * FROM point_sets WHERE isfinite(arg_d) AND arg_d BETWEEN 1e-3 AND 1e9 AND arg_m >= 0),
+_SET_OUTLIERS = f"""
+    runs AS (SELECT * FROM point_sets WHERE isfinite(arg_d) AND arg_d BETWEEN 1e-3 AND 1e9 AND arg_m >= 0),
     members AS MATERIALIZED (SELECT * FROM {POINTS} JOIN runs USING (set_id)),
-    exact AS (
-        SELECT set_id, count(*) AS n FROM {counted("members", "members", "a.arg_d", "a.set_id = b.set_id")}
-        WHERE n_neighbors <= arg_m
-        GROUP BY set_id
-    )
+    lonely AS (FROM {counted("members", "members", "a.arg_d", "a.set_id = b.set_id")} WHERE n_neighbors <= arg_m)
+"""
+
+OUTLIERS_PER_SET = f"""
+    WITH {_SET_OUTLIERS}, exact AS (SELECT set_id, count(*) AS n FROM lonely GROUP BY set_id)
     SELECT set_id, 'ok' AS status, coalesce(sum(size), 0)::BIGINT AS n_points, coalesce(max(n), 0) AS n_outliers,
         {sure_and_uncertain("arg_m")}
     FROM runs LEFT JOIN exact USING (set_id) LEFT JOIN {neighborhoods("members", "arg_d", "set_id")} ON part = set_id
@@ -61,6 +61,16 @@ OUTLIERS_PER_SET = f"""
     SELECT set_id, 'rejected', NULL, NULL, NULL, NULL FROM point_sets ANTI JOIN runs USING (set_id)
 """
 
+TOP_OUTLIERS_PER_SET = f"""
+    WITH {_SET_OUTLIERS}
+    SELECT set_id, row_number() OVER (PARTITION BY set_id ORDER BY n_neighbors, point_id) AS rank,
+        point_id, x, y, n_neighbors
+    FROM lonely
+    QUALIFY rank <= arg_k
+"""
+
+REMOVE_OUTLIERS = f"SELECT point_id, set_id, x, y FROM {_COUNTED} WHERE n_neighbors > 3"
+
 SCORE_NEW_POINTS = f"""
     SELECT point_id AS arrival_id, n_neighbors + 1 AS n_neighbors, n_neighbors + 1 <= 10 AS is_outlier
     FROM {counted(NEW_POINTS, POINTS, 5)}

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from outskirts.arguments import Share
 from outskirts.functions.draws import DEFAULT_SEED
 from outskirts.jobs.items import merge_reservoirs, store_port_reservoirs
-from outskirts.operators import comparison, reservoir, sticky
+from outskirts.operators import comparison, item_runs, reservoir, sticky
 from outskirts.sources.scratch import new_folder
-from outskirts.sources.tables import read_items
+from outskirts.sources.tables import read_items, read_table
 
 
 def reservoir_sample(spark: SparkSession, data_dir: str, *, phi: Share = 0.001, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -95,3 +95,8 @@ def sampler_comparison(
     """Compare exact counting and both samplers by their size, false reports and missed items."""
     guarantee = sticky.Guarantee(phi, epsilon, delta)
     return comparison.score_methods(comparison.run_methods(read_items(spark, data_dir), guarantee, seed))
+
+
+def sampled_item_runs(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Run both samplers for every requested run, with its own arguments, and mark each estimate true or false."""
+    return item_runs.estimate_runs(read_items(spark, data_dir, "port"), read_table(spark, data_dir, "item_runs"), seed)

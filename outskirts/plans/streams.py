@@ -57,7 +57,9 @@ def stream_first_n(spark: SparkSession, data_dir: str, *, n: int | None = None,
     return job.table.read()
 
 
-def stream_item_counts(spark: SparkSession, data_dir: str, *, phi: Share = 0.01, output: str | None = None) -> DataFrame:
+def stream_item_counts(
+    spark: SparkSession, data_dir: str, *, phi: Share = 0.01, output: str | None = None
+) -> DataFrame:
     """Keep exact running counts of all items, and flag the frequent ones at the end."""
     job = counts.ItemCounter(spark, _folder(spark, output))
     _play(job, _arrivals(spark, data_dir, "item"))

@@ -33,14 +33,6 @@ class Folder:
         """Whether the entry exists."""
         return self._files.exists(self._entry(name))
 
-    def modified_at(self, name: str) -> int:
-        """The modification time of an entry, in milliseconds since 1970."""
-        return self._files.getFileStatus(self._entry(name)).getModificationTime()
-
-    def set_modified_at(self, name: str, milliseconds: int) -> None:
-        """Set the modification time of an entry. Object stores ignore this."""
-        self._files.setTimes(self._entry(name), milliseconds, -1)
-
     def remove(self, name: str) -> None:
         """Remove an entry with everything in it."""
         self._files.delete(self._entry(name), True)

@@ -60,6 +60,33 @@ def outliers(points, d, m):
     return {own: n for own, n in neighbor_counts(points, d).items() if n <= m}
 
 
+def reaches(points, m):
+    """Each point's distance to its `m`-th nearest other point."""
+    return np.sqrt(np.partition(squared_distances(points, points), m, axis=1)[:, m])
+
+
+def peeled(points, d, m):
+    """The id and the number of neighbors of the points that are left when outliers keep being removed."""
+    within, stays = squared_distances(points, points) <= d * d, np.ones(len(points), bool)
+    counts = within.sum(axis=1)
+    while (falls := stays & (counts <= m)).any():
+        counts -= within[falls].sum(axis=0)
+        stays &= ~falls
+    return sorted((point[0], n) for point, n, is_left in zip(points, counts, stays) if is_left)
+
+
+def clusters(points, d, m):
+    """The id of each inlier, with the smallest id and the size of its cluster."""
+    lonely = outliers(points, d, m)
+    inliers = sorted(point for point in points if point[0] not in lonely)
+    node, other = np.nonzero(squared_distances(inliers, inliers) <= d * d)
+    labels = np.arange(len(inliers))
+    while (labels[node] != labels[other]).any():
+        np.minimum.at(labels, node, labels[other])
+    sizes = np.bincount(labels)
+    return [(point[0], inliers[own][0], sizes[own]) for point, own in zip(inliers, labels)]
+
+
 def cell(point, d):
     side = d / (2 * math.sqrt(2))
     return math.floor(point[1] / side), math.floor(point[2] / side)
@@ -102,6 +129,14 @@ def radius(points, centers, n_ignored=0):
     return math.sqrt(np.sort(squared_distances(points, centers).min(axis=1))[-1 - n_ignored])
 
 
+def assert_uniform(sample, population, kind):
+    """Each kind of row is drawn about as often as its share of the population says."""
+    drawn = Counter(map(kind, sample))
+    for value, n in Counter(map(kind, population)).items():
+        expected = len(sample) * n / len(population)
+        assert abs(drawn[value] - expected) <= 4 + 4 * math.sqrt(expected)
+
+
 def skewed_items(n, seed=0):
     """`(seq, item)` in arrival order: a third are one item, many occur once, and `seq` has gaps of every size."""
     rng = np.random.default_rng(seed)

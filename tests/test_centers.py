@@ -63,6 +63,19 @@ def test_radii_are_within_their_factor_of_the_best(spark):
     assert kcenter.kcenter(frame(spark, points), 3, 4).first().radius <= 4 * best
 
 
+def test_restarts_differ_but_keep_the_factor_and_repeat_with_their_seed(spark):
+    points = with_ids(np.random.default_rng(5).normal(0, 10, (24, 2)))
+    best = min(brute.radius(points, centers) for centers in combinations(points, 3))
+    rows = tuples(kcenter.kcenter_restarts(frame(spark, points), 3, 2, 6))
+    trials = [[row for row in rows if row[0] == trial] for trial in range(1, 7)]
+    for own in trials:
+        centers = [row[2:5] for row in own]
+        assert len(centers) == 3 and set(centers) <= set(points)
+        assert own[0][5] == brute.radius(points, centers) <= 4 * best
+    assert len({own[0][2] for own in trials}) > 1
+    assert tuples(kcenter.kcenter_restarts(frame(spark, points[::-1]), 3, 2, 6)) == rows
+
+
 def test_a_large_set_is_clustered_like_a_table_of_its_own(spark, tight_limits):
     points = brute.awkward_points(n=30)
     rows = frame(spark, [(*point, 1) for point in points], f"{brute.POINT_SCHEMA}, set_id bigint")

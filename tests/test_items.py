@@ -1,14 +1,16 @@
 import math
 from collections import Counter
+from decimal import Decimal
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from outskirts.jobs.items import merge_reservoirs, serve_runs, store_port_reservoirs
-from outskirts.operators import comparison, frequent, positions, reservoir, sticky
+from outskirts.operators import comparison, frequent, item_runs, positions, reservoir, sticky
 from outskirts.sources.results import ResultTable
-from tests.brute import ITEM_SCHEMA, frame, skewed_items, tuples
+from outskirts.sources.tables import SCHEMAS
+from tests.brute import ITEM_SCHEMA, assert_uniform, frame, skewed_items, tuples
 
 ITEMS = skewed_items(20_000)
 FREQ = Counter(item for _, item in ITEMS)
@@ -71,22 +73,14 @@ def test_invalid_runs_are_stored_with_their_reason(spark, items, tmp_path):
     ]
 
 
-def _assert_uniform(sample, population, kind):
-    """Each kind of row is drawn about as often as its share of the population says."""
-    drawn = Counter(map(kind, sample))
-    for value, n in Counter(map(kind, population)).items():
-        expected = len(sample) * n / len(population)
-        assert abs(drawn[value] - expected) <= 4 + 4 * math.sqrt(expected)
-
-
 def test_a_reservoir_is_uniform_and_fixed_by_its_seed(items):
     samples = [tuples(reservoir.uniform_sample(items, 2000, len(ITEMS), seed=seed), "seq", "item") for seed in (1, 2)]
     tenth = {row: 10 * position // len(ITEMS) for position, row in enumerate(ITEMS)}
     for sample in samples:
         assert len(set(sample)) == 2000
-        _assert_uniform(sample, ITEMS, tenth.__getitem__)
-        _assert_uniform(sample, ITEMS, lambda row: row[1])
-    _assert_uniform(samples[1], ITEMS, set(samples[0]).__contains__)
+        assert_uniform(sample, ITEMS, tenth.__getitem__)
+        assert_uniform(sample, ITEMS, lambda row: row[1])
+    assert_uniform(samples[1], ITEMS, set(samples[0]).__contains__)
     again = reservoir.uniform_sample(items.repartition(7), 2000, len(ITEMS), seed=1)
     assert tuples(again, "seq", "item") == samples[0]
 
@@ -172,3 +166,22 @@ def test_methods_are_scored_against_the_truth(items):
         assert row.reported == sorted(set(row.reported))
         assert row.n_false == len(set(row.reported) - set(FREQUENT))
         assert row.n_missed == len(set(FREQUENT) - set(row.reported))
+
+
+def test_each_run_is_estimated_like_a_stream_of_its_own(spark, items):
+    arguments = {
+        1: (0, 3000, "0.03", "0.01", "0.1"),
+        2: (0, 10**9, "0.07", "0.2", "0.5"),
+        3: (1, 7, "0.01", "0.001", "0.1"),
+    }
+    rows = [(own, port, n, *map(Decimal, shares)) for own, (port, n, *shares) in arguments.items()]
+    runs = frame(spark, [*rows, (4, 0, 0, *rows[0][3:])], SCHEMAS["item_runs"])
+    expected = []
+    for own, (port, n, *shares) in arguments.items():
+        seen = frame(spark, [row for row in ITEMS if row[0] % 2 == port][:n], ITEM_SCHEMA)
+        by_method = {
+            "reservoir": reservoir.estimate_frequent(seen, shares[0]),
+            "sticky": sticky.estimate_frequent(seen, sticky.Guarantee(*shares)),
+        }
+        expected += [(own, method, *row) for method, found in by_method.items() for row in tuples(found.drop("rank"))]
+    assert tuples(item_runs.estimate_runs(items.withColumn("port", F.pmod("seq", F.lit(2))), runs)) == expected

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from outskirts.limits import HOT_KEY_ROWS
 from outskirts.operators.joins import heavy_keys, lookup, salted_join
+from outskirts.operators.ranking import MAX_K_BEFORE_SHUFFLE, top_per_group
 from tests.brute import frame, tuples
 
 
@@ -41,3 +42,10 @@ def test_heavy_keys_finds_the_hot_key_and_its_size(spark):
     ((key, n_parts),) = tuples(heavy_keys(_skewed(spark, 60_000), ["key"], 1000))
     assert key == 0
     assert 17 <= n_parts <= 24
+
+
+@pytest.mark.parametrize("k", [2, MAX_K_BEFORE_SHUFFLE + 1])
+def test_top_rows_of_a_hot_group(spark, k):
+    found = top_per_group(_skewed(spark, 9000), k, ["id"], ["key"]).where("key = 0")
+    expected = [own for own in range(9000) if own % 3 == 0 or own % 500 == 0][:k]
+    assert tuples(found, "rank", "id") == list(enumerate(expected, 1))

@@ -50,10 +50,6 @@ def test_share_estimate_is_exact_when_all_are_drawn_and_close_otherwise(spark):
     assert tuples(outliers.estimate_outlier_share(table.repartition(5), 5, 10, 1000)) == estimate
 
 
-def _reaches(points, m):
-    return np.sqrt(np.sort(brute.squared_distances(points, points), axis=1)[:, m])
-
-
 ISOLATION_CASES = {
     "mixed": (brute.awkward_points(), 3, 40),
     "tied lattice": (with_ids([(x, y) for x in range(12) for y in range(12)]), 4, 60),
@@ -66,7 +62,7 @@ ISOLATION_CASES = {
 def test_most_isolated_equal_brute_force(spark, configure, case):
     configure(BROADCAST_ROWS.key, 40)
     points, m, k = ISOLATION_CASES[case]
-    ranked = sorted(zip(-_reaches(points, m), points))[:k]
+    ranked = sorted(zip(-brute.reaches(points, m), points))[:k]
     expected = [(rank, *point, -reach) for rank, (reach, point) in enumerate(ranked, 1)]
     assert tuples(isolation.most_isolated(frame(spark, points), m, k)) == expected
 
@@ -80,47 +76,32 @@ def test_no_point_has_a_reach_among_m_points(spark):
 @pytest.mark.parametrize("n", [12, 2000])
 def test_distances_for_shares_hit_their_targets(spark, n):
     points = with_ids(np.random.default_rng(n).standard_t(2, (n, 2)).round(1))
-    reaches = np.sort(_reaches(points, 4))[::-1]
+    reaches = np.sort(brute.reaches(points, 4))[::-1]
     found = tuples(isolation.distances_for_shares(frame(spark, points), 4, [1, 2, 5, 30]))
     assert found == [(percent, reaches[math.ceil(percent * n / 100) - 1]) for percent in (1, 2, 5, 30)]
 
 
-def _peeled(points, d, m):
-    while fallen := brute.outliers(points, d, m):
-        points = [point for point in points if point[0] not in fallen]
-    return sorted(brute.neighbor_counts(points, d).items())
-
-
 @pytest.mark.parametrize("m", [0, 3, 7])
 def test_peeling_equals_brute_force(spark, m):
     points = brute.awkward_points() + [(own, 100 + own % 40 * 1.7, own % 23 * 3.1) for own in range(1, 400)]
-    assert tuples(peel_outliers(frame(spark, points), 5, m), "point_id", "n_neighbors") == _peeled(points, 5, m)
+    found = peel_outliers(frame(spark, points), 5, m)
+    assert tuples(found, "point_id", "n_neighbors") == brute.peeled(points, 5, m)
 
 
 def test_a_chain_unravels_across_tiles_up_to_its_anchor(spark, configure):
     configure(TASK_ROWS.key, 60_000)
     points = with_ids([(4 * step, 0) for step in range(200)] + [(0, 1)] * 3)
-    expected = _peeled(points, 5, 2)
+    expected = brute.peeled(points, 5, 2)
     assert len(expected) == 5
     assert tuples(peel_outliers(frame(spark, points), 5, 2), "point_id", "n_neighbors") == expected
 
 
-def _clusters(points, d, m):
-    lonely = brute.outliers(points, d, m)
-    inliers = sorted(point for point in points if point[0] not in lonely)
-    linked = brute.squared_distances(inliers, inliers) <= d * d
-    labels = np.arange(len(inliers))
-    while not np.array_equal(labels, lowest := np.where(linked, labels, len(labels)).min(axis=1)):
-        labels = lowest
-    return [(point[0], inliers[own][0], (labels == own).sum()) for point, own in zip(inliers, labels)]
-
-
 @pytest.mark.parametrize("box_locations", [BOX_LOCATIONS.default, 60])
 def test_inlier_clusters_equal_brute_force(spark, configure, box_locations):
     configure(BOX_LOCATIONS.key, box_locations)
     ring = [(own, 400 * math.cos(own / 90), 400 * math.sin(own / 90)) for own in range(1, 540)]
     points = brute.awkward_points() + ring
-    assert tuples(regions.inlier_clusters(frame(spark, points), 5, 2)) == _clusters(points, 5, 2)
+    assert tuples(regions.inlier_clusters(frame(spark, points), 5, 2)) == brute.clusters(points, 5, 2)
 
 
 def test_a_graph_too_large_for_a_task_is_contracted(spark, configure):

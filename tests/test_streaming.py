@@ -167,7 +167,8 @@ def test_a_redelivered_point_is_screened_once(spark, tmp_path, any_limits):
     crash_after_writing(points.PointScreen(spark, str(tmp_path), stored, 5, 2), feed.deliver(first))
     job = points.PointScreen(spark, str(tmp_path), stored, 5, 2)
     job.run(feed.deliver([*first, (3, 90.0, 0.0, None), (4, 4.0, 0.1, None)]))
-    assert tuples(job.table.read()) == [(1, 4, 4, "inlier"), (2, 1, 1, "sure"), (3, 1, 1, "sure"), (4, 1, 4, "uncertain")]
+    verdicts = tuples(job.table.read())
+    assert verdicts == [(1, 4, 4, "inlier"), (2, 1, 1, "sure"), (3, 1, 1, "sure"), (4, 1, 4, "uncertain")]
 
 
 def test_a_late_point_clears_an_outlier_of_its_own_day_only(spark, tmp_path):
