@@ -17,8 +17,11 @@ Distance = float | Column
 # Larger coordinates are fillers for "unknown", not positions.
 MAX_COORDINATE = 1e9
 
-# Up to here, doubles tell adjacent cell indexes apart with room to spare.
-MAX_CELL_INDEX = 2.0**48
+# Cell indexes, and their neighbors, must fit in 64 bits.
+MAX_CELL_INDEX = 2.0**62
+
+# Up to this index, rounding moves the border of a cell by only a small part of its side.
+MAX_SHARP_CELL_INDEX = 2.0**46
 
 POINT_COLUMNS = ("point_id", "x", "y")
 
@@ -46,7 +49,7 @@ def cell_side(distance: Distance) -> Distance:
     return distance / (2 * math.sqrt(2))
 
 
-def cell_index(coordinate: Column, side: Distance) -> Column:
+def cell_index(coordinate: Column, side: Distance, max_index: float = MAX_CELL_INDEX) -> Column:
     """`coordinate / side` rounded down. Fails where the grid is too fine to be indexed.
 
     The result is declared non-null, so that joins on it infer no filters that would keep Spark from reusing
@@ -54,16 +57,16 @@ def cell_index(coordinate: Column, side: Distance) -> Column:
     """
     quotient = coordinate / side
     index = F.floor(quotient)
-    if isinstance(side, Column) or MAX_COORDINATE > side * MAX_CELL_INDEX:
-        too_fine = (F.abs(quotient) > MAX_CELL_INDEX) & (F.abs(coordinate) <= MAX_COORDINATE)
+    if isinstance(side, Column) or MAX_COORDINATE > side * max_index:
+        too_fine = (F.abs(quotient) > max_index) & (F.abs(coordinate) <= MAX_COORDINATE)
         error = F.raise_error("the distance is too small for coordinates of this size")
         index = F.when(too_fine, error).otherwise(index)
     return F.coalesce(index, F.lit(0))
 
 
-def cell_of(side: Distance) -> dict[str, Column]:
+def cell_of(side: Distance, max_index: float = MAX_CELL_INDEX) -> dict[str, Column]:
     """The columns `i` and `j` of a point's cell in the grid of squares that starts at the origin."""
-    return {"i": cell_index(F.col("x"), side), "j": cell_index(F.col("y"), side)}
+    return {"i": cell_index(F.col("x"), side, max_index), "j": cell_index(F.col("y"), side, max_index)}
 
 
 def bounding_box(x: str = "x", y: str = "y") -> list[Column]:

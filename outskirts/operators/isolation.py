@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from outskirts.arguments import require_count, require_share
 from outskirts.functions.counting import total
-from outskirts.functions.geometry import MAX_CELL_INDEX, POINT_COLUMNS, bounding_box, cell_of, squared_distance
+from outskirts.functions.geometry import MAX_SHARP_CELL_INDEX, POINT_COLUMNS, bounding_box, cell_of, squared_distance
 from outskirts.functions.sweeps import each
 from outskirts.limits import BROADCAST_ROWS
 from outskirts.operators.grid import neighborhoods
@@ -102,7 +102,7 @@ def _descend(points: DataFrame, extent: Row, m: int, n_wanted: int) -> _Ladder:
     """
     span = max(extent.max_x - extent.min_x, extent.max_y - extent.min_y)
     magnitude = max(-extent.min_x, extent.max_x, -extent.min_y, extent.max_y)
-    finest = max(math.frexp(magnitude / MAX_CELL_INDEX)[1], LOWEST_LEVEL)
+    finest = max(math.frexp(magnitude / MAX_SHARP_CELL_INDEX)[1], LOWEST_LEVEL)
     high = max(math.frexp(span)[1], finest) if span else finest
     # Evenly spread points would be set apart after this many halvings; clustered ones may need more.
     n_levels = math.ceil(math.log(extent.n_points / (m + 1), 4)) + 5

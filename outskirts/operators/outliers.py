@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from outskirts.arguments import require_count, require_distance
 from outskirts.functions.counting import total
 from outskirts.functions.draws import DEFAULT_SEED
-from outskirts.functions.geometry import Distance, cell_of
+from outskirts.functions.geometry import MAX_SHARP_CELL_INDEX, Distance, cell_of
 from outskirts.operators import grid
 from outskirts.operators.joins import lookup
 from outskirts.operators.neighbors import join_sparse
@@ -25,7 +25,7 @@ CLIQUE_SIDE = 0.69
 
 def in_cliques(points: DataFrame, distance: Distance) -> DataFrame:
     """Add `i` and `j`, the point's cell in a grid so fine that each cell's points are all neighbors."""
-    return points.withColumns(cell_of(distance * CLIQUE_SIDE))
+    return points.withColumns(cell_of(distance * CLIQUE_SIDE, MAX_SHARP_CELL_INDEX))
 
 
 def exact_outliers(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -11,6 +10,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
+from outskirts.session import is_local
+
 FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -20,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(FOLDER_SETTING, None)
         if not folder:
-            if not re.fullmatch(r"local(\[.*\])?", context.master):
+            if not is_local(spark):
                 raise RuntimeError(f"set {FOLDER_SETTING} to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="outskirts-")
         context.setCheckpointDir(folder)

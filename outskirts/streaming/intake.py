@@ -9,7 +9,7 @@ from outskirts.arguments import require_count
 from outskirts.operators.positions import first_n
 from outskirts.sources.lines import BAD_ITEM_LINES, bad_lines, good_lines, parse_item_lines, reject_bad_lines
 from outskirts.sources.results import ResultTable
-from outskirts.sources.scratch import cached, checkpoint_measured
+from outskirts.sources.scratch import cached, checkpoint, checkpoint_measured
 from outskirts.streaming.job import StreamJob, deduplicate
 
 
@@ -78,20 +78,23 @@ class FirstItemsOfLines(FirstItems):
         self.quarantine = ResultTable(spark, f"{folder}/bad_lines", BAD_ITEM_LINES)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        if "seq" not in stream.columns:
-            return parse_item_lines(stream)
-        return deduplicate(parse_item_lines(stream.select("seq", "line")), "seq")
+        return parse_item_lines(stream)
 
     def process(self, batch: DataFrame, name: str) -> None:
+        lines, n_missing = checkpoint(self._new_lines(batch)), self.n - self.n_taken
+        numbered, taken = checkpoint_measured(
+            first_n(good_lines(lines), n_missing), n_rows=F.count("*"), last_seq=F.max("seq")
+        )
+        consumed = lines if taken.n_rows < n_missing else lines.where(F.col("seq") < taken.last_seq)
+        if self.strict:
+            reject_bad_lines(consumed)
+        self.quarantine.append(bad_lines(consumed), name)
+        self._take(numbered, name)
+
+    def _new_lines(self, batch: DataFrame) -> DataFrame:
+        """Every line consumed so far is in one of the two tables, so replays are known without further state."""
         if "seq" not in batch.columns:
-            batch = batch.withColumn("seq", F.monotonically_increasing_id())
-        n_missing = self.n - self.n_taken
-        with cached(batch):
-            numbered, taken = checkpoint_measured(
-                first_n(good_lines(batch), n_missing), n_rows=F.count("*"), last_seq=F.max("seq")
-            )
-            consumed = batch if taken.n_rows < n_missing else batch.where(F.col("seq") < taken.last_seq)
-            if self.strict:
-                reject_bad_lines(consumed)
-            self.quarantine.append(bad_lines(consumed), name)
-            self._take(numbered, name)
+            return batch.withColumn("seq", F.monotonically_increasing_id())
+        lines, extent = checkpoint_measured(batch.distinct(), first_seq=F.min("seq"))
+        seen = self.table.read().select("seq").union(self.quarantine.read().select("seq"))
+        return lines.join(seen.where(F.col("seq") >= F.lit(extent.first_seq)), "seq", "anti")

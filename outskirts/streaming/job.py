@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -12,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from outskirts.arguments import require_path
+from outskirts.session import is_local
 from outskirts.sources.files import Folder
 from outskirts.sources.results import KeyedTable, ResultTable
 
@@ -33,6 +35,8 @@ MOUNTED_FOLDER_SETTINGS = {
 
 POLL_SECONDS = 0.05
 
+_SETTINGS_LOCK = threading.Lock()
+
 
 class StreamJob(ABC):
     """A streaming query whose batches are written under their number, so that a repeated batch has no effect.
@@ -76,8 +80,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._on_batch)
         )
-        is_mounted = Folder(self.spark, self.folder).scheme == "file"
-        with _defaults(self.spark, STATE_SETTINGS | (MOUNTED_FOLDER_SETTINGS if is_mounted else {})):
+        with _defaults(self.spark, self._settings()):
             query = (writer if follow else writer.trigger(availableNow=True)).start()
         try:
             while not query.awaitTermination(POLL_SECONDS) and not self.is_finished:
@@ -94,6 +97,15 @@ class StreamJob(ABC):
         while not self.is_finished and (stream := next(steps, None)) is not None:
             self.run(stream)
 
+    def _settings(self) -> dict[str, str]:
+        settings = dict(STATE_SETTINGS)
+        if Folder(self.spark, self.folder).scheme == "file":
+            settings |= MOUNTED_FOLDER_SETTINGS
+        if is_local(self.spark):
+            # State partitions are never merged at run time, and one machine has no use for the default of 200.
+            settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        return settings
+
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         name = f"batch-{batch_id}"
         if self.is_finished or self.table.has(name):
@@ -125,11 +137,12 @@ def deduplicate(stream: DataFrame, key: str) -> DataFrame:
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within a block, apply those `settings` that the session has not set. A query copies them as it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
+    with _SETTINGS_LOCK:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

@@ -16,10 +16,17 @@ TIGHT_LIMITS = {
     limits.PAGE_CENTERS: 4,
 }
 
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "6g",
+    # Tests run many tiny jobs, for which the JVM's optimizing compiler never pays off.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    session = build_session("local[*]", SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -17,12 +17,12 @@ def run_sql(statement, data_dir):
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_matches_sql(frame, statement, data_dir):
-    """Both give the same columns, types and rows, in any order."""
-    tables = frame.toArrow(), run_sql(statement, data_dir)
+def assert_matches_sql(result, statement, data_dir):
+    """The Arrow table `result` and the statement have the same columns, types and rows, in any order."""
+    tables = result, run_sql(statement, data_dir)
     assert tables[0].column_names == tables[1].column_names
     assert tables[0].schema.types == tables[1].schema.types
-    exact = [name for name in frame.columns if name not in SUMMED_COLUMNS]
+    exact = [name for name in result.column_names if name not in SUMMED_COLUMNS]
     actual, expected = (
         table.sort_by([(name, "ascending") for name in exact]).to_pandas(integer_object_nulls=True)
         for table in tables

@@ -1,6 +1,7 @@
 """Every ready-made query against its SQL statement, on the given tables, on odd rows and on no rows."""
 
-import importlib
+import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from decimal import Decimal
 from math import inf, nan
@@ -72,33 +73,49 @@ def _write_tables(spark, folder, rows):
     return str(folder)
 
 
-@pytest.fixture(scope="module")
-def odd_dir(spark, tmp_path_factory):
-    return _write_tables(spark, tmp_path_factory.mktemp("odd"), _odd_rows())
+class _AgainstSql:
+    """Runs the selected queries of a class side by side, since each leaves most cores idle on such small tables."""
 
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, spark, tables, request):
+        session = spark.newSession()
+        session.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+        names = [test.callspec.params["name"] for test in request.session.items if test.cls is request.cls]
+        pool = ThreadPoolExecutor(5)
+        yield {name: pool.submit(lambda query: query(session, tables).toArrow(), QUERIES[name]) for name in names}
+        pool.shutdown(cancel_futures=True)
 
-@pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
-    return _write_tables(spark, tmp_path_factory.mktemp("empty"), {})
+    @pytest.mark.parametrize("name", STATED)
+    def test_matches_sql(self, results, tables, name):
+        assert_matches_sql(results[name].result(), _statement(name), tables)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_matches_sql_on_the_given_tables(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), _statement(name), data_dir)
+class TestGivenTables(_AgainstSql):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def tables(cls, data_dir):
+        return data_dir
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_matches_sql_on_odd_rows_in_another_time_zone(spark, odd_dir, configure, name):
-    configure("spark.sql.session.timeZone", "Europe/Berlin")
-    assert_matches_sql(QUERIES[name](spark, odd_dir), _statement(name), odd_dir)
+class TestOddRows(_AgainstSql):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def tables(cls, spark, tmp_path_factory):
+        return _write_tables(spark, tmp_path_factory.mktemp("odd"), _odd_rows())
 
+    @pytest.mark.parametrize("name", UNSTATED)
+    def test_gives_rows(self, results, name):
+        assert results[name].result().num_rows
 
-@pytest.mark.parametrize("name", STATED)
-def test_matches_sql_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), _statement(name), empty_dir)
 
+class TestEmptyTables(_AgainstSql):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def tables(cls, spark, tmp_path_factory):
+        return _write_tables(spark, tmp_path_factory.mktemp("empty"), {})
 
-@pytest.mark.parametrize("name", UNSTATED)
-def test_other_queries_run_on_empty_tables(spark, empty_dir, name):
-    fixed_rows = {"outlier_share_estimate": 1, "sampler_comparison": 3, "sticky_epsilon_sweep": 4}
-    assert len(QUERIES[name](spark, empty_dir).collect()) == fixed_rows.get(name, 0)
+    @pytest.mark.parametrize("name", UNSTATED)
+    def test_gives_only_its_fixed_rows(self, results, name):
+        fixed_rows = {"outlier_share_estimate": 1, "sampler_comparison": 3, "sticky_epsilon_sweep": 4}
+        assert results[name].result().num_rows == fixed_rows.get(name, 0)

@@ -78,6 +78,15 @@ def test_first_items_cuts_the_batch_that_crosses_n(spark, tmp_path, n, n_writes)
     assert not spark.streams.active
 
 
+def test_replayed_lines_take_no_second_position(spark, tmp_path):
+    inbox, first = Inbox(spark, tmp_path, "seq bigint, line string"), [(4, "7"), (4, "7"), (5, "oops"), (8, "3")]
+    crash_after_writing(intake.FirstItemsOfLines(spark, str(tmp_path), 4), inbox.deliver(first))
+    job = intake.FirstItemsOfLines(spark, str(tmp_path), 4)
+    job.run(inbox.deliver([*first, (6, "1"), (9, ""), (10, "2"), (11, "after the cut"), (12, "9")]))
+    assert tuples(job.table.read(), "position", "item") == [(1, 7), (2, 3), (3, 1), (4, 2)]
+    assert tuples(job.quarantine.read(), "seq") == [(5,), (9,)]
+
+
 def test_a_followed_stream_stops_by_itself_at_n(spark, tmp_path):
     job = intake.FirstItems(spark, str(tmp_path), 4)
     job.run(Inbox(spark, tmp_path, ITEM_SCHEMA).deliver(ITEMS[:10]), follow=True)
