@@ -69,6 +69,11 @@ def cell_of(side: Distance, max_index: float = MAX_CELL_INDEX) -> dict[str, Colu
     return {"i": cell_index(F.col("x"), side, max_index), "j": cell_index(F.col("y"), side, max_index)}
 
 
+def own_location() -> list[Column]:
+    """Aggregates that keep the `x` and `y` of rows about one point. Grouping by them would turn -0.0 into 0.0."""
+    return [F.first(axis).alias(axis) for axis in "xy"]
+
+
 def bounding_box(x: str = "x", y: str = "y") -> list[Column]:
     """Aggregates that give `BOX_COLUMNS`."""
     extremes = (F.min(x), F.max(x), F.min(y), F.max(y))

@@ -27,7 +27,8 @@ def run_kcenter_job(
 ) -> DataFrame:
     """Load the `x,y` lines at `path`, then print and return their `kcenter_report`.
 
-    The tables `points`, `bad_lines` and `report` go below `output`, by default a scratch folder.
+    The tables `points`, `bad_lines` and `report` go below `output`, by default a scratch folder. Any number of
+    buckets works; the job is fastest with enough of them that each has fewer than `spark.outskirts.taskRows` points.
     """
     require_path("path", path)
     require_count("M", max_neighbors, 0)

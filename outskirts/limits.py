@@ -32,7 +32,7 @@ HOT_KEY_ROWS = Limit("spark.outskirts.hotKeyRows", 50_000)
 TASK_ROWS = Limit("spark.outskirts.taskRows", 1_000_000)
 
 # A box of the plane with more locations than this is subdivided before distances are compared.
-BOX_LOCATIONS = Limit("spark.outskirts.boxLocations", 2_048)
+BOX_LOCATIONS = Limit("spark.outskirts.boxLocations", 4_096)
 
 # The most centers that are collected and broadcast at once; more are handled page by page.
 PAGE_CENTERS = Limit("spark.outskirts.pageCenters", 50_000)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.arguments import require_distance
+from outskirts.functions.geometry import POINT_COLUMNS
 from outskirts.operators.joins import union_all
 from outskirts.operators.neighbors import join_sparse
 from outskirts.operators.outliers import in_cliques
@@ -23,9 +24,9 @@ def centers_within(points: DataFrame, radius: float) -> DataFrame:
     """
     require_distance("R", radius)
     color = F.pmod("i", F.lit(COLORS_PER_AXIS)) * COLORS_PER_AXIS + F.pmod("j", F.lit(COLORS_PER_AXIS))
-    cells = in_cliques(points.select("point_id", "x", "y"), radius).withColumn("color", color)
+    cells = in_cliques(points.select(*POINT_COLUMNS), radius).withColumn("color", color)
     cells = write_scratch(cells, partition_by="color")
-    first_point = [F.min_by(name, "point_id").alias(name) for name in ("point_id", "x", "y")]
+    first_point = [F.min_by(name, "point_id").alias(name) for name in POINT_COLUMNS]
     centers, n_centers = [], 0
     for turn in range(COLORS_PER_AXIS**2):
         uncovered = cells.where(F.col("color") == turn)

@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 
 from outskirts.arguments import require_count, require_share
 from outskirts.functions.counting import total
-from outskirts.functions.geometry import MAX_SHARP_CELL_INDEX, POINT_COLUMNS, bounding_box, cell_of, squared_distance
+from outskirts.functions.geometry import (
+    MAX_SHARP_CELL_INDEX,
+    POINT_COLUMNS,
+    bounding_box,
+    cell_of,
+    own_location,
+    squared_distance,
+)
 from outskirts.functions.sweeps import each
 from outskirts.limits import BROADCAST_ROWS
 from outskirts.operators.grid import neighborhoods
@@ -40,7 +47,7 @@ def most_isolated(points: DataFrame, m: int, k: int) -> DataFrame:
     require_count("K", k, 0)
     reaches = _largest_reaches(points, _extent(points), m, k)
     ranked = top(reaches, k, [F.desc("squared_reach"), "point_id"])
-    return ranked.select("rank", "point_id", "x", "y", F.sqrt("squared_reach").alias("reach"))
+    return ranked.select("rank", *POINT_COLUMNS, F.sqrt("squared_reach").alias("reach"))
 
 
 def distances_for_shares(points: DataFrame, m: int, percents: Sequence[int]) -> DataFrame:
@@ -141,7 +148,7 @@ def _with_search_level(candidates: DataFrame, ladder: _Ladder) -> DataFrame:
     coarser = ladder.thin_cells.where(F.col("level") > ladder.low)
     thin_at = lookup(above, coarser, ["level", "i", "j"], "semi", table_rows=ladder.n_thin_cells)
     thin_at = thin_at.unionByName(candidates.withColumn("level", F.lit(ladder.low)))
-    return checkpoint(thin_at.groupBy(*POINT_COLUMNS).agg((F.max("level") + 1).alias("level")))
+    return checkpoint(thin_at.groupBy("point_id").agg(*own_location(), (F.max("level") + 1).alias("level")))
 
 
 def _measure(candidates: DataFrame, sites: DataFrame, m: int) -> DataFrame:

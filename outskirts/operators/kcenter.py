@@ -40,7 +40,7 @@ def bucket_by_id(n_buckets: int | Column) -> Column:
 
 def coreset(points: DataFrame, k: int, bucket: Column) -> DataFrame:
     """Up to `k` farthest-first picks from each bucket: `bucket`, `rank`, `point_id`, `x` and `y`."""
-    bucketed = points.select(bucket.alias("bucket"), "point_id", "x", "y")
+    bucketed = points.select(bucket.alias("bucket"), *POINT_COLUMNS)
     return farthest_first_by(bucketed, k, ["bucket"]).select("bucket", *CENTER_COLUMNS)
 
 
@@ -50,7 +50,7 @@ def kcenter(points: DataFrame, k: int, n_buckets: int, bucket: Column | None = N
     `bucket` takes at most `n_buckets` values, and is `bucket_by_id` unless given.
     """
     picks = coreset(points, k, bucket_by_id(n_buckets) if bucket is None else bucket)
-    centers = farthest_first(picks.select("point_id", "x", "y"), k, max_rows=k * n_buckets)
+    centers = farthest_first(picks.select(*POINT_COLUMNS), k, max_rows=k * n_buckets)
     return with_radius(centers.select(*CENTER_COLUMNS), points)
 
 
@@ -70,10 +70,10 @@ def kcenter_sweep(points: DataFrame, center_counts: Sequence[int], bucket_counts
         for value in counts:
             require_count(name, value, 1)
     each_k, each_l = each(center_counts).alias("k"), each(bucket_counts).alias("l")
-    bucketed = points.select("point_id", "x", "y", each_l).withColumn("bucket", bucket_by_id(F.col("l")))
+    bucketed = points.select(*POINT_COLUMNS, each_l).withColumn("bucket", bucket_by_id(F.col("l")))
     longest = farthest_first_by(bucketed, max(center_counts), ["l", "bucket"])
     picks = longest.select("*", each_k).where(F.col("rank") <= F.col("k"))
-    picks = checkpoint(picks.select("k", "l", "point_id", "x", "y"))
+    picks = checkpoint(picks.select("k", "l", *POINT_COLUMNS))
     centers = farthest_first_by(picks, "k", ["k", "l"], max_rows=max(center_counts) * max(bucket_counts))
     radii = layout_radii(points, checkpoint(centers), ["k", "l"], "rank")
     trials = points.sparkSession.range(1, numPartitions=1).select(each_k).select("k", each_l)
@@ -127,7 +127,7 @@ def kcenter_without_outliers(points: DataFrame, k: int, distance: float, max_nei
     cells = grid.cell_verdicts(points, distance, max_neighbors)
     sure_cells = cells.where(F.col("verdict") == "sure").select("i", "j")
     kept = lookup(grid.assign_cells(points, distance), sure_cells, ["i", "j"], "anti")
-    kept, n_kept = checkpoint_counted(kept.select("point_id", "x", "y"))
+    kept, n_kept = checkpoint_counted(kept.select(*POINT_COLUMNS))
     picks = farthest_first(kept, k)
     return picks.select(
         *CENTER_COLUMNS,

@@ -144,7 +144,7 @@ def distance_pairs(points: DataFrame, distance: float) -> DataFrame:
     require_distance("D", distance)
     sites = checkpoint(locations(points))
     id_a, id_b, weight = F.col("point_id"), F.col("other_point_id"), F.col("weight")
-    within = F.expr("weight div 2") * (weight - 1 + weight % 2)
+    within = F.expr("weight * (weight - 1) div 2")
     return (
         join_dense(sites, sites, distance)
         .where((id_a < id_b) | ((id_a == id_b) & (weight > 1)))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from outskirts.arguments import require_count, require_distance
 from outskirts.functions.counting import total
 from outskirts.functions.draws import DEFAULT_SEED
-from outskirts.functions.geometry import MAX_SHARP_CELL_INDEX, Distance, cell_of
+from outskirts.functions.geometry import MAX_SHARP_CELL_INDEX, Distance, cell_of, own_location
 from outskirts.operators import grid
 from outskirts.operators.joins import lookup
 from outskirts.operators.neighbors import join_sparse
@@ -75,7 +75,9 @@ def count_neighbors(
     """The thinly spread `candidates` that have `points` within `distance`, with their number, `n_neighbors`."""
     pairs = join_sparse(points, candidates, distance, n_others=n_candidates, by=by, squared=squared)
     candidate = [F.col(name if name in by else f"other_{name}").alias(name) for name in candidates.columns]
-    return pairs.select(*candidate).groupBy(*candidates.columns).agg(F.count("*").alias("n_neighbors"))
+    identity = [name for name in candidates.columns if name not in ("x", "y")]
+    counted = pairs.select(*candidate).groupBy(*identity).agg(*own_location(), F.count("*").alias("n_neighbors"))
+    return counted.select(*candidates.columns, "n_neighbors")
 
 
 def top_outliers(outliers: DataFrame, k: int, ties: Sequence[str] = ("point_id",)) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.arguments import require_count
+from outskirts.functions.geometry import POINT_COLUMNS
 from outskirts.kernels import outline as kernel
 from outskirts.limits import TASK_ROWS
 
@@ -27,7 +28,7 @@ def outline(points: DataFrame, max_cells: int, earlier: DataFrame | None = None)
         return rows.mapInArrow(lambda batches: kernel.thin_batches(batches, max_cells), SCHEMA)
 
     single = {"weight": F.lit(1).cast("bigint"), "level": F.lit(kernel.EXACT_LEVEL).cast("bigint")}
-    rows = points.select("point_id", "x", "y").withColumns(single)
+    rows = points.select(*POINT_COLUMNS).withColumns(single)
     if earlier is not None:
         rows = rows.unionByName(earlier)
     n_parts, fan_in = rows.rdd.getNumPartitions(), max(2, TASK_ROWS.of(points) // max_cells)

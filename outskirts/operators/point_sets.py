@@ -61,7 +61,7 @@ def radius_outliers_per_set(points: DataFrame, sets: DataFrame) -> DataFrame:
     arguments, n_sets = checkpoint_counted(sets.where(is_ok).select("set_id", "arg_m", "arg_k", "arg_l"))
     members = lookup(points, arguments, ["set_id"], table_rows=n_sets)
 
-    columns = ["set_id", "arg_k", "point_id", "x", "y"]
+    columns = ["set_id", "arg_k", *POINT_COLUMNS]
     bucketed = members.select(*columns, bucket_by_id(F.col("arg_l")).alias("bucket"))
     picks = farthest_first_by(bucketed, "arg_k", ["set_id", "arg_k", "bucket"])
     picks, n_picks = checkpoint_counted(picks.select(*columns))

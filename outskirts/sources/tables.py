@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outskirts.functions.geometry import is_point
+from outskirts.functions.geometry import POINT_COLUMNS, is_point
 
 SCHEMAS = {
     "point_lines": "line_id bigint, file_name string, line string",
@@ -33,7 +33,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_points(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
     """The stored points with usable coordinates: `point_id`, `x`, `y` and the `extra` columns."""
-    return read_table(spark, data_dir, "points").where(is_point()).select("point_id", "x", "y", *extra)
+    return read_table(spark, data_dir, "points").where(is_point()).select(*POINT_COLUMNS, *extra)
 
 
 def read_new_points(spark: SparkSession, data_dir: str) -> DataFrame:

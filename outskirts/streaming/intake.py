@@ -95,6 +95,5 @@ class FirstItemsOfLines(FirstItems):
         """Every line consumed so far is in one of the two tables, so replays are known without further state."""
         if "seq" not in batch.columns:
             return batch.withColumn("seq", F.monotonically_increasing_id())
-        lines, extent = checkpoint_measured(batch.distinct(), first_seq=F.min("seq"))
         seen = self.table.read().select("seq").union(self.quarantine.read().select("seq"))
-        return lines.join(seen.where(F.col("seq") >= F.lit(extent.first_seq)), "seq", "anti")
+        return batch.distinct().join(seen.where(F.col("seq") >= batch.agg(F.min("seq")).scalar()), "seq", "anti")

@@ -60,9 +60,19 @@ def outliers(points, d, m):
     return {own: n for own, n in neighbor_counts(points, d).items() if n <= m}
 
 
+def squared_reaches(points, m):
+    """Each point's squared distance to its `m`-th nearest other point."""
+    return np.partition(squared_distances(points, points), m, axis=1)[:, m]
+
+
 def reaches(points, m):
-    """Each point's distance to its `m`-th nearest other point."""
-    return np.sqrt(np.partition(squared_distances(points, points), m, axis=1)[:, m])
+    return np.sqrt(squared_reaches(points, m))
+
+
+def most_isolated(points, m, k):
+    """The order is by squared reach, because different squares can round to the same root."""
+    ranked = sorted(zip(-squared_reaches(points, m), points))[:k]
+    return [(rank, *point, math.sqrt(-squared)) for rank, (squared, point) in enumerate(ranked, 1)]
 
 
 def peeled(points, d, m):

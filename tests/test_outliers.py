@@ -25,6 +25,11 @@ def test_exactly_m_coincident_points_are_still_outliers(spark, m, n_outliers):
     assert outliers.exact_outliers(frame(spark, with_ids([(1, 1)] * 3)), 1, m).count() == n_outliers
 
 
+def test_an_outlier_keeps_the_sign_of_zero(spark):
+    (row,) = outliers.exact_outliers(frame(spark, [(1, -0.0, 0.0)]), 1, 1).collect()
+    assert (str(row.x), str(row.y)) == ("-0.0", "0.0")
+
+
 def test_each_set_is_judged_alone_with_its_own_arguments(spark, tight_limits):
     points = brute.awkward_points(n=40)
     members = {1: points[::2], 2: points[1::2]}
@@ -62,9 +67,7 @@ ISOLATION_CASES = {
 def test_most_isolated_equal_brute_force(spark, configure, case):
     configure(BROADCAST_ROWS.key, 40)
     points, m, k = ISOLATION_CASES[case]
-    ranked = sorted(zip(-brute.reaches(points, m), points))[:k]
-    expected = [(rank, *point, -reach) for rank, (reach, point) in enumerate(ranked, 1)]
-    assert tuples(isolation.most_isolated(frame(spark, points), m, k)) == expected
+    assert tuples(isolation.most_isolated(frame(spark, points), m, k)) == brute.most_isolated(points, m, k)
 
 
 def test_no_point_has_a_reach_among_m_points(spark):
