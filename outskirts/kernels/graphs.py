@@ -26,17 +26,18 @@ def label_components(edges: pa.Table) -> pa.Table:
 
 
 def peel(edges: pa.Table, max_support: int) -> pa.Table:
-    """The nodes that fall when those whose edges to standing nodes weigh at most `max_support` keep falling.
+    """The loops, edges from a node to itself, of the nodes that end up with a support of at most `max_support`.
 
-    An id that occurs only as `other` belongs to another tile and stays standing.
+    An edge carries the `support` of its node, and the `weight` that the node loses when the other one falls. An
+    id that occurs only as `other` belongs to another tile and stays standing.
     """
     ids, node, other = _numbered(edges)
     weight = edges["weight"].to_numpy()
-    is_own = np.bincount(node, minlength=len(ids)) > 0
+    support = np.full(len(ids), np.inf)
+    support[node] = edges["support"].to_numpy()
     stands = np.ones(len(ids), bool)
-    while True:
-        support = np.bincount(node, weight * stands[other], minlength=len(ids))
-        falls = stands & is_own & (support <= max_support)
-        if not falls.any():
-            return pa.table({"node": ids[~stands]})
+    while (falls := stands & (support <= max_support)).any():
         stands &= ~falls
+        is_lost = falls[other]
+        np.subtract.at(support, node[is_lost], weight[is_lost])
+    return edges.filter((node == other) & ~stands[node])

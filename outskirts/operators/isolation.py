@@ -1,51 +1,50 @@
 """Outliers without a chosen distance.
 
-The reach of a point is the distance to its M-th nearest other point: it is an outlier at every D below that.
-Grids of doubling cell sides bound every reach from counts alone, and only the points that may be among the
-most isolated ones are then measured.
+The reach of a point is the distance to its M-th nearest other point: it is an outlier at every D below that. So
+the points with the largest reaches are the outliers at a distance small enough to leave plenty of them. Only
+those are measured, in widening circles, from which each drops out as soon as it has found M others.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
-from itertools import accumulate
+from itertools import chain, repeat
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.arguments import require_count, require_share
 from outskirts.functions.counting import total
-from outskirts.functions.geometry import (
-    MAX_SHARP_CELL_INDEX,
-    POINT_COLUMNS,
-    bounding_box,
-    cell_of,
-    own_location,
-    squared_distance,
-)
-from outskirts.functions.sweeps import each
-from outskirts.limits import BROADCAST_ROWS
-from outskirts.operators.grid import neighborhoods
+from outskirts.functions.geometry import MAX_SHARP_CELL_INDEX, POINT_COLUMNS, own_location, squared_distance
 from outskirts.operators.joins import lookup, union_all
-from outskirts.operators.neighbors import BINS_IN_REACH, join_sparse, locations
+from outskirts.operators.neighbors import join_sparse, locations
+from outskirts.operators.outliers import exact_outliers
 from outskirts.operators.ranking import top, top_per_group
-from outskirts.sources.scratch import checkpoint, with_partitions
+from outskirts.sources.scratch import checkpoint_counted, checkpoint_measured, with_partitions
 
 # The rank of an estimated quantile is off by at most one part in this many.
 QUANTILE_ACCURACY = 10_000
 
-# Cells of a level have side 2**level. Below this one, squared distances underflow.
-LOWEST_LEVEL = -500
+# The square of a much smaller distance underflows.
+SMALLEST_DISTANCE = 1e-150
+
+
+class _Scale(NamedTuple):
+    """Where the search for a distance starts, and below which it cannot go. Neither affects a result."""
+
+    n_points: int
+    even_reach: float
+    finest_distance: float
 
 
 def most_isolated(points: DataFrame, m: int, k: int) -> DataFrame:
     """The `k` points with the largest `reach`, ranked, with ties to the smallest id."""
     require_count("M", m, 1)
     require_count("K", k, 0)
-    reaches = _largest_reaches(points, _extent(points), m, k)
+    reaches = _largest_reaches(points, _scale(points, m), m, k)
     ranked = top(reaches, k, [F.desc("squared_reach"), "point_id"])
     return ranked.select("rank", *POINT_COLUMNS, F.sqrt("squared_reach").alias("reach"))
 
@@ -57,11 +56,11 @@ def distances_for_shares(points: DataFrame, m: int, percents: Sequence[int]) ->
     """
     require_count("M", m, 1)
     shares = [require_share("target percent / 100", Fraction(percent, 100)) for percent in percents]
-    extent = _extent(points)
-    ranks = [math.ceil(share * extent.n_points) for share in shares]
-    reaches = checkpoint(_largest_reaches(points, extent, m, max(ranks)).select("squared_reach"))
-    n_reaches = max(reaches.count(), *ranks, 1)
-    quantiles = [1 - max(rank - 0.5, 0) / n_reaches for rank in ranks]
+    scale = _scale(points, m)
+    ranks = [max(1, math.ceil(share * scale.n_points)) for share in shares]
+    reaches = _largest_reaches(points, scale, m, max(ranks), n_unmeasured=min(ranks) - 1)
+    n_reaches = max(reaches.count(), *ranks)
+    quantiles = [1 - (rank - 0.5) / n_reaches for rank in ranks]
     found = reaches.agg(F.percentile_approx("squared_reach", quantiles, QUANTILE_ACCURACY).alias("values"))
     return found.select(F.posexplode("values").alias("index", "squared_reach")).select(
         F.lit(list(percents))[F.col("index")].cast("bigint").alias("target_percent"),
@@ -69,112 +68,75 @@ def distances_for_shares(points: DataFrame, m: int, percents: Sequence[int]) ->
     )
 
 
-def _extent(points: DataFrame) -> Row:
-    return points.agg(F.count("*").alias("n_points"), *bounding_box()).first()
-
-
-class _Ladder(NamedTuple):
-    """The thin cells, those with at most M points in their 3x3 cells, of the levels from `low` to `high`."""
+def _scale(points: DataFrame, m: int) -> _Scale:
+    """`even_reach` is the reach that the points would have if they were spread evenly over their bulk."""
+    bulk = (F.percentile_approx(axis, [0.05, 0.95], 100) for axis in "xy")
+    n_points, magnitude, *ranges = points.agg(F.count("*"), F.max(F.greatest(F.abs("x"), F.abs("y"))), *bulk).first()
+    if not n_points:
+        return _Scale(0, SMALLEST_DISTANCE, SMALLEST_DISTANCE)
+    side = max(high - low for low, high in ranges) or magnitude
+    finest = max(2 * magnitude / MAX_SHARP_CELL_INDEX, SMALLEST_DISTANCE)
+    return _Scale(n_points, max(side * math.sqrt((m + 1) / (math.pi * n_points)), finest), finest)
 
-    thin_cells: DataFrame
-    n_thin_cells: int
-    low: int
-    high: int
-    sets_enough_apart: bool
 
+def _largest_reaches(points: DataFrame, scale: _Scale, m: int, n_wanted: int, n_unmeasured: int = 0) -> DataFrame:
+    """Points with their `squared_reach`, among them the `n_wanted` most isolated ones.
 
-def _largest_reaches(points: DataFrame, extent: Row, m: int, n_wanted: int) -> DataFrame:
-    """At least `n_wanted` points, or all, with their `squared_reach`; the first `n_wanted` are among them."""
-    points = points.select(*POINT_COLUMNS)
-    if extent.n_points <= m:
-        return _with_no_reach(points.limit(0))
-    ladder = _descend(points, extent, m, min(n_wanted, extent.n_points))
-    in_cells, sites = points.withColumns(cell_of(2.0**ladder.low)), checkpoint(locations(points))
-    if ladder.sets_enough_apart:
-        lowest = ladder.thin_cells.where(F.col("level") == ladder.low)
-        candidates = lookup(in_cells, lowest, ["i", "j"], "semi", table_rows=ladder.n_thin_cells)
-        return _measure(_with_search_level(candidates, ladder), sites, m)
-
-    # No grid sets enough points apart, so most of them lie in heaps of more than M, where the reach is 0.
-    heaps = sites.where(F.col("weight") > m).select("x", "y")
-    measured = _measure(_with_search_level(lookup(in_cells, heaps, ["x", "y"], "anti"), ladder), sites, m)
-    return measured.unionByName(_with_no_reach(lookup(points, heaps, ["x", "y"], "semi")))
-
-
-def _descend(points: DataFrame, extent: Row, m: int, n_wanted: int) -> _Ladder:
-    """Go down to the coarsest level at which `n_wanted` points have at most M points in their 7x7 cells.
-
-    Their reach is over 3 sides, while any point with more than M in its 3x3 cells has a reach under 2√2 sides.
-    So the wanted points lie in the thin cells of that level. If there is none, stop at the finest possible one.
+    Up to `n_unmeasured` of the very most isolated get only a lower bound, which is no less than all the others.
     """
-    span = max(extent.max_x - extent.min_x, extent.max_y - extent.min_y)
-    magnitude = max(-extent.min_x, extent.max_x, -extent.min_y, extent.max_y)
-    finest = max(math.frexp(magnitude / MAX_SHARP_CELL_INDEX)[1], LOWEST_LEVEL)
-    high = max(math.frexp(span)[1], finest) if span else finest
-    # Evenly spread points would be set apart after this many halvings; clustered ones may need more.
-    n_levels = math.ceil(math.log(extent.n_points / (m + 1), 4)) + 5
-    seen, levels = [], []
-    while True:
-        low = max(high - n_levels + 1, finest)
-        base = points.withColumns(cell_of(2.0**low)).groupBy("i", "j").agg(F.count("*").alias("size"))
-        cells = _ancestors(base, low, range(low, high + 1)).groupBy("level", "i", "j").agg(total("size").alias("size"))
-        seen.append(checkpoint(neighborhoods(cells, ["level"]).where(F.col("n3") <= m)))
-        measures = F.count("*").alias("n_cells"), total("size", F.col("n7") <= m).alias("n_apart")
-        levels += seen[-1].groupBy("level").agg(*measures).collect()
-        enough = [row.level for row in levels if row.n_apart >= n_wanted]
-        if enough or low == finest:
+    points = points.select(*POINT_COLUMNS)
+    no_reach = points.withColumn("squared_reach", F.lit(0.0))
+    if scale.n_points <= m:
+        return no_reach.limit(0)
+    is_heap = F.col("weight") > m
+    sites, counts = checkpoint_measured(locations(points), n_loose=total("weight", ~is_heap))
+    heaps = sites.where(is_heap).select("x", "y")
+    for distance in _shrinking_distances(scale, n_wanted):
+        lonely, n_lonely = checkpoint_counted(exact_outliers(points, distance, m).drop("n_neighbors"))
+        if n_lonely >= min(n_wanted, counts.n_loose):
             break
-        high, n_levels = low - 1, 2 ** max(1, len(seen) - 1)
-    low = max(enough, default=finest)
-    levels = [row for row in levels if row.level >= low]
-    return _Ladder(
-        thin_cells=union_all(seen).where(F.col("level") >= low).select("level", "i", "j"),
-        n_thin_cells=sum(row.n_cells for row in levels),
-        low=low,
-        high=max((row.level for row in levels), default=low),
-        sets_enough_apart=bool(enough),
-    )
-
-
-def _ancestors(cells: DataFrame, own_level: int, levels: Sequence[int]) -> DataFrame:
-    """Repeat rows whose `i` and `j` are at `own_level`, with their cell at each `level` of `levels`."""
-    repeated = cells.withColumn("level", each(levels, "int"))
-    return repeated.withColumns({axis: F.expr(f"shiftright({axis}, level - ({own_level}))") for axis in "ij"})
-
-
-def _with_search_level(candidates: DataFrame, ladder: _Ladder) -> DataFrame:
-    """Give each candidate a `level` just above those at which its cell is thin: its reach is under 3 sides."""
-    above = _ancestors(candidates, ladder.low, range(ladder.low + 1, ladder.high + 2))
-    coarser = ladder.thin_cells.where(F.col("level") > ladder.low)
-    thin_at = lookup(above, coarser, ["level", "i", "j"], "semi", table_rows=ladder.n_thin_cells)
-    thin_at = thin_at.unionByName(candidates.withColumn("level", F.lit(ladder.low)))
-    return checkpoint(thin_at.groupBy("point_id").agg(*own_location(), (F.max("level") + 1).alias("level")))
-
-
-def _measure(candidates: DataFrame, sites: DataFrame, m: int) -> DataFrame:
-    """The exact `squared_reach` of each candidate, from the locations within three sides of its level."""
-    sizes = sorted(candidates.groupBy("level").count().collect(), reverse=True)
-    if not sizes:
-        return _with_no_reach(candidates.select(*POINT_COLUMNS))
+    else:
+        lonely, n_lonely = checkpoint_counted(lookup(points, heaps, ["x", "y"], "anti"))
+    measured = _measure(lonely, n_lonely, sites, m, distance, n_unmeasured)
+    # In a heap of more than M coincident points the reach is 0. Those are needed only if the others run out.
+    return measured if n_lonely >= n_wanted else measured.unionByName(lookup(no_reach, heaps, ["x", "y"], "semi"))
+
+
+def _shrinking_distances(scale: _Scale, n_wanted: int) -> Iterator[float]:
+    """Distances to try, from a likely one down to the finest. The steps grow once the first guess proves far off."""
+    is_far_tail = 100 * n_wanted < scale.n_points
+    distance = scale.even_reach * (2 if is_far_tail else 1)
+    for divisor in chain([1.5, 1.5, 2, 2, 4], repeat(16)):
+        yield distance
+        if distance == scale.finest_distance:
+            return
+        distance = max(distance / divisor, scale.finest_distance)
+
+
+def _measure(
+    pending: DataFrame, n_pending: int, sites: DataFrame, m: int, distance: float, n_unmeasured: int
+) -> DataFrame:
+    """The `squared_reach` of the `pending` points, searched for in circles that widen from `distance` on."""
     # A reach is decided by the nearest M + 1 points, so further copies of one location change nothing.
     copy = F.explode(F.sequence(F.lit(1), F.least("weight", F.lit(m + 1)))).alias("copy")
     neighbors = with_partitions(sites).select("x", "y", copy)
-    # The coarse levels have few candidates. Broadcasting these spares a shuffle of all points per level.
-    budget = BROADCAST_ROWS.of(sites) // BINS_IN_REACH
-    n_coarse = sum(size <= budget for size in accumulate(size for _, size in sizes))
-    pairs = []
-    for part in filter(None, (sizes[:n_coarse], sizes[n_coarse:])):
-        radii = [3 * 2.0**level for level, _ in part]
-        searching = candidates.withColumn("radius", 3 * F.pow(2.0, "level")).where(F.col("radius").isin(radii))
-        searched = neighbors.withColumn("radius", each(radii, "double"))
-        n_searching = sum(size for _, size in part)
-        pairs.append(join_sparse(searched, searching, F.col("radius"), n_others=n_searching, by=["radius"]))
-    distances = union_all(pairs).select(
-        *(F.col(f"other_{name}").alias(name) for name in POINT_COLUMNS), squared_distance().alias("squared_reach")
-    )
-    nearest = top_per_group(distances, m + 1, ["squared_reach"], ["point_id"])
-    return nearest.where(F.col("rank") == m + 1).drop("rank")
-
-
-def _with_no_reach(points: DataFrame) -> DataFrame:
-    return points.withColumn("squared_reach", F.lit(0.0))
+    searcher = [F.col(f"other_{name}").alias(name) for name in POINT_COLUMNS]
+    is_open, measured = F.col("n_found") <= m, []
+    while n_pending > n_unmeasured:
+        distance *= _widening(n_pending)
+        pairs = join_sparse(neighbors, pending, distance, n_others=n_pending)
+        nearest = top_per_group(pairs.select(*searcher, squared_distance().alias("d2")), m + 1, ["d2"], ["point_id"])
+        outcomes = nearest.groupBy("point_id").agg(
+            *own_location(), F.max("d2").alias("squared_reach"), F.count("*").alias("n_found")
+        )
+        outcomes, counts = checkpoint_measured(outcomes, n_open=F.count_if(is_open))
+        measured.append(outcomes.where(~is_open).drop("n_found"))
+        pending, n_pending = outcomes.where(is_open).select(*POINT_COLUMNS), counts.n_open
+    return union_all([*measured, pending.withColumn("squared_reach", F.lit(distance * distance))])
+
+
+def _widening(n_pending: int) -> float:
+    """A wider step saves passes, but costs each pending point more pairs; the last few can afford to see all."""
+    if n_pending > 1000:
+        return 2
+    return 4 if n_pending > 4 else 1024

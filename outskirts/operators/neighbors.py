@@ -70,54 +70,45 @@ def join_dense(
 ) -> DataFrame:
     """Join two stored tables of locations within `distance`, where both may be arbitrarily dense.
 
-    The columns of `sites` get the prefix `other_`. Crowded bins are subdivided again and again, and a probe
-    follows only the boxes that it can reach, so it is never compared with a whole crowd.
+    A row has the columns of a probe, its `BIN_KEYS`, and those of a site with the prefix `other_`. Crowded bins are
+    subdivided again and again, and a probe follows only the boxes that it can reach, so it is never compared with
+    a whole crowd.
 
     With `pool_by`, the result has only those columns of the sites and their `weight`. A box that lies wholly
     within the distance then gives one row per value of `pool_by`, with the total weight, and is not opened.
     """
     require_distance("D", distance)
     limit = distance * distance
+    is_reached = geometry.squared_distance_to_box() <= limit
+    is_covered = geometry.squared_distance_across_box() <= limit
     pooled = [f"other_{name}" for name in pool_by or ()]
     of_sites = [f"other_{name}" for name in sites.columns] if pool_by is None else [*pooled, "other_weight"]
-    columns = [*probes.columns, *of_sites]
+
     visitors, residents = _in_own_bin(probes, distance), _in_reachable_bins(sites, distance)
     box, found = list(BIN_KEYS), []
     for depth in count():
-        crowded, n_crowded = checkpoint_counted(heavy_keys(residents, box, BOX_LOCATIONS.of(sites)))
-        calm = lookup(residents, crowded, box, "anti", table_rows=n_crowded) if n_crowded else residents
-        if probes is sites and depth == 0:
-            # The probes of a calm bin are among its sites, so there are no hot keys to look for.
-            callers = lookup(visitors, crowded, box, "anti", table_rows=n_crowded) if n_crowded else visitors
-            pairs = callers.join(calm.hint("merge"), box)
-        else:
-            pairs = salted_join(visitors, calm, box)
+        pairs, residents = _pair_calm_boxes(visitors, residents, box, visitors_reside=probes is sites and not depth)
         found.append(pairs.where(squared_distance() <= limit))
-        if not n_crowded:
+        if residents is None:
             break
-
-        part = f"part_{depth}"
-        residents = _subdivide(lookup(residents, crowded, box, "semi", table_rows=n_crowded), box, part)
-        inner_box = list(dict.fromkeys([*box, *pooled, part]))
-        parts = residents.groupBy(*inner_box).agg(
-            F.sum("other_weight").alias("other_weight"), *geometry.bounding_box("other_x", "other_y")
-        )
-        reached = lookup(visitors, parts, box, where=geometry.squared_distance_to_box() <= limit)
+        residents = _subdivide(residents, box, f"part_{depth}")
+        outer_box, box = box, list(dict.fromkeys([*box, *pooled, f"part_{depth}"]))
+        parts = residents.groupBy(*box).agg(F.sum("other_weight").alias("other_weight"), *_bounds_of_residents())
+        visits = lookup(visitors, parts, outer_box, where=is_reached)
         if pool_by is not None:
-            is_covered = geometry.squared_distance_across_box() <= limit
-            found.append(reached.where(is_covered))
-            reached = reached.where(~is_covered)
-        box = inner_box
-        visitors, n_visitors = checkpoint_counted(reached.select(*probes.columns, *box))
+            found.append(visits.where(is_covered))
+            visits = visits.where(~is_covered)
+        visitors, n_visitors = checkpoint_counted(visits.select(*probes.columns, *box))
         if not n_visitors:
             break
-    return union_all(pairs.select(*columns) for pairs in found)
+    return union_all(pairs.select(*probes.columns, *BIN_KEYS, *of_sites) for pairs in found)
 
 
 def neighbor_weights(probes: DataFrame, sites: DataFrame, distance: float) -> DataFrame:
-    """`x`, `y` and the weight of the sites within `distance`, `n_neighbors`, for the probes that have any."""
+    """The probes that have sites within `distance`, with the weight of these, `n_neighbors`."""
     pairs = join_dense(probes, sites, distance, pool_by=())
-    return pairs.groupBy("x", "y").agg(F.sum("other_weight").alias("n_neighbors"))
+    # A probe has one bin, and naming it lets the sum reuse the partitioning of the join.
+    return pairs.groupBy(*probes.columns, *BIN_KEYS).agg(F.sum("other_weight").alias("n_neighbors")).drop(*BIN_KEYS)
 
 
 def neighbor_counts(points: DataFrame, distance: float) -> DataFrame:
@@ -170,6 +161,29 @@ def _in_reachable_bins(points: DataFrame, distance: Distance, by: Sequence[str]
     return copies
 
 
+def _pair_calm_boxes(
+    visitors: DataFrame, residents: DataFrame, box: list[str], *, visitors_reside: bool
+) -> tuple[DataFrame, DataFrame | None]:
+    """Pair visitors with the residents of boxes that are not crowded, and return those of the crowded ones, if any.
+
+    Where every visitor is also a resident, a calm box has few visitors too, and no hot keys need to be looked for.
+    """
+    crowded, n_crowded = checkpoint_counted(heavy_keys(residents, box, BOX_LOCATIONS.of(residents)))
+
+    def calm(rows: DataFrame) -> DataFrame:
+        return lookup(rows, crowded, box, "anti", table_rows=n_crowded) if n_crowded else rows
+
+    if visitors_reside:
+        pairs = calm(visitors).join(calm(residents).hint("merge"), box)
+    else:
+        pairs = salted_join(calm(visitors), calm(residents), box)
+    return pairs, lookup(residents, crowded, box, "semi", table_rows=n_crowded) if n_crowded else None
+
+
+def _bounds_of_residents() -> list[Column]:
+    return geometry.bounding_box("other_x", "other_y")
+
+
 def _subdivide(sites: DataFrame, box: Sequence[str], name: str) -> DataFrame:
     """Number the parts of each box in the column `name`. Cutting the tight bounds always separates sites."""
 
@@ -178,6 +192,6 @@ def _subdivide(sites: DataFrame, box: Sequence[str], name: str) -> DataFrame:
         fraction = F.coalesce(F.try_divide(F.col(f"other_{axis}") - low, high - low), F.lit(0.0))
         return F.least(F.floor(fraction * PARTS_PER_AXIS), F.lit(PARTS_PER_AXIS - 1))
 
-    bounds = sites.groupBy(*box).agg(*geometry.bounding_box("other_x", "other_y"))
+    bounds = sites.groupBy(*box).agg(*_bounds_of_residents())
     numbered = lookup(sites, bounds, box).withColumn(name, step("x") * PARTS_PER_AXIS + step("y"))
     return checkpoint(numbered.drop(*BOX_COLUMNS))

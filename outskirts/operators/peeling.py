@@ -8,70 +8,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.arguments import require_count, require_distance
+from outskirts.functions.geometry import cell_of
 from outskirts.kernels import graphs
 from outskirts.limits import TASK_ROWS
-from outskirts.operators.joins import lookup, union_all
+from outskirts.operators.joins import lookup
 from outskirts.operators.neighbors import join_sparse, locations, neighbor_weights
-from outskirts.operators.outliers import in_cliques
-from outskirts.sources.scratch import checkpoint, checkpoint_counted
-
-TILE_KEYS = ("tile_i", "tile_j")
-
-# The neighbors of a point lie in the 5x5 clique cells around it.
-CELLS_IN_REACH = 25
+from outskirts.sources.scratch import checkpoint, checkpoint_measured
 
 
 def peel_outliers(points: DataFrame, distance: float, max_neighbors: int) -> DataFrame:
     """The points left when outliers are removed until there are none, with `n_neighbors` among those left.
 
-    Each tile of the plane follows a chain of removals to its end in one go, so another pass is needed only
-    where a chain crosses into a neighboring tile, and only for that tile.
+    Neighbors are counted once, and then only reduced by what is removed. Each tile of the plane follows a chain
+    of removals through its weakly held locations in one go, so another pass is needed only where a chain leaves
+    the tile or brings down a well-held location.
     """
     require_distance("D", distance)
     require_count("M", max_neighbors, 0)
+    max_weak_neighbors = 3 * max_neighbors
+    is_outlier, is_weak = F.col("n_neighbors") <= max_neighbors, F.col("n_neighbors") <= max_weak_neighbors
     sites = checkpoint(locations(points))
-    edges = pending = checkpoint(_support_edges(sites, distance, max_neighbors))
-    fallen = []
+    sites = neighbor_weights(sites, sites, distance)
     while True:
-        falls = pending.groupBy(*TILE_KEYS).applyInArrow(
-            lambda tile: graphs.peel(tile, max_neighbors), "node bigint"
+        sites, n = checkpoint_measured(
+            sites, sites=F.count("*"), weak=F.count_if(is_weak), outliers=F.count_if(is_outlier)
         )
-        falls, n_falls = checkpoint_counted(falls)
-        fallen.append(falls)
-        if not n_falls:
-            break
-        standing = lookup(edges, falls, ["node"], "anti", table_rows=n_falls)
-        lost = falls.select(F.col("node").alias("other"), F.lit(True).alias("is_lost"))
-        marked = checkpoint(lookup(standing, lost, ["other"], "left", table_rows=n_falls))
-        edges = marked.where(F.col("is_lost").isNull()).drop("is_lost")
-        shaken, n_shaken = checkpoint_counted(marked.where("is_lost and crosses").select(*TILE_KEYS).distinct())
-        if not n_shaken:
-            break
-        pending = lookup(edges, shaken, TILE_KEYS, "semi", table_rows=n_shaken)
-    kept, n_kept = checkpoint_counted(sites.join(union_all(fallen), F.col("point_id") == F.col("node"), "anti"))
-    return lookup(points, neighbor_weights(kept, kept, distance), ["x", "y"], table_rows=n_kept)
+        if not n.outliers:
+            return lookup(points, sites.select("x", "y", "n_neighbors"), ["x", "y"], table_rows=n.sites)
+        fallen = _peel_tiles(sites.where(is_weak), n.weak, distance, max_neighbors, max_weak_neighbors)
+        sites = _without(sites, fallen, distance)
 
 
-def _support_edges(sites: DataFrame, distance: float, max_neighbors: int) -> DataFrame:
-    """The `weight` that each location at risk, `node`, gets from an `other` one, by the tile of the node.
+def _peel_tiles(weak: DataFrame, n_weak: int, distance: float, max_neighbors: int, max_degree: int) -> DataFrame:
+    """The `weak` locations that fall even if everything else, and everything outside their tile, stands.
 
-    A clique cell with more than M points holds itself up for good, so its weight is booked as an edge from the
-    node to itself. The other cells have at most M locations each, which bounds the edges of a tile.
+    A square of side D holds under 4 * `max_degree` weak locations, which bounds the edges of a tile.
     """
-    cells = in_cliques(sites, distance)
-    thin_cells = cells.groupBy("i", "j").agg(F.sum("weight").alias("size")).where(F.col("size") <= max_neighbors)
-    tile_side = max(2, math.isqrt(4 * TASK_ROWS.of(sites) // CELLS_IN_REACH) // max(max_neighbors, 1))
-    tiles = [F.floor(F.col(axis) / tile_side).alias(f"tile_{axis}") for axis in "ij"]
-    marked = lookup(cells, thin_cells, ["i", "j"], "left")
-    marked = marked.select(*sites.columns, *tiles, F.col("size").isNotNull().alias("at_risk"))
-    at_risk = F.col("at_risk")
-    pairs = join_sparse(marked, marked.where(at_risk).drop("at_risk", "weight"), distance)
-    in_same_tile = (F.col("tile_i") == F.col("other_tile_i")) & (F.col("tile_j") == F.col("other_tile_j"))
-    edges = pairs.select(
-        *(F.col(f"other_{key}").alias(key) for key in TILE_KEYS),
-        F.col("other_point_id").alias("node"),
-        F.when(at_risk, F.col("point_id")).otherwise(F.col("other_point_id")).alias("other"),
-        (at_risk & ~in_same_tile).alias("crosses"),
-        "weight",
+    tile_side = distance * max(2, math.isqrt(TASK_ROWS.of(weak)) // max_degree)
+    pairs = join_sparse(weak, weak, distance, n_others=n_weak).withColumns(cell_of(tile_side))
+    edges = pairs.withColumnsRenamed({"point_id": "node", "other_point_id": "other", "n_neighbors": "support"})
+    edges = edges.select("i", "j", "node", "x", "y", "support", "other", F.col("other_weight").alias("weight"))
+    loops = edges.groupBy("i", "j").applyInArrow(lambda tile: graphs.peel(tile, max_neighbors), edges.schema)
+    return loops.select(F.col("node").alias("point_id"), "x", "y", "weight")
+
+
+def _without(sites: DataFrame, fallen: DataFrame, distance: float) -> DataFrame:
+    """The `sites` that have not `fallen`, with their `n_neighbors` reduced by those that have."""
+    losses = join_sparse(sites, fallen, distance).groupBy("point_id")
+    losses = losses.agg(
+        F.sum("other_weight").alias("n_lost"), F.bool_or(F.col("point_id") == F.col("other_point_id")).alias("fell")
     )
-    return edges.groupBy(*TILE_KEYS, "node", "other", "crosses").agg(F.sum("weight").alias("weight"))
+    standing = lookup(sites, losses, ["point_id"], "left").where("fell is not true")
+    n_neighbors = F.col("n_neighbors") - F.coalesce("n_lost", F.lit(0))
+    return standing.withColumn("n_neighbors", n_neighbors).select(*sites.columns)

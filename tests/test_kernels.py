@@ -57,7 +57,10 @@ def test_peeling_in_waves_equals_peeling_one_by_one(edges, max_support):
         for own in nodes:
             if sum(weight for node, other, weight in edges if node == own and other not in fallen) <= max_support:
                 fallen.add(own)
-    assert graphs.peel(_table(edges, "node", "other", "weight"), max_support)["node"].to_pylist() == sorted(fallen)
+    with_loops = [*edges, *((own, own, 0) for own in nodes)]
+    rows = [(*edge, sum(weight for node, _, weight in edges if node == edge[0])) for edge in with_loops]
+    found = graphs.peel(_table(rows, "node", "other", "weight", "support"), max_support)
+    assert set(found["node"].to_pylist()) == fallen
 
 
 @checked
