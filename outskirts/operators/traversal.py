@@ -115,7 +115,7 @@ def _traverse_in_slices(
     fresh = [F.col(name).alias(name) for name in points.columns]
     guess, pool = no_rows(points.sparkSession, _pick_schema(points)), []
     unsettled = large
-    with cached(sliced.repartition(*by, "slice")) as pieces:
+    with cached(sliced.repartition(*by, "slice").sortWithinPartitions(*by, "slice")) as pieces:
         while True:
             open_pieces = lookup(pieces, unsettled, by, "semi", table_rows=n_large)
             copies = lookup(guess, unsettled, by, table_rows=n_large).select(*fresh, every_slice)
