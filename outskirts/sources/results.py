@@ -81,8 +81,9 @@ class ResultTable:
     def read_stream(self, **options: object) -> DataFrame:
         """The current rows as a file stream. A query that is restarted on it reads only the newer writes."""
         files = self.spark.readStream.schema(self.schema).options(**options).parquet(f"{self.path}/*")
-        finished = "|".join(re.escape(write.subfolder) for write in self.current_writes())
-        return files.where(F.col("_metadata.file_path").rlike(f"/({finished})/"))
+        for leftover in set(self._folder.names()) - {write.subfolder for write in self.current_writes()}:
+            files = files.where(~F.col("_metadata.file_path").contains(f"/{leftover}/"))
+        return files
 
     def replace(self, rows: DataFrame, name: str | None = None, partition_by: Sequence[str] = ()) -> None:
         """Make `rows` the whole content, in one step."""

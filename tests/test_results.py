@@ -28,6 +28,17 @@ def test_a_failed_write_is_invisible_and_can_be_repeated(spark, tmp_path):
     assert tuples(table.read()) == [(5,)]
 
 
+def test_files_of_an_unmarked_write_reach_neither_readers_nor_streams(spark, tmp_path):
+    path = str(tmp_path / "table")
+    unmarked = spark.range(5, 9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unmarked.parquet(f"{path}/0000000000.part.first.abc")
+    table, streamed = ResultTable(spark, path, "id bigint"), []
+    table.append(spark.range(2), "first")
+    writer = table.read_stream().writeStream.foreachBatch(lambda batch, _: streamed.extend(tuples(batch)))
+    writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+    assert streamed == tuples(table.read()) == [(0,), (1,)]
+
+
 def test_a_name_cannot_leave_the_folder(spark, tmp_path):
     with pytest.raises(ArgumentError):
         ResultTable(spark, str(tmp_path), "id bigint").append(spark.range(1), "../elsewhere")
