@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from outskirts.arguments import require_count, require_distance
 from outskirts.operators.frequent import item_counts
+from outskirts.operators.grid import cell_sizes
 from outskirts.operators.kcenter import bucket_by_id, coreset
 from outskirts.operators.outliers import count_neighbors, exact_outliers
 from outskirts.operators.traversal import farthest_first
+from outskirts.sources.files import pin_arguments
 from outskirts.sources.lines import BAD_ITEM_LINES, bad_lines, good_lines, parse_item_lines
 from outskirts.sources.results import KeyedTable, ResultTable
 from outskirts.sources.scratch import checkpoint
@@ -43,6 +45,20 @@ class CountTable:
         return self.table.read().select(*self.keys, before, added.alias("added"), self.value)
 
 
+class CellTable(CountTable):
+    """The stored sizes of the grid cells for one distance."""
+
+    def __init__(self, spark: SparkSession, path: str, distance: float) -> None:
+        require_distance("D", distance)
+        super().__init__(spark, path, ["i", "j"], "size")
+        pin_arguments(spark, path, d=float(distance))
+        self.distance = distance
+
+    def merge_points(self, points: DataFrame, delivery: str) -> None:
+        """Add `points` to the sizes of their cells."""
+        self.merge(cell_sizes(points, self.distance), delivery)
+
+
 def merge_item_lines(histogram: CountTable, lines: DataFrame, delivery: str, quarantine: str) -> None:
     """Merge raw item lines, each `seq` once, and append the bad ones to the table at `quarantine`."""
     if histogram.table.has(delivery):
@@ -60,6 +76,7 @@ class OutlierTable:
     def __init__(self, spark: SparkSession, path: str, distance: float, max_neighbors: int) -> None:
         require_distance("D", distance)
         require_count("M", max_neighbors, 0)
+        pin_arguments(spark, path, d=float(distance), m=max_neighbors)
         self.distance = distance
         self.max_neighbors = max_neighbors
         self.table = KeyedTable(spark, path, self.SCHEMA, ["delivery", "point_id"])
@@ -104,6 +121,7 @@ class CoresetTable:
     def __init__(self, spark: SparkSession, path: str, k: int, n_buckets: int) -> None:
         require_count("K", k, 1)
         require_count("L", n_buckets, 1)
+        pin_arguments(spark, path, k=k, n_buckets=n_buckets)
         self.k = k
         self.n_buckets = n_buckets
         self.table = ResultTable(spark, path, self.SCHEMA)

@@ -115,7 +115,7 @@ def neighbor_counts(points: DataFrame, distance: float) -> DataFrame:
     """Add `n_neighbors`, the exact number of points within `distance`, the point itself included."""
     require_distance("D", distance)
     sites, n_sites = checkpoint_counted(locations(points).drop("point_id"))
-    return lookup(points, neighbor_weights(sites, sites, distance), ["x", "y"], table_rows=n_sites)
+    return lookup(points, neighbor_weights(sites, sites, distance).drop("weight"), ["x", "y"], table_rows=n_sites)
 
 
 def neighbor_counts_among(new_points: DataFrame, points: DataFrame, distance: float) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outskirts.arguments import Share
-from outskirts.jobs.merging import CountTable
+from outskirts.jobs.merging import CellTable
 from outskirts.operators import grid
 from outskirts.sources.scratch import new_folder
 from outskirts.sources.tables import read_new_points, read_points
@@ -69,7 +69,7 @@ def grid_outlier_sweep(
 
 def merge_cell_sizes(spark: SparkSession, data_dir: str, *, d: float = 5, output: str | None = None) -> DataFrame:
     """Store the cell sizes of the points, and merge the feed of new points into them."""
-    table = CountTable(spark, output or new_folder(spark, "cells"), ["i", "j"], "size")
-    table.merge(cell_sizes(spark, data_dir, d=d), "stored")
-    table.merge(grid.cell_sizes(read_new_points(spark, data_dir), d), "new")
+    table = CellTable(spark, output or new_folder(spark, "cells"), d)
+    table.merge_points(read_points(spark, data_dir), "stored")
+    table.merge_points(read_new_points(spark, data_dir), "new")
     return table.read()

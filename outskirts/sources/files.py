@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+from urllib.parse import quote, unquote
+
 from pyspark.sql import SparkSession
 
+from outskirts.arguments import ArgumentError
+
+_PIN_PREFIX = "_arguments."
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist."""
@@ -33,9 +39,24 @@ class Folder:
         """Whether the entry exists."""
         return self._files.exists(self._entry(name))
 
+    def make(self, name: str) -> None:
+        """Create an empty subfolder."""
+        self._files.mkdirs(self._entry(name))
+
     def remove(self, name: str) -> None:
         """Remove an entry with everything in it."""
         self._files.delete(self._entry(name), True)
 
     def _entry(self, name: str):
         return self._new_path(self._path, name)
+
+
+def pin_arguments(spark: SparkSession, path: str, **arguments: object) -> None:
+    """Record the arguments that the state in a folder is built with, and refuse to continue it with other ones."""
+    folder = Folder(spark, path)
+    given = ",".join(f"{name}={value}" for name, value in sorted(arguments.items()))
+    pinned = [unquote(name.removeprefix(_PIN_PREFIX)) for name in folder.names() if name.startswith(_PIN_PREFIX)]
+    if not pinned:
+        folder.make(_PIN_PREFIX + quote(given, safe="=,"))
+    elif pinned != [given]:
+        raise ArgumentError(f"{path} holds state for {pinned[0]}, not for {given}; use a new folder")

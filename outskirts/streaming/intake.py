@@ -44,7 +44,7 @@ class FirstItems(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, n: int) -> None:
         require_count("n", n, 1)
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, n=n)
         self.n = n
         self.table = ResultTable(spark, f"{folder}/items", "seq bigint, position bigint, item bigint")
         self.n_taken = self.table.read().count() if self.table.writes else 0

@@ -11,10 +11,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from outskirts.arguments import require_path
 from outskirts.session import is_local
-from outskirts.sources.files import Folder
+from outskirts.sources.files import Folder, pin_arguments
 from outskirts.sources.results import KeyedTable, ResultTable
 
 # State lives in RocksDB, off the heap, and a batch uploads only its changes. The session's own settings win.
@@ -41,17 +42,20 @@ _SETTINGS_LOCK = threading.Lock()
 class StreamJob(ABC):
     """A streaming query whose batches are written under their number, so that a repeated batch has no effect.
 
-    A subclass sets `table` to the table that `process` writes last.
+    A subclass sets `table` to the table that `process` writes last. It passes on the `arguments` that its
+    state depends on; a job cannot be resumed with other ones.
     """
 
     output_mode = "append"
     table: ResultTable | KeyedTable
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, **arguments: object) -> None:
         require_path("folder", folder)
+        pin_arguments(spark, folder, job=type(self).__name__, **arguments)
         self.spark = spark
         self.folder = folder
         self._failure: Exception | None = None
+        self._last_batch_id = -1
 
     def state_table(self, name: str, schema: str) -> ResultTable:
         """A table in the job's folder that every batch replaces, and whose old contents are not kept."""
@@ -83,7 +87,7 @@ class StreamJob(ABC):
         with _defaults(self.spark, self._settings()):
             query = (writer if follow else writer.trigger(availableNow=True)).start()
         try:
-            while not query.awaitTermination(POLL_SECONDS) and not self.is_finished:
+            while not query.awaitTermination(POLL_SECONDS) and not self._may_stop(query):
                 pass
         except StreamingQueryException as wrapped:
             failure, self._failure = self._failure, None
@@ -97,6 +101,11 @@ class StreamJob(ABC):
         while not self.is_finished and (stream := next(steps, None)) is not None:
             self.run(stream)
 
+    def _may_stop(self, query: StreamingQuery) -> bool:
+        """Whether the job is finished, and Spark has recorded the batch that finished it."""
+        progress = query.lastProgress if self.is_finished else None
+        return progress is not None and progress.batchId >= self._last_batch_id
+
     def _settings(self) -> dict[str, str]:
         settings = dict(STATE_SETTINGS)
         if Folder(self.spark, self.folder).scheme == "file":
@@ -112,6 +121,7 @@ class StreamJob(ABC):
             # Stateful operators commit their state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
+        self._last_batch_id = batch_id
         try:
             self.process(batch, name)
         except Exception as failure:

@@ -33,7 +33,7 @@ class _OutlierJob(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, distance: float, max_neighbors: int) -> None:
         require_distance("D", distance)
         require_count("M", max_neighbors, 0)
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, d=float(distance), m=max_neighbors)
         self.distance = distance
         self.max_neighbors = max_neighbors
 
@@ -145,7 +145,7 @@ class StreamingKCenter(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, k: int) -> None:
         require_count("K", k, 1)
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, k=k)
         self.k = k
         self.max_cells = self.CELLS_PER_CENTER * k
         self.table = self.state_table("outline", outline.SCHEMA)

@@ -6,6 +6,8 @@ The stream has a unique `seq` and an `item`.
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ class ReservoirSampler(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, phi: Share, seed: int = DEFAULT_SEED) -> None:
         self.size = reservoir.reservoir_size(phi)
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, size=self.size, seed=seed)
         self.seed = seed
         self.table = self.state_table("sample", "seq bigint, item bigint, priority double")
 
@@ -45,7 +47,7 @@ class StickySampler(StreamJob):
         self, spark: SparkSession, folder: str, guarantee: sticky.Guarantee, n_items: int, seed: int = DEFAULT_SEED
     ) -> None:
         require_count("the stream length", n_items, 0)
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, n_items=n_items, **asdict(guarantee))
         self.guarantee = guarantee
         self.n_items = n_items
         self.seed = seed
@@ -74,7 +76,7 @@ class PortStickySampler(StreamJob):
         lengths: DataFrame,
         seed: int = DEFAULT_SEED,
     ) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, **asdict(guarantee))
         self.guarantee = guarantee
         self.lengths, self.n_ports = checkpoint_counted(lengths)
         self.seed = seed

@@ -3,12 +3,13 @@ from collections import Counter
 
 import pytest
 
+from outskirts.arguments import ArgumentError
 from outskirts.cli import main
 from outskirts.jobs import loading
 from outskirts.jobs.clustering import KCenterModel, profile_clusters
 from outskirts.jobs.frequent_report import run_frequent_items_job
 from outskirts.jobs.kcenter_report import run_kcenter_job
-from outskirts.jobs.merging import CoresetTable, CountTable, OutlierTable, merge_item_lines
+from outskirts.jobs.merging import CellTable, CoresetTable, CountTable, OutlierTable, merge_item_lines
 from outskirts.jobs.outlier_report import run_outlier_job
 from outskirts.sources.lines import BadLineError
 from outskirts.sources.results import ResultTable
@@ -142,6 +143,15 @@ def test_a_delivery_of_counts_is_merged_once(spark, tmp_path):
     assert tuples(ResultTable(spark, str(tmp_path / "bad"), "seq bigint, line string").read()) == [(4, "eight")]
 
 
+def test_cell_sizes_are_merged_once_and_only_at_their_own_distance(spark, tmp_path):
+    for name, part in [("first", POINTS[:70]), ("second", POINTS[70:]), ("first", POINTS[:70])]:
+        CellTable(spark, str(tmp_path), 5).merge_points(frame(spark, part), name)
+    expected = Counter(brute.cell(point, 5) for point in POINTS)
+    assert {(row.i, row.j): row.size for row in CellTable(spark, str(tmp_path), 5.0).read().collect()} == expected
+    with pytest.raises(ArgumentError):
+        CellTable(spark, str(tmp_path), 6)
+
+
 def test_the_outlier_table_equals_a_fresh_run_after_each_delivery(spark, tmp_path):
     known = []
     for number in range(3):

@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from outskirts.arguments import ArgumentError
 from outskirts.operators import reservoir, sticky
 from outskirts.sources.lines import BadLineError
 from outskirts.sources.streams import replay, replay_in_order
@@ -87,6 +88,15 @@ def test_replayed_lines_take_no_second_position(spark, tmp_path):
     assert tuples(job.quarantine.read(), "seq") == [(5,), (9,)]
 
 
+def test_a_job_is_not_resumed_with_other_arguments(spark, tmp_path):
+    samplers.StickySampler(spark, str(tmp_path), sticky.Guarantee(0.1, 0.05, 0.5), 100)
+    samplers.StickySampler(spark, str(tmp_path), sticky.Guarantee("1/10", "0.050", 0.5), 100)
+    with pytest.raises(ArgumentError, match="phi=1/10"):
+        samplers.StickySampler(spark, str(tmp_path), sticky.Guarantee(0.2, 0.05, 0.5), 100)
+    with pytest.raises(ArgumentError, match="job=StickySampler"):
+        counts.ItemCounter(spark, str(tmp_path))
+
+
 def test_a_followed_stream_stops_by_itself_at_n(spark, tmp_path):
     job = intake.FirstItems(spark, str(tmp_path), 4)
     job.run(Inbox(spark, tmp_path, ITEM_SCHEMA).deliver(ITEMS[:10]), follow=True)
