@@ -19,6 +19,7 @@ TIGHT_LIMITS = {
 SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "6g",
+    "spark.stage.maxConsecutiveAttempts": "50",
     # Tests run many tiny jobs, for which the JVM's optimizing compiler never pays off.
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
 }

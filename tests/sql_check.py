@@ -1,5 +1,7 @@
 """Comparison of a Spark result with the result of a DuckDB statement."""
 
+import importlib.util
+
 import duckdb
 import pandas as pd
 
@@ -9,6 +11,12 @@ from outskirts.sources.tables import SCHEMAS, table_path
 SUMMED_COLUMNS = ["mean_dist"]
 
 
+def statement_of(query):
+    """The SQL that stands beside a ready-made query, or None."""
+    module = f"{query.__module__}_sql"
+    return importlib.util.find_spec(module) and getattr(importlib.import_module(module), query.__name__.upper(), None)
+
+
 def run_sql(statement, data_dir):
     """The result of `statement` as an Arrow table, with the input tables as views."""
     with duckdb.connect() as connection:

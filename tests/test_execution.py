@@ -1,14 +1,16 @@
 """How queries run, rather than what they return: their plans, and their recovery from lost data."""
 
 import re
+import threading
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pytest
 
 from outskirts.cli import QUERIES
-from outskirts.operators.peeling import peel_outliers
-from outskirts.operators.traversal import farthest_first_by
-from tests import brute
-from tests.brute import frame, tuples
+from tests.sql_check import assert_matches_sql, statement_of
+
+FIRST_PAUSE_SECONDS = 0.1
 
 
 def _final_plan(result, capsys):
@@ -40,8 +42,30 @@ def test_groups_are_cut_to_their_top_rows_before_the_shuffle(spark, data_dir, ca
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
-def test_iterative_results_depend_on_no_executor_memory(spark, tight_limits):
-    points = frame(spark, brute.awkward_points(n=15)).selectExpr("*", "1 as name")
-    results = [farthest_first_by(points, 4, ["name"]), peel_outliers(points, 5, 2)]
-    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
-    assert all(tuples(result) for result in results)
+@contextmanager
+def _losing_executors(spark):
+    """Keep forgetting all shuffle output and cached blocks, as if the only executor were replaced again and again."""
+    environment, is_over = spark.sparkContext._jsc.sc().env(), threading.Event()
+
+    def lose():
+        # The pauses grow, so that every job gets through in the end, however slow the machine.
+        pause = FIRST_PAUSE_SECONDS
+        while not is_over.wait(pause := pause * 1.2):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for rdd_id in spark.sparkContext._jsc.getPersistentRDDs():
+                environment.blockManager().master().removeRdd(rdd_id, False)
+
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(lose)
+        try:
+            yield
+        finally:
+            is_over.set()
+        losses.result()
+
+
+@pytest.mark.parametrize("name", ["exact_outliers", "kcenter_per_set", "stream_first_n", "ingest_item_stream"])
+def test_results_survive_lost_executors(spark, data_dir, tight_limits, name):
+    with _losing_executors(spark):
+        result = QUERIES[name](spark, data_dir).toArrow()
+    assert_matches_sql(result, statement_of(QUERIES[name]), data_dir)

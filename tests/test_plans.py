@@ -1,6 +1,5 @@
 """Every ready-made query against its SQL statement, on the given tables, on odd rows and on no rows."""
 
-import importlib.util
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -11,16 +10,10 @@ import pytest
 from outskirts.cli import QUERIES
 from outskirts.sources.tables import SCHEMAS, table_path
 from tests import brute
-from tests.sql_check import assert_matches_sql
+from tests.sql_check import assert_matches_sql, statement_of
 
-
-def _statement(name):
-    module = f"{QUERIES[name].__module__}_sql"
-    return importlib.util.find_spec(module) and getattr(importlib.import_module(module), name.upper(), None)
-
-
-STATED = [name for name in QUERIES if _statement(name)]
-UNSTATED = [name for name in QUERIES if not _statement(name)]
+STATED = [name for name, query in QUERIES.items() if statement_of(query)]
+UNSTATED = [name for name in QUERIES if name not in STATED]
 
 
 def _odd_rows():
@@ -88,7 +81,7 @@ class _AgainstSql:
 
     @pytest.mark.parametrize("name", STATED)
     def test_matches_sql(self, results, tables, name):
-        assert_matches_sql(results[name].result(), _statement(name), tables)
+        assert_matches_sql(results[name].result(), statement_of(QUERIES[name]), tables)
 
 
 class TestGivenTables(_AgainstSql):
