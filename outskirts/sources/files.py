@@ -24,6 +24,11 @@ class Folder:
         """The kind of file system, such as 'file', 'hdfs' or 's3a'."""
         return self._files.getUri().getScheme()
 
+    @property
+    def uri(self) -> str:
+        """The full address, with special characters escaped."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     @property
     def absolute_path(self) -> str:
         """The path from the root of the file system, without scheme and host."""
