@@ -7,12 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from outskirts.llm.chat_trees import build_trees, read_paths
 from outskirts.llm.jaccard_join import JaccardJoin
+from outskirts.llm.licenses import builtin_licenses, scan_licenses
 from outskirts.llm.mixing import Mix, repeating_weights
 from outskirts.llm.quality_classifier import QualityModel, fit_quality_model
 from outskirts.llm.quality_rules import plan_cascade
+from outskirts.llm.sharding import row_bytes, write_shards
 from outskirts.llm.tables import read_table
 from outskirts.llm.tokenization import Tokenizer
+from outskirts.llm.vector_search import VectorIndex
+from outskirts.operators.joins import lookup
+from outskirts.sources.scratch import new_folder
 
 # The least score of a document that counts as good.
 MIN_QUALITY = 0.7
@@ -78,3 +84,39 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
     )
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's canonical digest, and the built-in licenses that it is or gives notice of."""
+    return scan_licenses(read_table(spark, data_dir, "documents"), builtin_licenses(spark))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 20, query_step: int = 20) -> DataFrame:
+    """The `k` nearest of all embeddings, by inner product, for each one whose id is divisible by `query_step`."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return VectorIndex(embeddings).search(embeddings.where(F.col("vec_id") % query_step == 0), k)
+
+
+def document_shards(spark: SparkSession, data_dir: str, max_bytes: int = 32 << 20) -> DataFrame:
+    """Write the documents as shards, and read back each one's `shard` and `n_bytes` with the shard's size."""
+    documents, path = read_table(spark, data_dir, "documents").drop("shard"), new_folder(spark, "shards")
+    directory = write_shards(documents, path, "doc_id", max_bytes)
+    stored = spark.read.schema(documents.withColumn("shard", F.lit("")).schema).parquet(path)
+    shards = directory.manifest(spark).select("shard", "depth", F.col("n_bytes").alias("shard_bytes"))
+    placed = stored.select("doc_id", "shard", row_bytes(documents).alias("n_bytes"))
+    return lookup(placed, shards, ["shard"], table_rows=len(directory.buckets))
+
+
+def chat_digests(conversations: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Format `conversations` as prefix trees, and give sizes and digests of what each reads back as."""
+    built = build_trees(conversations, tokenizer)
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    digests = read_paths(built.trees, tokenizer).select(
+        "path_id",
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss_text").cast("bigint").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
+        F.length("formatted").cast("bigint").alias("formatted_chars"),
+    )
+    return lookup(built.members, digests, ["path_id"]).select("conv_id", *digests.columns[1:], "tree_id")

@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -76,6 +78,16 @@ def as_structs(**fields) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
+def as_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    """Tuples as the rows of a batch."""
+    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
+
+
+def spark_schema(schema: pa.Schema) -> StructType:
+    """An Arrow schema as Spark states it."""
+    return from_arrow_schema(schema)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix of unsigned 64-bit numbers."""
     values = values * np.uint64(0x9E3779B97F4A7C15)

@@ -70,19 +70,20 @@ class Codec:
         by_word = encoded.take(coded.indices)
         return pa.ListArray.from_arrays(by_word.offsets.take(np.searchsorted(cuts, text_offsets)), by_word.values)
 
-    def decode(self, lists: pa.ListArray, fragment: bool = False) -> pa.Array:
+    def decode(self, lists: pa.ListArray) -> pa.Array:
         """The text of each list of ids. Control ids read as nothing, and stray bytes as replacement characters."""
-        return pa.array([self._text(ids.values, fragment) if ids.is_valid else "" for ids in lists], pa.string())
+        return pa.array([self._text(ids.values) if ids.is_valid else "" for ids in lists], pa.string())
 
-    def _text(self, ids: pa.Array, fragment: bool) -> str:
+    def _text(self, ids: pa.Array) -> str:
         ids = ids.drop_null().to_numpy() if ids.null_count else ids.to_numpy()
         is_control = self._types[ids] == CONTROL
-        text = "".join(map(self._spell, np.split(ids, np.flatnonzero(is_control))))
-        if text and self.model.adds_leading_space and not fragment and self._types[ids[is_control.argmin()]] == NORMAL:
+        text = "".join(map(self.spell, np.split(ids, np.flatnonzero(is_control))))
+        if text and self.model.adds_leading_space and self._types[ids[is_control.argmin()]] == NORMAL:
             return text.removeprefix(" ")
         return text
 
-    def _spell(self, ids: np.ndarray) -> str:
+    def spell(self, ids: np.ndarray) -> str:
+        """The text of a fragment."""
         raw = Texts(self._surfaces.take(ids)).joined
         try:
             return raw.decode()
