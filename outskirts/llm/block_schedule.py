@@ -13,6 +13,8 @@ SLOTS_SCHEMA = "shard bigint, slot bigint, source_index bigint, epoch bigint, bl
 
 FEISTEL_ROUNDS = 6
 
+RUNS_PER_LEVEL = 128
+
 
 def permute(indexes: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """The image of each index under the pseudorandom permutation of `range(size)` that its key selects.
@@ -72,18 +74,18 @@ class BlockSchedule:
     def source_counts(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
         """How many slots each source fills before the shard, and in it.
 
-        The shards are halved again and again, with a multinomial draw for the first half. That takes logarithmic
-        time, and keeps every source's total exact.
+        Runs of shards draw their counts one after the other from what is left, and shorter runs within them do the
+        same, down to single shards. That takes logarithmic time, and keeps every source's total exact.
         """
-        before, counts, low, high = np.zeros_like(self.quotas), self.n_draws, 0, self.n_shards
-        while high - low > 1:
-            middle, random = (low + high) // 2, np.random.default_rng([self.seed, low, high])
-            first_half = multinomial_within(counts, (middle - low) * self.shard_blocks, random)
-            if shard < middle:
-                counts, high = first_half, middle
-            else:
-                before, counts, low = before + first_half, counts - first_half, middle
-        return before, counts
+        before, left, first, n_shards = np.zeros_like(self.quotas), self.n_draws, 0, self.n_shards
+        while n_shards > 1:
+            random = np.random.default_rng([self.seed, first, n_shards])
+            n_shards = -(-n_shards // RUNS_PER_LEVEL)
+            for first in range(first, shard + 1, n_shards):
+                counts = multinomial_within(left, min(n_shards * self.shard_blocks, left.sum()), random)
+                before, left = before + counts, left - counts
+            before, left = before - counts, counts
+        return before, left
 
     def slots(self, shard: int) -> pa.RecordBatch:
         """The rows of `SLOTS_SCHEMA` for one shard, with the sources in random order."""
@@ -102,7 +104,7 @@ class BlockSchedule:
         return pa.record_batch(
             {
                 "shard": np.full(len(source), shard),
-                "slot": np.random.default_rng([self.seed, shard, shard + 1]).permutation(len(source)),
+                "slot": np.random.default_rng([self.seed, shard, 1]).permutation(len(source)),
                 "source_index": source,
                 "epoch": epoch,
                 "block": block,
