@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,6 +62,30 @@ def write_scratch(frame: DataFrame, partition_by: str | None = None) -> DataFram
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def write_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, Row]:
+    """`write_scratch`, and the values of some aggregates over its rows, computed in the same job.
+
+    A loop must store its tables this way. A checkpoint keeps the size estimate of its plan, which every join
+    multiplies, until working with that number takes longer than the data.
+    """
+    observation = Observation()
+    saved = write_scratch(frame.observe(observation, *(value.alias(name) for name, value in measures.items())))
+    return saved, Row(**observation.get)
+
+
+def write_counted(frame: DataFrame) -> tuple[DataFrame, int]:
+    """`write_scratch`, and the number of rows."""
+    saved, measured = write_measured(frame, n_rows=F.count("*"))
+    return saved, measured.n_rows
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """The results of independent actions, run at once so that small jobs don't leave cores idle."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
+
+
 def with_partitions(stored: DataFrame, minimum: int | None = None) -> DataFrame:
     """Spread a small file or checkpoint over `minimum` partitions, by default one per core. A large one stays."""
     minimum = minimum or stored.sparkSession.sparkContext.defaultParallelism
