@@ -23,7 +23,7 @@ from outskirts.llm.chat_layout import PATH, TREE, TreeLayout, Turn
 from outskirts.llm.texts import chunks, spark_schema
 from outskirts.llm.tokenization import Tokenizer
 from outskirts.operators.joins import lookup
-from outskirts.sources.scratch import write_scratch
+from outskirts.sources.scratch import write_counted, write_scratch
 
 # What the marks of a turn count for, so that empty turns fill a tree too.
 TURN_BYTES = 16
@@ -47,8 +47,7 @@ def build_trees(conversations: DataFrame, tokenizer: Tokenizer, tree_bytes: int
     outlines = write_scratch(_outlines(turns))
     alike = (F.first(name).alias(name) for name in ("weight", "steps"))
     paths = outlines.groupBy("content").agg(F.min("conv_id").alias("path_id"), *alike)
-    placed = write_scratch(_place(paths, tree_bytes))
-    n_placed = placed.count()
+    placed, n_placed = write_counted(_place(paths, tree_bytes))
 
     trees_by_id = placed.select(F.col("path_id").alias("conv_id"), "tree_id")
     chosen = lookup(turns, trees_by_id, ["conv_id"], table_rows=n_placed)

@@ -20,7 +20,7 @@ from outskirts.arguments import Share, require_count, require_share
 from outskirts.llm.shingles import leading_tokens, shingle_set
 from outskirts.llm.token_groups import TokenGroups, parts_needed
 from outskirts.operators.joins import lookup
-from outskirts.sources.scratch import write_scratch
+from outskirts.sources.scratch import write_counted, write_measured, write_scratch
 
 # The screen looks at this share of a set's tokens beyond those that a partner could lack.
 SCREEN_MARGIN = Fraction(1, 10)
@@ -52,9 +52,10 @@ class JaccardJoin:
         return links.select(F.least(*ids).alias("class_id"), F.greatest(*ids).alias("other_id"), "similarity")
 
     def _labeled(self) -> DataFrame:
-        linked = write_scratch(self._groups.components().join(self._linkable.select("set_id", "class_id"), "set_id"))
+        linked = self._groups.components().join(self._linkable.select("set_id", "class_id"), "set_id")
+        linked, n_linked = write_counted(linked)
         names = linked.groupBy("component").agg(F.min("class_id").alias("component_id"))
-        named = lookup(linked, names, ["component"]).select("set_id", "component_id")
+        named = lookup(linked, names, ["component"], table_rows=n_linked).select("set_id", "component_id")
         classes = self._linkable.join(named, "set_id", "left")
         labels = classes.select("digest", "class_id", F.coalesce("component_id", "class_id").alias("component_id"))
         return lookup(self._profiles, labels, ["digest"], "left", where=F.col("doc_id").isNotNull())
@@ -116,12 +117,13 @@ def drop_near_duplicates(documents: DataFrame, threshold: Share = 0.8, width: in
     components = JaccardJoin(documents, threshold, width).components().where(F.col("doc_id").isNotNull())
     ids = components.groupBy("doc_id").agg(F.max("component_id").alias("head"), F.count("*").alias("n_rows"))
     is_head = F.col("head") == F.col("doc_id")
-    affected = write_scratch(ids.where(~is_head | (F.col("n_rows") > 1)).select("doc_id", is_head.alias("is_head")))
+    affected = ids.where(~is_head | (F.col("n_rows") > 1)).select("doc_id", is_head.alias("is_head"))
+    affected, n = write_measured(affected, ids=F.count("*"), repeated=F.count_if("is_head"))
 
     rows = documents.select("doc_id", F.struct("*").alias("row"))
-    kept = lookup(rows, affected, ["doc_id"], "anti", table_rows=affected.count())
-    if n_repeated := affected.where("is_head").count():
-        repeated = lookup(rows, affected.where("is_head"), ["doc_id"], "semi", table_rows=n_repeated)
+    kept = lookup(rows, affected, ["doc_id"], "anti", table_rows=n.ids)
+    if n.repeated:
+        repeated = lookup(rows, affected.where("is_head"), ["doc_id"], "semi", table_rows=n.repeated)
         longest = F.max_by("row", F.struct(F.length("row.text"), F.to_json("row")))
         kept = kept.union(repeated.groupBy("doc_id").agg(longest))
     return kept.select("row.*")

@@ -27,7 +27,7 @@ from outskirts.limits import Limit
 from outskirts.llm.texts import offsets_of
 from outskirts.operators.components import connected_components
 from outskirts.operators.joins import lookup
-from outskirts.sources.scratch import write_scratch
+from outskirts.sources.scratch import write_counted, write_scratch
 
 # A group, or a batch of its visitors, holds about this many tokens. A small set counts as `MIN_LOAD` tokens.
 GROUP_TOKENS = Limit("spark.outskirts.groupTokens", 65_536)
@@ -153,11 +153,11 @@ class TokenGroups:
         Probes meet whole components before they meet groups, so no pair within a component is ever formed. Of two
         components that share a probe, the one with fewer sets on it does the visiting.
         """
-        probes = write_scratch(probes)
+        probes, n_probes = write_counted(probes)
         extremes = F.min("size").alias("min_size"), F.max("reach").alias("max_reach")
         can_link = (F.col("reach") >= F.col("min_size")) & (F.col("size") <= F.col("max_reach"))
-        parties = write_scratch(probes.groupBy("token", "component").agg(F.count("*").alias("n_sets"), *extremes))
-        n_parties = parties.count()
+        parties = probes.groupBy("token", "component").agg(F.count("*").alias("n_sets"), *extremes)
+        parties, n_parties = write_counted(parties)
 
         hosts = parties.withColumnsRenamed({"component": "host", "n_sets": "n_host_sets"})
         guests = lookup(probes, parties.drop("min_size", "max_reach"), ["token", "component"], table_rows=n_parties)
@@ -166,7 +166,8 @@ class TokenGroups:
 
         doors = probes.groupBy("token", F.col("component").alias("host"), "group_id").agg(*extremes)
         calls = calls.select("token", "host", "set_id", "size", "reach")
-        return lookup(calls, doors, ["token", "host"], where=can_link).select("set_id", "size", "group_id")
+        visits = lookup(calls, doors, ["token", "host"], where=can_link, table_rows=n_probes)
+        return visits.select("set_id", "size", "group_id")
 
     def _at_home(self) -> DataFrame:
         """The searches of all sets in their own group."""
@@ -174,10 +175,10 @@ class TokenGroups:
 
     def _away(self, visits: DataFrame) -> DataFrame:
         """The searches of each `set_id` in a `group_id`. A much visited group is copied to many tasks."""
-        visits = write_scratch(visits.distinct())
-        loads = write_scratch(visits.groupBy("group_id").agg(parts_needed("size", visits).alias("n_batches")))
+        visits, n_visits = write_counted(visits.distinct())
+        loads = visits.groupBy("group_id").agg(parts_needed("size", visits).alias("n_batches"))
         batch = F.pmod(F.xxhash64("set_id"), "n_batches").alias("batch")
-        visitors = lookup(visits, loads, ["group_id"], table_rows=loads.count()).select("set_id", "group_id", batch)
+        visitors = lookup(visits, loads, ["group_id"], table_rows=n_visits).select("set_id", "group_id", batch)
         visitors = visitors.join(self._frontier.select(F.inline("members")), "set_id")
         batches = visitors.groupBy("group_id", "batch").agg(F.collect_list(_set()).alias("queries"))
         every_batch = F.explode(F.sequence(F.lit(0), F.col("n_batches") - 1))
