@@ -39,11 +39,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For every row: `doc_id`, `source`, `token_ids`, `n_tokens`, and whether the ids decode to the same text."""
-    tokenizer = standard_tokenizer(spark)
-    encoded = docs.select("doc_id", "source", "text", tokenizer.encode("text").alias("token_ids"))
-    is_lossless = tokenizer.decode("token_ids") == F.coalesce("text", F.lit(""))
-    n_tokens = F.size("token_ids").cast("bigint")
-    return encoded.select("doc_id", "source", "token_ids", n_tokens.alias("n_tokens"), is_lossless.alias("is_lossless"))
+    encoded = docs.select("doc_id", "source", "text", standard_tokenizer(spark).round_trip("text").alias("trip"))
+    return encoded.select(
+        "doc_id",
+        "source",
+        F.col("trip.ids").alias("token_ids"),
+        F.size("trip.ids").cast("bigint").alias("n_tokens"),
+        (F.col("trip.decoded") == F.coalesce("text", F.lit(""))).alias("is_lossless"),
+    )
 
 
 STAGES = [

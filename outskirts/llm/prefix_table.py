@@ -37,7 +37,7 @@ class PieceAutomaton:
         depth, parent, byte, own = np.array(
             [(len(prefix), states[prefix[:-1]], sum(prefix[-1:]), ids.get(prefix, -1)) for prefix in prefixes]
         ).T
-        self.moves = np.zeros((len(states), 256), np.int32)
+        self.moves = np.zeros((len(states), 256), np.min_scalar_type(len(states)))
         self.longest = own.copy()
         fallback = np.zeros(len(states), np.int32)
         for level in (np.flatnonzero(depth == length) for length in range(1, depth[-1] + 1)):

@@ -76,13 +76,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text that they decode to."""
-    tokenizer = standard_tokenizer(spark)
-    encoded = read_table(spark, data_dir, "documents").select("doc_id", tokenizer.encode("text").alias("ids"))
+    trip = standard_tokenizer(spark).round_trip("text").alias("trip")
+    encoded = read_table(spark, data_dir, "documents").select("doc_id", trip).select("doc_id", "trip.*")
     return encoded.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -49,9 +49,10 @@ def chunks(rows, sizes: np.ndarray) -> Iterator:
 def map_texts(function: Callable[[pa.Array], pa.Array], return_type: str, text: Column | str) -> Column:
     """The values of `function`, which gets whole texts chunk by chunk, with nulls made empty."""
 
-    def by_chunk(texts: pa.Array) -> pa.Array:
-        texts = texts.fill_null("")
-        return pa.concat_arrays([function(chunk) for chunk in chunks(texts, pc.binary_length(texts).to_numpy())])
+    def by_chunk(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for chunk in chunks(texts, pc.binary_length(texts).fill_null(0).to_numpy()):
+                yield function(chunk.fill_null(""))
 
     # Marked so that the optimizer neither repeats the call for each use of its value nor moves it ahead of a join.
     return F.arrow_udf(by_chunk, return_type).asNondeterministic()(text)

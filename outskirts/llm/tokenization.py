@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from outskirts.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel, read_model
 from outskirts.llm.prefix_table import PrefixTableEncoder
-from outskirts.llm.texts import Texts, as_lists, chunks, map_texts, offsets_of
+from outskirts.llm.texts import Texts, as_lists, as_structs, chunks, map_texts, offsets_of
 
 
 class Tokenizer:
@@ -35,12 +35,22 @@ class Tokenizer:
         """The text of some ids. An id outside the vocabulary is an error."""
         codec = self.codec
 
-        def decode(lists: pa.Array) -> pa.Array:
-            sizes = 4 * lists.value_lengths().fill_null(0).to_numpy().astype(np.int64)
-            return pa.concat_arrays([codec.value.decode(chunk) for chunk in chunks(lists, sizes)])
+        def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for lists in batches:
+                yield from map(codec.value.decode, chunks(lists, lists.value_lengths().fill_null(0).to_numpy()))
 
         return F.arrow_udf(decode, "string")(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's `ids` and the text that they are `decoded` to, from one visit to Python."""
+        codec = self.codec
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = codec.value.encode(texts)
+            return as_structs(ids=ids, decoded=codec.value.decode(ids))
+
+        return map_texts(there_and_back, "struct<ids array<int>, decoded string>", text)
+
 
 class Codec:
     """Encodes and decodes Arrow arrays inside a task.
