@@ -153,10 +153,10 @@ class _Cells(NamedTuple):
         bucket = Bucket(start, depth, int(self.bytes_before[stop] - self.bytes_before[first]))
         if bucket.n_bytes <= max_bytes or self.lowest[first] == self.highest[stop - 1]:
             yield bucket, True
-        elif stop - first == 1:
+        elif self.lowest[first] < (middle := (start + bucket.stop) // 2) <= self.highest[first]:
             yield bucket, False
         else:
-            for half in (start, (start + bucket.stop) // 2):
+            for half in (start, middle):
                 yield from self.split(half, depth + 1, max_bytes)
 
 
