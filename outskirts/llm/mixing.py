@@ -24,7 +24,6 @@ from outskirts.arguments import ArgumentError, require_count, require_distance
 from outskirts.functions.draws import DEFAULT_SEED
 from outskirts.llm.block_schedule import SLOTS_SCHEMA, BlockSchedule
 from outskirts.llm.texts import SPACE, WORD, Texts, map_texts
-from outskirts.operators.joins import lookup
 from outskirts.sources.scratch import write_scratch
 
 # The weights by source, or a function that gives them for the sources, sorted by code point with None last.
