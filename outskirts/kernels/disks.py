@@ -1,58 +1,46 @@
-"""Covering most of a small weighted point set with K disks."""
+"""Steps of covering weighted cells with K disks, each on one batch of cells or on one layout."""
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 
-from outskirts.kernels.distances import Coordinates, nearest, squared_distance_blocks
-
-
-def greedy_disks(points: Coordinates, weight: np.ndarray, k: int, radius: float, widening: float) -> np.ndarray:
-    """Up to `k` times, take the disk with the most uncovered weight and cover `widening` times its radius."""
-    is_open = np.ones(len(weight), bool)
-    gain = _weight_within(points, points, weight, radius)
-    centers = []
-    while len(centers) < k and is_open.any():
-        centers.append(gain.argmax())
-        covered = is_open & (nearest(points, _subset(points, centers[-1:]))[1] <= (radius * widening) ** 2)
-        gain -= _weight_within(points, _subset(points, covered), weight[covered], radius)
-        is_open &= ~covered
-    return np.array(centers)
-
-
-def improve(
-    points: Coordinates, weight: np.ndarray, centers: np.ndarray, k: int, budget: int
-) -> tuple[np.ndarray, float]:
-    """Spend unused centers, then move each to the middle of its cluster while the radius shrinks.
-
-    Returns the centers and the squared radius that leaves a weight of at most `budget` uncovered.
-    """
-    best = centers, np.inf
-    while True:
-        cluster, squared = nearest(points, _subset(points, centers))
-        outward = np.argsort(-squared, kind="stable")
-        kept = outward[np.cumsum(weight[outward]) > budget]
-        if not len(kept) or not squared[kept[0]]:
-            return centers, 0.0
-        if len(centers) < k:
-            centers = np.append(centers, kept[0])
-        elif squared[kept[0]] < best[1]:
-            best = centers, squared[kept[0]]
-            centers = np.array([_middle(points, kept[cluster[kept] == own]) for own in np.unique(cluster[kept])])
-        else:
-            return best
-
-
-def _middle(points: Coordinates, members: np.ndarray) -> int:
-    own = _subset(points, members)
-    farthest = np.concatenate([block.max(axis=1) for _, block in squared_distance_blocks(own, own)])
-    return members[farthest.argmin()]
-
-
-def _weight_within(points: Coordinates, others: Coordinates, weight: np.ndarray, radius: float) -> np.ndarray:
-    weight = weight.astype(float)
-    return np.concatenate([(block <= radius**2) @ weight for _, block in squared_distance_blocks(points, others)])
-
-
-def _subset(points: Coordinates, rows) -> Coordinates:
-    return points[0][rows], points[1][rows]
+from outskirts.kernels.distances import Coordinates, coordinates, nearest
+
+RING_FIELDS = "layout bigint, center bigint, ring double, weight bigint, d2 double, x double, y double"
+NEAREST_FIELDS = "spot bigint, d2 double, x double, y double"
+
+# Each ring around a center is about 1% wider than the one inside it.
+RINGS_PER_DOUBLING = 64
+
+
+def keep_apart(cells: pa.Table, k: int, gap: float) -> Coordinates:
+    """Up to `k` cells, each the first that is more than `gap` from all before it."""
+    (x, y), is_free, picks = coordinates(cells), np.ones(cells.num_rows, bool), []
+    while len(picks) < k and is_free.any():
+        picks.append(pick := is_free.argmax())
+        is_free &= np.hypot(x - x[pick], y - y[pick]) > gap
+    return x[picks], y[picks]
+
+
+def rings(cells: pa.RecordBatch, number: int, layout: Coordinates) -> pa.RecordBatch:
+    """`RING_FIELDS` of the cells under one layout: their nearest `center`, and their `ring` around it."""
+    center, squared = nearest(coordinates(cells), layout)
+    with np.errstate(divide="ignore"):
+        ring = np.floor(np.log2(squared) * RINGS_PER_DOUBLING / 2)
+    located = {"weight": cells["weight"], "d2": squared, "x": cells["x"], "y": cells["y"]}
+    return pa.record_batch({"layout": np.full(len(cells), number), "center": center, "ring": ring, **located})
+
+
+def next_spots(clusters: pd.DataFrame, k: int) -> Coordinates:
+    """The middle of every cluster and, while centers are left over, the farthest cells of the widest ones."""
+    spare = clusters.nlargest(k - len(clusters), "d2")
+    return tuple(np.concatenate([clusters[f"mid_{axis}"], spare[axis]]) for axis in "xy")
+
+
+def nearest_to(spots: Coordinates, cells: pa.RecordBatch) -> pa.RecordBatch:
+    """`NEAREST_FIELDS`: the cell of the batch that is nearest to each spot, the lowest on ties."""
+    x, y = coordinates(cells.sort_by([("x", "ascending"), ("y", "ascending")]))
+    cell, squared = nearest(spots, (x, y))
+    return pa.record_batch({"spot": np.arange(len(cell)), "d2": squared, "x": x[cell], "y": y[cell]})

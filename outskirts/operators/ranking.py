@@ -1,4 +1,4 @@
-"""Top-k lists."""
+"""Top-k lists and order statistics."""
 
 from __future__ import annotations
 
@@ -8,12 +8,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outskirts.arguments import require_count
+from outskirts.limits import TASK_ROWS
 
 # The default of spark.sql.optimizer.windowGroupLimitThreshold.
 MAX_K_BEFORE_SHUFFLE = 1000
 
 N_SALTS = 4096
 
+N_RANGES = 4096
+
 
 def top(rows: DataFrame, k: int, order: Sequence[str | Column]) -> DataFrame:
     """The first `k` rows by `order`, headed by `rank`. Only those `k` rows are numbered in one task."""
@@ -39,3 +42,27 @@ def top_per_group(
     if k > MAX_K_BEFORE_SHUFFLE:
         rows = first_rows(rows, F.pmod(F.xxhash64(*rows.columns), F.lit(N_SALTS)))
     return first_rows(rows).withColumn(name, F.col(name).cast("bigint"))
+
+
+def nth_largest(rows: DataFrame, column: str, n: int) -> int | float:
+    """The `n`-th largest of at least `n` numbers, exactly.
+
+    Histograms narrow down its range until the numbers above it in that range are few enough for a task.
+    """
+    require_count("n", n, 1)
+    value = F.col(column)
+    extent = F.min(value), F.max(value)
+    if n > TASK_ROWS.of(rows):
+        low, high = rows.agg(*extent).first()
+        while n > TASK_ROWS.of(rows) and low < high:
+            wide = value.cast("decimal(20, 0)") if isinstance(low, int) else value
+            position = F.floor((wide - low) / float(high - low) * N_RANGES)
+            ranges = rows.where(value.between(low, high)).groupBy(position).agg(*extent, F.count("*"))
+            for _, low, high, size in sorted(ranges.collect(), reverse=True):
+                if n <= size:
+                    break
+                n -= size
+        if low == high:
+            return low
+        rows = rows.where(value.between(low, high))
+    return rows.select(value).orderBy(value.desc()).limit(n).agg(F.min(value)).first()[0]

@@ -1,75 +1,209 @@
-"""K-center clustering that may leave a budget of z points uncovered, so that strays don't set the radius."""
+"""K-center clustering that may leave a budget of z points uncovered, so that strays don't set the radius.
+
+1. The points are summarized on a grid whose cells are small against the best radius. The summary grows with K + z
+   and stays a table on the cluster.
+2. For every trial radius, a binned join weighs the disk around each cell, and the K heaviest disks that keep apart
+   become a layout. Disks that don't overlap cover all but z points at three times their radius, once that radius
+   is the best one (after Charikar et al., SODA 2001); closer spacings usually do better.
+3. Layouts are refined side by side, and the worse ones drop out. The best one is measured on all points.
+
+Only the layouts are collected, and no task holds more than a fixed number of cells per center.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outskirts.arguments import require_count
+from outskirts.functions.geometry import POINT_COLUMNS, bounding_box, cell_of
 from outskirts.kernels import disks
-from outskirts.kernels.distances import coordinates
-from outskirts.kernels.traversal import traverse
+from outskirts.kernels.distances import Coordinates
 from outskirts.operators.nearest import assign_nearest
-from outskirts.operators.outline import outline
+from outskirts.operators.neighbors import join_sparse
+from outskirts.operators.ranking import nth_largest, top_per_group
 from outskirts.sources.results import no_rows
-from outskirts.sources.scratch import checkpoint
+from outskirts.sources.scratch import checkpoint, checkpoint_counted
 
 # With this many cells per center and one per outlier, a cell's diagonal is under 0.61 of the best radius.
 CELLS_PER_CENTER = 128
 
-# The outline is sent to every trial. Beyond this size its cells grow instead; the reported radius stays exact.
-MAX_CELLS = 50_000
+# The grid is chosen by estimated numbers of cells, which are allowed to be this much too high.
+ESTIMATE_MARGIN = 1.25
+
+# Cells have a side of 2**level. This many levels below the largest coordinate, doubles still place points sharply.
+N_LEVELS = 40
+LEVELS_PER_SCAN = 6
+
+# Trial radii rise in passes, until they exceed the radius of a layout that has been found.
+RADII_PER_DOUBLING = 2
+DOUBLINGS_PER_PASS = 4
+
+# A trial weighs its disks by cells of this fraction of its radius.
+CELLS_PER_RADIUS = 3
 
-N_TRIAL_RADII = 16
+# The least distances between the centers of a layout, in trial radii.
+SPACINGS = (1.2, 1.6, 2.0)
 
-# 3 gives the guarantee of Charikar et al. (SODA 2001); the tighter ones usually give the better centers.
-WIDENINGS = (1.0, 1.5, 3.0)
+# How many layouts take each step of refinement.
+SURVIVORS = (16, 8, 4, 4)
 
 _CENTERS = "rank bigint, point_id bigint, x double, y double"
 
 
-def kcenter_with_budget(points: DataFrame, k: int, budget: int) -> DataFrame:
-    """Up to `k` ranked centers, with the exact `radius` that leaves only `n_uncovered <= budget` points out.
+class _Assessed(NamedTuple):
+    """A `layout` with its squared radius, the `cost`, and the middle and farthest cell of each of its `clusters`."""
 
-    One scan reduces the points to a weighted outline. Trials with different disk sizes then search it for
-    centers in parallel, and a second scan measures the best of them on all points.
-    """
+    cost: float
+    layout: Coordinates
+    clusters: pd.DataFrame
+
+
+def kcenter_with_budget(points: DataFrame, k: int, budget: int) -> DataFrame:
+    """Up to `k` ranked centers, with the exact `radius` that leaves only `n_uncovered <= budget` points out."""
     require_count("K", k, 1)
     require_count("z", budget, 0)
-    spark = points.sparkSession
-    summary = outline(points, min(CELLS_PER_CENTER * k + budget, MAX_CELLS)).toArrow()
-    if not summary.num_rows:
+    spark, points = points.sparkSession, points.select(*POINT_COLUMNS)
+    n_points, magnitude = points.agg(F.count("*"), F.max(F.greatest(F.abs("x"), F.abs("y")))).first()
+    if not n_points:
         return no_rows(spark, f"{_CENTERS}, radius double, n_uncovered bigint")
-    trials = [(radius, widening) for radius in _trial_radii(summary, k, budget) for widening in WIDENINGS]
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sites, weight = coordinates(summary), summary["weight"].to_numpy()
-        for batch in batches:
-            for trial in batch["id"].to_pylist():
-                start = disks.greedy_disks(sites, weight, k, *trials[trial])
-                rows, cost = disks.improve(sites, weight, start, k, budget)
-                yield pa.record_batch({"cost": [cost], "trial": [trial], "rows": [rows]})
-
-    found = spark.range(len(trials)).mapInArrow(search, "cost double, trial bigint, rows array<bigint>")
-    best = summary.take(found.orderBy("cost", "trial").first().rows).select(["point_id", "x", "y"])
-    centers = spark.createDataFrame(best.add_column(0, "rank", [np.arange(1, len(best) + 1)]), _CENTERS)
-
-    assigned = assign_nearest(points.select("x", "y"), centers, "rank")
-    farthest = checkpoint(assigned.select("d2").orderBy(F.desc("d2")).limit(budget + 1))
-    squared_radius = farthest.agg(F.min("d2")).first()[0]
-    n_uncovered = farthest.where(F.col("d2") > squared_radius).count()
+    budget, top_level = min(budget, n_points - 1), math.frexp(max(magnitude, 1e-100))[1] + 1
+
+    max_cells = ESTIMATE_MARGIN * (CELLS_PER_CENTER * k + budget)
+    level = _finest_level(top_level - N_LEVELS, top_level, lambda sides: _with_few_cells(points, sides, max_cells))
+    summary, n_cells = checkpoint_counted(_thin(points.withColumn("weight", F.lit(1)), 2.0**level))
+    # Four cells hold a disk of half their side, so the best radius is above a quarter of this level's side.
+    level = _finest_level(level, top_level, lambda sides: _with_heavy_cells(summary, sides, 4 * k, n_points - budget))
+
+    layouts = []
+    for lowest in count(level - 2, DOUBLINGS_PER_PASS):
+        radii = 2.0 ** np.arange(lowest, lowest + DOUBLINGS_PER_PASS, 1 / RADII_PER_DOUBLING)
+        layouts += _heaviest_disks(summary, n_cells, radii, k)
+        ranking = _assess(summary, layouts, budget)
+        if ranking[0].cost <= radii[-1] ** 2:
+            break
+    best = _refine(summary, ranking, k, budget)
+
+    chosen = spark.createDataFrame(pa.table({"rank": np.arange(1, len(best[0]) + 1), "x": best[0], "y": best[1]}))
+    centers = checkpoint(summary.join(F.broadcast(chosen), ["x", "y"]).select("rank", *POINT_COLUMNS))
+    distances = checkpoint(assign_nearest(points.select("x", "y"), centers, "rank").select("d2"))
+    squared_radius = nth_largest(distances, "d2", budget + 1)
+    n_uncovered = distances.where(F.col("d2") > squared_radius).count()
     return centers.withColumns(
         {"radius": F.lit(math.sqrt(squared_radius)), "n_uncovered": F.lit(n_uncovered).cast("bigint")}
     )
 
 
-def _trial_radii(summary: pa.Table, k: int, budget: int) -> np.ndarray:
-    """Radii from half that of a traversal for K+z centers up to that for K, between which the best one lies."""
-    radii = np.sqrt(traverse(summary, k + budget, ["point_id"])["squared_radius"].to_numpy()[k - 1 :])
-    radii = radii[radii > 0]
-    return np.geomspace(radii[-1] / 2, radii[0], N_TRIAL_RADII) if len(radii) else np.zeros(1)
+def _finest_level(low: int, high: int, passing: Callable[[list[float]], DataFrame]) -> int:
+    """The finest level from `low` to `high` that passes a test which all coarser ones pass too, or else `high`.
+
+    `passing` gives those of some cell sides that pass, as `side`.
+    """
+    too_fine, fits = low - 1, high
+    while fits - too_fine > 1:
+        levels = range(fits, too_fine, -math.ceil((fits - too_fine) / (LEVELS_PER_SCAN + 1)))[1:]
+        passed = {row.side for row in passing([2.0**level for level in levels]).collect()}
+        too_fine = max((level for level in levels if 2.0**level not in passed), default=too_fine)
+        fits = min((level for level in levels if level > too_fine), default=fits)
+    return fits
+
+
+def _on_grids(points: DataFrame, sides: list[float]) -> DataFrame:
+    return points.withColumn("side", F.explode(F.lit(sides))).withColumns(cell_of(F.col("side")))
+
+
+def _with_few_cells(points: DataFrame, sides: list[float], max_cells: float) -> DataFrame:
+    """The sides at which the points occupy at most `max_cells` cells. Sketches count them without a shuffle."""
+    n_cells = F.approx_count_distinct(F.xxhash64("i", "j")).alias("n_cells")
+    return _on_grids(points, sides).groupBy("side").agg(n_cells).where(F.col("n_cells") <= max_cells)
+
+
+def _with_heavy_cells(summary: DataFrame, sides: list[float], n_cells: int, min_weight: int) -> DataFrame:
+    """The sides at which the heaviest `n_cells` cells have at least `min_weight` together."""
+    weight = F.sum("weight").alias("weight")
+    cells = _on_grids(summary, sides).groupBy("side", "i", "j").agg(weight)
+    heaviest = top_per_group(cells, n_cells, [F.desc("weight")], ["side"])
+    return heaviest.groupBy("side").agg(weight).where(F.col("weight") >= min_weight)
+
+
+def _thin(weighted: DataFrame, side: float | Column, *by: str) -> DataFrame:
+    """The first point and the total `weight` of each occupied cell."""
+    first_point = (F.min_by(name, "point_id").alias(name) for name in POINT_COLUMNS)
+    cells = weighted.withColumns(cell_of(side)).groupBy(*by, "i", "j")
+    return cells.agg(*first_point, F.sum("weight").alias("weight")).drop("i", "j")
+
+
+def _heaviest_disks(summary: DataFrame, n_cells: int, radii: np.ndarray, k: int) -> list[Coordinates]:
+    """A layout for every trial radius and spacing."""
+    radius = F.col("radius")
+    trials = summary.withColumn("radius", F.explode(F.lit(radii.tolist())))
+    cells = _thin(trials, radius / CELLS_PER_RADIUS, "radius")
+    pairs = join_sparse(cells, cells, radius, n_others=n_cells * len(radii), by=["radius"])
+    weighed = pairs.groupBy("radius", *POINT_COLUMNS).agg(F.sum("other_weight").alias("weight"))
+
+    # A pick rules out only the cells around it, so all picks are among this many of the heaviest.
+    n_contenders = k * math.ceil(2 * max(SPACINGS) * CELLS_PER_RADIUS + 2) ** 2
+    contenders = top_per_group(weighed, n_contenders, [F.desc("weight"), "point_id"], ["radius"])
+
+    def pick(trial: pa.Table) -> pa.Table:
+        heaviest_first, own_radius = trial.sort_by("rank"), trial["radius"][0].as_py()
+        xs, ys = zip(*(disks.keep_apart(heaviest_first, k, spacing * own_radius) for spacing in SPACINGS))
+        return pa.table({"radius": [own_radius] * len(SPACINGS), "spacing": SPACINGS, "x": xs, "y": ys})
+
+    schema = "radius double, spacing double, x array<double>, y array<double>"
+    found = sorted(contenders.groupBy("radius").applyInArrow(pick, schema).collect())
+    return [tuple(map(np.array, layout)) for layout in dict.fromkeys((tuple(row.x), tuple(row.y)) for row in found)]
+
+
+def _refine(summary: DataFrame, ranking: list[_Assessed], k: int, budget: int) -> Coordinates:
+    """The best layout that is met while the centers of the better ones keep moving to the middle of their clusters."""
+    best = ranking[0]
+    for n_survivors in SURVIVORS:
+        if best.cost:
+            spots = [disks.next_spots(survivor.clusters, k) for survivor in ranking[:n_survivors]]
+            ranking = _assess(summary, _snap(summary, spots), budget)
+            best = min(best, ranking[0], key=lambda assessed: assessed.cost)
+    return best.layout
+
+
+def _assess(summary: DataFrame, layouts: list[Coordinates], budget: int) -> list[_Assessed]:
+    """All layouts, best first, from one scan of the summary.
+
+    The outermost rings of cells around the centers, up to the weight `budget`, are left out of the clusters.
+    """
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from (disks.rings(batch, number, layout) for number, layout in enumerate(layouts))
+
+    rings = summary.mapInArrow(assign, disks.RING_FIELDS)
+    farthest = F.max(F.struct("d2", "x", "y")).alias("farthest")
+    rings = rings.groupBy("layout", "center", "ring").agg(F.sum("weight").alias("weight"), farthest, *bounding_box())
+    outside_in = Window.partitionBy("layout").orderBy(F.desc("ring"))
+    kept = rings.withColumn("from_outside", F.sum("weight").over(outside_in)).where(F.col("from_outside") > budget)
+    middle = (((F.min(f"min_{axis}") + F.max(f"max_{axis}")) / 2).alias(f"mid_{axis}") for axis in "xy")
+    clusters = kept.groupBy("layout", "center").agg(F.max("farthest").alias("farthest"), *middle)
+    found = clusters.select("layout", "center", "mid_x", "mid_y", "farthest.*").toArrow().to_pandas()
+    by_layout = found.sort_values("center").groupby("layout")
+    assessed = (_Assessed(own.d2.max(), layouts[number], own) for number, own in by_layout)
+    return sorted(assessed, key=lambda layout: layout.cost)
+
+
+def _snap(summary: DataFrame, layouts: list[Coordinates]) -> list[Coordinates]:
+    """The layouts with each spot replaced by the nearest point of the summary, and without repeats."""
+    spots = tuple(map(np.concatenate, zip(*layouts)))
+
+    def nearest_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (disks.nearest_to(spots, batch) for batch in batches if len(batch))
+
+    found = summary.mapInArrow(nearest_cells, disks.NEAREST_FIELDS).groupBy("spot")
+    nearest = (row[1][1:] for row in sorted(found.agg(F.min(F.struct("d2", "x", "y"))).collect()))
+    return [tuple(np.array(list(dict.fromkeys(next(nearest) for _ in x))).T) for x, _ in layouts]

@@ -143,6 +143,17 @@ def test_strays_within_the_budget_do_not_set_the_radius(spark):
     assert found[0].radius <= 1.25 * brute.radius(points, middles, 12)
 
 
+def test_a_large_budget_still_finds_planted_clusters(spark):
+    def spread(axis, width):
+        return f"(pmod(xxhash64(id, '{axis}'), 1000003) / 1000003 - 0.5) * {width}"
+
+    strays = spark.range(60_000).selectExpr("id as point_id", *(f"{spread(axis, 1e6)} as {axis}" for axis in "xy"))
+    clusters = spark.range(-3000, 0).selectExpr("id", f"pmod(id, 3) * 100 + {spread('x', 10)}", spread("y", 10))
+    found = kcenter_with_budget(strays.union(clusters), 3, 60_000).collect()
+    assert sorted((round(row.x, -1), round(row.y, -1)) for row in found) == [(0, 0), (100, 0), (200, 0)]
+    assert found[0].radius <= 1.25 * math.hypot(5, 5) and found[0].n_uncovered == 60_000
+
+
 @pytest.mark.parametrize("k, budget", [(2, 3), (3, 0), (30, 2), (1, 40)])
 def test_budgeted_radius_is_within_three_times_the_best(spark, k, budget):
     points = with_ids(np.random.default_rng(k).standard_t(1, (18, 2)))
