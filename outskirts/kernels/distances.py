@@ -37,3 +37,11 @@ def nearest(points: Coordinates, centers: Coordinates) -> tuple[np.ndarray, np.n
         index[rows] = block.argmin(axis=1)
         squared[rows] = block[np.arange(len(block)), index[rows]]
     return index, squared
+
+
+def weight_within(points: Coordinates, others: Coordinates, weights: np.ndarray, limit: float) -> np.ndarray:
+    """For each point, the sum of the `weights` of the `others` at a squared distance of at most `limit`."""
+    totals = np.empty(len(points[0]), np.int64)
+    for rows, block in squared_distance_blocks(points, others):
+        totals[rows] = np.einsum("ij,j->i", block <= limit, weights)
+    return totals

@@ -35,9 +35,14 @@ def peel(edges: pa.Table, max_support: int) -> pa.Table:
     weight = edges["weight"].to_numpy()
     support = np.full(len(ids), np.inf)
     support[node] = edges["support"].to_numpy()
-    stands = np.ones(len(ids), bool)
-    while (falls := stands & (support <= max_support)).any():
-        stands &= ~falls
-        is_lost = falls[other]
-        np.subtract.at(support, node[is_lost], weight[is_lost])
-    return edges.filter((node == other) & ~stands[node])
+    by_other = np.argsort(other)
+    first_edge = np.searchsorted(other[by_other], np.arange(len(ids) + 1)).tolist()
+    dependents, losses, support = node[by_other].tolist(), weight[by_other].tolist(), support.tolist()
+    queue = [own for own, held in enumerate(support) if held <= max_support]
+    for fallen in queue:
+        for edge in range(first_edge[fallen], first_edge[fallen + 1]):
+            if support[own := dependents[edge]] > max_support:
+                support[own] -= losses[edge]
+                if support[own] <= max_support:
+                    queue.append(own)
+    return edges.filter((node == other) & np.isin(node, queue))

@@ -1,8 +1,9 @@
 """Outliers without a chosen distance.
 
-The reach of a point is the distance to its M-th nearest other point: it is an outlier at every D below that. So
-the points with the largest reaches are the outliers at a distance small enough to leave plenty of them. Only
-those are measured, in widening circles, from which each drops out as soon as it has found M others.
+The reach of a point is the distance to its M-th nearest other point: it is an outlier at every D below that. The
+locations are sorted once along a space-filling curve and cut into compact leaves. A point's reach within its own
+leaf bounds its true reach from above. So only the points with the largest bounds are measured, and each of them
+only against the leaves that lie within its bound.
 """
 
 from __future__ import annotations
@@ -10,133 +11,162 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
-from itertools import chain, repeat
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.arguments import require_count, require_share
 from outskirts.functions.counting import total
-from outskirts.functions.geometry import MAX_SHARP_CELL_INDEX, POINT_COLUMNS, own_location, squared_distance
-from outskirts.operators.joins import lookup, union_all
-from outskirts.operators.neighbors import join_sparse, locations
-from outskirts.operators.outliers import exact_outliers
-from outskirts.operators.ranking import top, top_per_group
-from outskirts.sources.scratch import checkpoint_counted, checkpoint_measured, with_partitions
+from outskirts.functions.geometry import BOX_COLUMNS, POINT_COLUMNS, squared_distance_to_box
+from outskirts.kernels import leaves as kernel
+from outskirts.kernels.traversal import slices
+from outskirts.limits import TASK_ROWS
+from outskirts.operators.joins import lookup
+from outskirts.operators.neighbors import REACH, locations
+from outskirts.operators.ranking import nth_largest, top, top_per_group
+from outskirts.sources.results import no_rows
+from outskirts.sources.scratch import checkpoint_counted, checkpoint_measured, write_measured
 
-# The rank of an estimated quantile is off by at most one part in this many.
-QUANTILE_ACCURACY = 10_000
+# A leaf has at most this many times the points that decide a reach.
+LEAF_NEIGHBORHOODS = 12
+
+# This many times the wanted points are measured at first, which seldom leaves any for a second pass.
+FIRST_PASS_FACTOR = 4
+
+# Boxes meet on grids of side 4**level. None is finer than this fraction of the largest coordinate.
+FINEST_GRID = 2.0**-40
 
 # The square of a much smaller distance underflows.
 SMALLEST_DISTANCE = 1e-150
 
+# The shifts and masks that move the 32 low bits of a number to every other place.
+_BIT_SPREADS = {
+    16: 0x0000FFFF0000FFFF,
+    8: 0x00FF00FF00FF00FF,
+    4: 0x0F0F0F0F0F0F0F0F,
+    2: 0x3333333333333333,
+    1: 0x5555555555555555,
+}
 
-class _Scale(NamedTuple):
-    """Where the search for a distance starts, and below which it cannot go. Neither affects a result."""
-
-    n_points: int
-    even_reach: float
-    finest_distance: float
+_REACHES = "x double, y double, squared_reach double"
 
 
 def most_isolated(points: DataFrame, m: int, k: int) -> DataFrame:
     """The `k` points with the largest `reach`, ranked, with ties to the smallest id."""
     require_count("M", m, 1)
     require_count("K", k, 0)
-    reaches = _largest_reaches(points, _scale(points, m), m, k)
-    ranked = top(reaches, k, [F.desc("squared_reach"), "point_id"])
+    search = _ReachSearch(points, m)
+    reaches, n_reaches = search.largest(k)
+    # In a heap of more than M coincident points the reach is 0. Those are needed only if the others run out.
+    how = "left" if n_reaches < k and search.n_points > m else "inner"
+    measured = lookup(points.select(*POINT_COLUMNS), reaches.distinct(), ["x", "y"], how, table_rows=n_reaches)
+    ranked = top(measured.fillna(0.0, ["squared_reach"]), k, [F.desc("squared_reach"), "point_id"])
     return ranked.select("rank", *POINT_COLUMNS, F.sqrt("squared_reach").alias("reach"))
 
 
 def distances_for_shares(points: DataFrame, m: int, percents: Sequence[int]) -> DataFrame:
-    """For each `target_percent`, the distance `d` below which that share of the points are outliers.
-
-    The share at `d` is within 0.01 percentage points, or one point, of the target.
-    """
+    """For each `target_percent`, the distance `d` below which that share of the points, rounded up, are outliers."""
     require_count("M", m, 1)
     shares = [require_share("target percent / 100", Fraction(percent, 100)) for percent in percents]
-    scale = _scale(points, m)
-    ranks = [max(1, math.ceil(share * scale.n_points)) for share in shares]
-    reaches = _largest_reaches(points, scale, m, max(ranks), n_unmeasured=min(ranks) - 1)
-    n_reaches = max(reaches.count(), *ranks)
-    quantiles = [1 - (rank - 0.5) / n_reaches for rank in ranks]
-    found = reaches.agg(F.percentile_approx("squared_reach", quantiles, QUANTILE_ACCURACY).alias("values"))
-    return found.select(F.posexplode("values").alias("index", "squared_reach")).select(
-        F.lit(list(percents))[F.col("index")].cast("bigint").alias("target_percent"),
-        F.sqrt("squared_reach").alias("d"),
-    )
-
-
-def _scale(points: DataFrame, m: int) -> _Scale:
-    """`even_reach` is the reach that the points would have if they were spread evenly over their bulk."""
-    bulk = (F.percentile_approx(axis, [0.05, 0.95], 100) for axis in "xy")
-    n_points, magnitude, *ranges = points.agg(F.count("*"), F.max(F.greatest(F.abs("x"), F.abs("y"))), *bulk).first()
-    if not n_points:
-        return _Scale(0, SMALLEST_DISTANCE, SMALLEST_DISTANCE)
-    side = max(high - low for low, high in ranges) or magnitude
-    finest = max(2 * magnitude / MAX_SHARP_CELL_INDEX, SMALLEST_DISTANCE)
-    return _Scale(n_points, max(side * math.sqrt((m + 1) / (math.pi * n_points)), finest), finest)
-
-
-def _largest_reaches(points: DataFrame, scale: _Scale, m: int, n_wanted: int, n_unmeasured: int = 0) -> DataFrame:
-    """Points with their `squared_reach`, among them the `n_wanted` most isolated ones.
-
-    Up to `n_unmeasured` of the very most isolated get only a lower bound, which is no less than all the others.
-    """
-    points = points.select(*POINT_COLUMNS)
-    no_reach = points.withColumn("squared_reach", F.lit(0.0))
-    if scale.n_points <= m:
-        return no_reach.limit(0)
-    is_heap = F.col("weight") > m
-    sites, counts = checkpoint_measured(locations(points), n_loose=total("weight", ~is_heap))
-    heaps = sites.where(is_heap).select("x", "y")
-    for distance in _shrinking_distances(scale, n_wanted):
-        lonely, n_lonely = checkpoint_counted(exact_outliers(points, distance, m).drop("n_neighbors"))
-        if n_lonely >= min(n_wanted, counts.n_loose):
-            break
-    else:
-        lonely, n_lonely = checkpoint_counted(lookup(points, heaps, ["x", "y"], "anti"))
-    measured = _measure(lonely, n_lonely, sites, m, distance, n_unmeasured)
-    # In a heap of more than M coincident points the reach is 0. Those are needed only if the others run out.
-    return measured if n_lonely >= n_wanted else measured.unionByName(lookup(no_reach, heaps, ["x", "y"], "semi"))
-
-
-def _shrinking_distances(scale: _Scale, n_wanted: int) -> Iterator[float]:
-    """Distances to try, from a likely one down to the finest. The steps grow once the first guess proves far off."""
-    is_far_tail = 100 * n_wanted < scale.n_points
-    distance = scale.even_reach * (2 if is_far_tail else 1)
-    for divisor in chain([1.5, 1.5, 2, 2, 4], repeat(16)):
-        yield distance
-        if distance == scale.finest_distance:
-            return
-        distance = max(distance / divisor, scale.finest_distance)
-
-
-def _measure(
-    pending: DataFrame, n_pending: int, sites: DataFrame, m: int, distance: float, n_unmeasured: int
-) -> DataFrame:
-    """The `squared_reach` of the `pending` points, searched for in circles that widen from `distance` on."""
-    # A reach is decided by the nearest M + 1 points, so further copies of one location change nothing.
-    copy = F.explode(F.sequence(F.lit(1), F.least("weight", F.lit(m + 1)))).alias("copy")
-    neighbors = with_partitions(sites).select("x", "y", copy)
-    searcher = [F.col(f"other_{name}").alias(name) for name in POINT_COLUMNS]
-    is_open, measured = F.col("n_found") <= m, []
-    while n_pending > n_unmeasured:
-        distance *= _widening(n_pending)
-        pairs = join_sparse(neighbors, pending, distance, n_others=n_pending)
-        nearest = top_per_group(pairs.select(*searcher, squared_distance().alias("d2")), m + 1, ["d2"], ["point_id"])
-        outcomes = nearest.groupBy("point_id").agg(
-            *own_location(), F.max("d2").alias("squared_reach"), F.count("*").alias("n_found")
+    search = _ReachSearch(points, m)
+    if search.n_points <= m:
+        return no_rows(points.sparkSession, "target_percent bigint, d double")
+    ranks = [math.ceil(share * search.n_points) for share in shares]
+    reaches, n_reaches = search.largest(max(ranks))
+    found = [math.sqrt(nth_largest(reaches, "squared_reach", rank)) if rank <= n_reaches else 0.0 for rank in ranks]
+    return points.sparkSession.createDataFrame(pa.table({"target_percent": percents, "d": found}))
+
+
+class _ReachSearch:
+    """The leaves of some points, and the search for their largest reaches."""
+
+    def __init__(self, points: DataFrame, m: int) -> None:
+        magnitude = F.max(F.greatest(F.abs("x"), F.abs("y")))
+        sites, found = checkpoint_measured(locations(points), n_points=total("weight"), magnitude=magnitude)
+        self.n_points, self._m, self._magnitude = found.n_points, m, max(found.magnitude or 0, SMALLEST_DISTANCE)
+        leaf_size = LEAF_NEIGHBORHOODS * (m + 1)
+        slice_rows = max(TASK_ROWS.of(points), leaf_size)
+
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (kernel.cut_into_leaves(piece, m, leaf_size) for piece in slices(batches, slice_rows))
+
+        order = "curve", "x", "y"
+        leaves = self._on_curve(sites).repartitionByRange(*order).sortWithinPartitions(*order)
+        leaves = leaves.select("x", "y", "weight").mapInArrow(cut, kernel.LEAF_FIELDS)
+        self._leaves, self._totals = write_measured(
+            leaves.withColumns({"leaf": F.monotonically_increasing_id(), "level": self._level()}),
+            n_leaves=F.count("*"),
+            n_apart=F.sum(F.size(F.array_remove("bounds", 0.0))),
+            levels=F.collect_set("level"),
         )
-        outcomes, counts = checkpoint_measured(outcomes, n_open=F.count_if(is_open))
-        measured.append(outcomes.where(~is_open).drop("n_found"))
-        pending, n_pending = outcomes.where(is_open).select(*POINT_COLUMNS), counts.n_open
-    return union_all([*measured, pending.withColumn("squared_reach", F.lit(distance * distance))])
 
-
-def _widening(n_pending: int) -> float:
-    """A wider step saves passes, but costs each pending point more pairs; the last few can afford to see all."""
-    if n_pending > 1000:
-        return 2
-    return 4 if n_pending > 4 else 1024
+    def largest(self, n_wanted: int) -> tuple[DataFrame, int]:
+        """`x`, `y` and a `squared_reach` above 0 of some points, and their number.
+
+        Among them are the `n_wanted` most isolated and all that tie with these, unless their reach is 0.
+        """
+        n_apart = self._totals.n_apart
+        if self.n_points <= self._m or not n_apart or not n_wanted:
+            return no_rows(self._leaves.sparkSession, _REACHES), 0
+        points = self._leaves.select(F.inline(F.arrays_zip("xs", "ys", "bounds"))).toDF("x", "y", "bound")
+        bound = F.col("bound")
+        first_bar = nth_largest(points, "bound", min(FIRST_PASS_FACTOR * n_wanted, n_apart))
+        reaches, n_reaches = self._measure(points.where(bound >= first_bar))
+        bar = nth_largest(reaches, "squared_reach", n_wanted) if n_reaches >= n_wanted else 0
+        if bar >= first_bar or FIRST_PASS_FACTOR * n_wanted >= n_apart:
+            return reaches, n_reaches
+        more, n_more = self._measure(points.where((bound > 0) & (bound >= bar) & (bound < first_bar)))
+        return reaches.union(more), n_reaches + n_more
+
+    def _measure(self, points: DataFrame) -> tuple[DataFrame, int]:
+        """Those of the `points` whose squared reach, which is at most their `bound`, is above 0; and their number."""
+        radius = F.least(F.sqrt("bound") * REACH + SMALLEST_DISTANCE, F.lit(3 * self._magnitude))
+        box = dict(zip(BOX_COLUMNS, (F.col(axis) + sign * radius for axis in "xy" for sign in (-1, 1))))
+        disks = points.withColumns({**box, "visitor": F.monotonically_increasing_id()})
+        disks = disks.withColumn("level", self._level())
+        disks, found = checkpoint_measured(disks, n_disks=F.count("*"), levels=F.collect_set("level"))
+        leaves, n_nearest = self._leaves.select("leaf", "level", *BOX_COLUMNS), self._m + 1
+
+        # A disk and a leaf meet on the grid of the larger of the two, on which each touches at most four cells.
+        visitor, grid = ("visitor", "x", "y", "bound"), ["grid", "i", "j"]
+        near = squared_distance_to_box() <= F.col("bound")
+        smaller_disks = _in_cells(disks, self._totals.levels).select(*visitor, *grid)
+        larger_disks = _in_cells(disks).select(*visitor, *grid)
+        visits = lookup(smaller_disks, _in_cells(leaves), grid, where=near, table_rows=4 * self._totals.n_leaves)
+        visits = visits.unionByName(
+            lookup(_in_cells(leaves, found.levels), larger_disks, grid, where=near, table_rows=4 * found.n_disks)
+        )
+        visited = visits.groupBy("leaf").agg(F.collect_set(F.struct(*visitor)).alias("visitors"))
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (kernel.nearest_in_leaves(batch, n_nearest) for batch in batches if len(batch))
+
+        opened = visited.join(self._leaves.select("leaf", "xs", "ys"), "leaf")
+        nearest = top_per_group(opened.mapInArrow(search, "visitor bigint, d2 double"), n_nearest, ["d2"], ["visitor"])
+        reaches = nearest.where((F.col("rank") == n_nearest) & (F.col("d2") > 0)).join(disks, "visitor")
+        return checkpoint_counted(reaches.select("x", "y", F.col("d2").alias("squared_reach")))
+
+    def _on_curve(self, sites: DataFrame) -> DataFrame:
+        """Add each location's place on a Z-order curve over all of them as `curve`."""
+        steps = {f"step_{axis}": F.floor((F.col(axis) / self._magnitude + 1) * (2**30 - 1)) for axis in "xy"}
+        sites = sites.withColumns(steps)
+        for shift, mask in _BIT_SPREADS.items():
+            sites = sites.withColumns({name: F.expr(f"({name} | {name} << {shift}) & {mask}") for name in steps})
+        return sites.withColumn("curve", F.expr("step_x << 1 | step_y"))
+
+    def _level(self) -> Column:
+        """The level of the finest grid whose cells are larger than the box in `BOX_COLUMNS`."""
+        sides = (F.col(f"max_{axis}") - F.col(f"min_{axis}") for axis in "xy")
+        return F.floor(F.log(4.0, F.greatest(*sides, F.lit(self._magnitude * FINEST_GRID)))) + 1
+
+
+def _in_cells(boxes: DataFrame, levels: Sequence[int] | None = None) -> DataFrame:
+    """Each box once per cell `i`, `j` that it touches on the `grid` of its level, or of all `levels` from it up."""
+    level = F.col("level")
+    grids = F.array(level) if levels is None else F.lit(list(levels)).cast("array<bigint>")
+    boxes = boxes.withColumn("grid", F.explode(grids)).where(F.col("grid") >= level)
+    for index, axis in zip("ij", "xy"):
+        first, last = (F.floor(F.col(f"{end}_{axis}") / F.pow(4.0, "grid")) for end in ("min", "max"))
+        boxes = boxes.withColumn(index, F.explode(F.sequence(first, last)))
+    return boxes

@@ -62,22 +62,27 @@ def lookup(
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", *, where: Column | None = None
 ) -> DataFrame:
-    """A shuffle join that spreads each hot key of `rows` over several tasks, and copies its `table` rows.
+    """A shuffle join that spreads each hot key of `rows` over several tasks, and copies its `table` rows."""
+    rows, table, keys = salt_hot_keys(rows, table, keys)
+    return _join(rows, table.hint("merge"), keys, how, where).drop("salt")
+
+
+def salt_hot_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides, and keys to bring them together by under which no key has too many `rows`.
 
     The salt is a hash of the whole row, so a retried task sends every row to the same place again.
     """
     heaviest = heavy_keys(rows, keys, HOT_KEY_ROWS.of(rows)).orderBy(F.desc("n_parts")).limit(MAX_SALTED_KEYS)
     hot, n_hot = checkpoint_counted(heaviest.withColumnRenamed("n_parts", "n_salts"))
     if not n_hot:
-        return _join(rows, table.hint("merge"), keys, how, where)
+        return rows, table, list(keys)
 
     def salted(frame: DataFrame, salt: Column) -> DataFrame:
         return frame.join(F.broadcast(hot), list(keys), "left").select(*frame.columns, salt.alias("salt"))
 
     n_salts = F.coalesce("n_salts", F.lit(1))
     rows = salted(rows, F.pmod(F.xxhash64(*rows.columns), n_salts))
-    table = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return _join(rows, table.hint("merge"), [*keys, "salt"], how, where).drop("salt")
+    return rows, salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1))), [*keys, "salt"]
 
 
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, where: Column | None) -> DataFrame:

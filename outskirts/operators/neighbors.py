@@ -9,15 +9,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.arguments import require_distance
 from outskirts.functions import geometry
 from outskirts.functions.geometry import BOX_COLUMNS, Distance, cell_index, squared_distance
+from outskirts.kernels.distances import coordinates, weight_within
 from outskirts.limits import BOX_LOCATIONS
-from outskirts.operators.joins import heavy_keys, lookup, salted_join, union_all
-from outskirts.sources.scratch import checkpoint, checkpoint_counted
+from outskirts.operators.joins import heavy_keys, lookup, salt_hot_keys, salted_join, union_all
+from outskirts.sources.scratch import checkpoint, checkpoint_counted, write_counted, write_scratch
 
 BIN_KEYS = ("bin_x", "bin_y")
 
@@ -75,7 +77,8 @@ def join_dense(
     a whole crowd.
 
     With `pool_by`, the result has only those columns of the sites and their `weight`. A box that lies wholly
-    within the distance then gives one row per value of `pool_by`, with the total weight, and is not opened.
+    within the distance then gives one row per value of `pool_by`, with the total weight, and is not opened. So does
+    a box on the rim, whose weight within the distance is summed in NumPy without a row for each pair.
     """
     require_distance("D", distance)
     limit = distance * distance
@@ -87,8 +90,14 @@ def join_dense(
     visitors, residents = _in_own_bin(probes, distance), _in_reachable_bins(sites, distance)
     box, found = list(BIN_KEYS), []
     for depth in count():
-        pairs, residents = _pair_calm_boxes(visitors, residents, box, visitors_reside=probes is sites and not depth)
-        found.append(pairs.where(squared_distance() <= limit))
+        *calm, residents = _split_off_crowds(visitors, residents, box)
+        if depth and pool_by is not None:
+            found.append(_weigh_in_boxes(*calm, box, limit))
+        elif depth or probes is not sites:
+            found.append(salted_join(*calm, box, where=squared_distance() <= limit))
+        else:
+            # Every visitor is also a resident, so a calm box has few visitors too.
+            found.append(calm[0].join(calm[1].hint("merge"), box).where(squared_distance() <= limit))
         if residents is None:
             break
         residents = _subdivide(residents, box, f"part_{depth}")
@@ -98,7 +107,7 @@ def join_dense(
         if pool_by is not None:
             found.append(visits.where(is_covered))
             visits = visits.where(~is_covered)
-        visitors, n_visitors = checkpoint_counted(visits.select(*probes.columns, *box))
+        visitors, n_visitors = write_counted(visits.select(*probes.columns, *box))
         if not n_visitors:
             break
     return union_all(pairs.select(*probes.columns, *BIN_KEYS, *of_sites) for pairs in found)
@@ -161,23 +170,30 @@ def _in_reachable_bins(points: DataFrame, distance: Distance, by: Sequence[str]
     return copies
 
 
-def _pair_calm_boxes(
-    visitors: DataFrame, residents: DataFrame, box: list[str], *, visitors_reside: bool
-) -> tuple[DataFrame, DataFrame | None]:
-    """Pair visitors with the residents of boxes that are not crowded, and return those of the crowded ones, if any.
-
-    Where every visitor is also a resident, a calm box has few visitors too, and no hot keys need to be looked for.
-    """
+def _split_off_crowds(
+    visitors: DataFrame, residents: DataFrame, box: list[str]
+) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+    """The visitors and the residents of boxes that are not crowded, and the residents of the crowded ones, if any."""
     crowded, n_crowded = checkpoint_counted(heavy_keys(residents, box, BOX_LOCATIONS.of(residents)))
+    if not n_crowded:
+        return visitors, residents, None
+    sides = (visitors, "anti"), (residents, "anti"), (residents, "semi")
+    return tuple(lookup(rows, crowded, box, how, table_rows=n_crowded) for rows, how in sides)
+
+
+def _weigh_in_boxes(visitors: DataFrame, residents: DataFrame, box: list[str], limit: float) -> DataFrame:
+    """The visitors that have residents of their box within the squared distance `limit`, with their `other_weight`."""
 
-    def calm(rows: DataFrame) -> DataFrame:
-        return lookup(rows, crowded, box, "anti", table_rows=n_crowded) if n_crowded else rows
+    def weigh(probes: pa.Table, sites: pa.Table) -> pa.Table:
+        weights = weight_within(coordinates(probes), coordinates(sites), sites["weight"].to_numpy(), limit)
+        return probes.append_column("other_weight", [weights]).filter(weights > 0)
 
-    if visitors_reside:
-        pairs = calm(visitors).join(calm(residents).hint("merge"), box)
-    else:
-        pairs = salted_join(calm(visitors), calm(residents), box)
-    return pairs, lookup(residents, crowded, box, "semi", table_rows=n_crowded) if n_crowded else None
+    visitors, residents, keys = salt_hot_keys(visitors, residents, box)
+    # Fresh aliases keep the two sides of the cogroup apart, although they have the same origin.
+    columns = {**{key: key for key in keys}, **{f"other_{name}": name for name in ("x", "y", "weight")}}
+    residents = residents.select(*(F.col(name).alias(alias) for name, alias in columns.items()))
+    schema = visitors.withColumn("other_weight", F.lit(None).cast("bigint")).schema
+    return visitors.groupBy(*keys).cogroup(residents.groupBy(*keys)).applyInArrow(weigh, schema)
 
 
 def _bounds_of_residents() -> list[Column]:
@@ -194,4 +210,4 @@ def _subdivide(sites: DataFrame, box: Sequence[str], name: str) -> DataFrame:
 
     bounds = sites.groupBy(*box).agg(*_bounds_of_residents())
     numbered = lookup(sites, bounds, box).withColumn(name, step("x") * PARTS_PER_AXIS + step("y"))
-    return checkpoint(numbered.drop(*BOX_COLUMNS))
+    return write_scratch(numbered.drop(*BOX_COLUMNS))

@@ -13,51 +13,61 @@ from outskirts.kernels import graphs
 from outskirts.limits import TASK_ROWS
 from outskirts.operators.joins import lookup
 from outskirts.operators.neighbors import join_sparse, locations, neighbor_weights
-from outskirts.sources.scratch import checkpoint, checkpoint_measured
+from outskirts.sources.scratch import checkpoint, checkpoint_counted, write_measured
+
+_SITE = ("point_id", "x", "y", "weight")
 
 
 def peel_outliers(points: DataFrame, distance: float, max_neighbors: int) -> DataFrame:
     """The points left when outliers are removed until there are none, with `n_neighbors` among those left.
 
-    Neighbors are counted once, and then only reduced by what is removed. Each tile of the plane follows a chain
-    of removals through its weakly held locations in one go, so another pass is needed only where a chain leaves
-    the tile or brings down a well-held location.
+    Neighbors are counted once, and from then on only the counts that change are stored. Each tile of the plane
+    that holds an outlier follows the chain of removals through its weakly held locations in one go, so another
+    pass is needed only where a chain leaves the tile or brings down a well-held location.
     """
     require_distance("D", distance)
     require_count("M", max_neighbors, 0)
-    max_weak_neighbors = 3 * max_neighbors
-    is_outlier, is_weak = F.col("n_neighbors") <= max_neighbors, F.col("n_neighbors") <= max_weak_neighbors
+    is_outlier = F.col("n_neighbors").between(1, max_neighbors)
     sites = checkpoint(locations(points))
-    sites = neighbor_weights(sites, sites, distance)
-    while True:
-        sites, n = checkpoint_measured(
-            sites, sites=F.count("*"), weak=F.count_if(is_weak), outliers=F.count_if(is_outlier)
-        )
-        if not n.outliers:
-            return lookup(points, sites.select("x", "y", "n_neighbors"), ["x", "y"], table_rows=n.sites)
-        fallen = _peel_tiles(sites.where(is_weak), n.weak, distance, max_neighbors, max_weak_neighbors)
-        sites = _without(sites, fallen, distance)
+    sites, n = write_measured(neighbor_weights(sites, sites, distance), sites=F.count("*"), open=F.count_if(is_outlier))
+    standing, n_sites, changes = sites, n.sites, sites.where(is_outlier)
+    while n.open:
+        fallen = _peel_tiles(standing, changes.where(is_outlier), n.open, distance, max_neighbors)
+        both = changes.unionByName(_reduced(standing, fallen, distance))
+        lowest = both.groupBy(*_SITE).agg(F.min("n_neighbors").alias("n_neighbors"))
+        changes, n = write_measured(lowest, changes=F.count("*"), open=F.count_if(is_outlier))
+        standing = _standing(sites, changes, n.changes)
+    return lookup(points, standing.select("x", "y", "n_neighbors"), ["x", "y"], table_rows=n_sites)
 
 
-def _peel_tiles(weak: DataFrame, n_weak: int, distance: float, max_neighbors: int, max_degree: int) -> DataFrame:
-    """The `weak` locations that fall even if everything else, and everything outside their tile, stands.
+def _peel_tiles(
+    sites: DataFrame, outliers: DataFrame, n_outliers: int, distance: float, max_neighbors: int
+) -> DataFrame:
+    """The locations, in the tiles of the `outliers`, that fall even if all well-held ones and other tiles stand.
 
     A square of side D holds under 4 * `max_degree` weak locations, which bounds the edges of a tile.
     """
-    tile_side = distance * max(2, math.isqrt(TASK_ROWS.of(weak)) // max_degree)
-    pairs = join_sparse(weak, weak, distance, n_others=n_weak).withColumns(cell_of(tile_side))
+    max_degree = 3 * max_neighbors
+    tile = cell_of(distance * max(2, math.isqrt(TASK_ROWS.of(sites)) // max_degree))
+    weak = sites.where(F.col("n_neighbors") <= max_degree).withColumns(tile)
+    weak = lookup(weak, outliers.withColumns(tile).select(*tile).distinct(), list(tile), "semi", table_rows=n_outliers)
+    weak, n_weak = checkpoint_counted(weak)
+    pairs = join_sparse(weak, weak, distance, n_others=n_weak, by=list(tile))
     edges = pairs.withColumnsRenamed({"point_id": "node", "other_point_id": "other", "n_neighbors": "support"})
-    edges = edges.select("i", "j", "node", "x", "y", "support", "other", F.col("other_weight").alias("weight"))
-    loops = edges.groupBy("i", "j").applyInArrow(lambda tile: graphs.peel(tile, max_neighbors), edges.schema)
+    edges = edges.select(*tile, "node", "x", "y", "support", "other", F.col("other_weight").alias("weight"))
+    loops = edges.groupBy(*tile).applyInArrow(lambda own: graphs.peel(own, max_neighbors), edges.schema)
     return loops.select(F.col("node").alias("point_id"), "x", "y", "weight")
 
 
-def _without(sites: DataFrame, fallen: DataFrame, distance: float) -> DataFrame:
-    """The `sites` that have not `fallen`, with their `n_neighbors` reduced by those that have."""
-    losses = join_sparse(sites, fallen, distance).groupBy("point_id")
-    losses = losses.agg(
-        F.sum("other_weight").alias("n_lost"), F.bool_or(F.col("point_id") == F.col("other_point_id")).alias("fell")
-    )
-    standing = lookup(sites, losses, ["point_id"], "left").where("fell is not true")
-    n_neighbors = F.col("n_neighbors") - F.coalesce("n_lost", F.lit(0))
-    return standing.withColumn("n_neighbors", n_neighbors).select(*sites.columns)
+def _reduced(sites: DataFrame, fallen: DataFrame, distance: float) -> DataFrame:
+    """The `sites` near those that have `fallen`, with the `n_neighbors` that are left; 0 for the fallen ones."""
+    has_fallen = F.bool_or(F.col("point_id") == F.col("other_point_id"))
+    n_left = F.when(has_fallen, 0).otherwise(F.max("n_neighbors") - F.sum("other_weight"))
+    return join_sparse(sites, fallen, distance).groupBy(*_SITE).agg(n_left.alias("n_neighbors"))
+
+
+def _standing(sites: DataFrame, changes: DataFrame, n_changes: int) -> DataFrame:
+    """The `sites` that are left after the `changes`, with their present `n_neighbors`."""
+    counts = changes.select("point_id", F.col("n_neighbors").alias("n_left"))
+    changed = lookup(sites, counts, ["point_id"], "left", table_rows=n_changes)
+    return changed.select(*_SITE, F.coalesce("n_left", "n_neighbors").alias("n_neighbors")).where("n_neighbors > 0")

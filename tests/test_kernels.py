@@ -51,7 +51,7 @@ def test_components_are_named_by_their_smallest_node(edges):
 
 @checked
 @given(edge_lists, st.integers(0, 5))
-def test_peeling_in_waves_equals_peeling_one_by_one(edges, max_support):
+def test_peeling_by_a_queue_equals_peeling_one_by_one(edges, max_support):
     nodes, fallen = {edge[0] for edge in edges}, set()
     for _ in nodes:
         for own in nodes:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from outskirts.limits import BOX_LOCATIONS, BROADCAST_ROWS, TASK_ROWS
-from outskirts.operators import isolation, outliers, regions
+from outskirts.operators import isolation, outliers, peeling, regions
 from outskirts.operators.components import connected_components
 from outskirts.operators.peeling import peel_outliers
 from outskirts.operators.point_sets import outliers_per_set
@@ -70,6 +70,13 @@ def test_most_isolated_equal_brute_force(spark, configure, case):
     assert tuples(isolation.most_isolated(frame(spark, points), m, k)) == brute.most_isolated(points, m, k)
 
 
+def test_loose_bounds_are_made_up_for_by_a_second_pass(spark, tight_limits, monkeypatch):
+    monkeypatch.setattr(isolation, "FIRST_PASS_FACTOR", 1)
+    monkeypatch.setattr(isolation, "LEAF_NEIGHBORHOODS", 2)
+    points = brute.awkward_points()
+    assert tuples(isolation.most_isolated(frame(spark, points), 6, 150)) == brute.most_isolated(points, 6, 150)
+
+
 def test_no_point_has_a_reach_among_m_points(spark):
     points = frame(spark, with_ids([(0, 0), (1, 1), (2, 2)]))
     assert isolation.most_isolated(points, 3, 5).isEmpty()
@@ -99,6 +106,20 @@ def test_a_chain_unravels_across_tiles_up_to_its_anchor(spark, configure):
     assert tuples(peel_outliers(frame(spark, points), 5, 2), "point_id", "n_neighbors") == expected
 
 
+def test_many_passes_of_peeling_do_not_grow_in_cost(spark, configure, monkeypatch):
+    configure(TASK_ROWS.key, 10_000)
+    estimates, peel_tiles = [], peeling._peel_tiles
+
+    def watched(sites, *arguments):
+        estimates.append(len(str(sites._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())))
+        return peel_tiles(sites, *arguments)
+
+    monkeypatch.setattr(peeling, "_peel_tiles", watched)
+    points = with_ids([(2.4 * step, 1) for step in range(350)] + [(0, 0)] * 4)
+    assert tuples(peel_outliers(frame(spark, points), 5, 3), "point_id", "n_neighbors") == brute.peeled(points, 5, 3)
+    assert len(estimates) >= 15 and max(estimates) <= estimates[1] + 2
+
+
 @pytest.mark.parametrize("box_locations", [BOX_LOCATIONS.default, 60])
 def test_inlier_clusters_equal_brute_force(spark, configure, box_locations):
     configure(BOX_LOCATIONS.key, box_locations)
