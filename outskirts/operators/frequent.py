@@ -17,7 +17,6 @@ from outskirts.arguments import Share, require_count, require_share
 from outskirts.functions.counting import reaches_share, total
 from outskirts.operators.joins import lookup
 from outskirts.operators.positions import rows_at
-from outskirts.operators.ranking import top
 from outskirts.sources.scratch import checkpoint, checkpoint_counted
 
 # HyperLogLog sketches with 2**14 registers have a standard error of 0.8%.
@@ -43,7 +42,7 @@ def frequent_items(counts: DataFrame, phi: Share) -> DataFrame:
     """The frequent items of a histogram, at most 1/phi, with their `rank` in item order."""
     phi = require_share("phi", phi)
     frequent = counts.where(reaches_share(F.col("freq"), phi, stream_length(counts)))
-    return top(frequent, math.floor(1 / phi), ["item"]).select("item", "rank", "freq")
+    return frequent.select("item", F.row_number().over(Window.orderBy("item")).cast("bigint").alias("rank"), "freq")
 
 
 def frequent_per_group(counts: DataFrame, lengths: DataFrame, phi: Share, by: Sequence[str]) -> DataFrame:

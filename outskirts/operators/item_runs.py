@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from outskirts.functions.counting import total
 from outskirts.functions.draws import DEFAULT_SEED
 from outskirts.operators.frequent import group_lengths, item_counts
 from outskirts.operators.joins import lookup
 from outskirts.operators.positions import rows_at
-from outskirts.operators.reservoir import sample_per_group
-from outskirts.operators.sticky import sticky_table
+from outskirts.operators.reservoir import highest_priority, sample_per_group, with_priority
+from outskirts.operators.sticky import admissions, is_admitting
 from outskirts.sources.scratch import checkpoint, checkpoint_counted
 
 
@@ -34,12 +35,7 @@ def answer_runs(items: DataFrame, runs: DataFrame) -> DataFrame:
     adds up its segments, so no item is read once per run.
     """
     runs, n_runs = _with_prefix(runs, items)
-    after_seq = F.lag("last_seq").over(Window.partitionBy("port").orderBy("last_seq"))
-    segments = runs.select("port", "last_seq").distinct().withColumn("after_seq", after_seq)
-    is_inside = F.expr("(after_seq is null or seq > after_seq) and seq <= last_seq")
-    in_segments = lookup(items, segments, ["port"], where=is_inside, table_rows=n_runs)
-    counts = item_counts(in_segments.withColumnRenamed("last_seq", "segment_end"), ["port", "segment_end"])
-
+    counts = item_counts(_in_segments(items, runs, n_runs), ["port", "segment_end"])
     seen = lookup(counts, runs, ["port"], where=F.col("segment_end") <= F.col("last_seq"), table_rows=n_runs)
     totals = seen.groupBy("run_id", "phi", "n_items", "item").agg(F.sum("freq").alias("freq"))
     return totals.where(_is_frequent()).select("run_id", "item", "freq", F.col("n_items").alias("n_seen"))
@@ -50,24 +46,58 @@ def estimate_runs(items: DataFrame, runs: DataFrame, seed: int = DEFAULT_SEED) -
 
     Each row has `run_id`, `method`, `item`, the sampler's own count `n_held`, the exact `freq`, and the `sign`
     that says whether the item is truly frequent.
+
+    Only the few occurrences whose draws could succeed in some run are paired with the runs. The others are counted
+    once, between the places at which a run admits their item or ends.
     """
     runs, n_runs = _with_prefix(runs, items)
-    seen = lookup(items, runs, ["port"], where=F.col("seq") <= F.col("last_seq"), table_rows=n_runs)
-    run = ["run_id", "phi", "epsilon", "n_items"]
-
-    sample = sample_per_group(seen, F.ceil(1 / F.col("phi")), ["run_id"], seed)
-    drawn = sample.groupBy("run_id", "item").agg(F.count("*").alias("n_held"))
-    by_reservoir = item_counts(lookup(seen, drawn, ["run_id", "item"]), [*run, "n_held"])
-
-    rate = F.expr("-ln(phi * delta) / (epsilon * n_items)")
-    tracked = sticky_table(seen, rate, run, seed).withColumnRenamed("est_freq", "n_held")
-    by_sticky = tracked.where("n_held >= (phi - epsilon) * n_items")
-
-    def estimates(method: str, reported: DataFrame) -> DataFrame:
-        sign = F.when(_is_frequent(), "+").otherwise("-").alias("sign")
-        return reported.select("run_id", F.lit(method).alias("method"), "item", "n_held", "freq", sign)
-
-    return estimates("reservoir", by_reservoir).unionByName(estimates("sticky", by_sticky))
+    size = F.ceil(1 / F.col("phi"))
+    odds = {"rate": F.expr("-ln(phi * delta) / (epsilon * n_items)"), "bar": highest_priority(size, F.col("n_items"))}
+    runs = runs.withColumns(odds)
+
+    segmented = _in_segments(items, runs, n_runs, *odds)
+    may_succeed = (F.col("priority") <= F.col("bar")) | is_admitting(F.col("rate"), seed)
+    hopefuls = checkpoint(with_priority(segmented, seed=seed).where(may_succeed).select("port", "seq", "item"))
+    seen = lookup(hopefuls, runs, ["port"], where=F.col("seq") <= F.col("last_seq"), table_rows=n_runs)
+
+    run = ["run_id", "port", "last_seq", "phi", "epsilon", "n_items"]
+    drawn = sample_per_group(seen, size, ["run_id"], seed).groupBy(*run, "item").agg(F.count("*").alias("n_drawn"))
+    admitted = admissions(seen, F.col("rate"), run, seed)
+    held, n_held = checkpoint_counted(drawn.unionByName(admitted, allowMissingColumns=True))
+
+    stretches = _count_between_marks(items, held, n_held)
+    within = lookup(stretches, held, ["port", "item"], where=F.col("mark") <= F.col("last_seq"), table_rows=n_held)
+    counted = within.groupBy(*held.columns).agg(
+        F.sum("freq").alias("freq"), (1 + total("freq", F.col("mark") > F.col("admitted_seq"))).alias("est_freq")
+    )
+    return counted.where("n_drawn is not null or est_freq >= (phi - epsilon) * n_items").select(
+        "run_id",
+        F.when(F.isnull("n_drawn"), "sticky").otherwise("reservoir").alias("method"),
+        "item",
+        F.coalesce("n_drawn", "est_freq").alias("n_held"),
+        "freq",
+        F.when(_is_frequent(), "+").otherwise("-").alias("sign"),
+    )
+
+
+def _in_segments(items: DataFrame, runs: DataFrame, n_runs: int, *maxima: str) -> DataFrame:
+    """The items that any run sees, each once, with its `segment_end` and the `maxima` over the runs that see it."""
+    in_order = Window.partitionBy("port").orderBy("segment_end")
+    onward = in_order.rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    ends = runs.withColumnRenamed("last_seq", "segment_end")
+    ends = ends.select("port", "segment_end", *(F.max(name).over(onward).alias(name) for name in maxima)).distinct()
+    segments = ends.withColumn("after_seq", F.lag("segment_end").over(in_order))
+    is_inside = F.expr("(after_seq is null or seq > after_seq) and seq <= segment_end")
+    return lookup(items, segments, ["port"], where=is_inside, table_rows=n_runs)
+
+
+def _count_between_marks(items: DataFrame, held: DataFrame, n_held: int) -> DataFrame:
+    """The `freq` of each `held` item up to each `mark`, an `admitted_seq` or `last_seq`, since the one before."""
+    marks = held.select("port", "item", F.explode(F.array("admitted_seq", "last_seq")).alias("mark"))
+    marks = marks.groupBy("port", "item").agg(F.collect_set("mark").alias("marks"))
+    next_mark = F.array_min(F.filter("marks", lambda mark: mark >= F.col("seq")))
+    marked = lookup(items, marks, ["port", "item"], table_rows=2 * n_held).withColumn("mark", next_mark)
+    return item_counts(marked, ["port", "mark"])
 
 
 def _with_prefix(runs: DataFrame, items: DataFrame) -> tuple[DataFrame, int]:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from outskirts.functions.geometry import POINT_COLUMNS, squared_distance
+from outskirts.functions.geometry import POINT_COLUMNS, squared_length
 from outskirts.operators.grid import outlier_bounds
 from outskirts.operators.joins import lookup
 from outskirts.operators.kcenter import CENTER_COLUMNS, bucket_by_id
@@ -67,9 +67,10 @@ def radius_outliers_per_set(points: DataFrame, sets: DataFrame) -> DataFrame:
     picks, n_picks = checkpoint_counted(picks.select(*columns))
     centers = farthest_first_by(picks, "arg_k", ["set_id", "arg_k"], max_rows=n_picks)
 
-    sites = centers.select("set_id", F.col("x").alias("other_x"), F.col("y").alias("other_y"))
-    to_centers = lookup(members, sites, ["set_id"])
-    nearest = to_centers.groupBy("set_id", "arg_m", "point_id").agg(F.min(squared_distance()).alias("d2"))
+    layouts = centers.groupBy("set_id").agg(F.collect_list(F.struct("x", "y")).alias("centers"))
+    distances = F.transform("centers", lambda center: squared_length(F.col("x") - center.x, F.col("y") - center.y))
+    # All layouts together have no more centers than there were picks, which bounds their size.
+    nearest = lookup(members, layouts, ["set_id"], table_rows=n_picks).withColumn("d2", F.array_min(distances))
     radii = checkpoint(
         nearest.groupBy("set_id", "arg_m").agg(F.count("*").alias("n_points"), F.sqrt(F.max("d2")).alias("radius"))
     )

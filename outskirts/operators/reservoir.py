@@ -46,7 +46,7 @@ def uniform_sample(
     """`size` of the `n_rows` rows, or all if there are fewer, with their `priority`."""
     require_count("the sample size", size, 1)
     contenders = with_priority(rows, key, seed).where(_may_be_drawn(F.lit(size), F.lit(n_rows)))
-    return lowest_priorities(contenders, size, key)
+    return lowest_priorities(contenders, min(size, n_rows), key)
 
 
 def sample_per_group(items: DataFrame, size: int | Column, by: Sequence[str], seed: int = DEFAULT_SEED) -> DataFrame:
@@ -68,7 +68,7 @@ def estimate_frequent(items: DataFrame, phi: Share, seed: int = DEFAULT_SEED) ->
     """`sampled_items` ranked in item order, with the `sign` that says whether each is truly frequent."""
     phi = require_share("phi", phi)
     n_items = items.count()
-    ranked = top(sampled_items(items, phi, n_items, seed), reservoir_size(phi), ["item"])
+    ranked = top(sampled_items(items, phi, n_items, seed), min(reservoir_size(phi), n_items), ["item"])
     return ranked.select("item", "rank", "n_sampled", "freq", truth_sign(F.col("freq"), phi, n_items).alias("sign"))
 
 
@@ -95,6 +95,10 @@ def hit_counts(items: DataFrame, phi: Share, n_samples: int, seed: int = DEFAULT
     return frequent.join(hits, "item", "left").fillna(0, ["n_hits"])
 
 
+def highest_priority(size: Column, n_rows: Column) -> Column:
+    """A priority that little more than `size` of `n_rows` rows stay within. The chance that fewer do is below 1e-20."""
+    return (size + 10 * F.sqrt(size) + 100) / F.greatest(n_rows, F.lit(1))
+
+
 def _may_be_drawn(size: Column, n_rows: Column) -> Column:
-    """Let little more than `size` rows reach the shuffle. The chance that fewer pass is below 1e-20."""
-    return F.col("priority") * n_rows <= size + 10 * F.sqrt(size) + 100
+    return F.col("priority") <= highest_priority(size, n_rows)

@@ -52,9 +52,14 @@ class Guarantee:
         return reaches_share(F.col("est_freq"), self.phi - self.epsilon, n_items)
 
 
+def is_admitting(rate: Column, seed: int = DEFAULT_SEED) -> Column:
+    """Whether the draw of an occurrence succeeds."""
+    return uniform("seq", "sticky", seed) < rate
+
+
 def admissions(items: DataFrame, rate: Column, by: Sequence[str] = (), seed: int = DEFAULT_SEED) -> DataFrame:
     """The items with a successful draw, and the `admitted_seq` of the first one."""
-    successes = items.where(uniform("seq", "sticky", seed) < rate)
+    successes = items.where(is_admitting(rate, seed))
     return successes.groupBy(*by, "item").agg(F.min("seq").alias("admitted_seq"))
 
 
