@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from outskirts.arguments import require_count, require_distance, require_path
 from outskirts.jobs.loading import load_point_files
 from outskirts.operators import grid
-from outskirts.operators.outliers import exact_outliers, top_outliers
+from outskirts.operators.outliers import outliers_on_grid, top_outliers
 from outskirts.sources.results import publish
-from outskirts.sources.scratch import checkpoint_counted, new_folder
+from outskirts.sources.scratch import checkpoint_counted, checkpoint_measured, new_folder
 
 COUNT_LABELS = {
     "points": "Points",
@@ -58,11 +58,15 @@ def outlier_report(points: DataFrame, distance: float, max_neighbors: int, k: in
     The sections of `COUNT_LABELS` have one row with a number of points, `n`. 'top_outlier' lists the outliers
     with the fewest neighbors, `n`, at `x` and `y`. 'small_cell' lists the cells `i`, `j` with the fewest points.
     """
-    outliers, n_outliers = checkpoint_counted(exact_outliers(points, distance, max_neighbors))
-    totals = grid.outlier_bounds(points, distance, max_neighbors).withColumn("n_outliers", F.lit(n_outliers))
-    counts = totals.select(F.lit(1).alias("rank"), *(F.col(f"n_{name}").alias(name) for name in COUNT_LABELS))
+    cells, n = checkpoint_measured(grid.cell_verdicts(points, distance, max_neighbors), **grid.verdict_measures())
+    outliers = outliers_on_grid(points, cells, n.n_sure + n.n_uncertain, distance, max_neighbors)
+    outliers, n_outliers = checkpoint_counted(outliers)
+    totals = {**n.asDict(), "n_outliers": n_outliers}
+    counts = points.sparkSession.range(1, numPartitions=1).select(
+        F.lit(1).alias("rank"), *(F.lit(totals[f"n_{name}"]).cast("bigint").alias(name) for name in COUNT_LABELS)
+    )
     loneliest = top_outliers(outliers, k, ["x", "y"]).withColumnRenamed("n_neighbors", "n")
-    emptiest = grid.smallest_cells(grid.cell_sizes(points, distance), k).withColumnRenamed("size", "n")
+    emptiest = grid.smallest_cells(cells, k).withColumnRenamed("size", "n")
     return (
         counts.unpivot("rank", list(COUNT_LABELS), "section", "n")
         .unionByName(loneliest.withColumn("section", F.lit("top_outlier")), allowMissingColumns=True)

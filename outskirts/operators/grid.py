@@ -93,13 +93,15 @@ def cell_verdicts(
     return neighborhoods(cell_sizes(points, distance, by), by).withColumn("verdict", verdict(max_neighbors))
 
 
+def verdict_measures() -> dict[str, Column]:
+    """Aggregates over cell verdicts that count points, by name: `n_points`, `n_sure` and `n_uncertain`."""
+    doubted = {f"n_{name}": total("size", F.col("verdict") == name) for name in ("sure", "uncertain")}
+    return {"n_points": total("size"), **doubted}
+
+
 def verdict_totals() -> list[Column]:
-    """Aggregates over cell verdicts that count points: `n_points`, `n_sure` and `n_uncertain`."""
-    return [
-        total("size").alias("n_points"),
-        total("size", F.col("verdict") == "sure").alias("n_sure"),
-        total("size", F.col("verdict") == "uncertain").alias("n_uncertain"),
-    ]
+    """`verdict_measures` as named columns."""
+    return [measure.alias(name) for name, measure in verdict_measures().items()]
 
 
 def outlier_bounds(

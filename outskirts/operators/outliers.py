@@ -63,6 +63,16 @@ def exact_outliers(
     return counted.where(F.col("n_neighbors") <= max_neighbors)
 
 
+def outliers_on_grid(
+    points: DataFrame, cells: DataFrame, n_doubted: int, distance: float, max_neighbors: int
+) -> DataFrame:
+    """`exact_outliers` where the stored `grid.cell_verdicts` are at hand, and leave `n_doubted` points to judge."""
+    doubted_cells = cells.where(F.col("verdict") != "inlier").select("i", "j")
+    doubted = lookup(grid.assign_cells(points, distance), doubted_cells, ["i", "j"], "semi", table_rows=n_doubted)
+    counted = count_neighbors(doubted.drop("i", "j"), points, distance, n_candidates=n_doubted)
+    return counted.where(F.col("n_neighbors") <= max_neighbors)
+
+
 def count_neighbors(
     candidates: DataFrame,
     points: DataFrame,
