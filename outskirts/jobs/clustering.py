@@ -9,7 +9,7 @@ from outskirts.operators.joins import lookup
 from outskirts.operators.kcenter import CENTER_COLUMNS, final_squared_radius
 from outskirts.operators.nearest import assign_nearest, center_loads
 from outskirts.operators.traversal import farthest_first
-from outskirts.sources.results import ResultTable, publish
+from outskirts.sources.results import publish
 
 
 def profile_clusters(points: DataFrame, k: int, output: str) -> DataFrame:
@@ -26,18 +26,17 @@ def profile_clusters(points: DataFrame, k: int, output: str) -> DataFrame:
 class KCenterModel:
     """Farthest-first centers and their squared radius, stored at `path`."""
 
-    SCHEMA = "rank bigint, point_id bigint, x double, y double, squared_radius double"
-
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = ResultTable(spark, path, self.SCHEMA)
+        self.spark = spark
+        self.path = path
 
     def fit(self, points: DataFrame, k: int) -> None:
         """Learn the model from `points`, and replace the stored one."""
-        self.table.replace(farthest_first(points, k).select(*CENTER_COLUMNS, "squared_radius").coalesce(1))
+        publish(farthest_first(points, k).select(*CENTER_COLUMNS, "squared_radius").coalesce(1), self.path)
 
     def score(self, points: DataFrame) -> DataFrame:
         """Add the nearest center's `center_rank`, the `dist` to it, and `is_novel` beyond the radius."""
-        centers = self.table.read()
+        centers = self.spark.read.parquet(self.path)
         is_novel = F.col("d2") > F.lit(final_squared_radius(centers))
         return assign_nearest(points, centers, "rank").select(
             *points.columns, F.col("rank").alias("center_rank"), F.sqrt("d2").alias("dist"), is_novel.alias("is_novel")

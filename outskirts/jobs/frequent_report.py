@@ -5,17 +5,16 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 from outskirts.arguments import ArgumentError, Share, require_count, require_path
 from outskirts.functions.draws import DEFAULT_SEED
-from outskirts.operators.comparison import list_estimates, run_methods
+from outskirts.operators.comparison import list_estimates
 from outskirts.operators.sticky import Guarantee
 from outskirts.sources.results import publish
 from outskirts.sources.scratch import new_folder
-from outskirts.sources.streams import read_item_lines, replay_in_order
+from outskirts.sources.streams import batches_for, read_item_lines, replay_in_order
 from outskirts.sources.tables import SCHEMAS
-from outskirts.streaming.intake import FirstItemsOfLines
+from outskirts.streaming.comparison import MethodComparison
 
 SOURCE_FORMATS = ("table", "parquet", "text", "socket")
 
@@ -47,18 +46,17 @@ def run_frequent_items_job(
         raise ArgumentError(f"the source format must be one of {SOURCE_FORMATS}, not {source_format!r}")
     output = output or new_folder(spark, "frequent-items-job")
 
-    intake = FirstItemsOfLines(spark, output, n, strict)
+    job = MethodComparison(spark, output, n, guarantee, strict, seed)
     if source_format == "table":
         lines = spark.read.schema(SCHEMAS["item_lines"]).parquet(source).select("seq", "line")
-        intake.run_steps(replay_in_order(lines, f"{output}/replay"))
+        job.run_steps(replay_in_order(lines, f"{output}/replay", batches_for(spark, source)))
     else:
-        intake.run(read_item_lines(spark, source, source_format), follow or source_format == "socket")
+        job.run(read_item_lines(spark, source, source_format), follow or source_format == "socket")
 
-    items = intake.table.read().select(F.col("position").alias("seq"), "item")
-    methods = publish(run_methods(items, guarantee, seed, planned_length=n), f"{output}/report")
+    methods = publish(job.methods(), f"{output}/report")
     print(f"{source} n={n} phi={phi} epsilon={epsilon} delta={delta}")
-    print(f"Items read: {intake.n_taken}")
-    print(f"Bad lines set aside: {intake.quarantine.read().count()}")
+    print(f"Items read: {job.n_taken}")
+    print(f"Bad lines set aside: {job.n_bad}")
     print(*_describe(sorted(methods.collect())), sep="\n")
     return list_estimates(methods)
 

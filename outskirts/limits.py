@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -17,9 +17,10 @@ class Limit:
     key: str
     default: int
 
-    def of(self, frame: DataFrame) -> int:
-        """The value in the session of `frame`."""
-        return int(frame.sparkSession.conf.get(self.key, str(self.default)))
+    def of(self, owner: DataFrame | SparkSession) -> int:
+        """The value in a session, or in that of a table."""
+        spark = owner.sparkSession if isinstance(owner, DataFrame) else owner
+        return int(spark.conf.get(self.key, str(self.default)))
 
 
 # A lookup table of up to this many rows is broadcast; a larger one is joined with salted keys.
@@ -36,3 +37,6 @@ BOX_LOCATIONS = Limit("spark.outskirts.boxLocations", 4_096)
 
 # The most centers that are collected and broadcast at once; more are handled page by page.
 PAGE_CENTERS = Limit("spark.outskirts.pageCenters", 50_000)
+
+# The most bytes of a stored table that are played back as one batch of a stream.
+BATCH_BYTES = Limit("spark.outskirts.batchBytes", 16 << 30)

@@ -7,36 +7,40 @@ from pyspark.sql import functions as F
 
 from outskirts.functions.counting import reaches_share, total, truth_sign
 from outskirts.functions.draws import DEFAULT_SEED
-from outskirts.operators.frequent import item_counts
-from outskirts.operators.joins import union_all
-from outskirts.operators.reservoir import sampled_items
-from outskirts.operators.sticky import Guarantee, sticky_table
+from outskirts.operators.joins import lookup
+from outskirts.operators.reservoir import reservoir_size, uniform_sample
+from outskirts.operators.sticky import Guarantee, admissions
 
 
-def run_methods(
-    items: DataFrame, guarantee: Guarantee, seed: int = DEFAULT_SEED, planned_length: int | None = None
-) -> DataFrame:
-    """One row per `method`: its `structure_size`, and `estimates`, its reported items in order with their `sign`.
-
-    The sticky rate is set for `planned_length` items if given; thresholds always use the actual number.
-    """
+def run_methods(items: DataFrame, guarantee: Guarantee, seed: int = DEFAULT_SEED) -> DataFrame:
+    """One row per `method`: its `structure_size`, and `estimates`, its reported items in order with their `sign`."""
     n_items = items.count()
+    sample = uniform_sample(items, reservoir_size(guarantee.phi), n_items, seed=seed)
+    occurrences = lookup(items, admissions(items, guarantee.rate(n_items), seed=seed), ["item"], "left")
+    entries = occurrences.unionByName(sample.select("item", "priority"), allowMissingColumns=True)
+    by_item = entries.groupBy("item").agg(
+        F.count("seq").alias("freq"),
+        F.count("priority").alias("n_sampled"),
+        F.sum((F.col("seq") >= F.col("admitted_seq")).cast("int")).alias("est_freq"),
+    )
+    return summarize_methods(by_item, guarantee, n_items)
+
+
+def summarize_methods(by_item: DataFrame, guarantee: Guarantee, n_items: int) -> DataFrame:
+    """The rows of `run_methods` from each item's `freq`, its `n_sampled`, and its `est_freq` if it is tracked."""
     freq = F.col("freq")
     estimate = F.struct("item", truth_sign(freq, guarantee.phi, n_items).alias("sign"))
 
-    def summary(method: str, entries: DataFrame, size: Column, is_reported: Column) -> DataFrame:
+    def summary(method: str, size: Column, is_reported: Column) -> Column:
         estimates = F.sort_array(F.collect_list(F.when(is_reported, estimate)))
-        return entries.agg(F.lit(method).alias("method"), size.alias("structure_size"), estimates.alias("estimates"))
-
-    reservoir = sampled_items(items, guarantee.phi, n_items, seed)
-    sticky = sticky_table(items, guarantee.rate(planned_length or n_items), seed=seed)
-    return union_all(
-        [
-            summary("exact", item_counts(items), F.count("*"), reaches_share(freq, guarantee.phi, n_items)),
-            summary("reservoir", reservoir, total("n_sampled"), F.lit(True)),
-            summary("sticky", sticky, F.count("*"), guarantee.is_reported(n_items)),
-        ]
+        return F.struct(F.lit(method).alias("method"), size.alias("structure_size"), estimates.alias("estimates"))
+
+    methods = F.array(
+        summary("exact", F.count("*"), reaches_share(freq, guarantee.phi, n_items)),
+        summary("reservoir", total("n_sampled"), F.col("n_sampled") > 0),
+        summary("sticky", F.count("est_freq"), guarantee.is_reported(n_items)),
     )
+    return by_item.agg(methods.alias("methods")).select(F.inline("methods"))
 
 
 def score_methods(methods: DataFrame) -> DataFrame:

@@ -20,6 +20,12 @@ from outskirts.limits import TASK_ROWS
 SCHEMA = kernel.FIELDS
 
 
+def single_points(points: DataFrame) -> DataFrame:
+    """Every point as an outline of itself."""
+    single = {"weight": F.lit(1).cast("bigint"), "level": F.lit(kernel.EXACT_LEVEL).cast("bigint")}
+    return points.select(*POINT_COLUMNS).withColumns(single)
+
+
 def outline(points: DataFrame, max_cells: int, earlier: DataFrame | None = None) -> DataFrame:
     """The outline of the points, together with those behind an `earlier` outline, from one scan."""
     require_count("max_cells", max_cells, 4)
@@ -27,8 +33,7 @@ def outline(points: DataFrame, max_cells: int, earlier: DataFrame | None = None)
     def thinned(rows: DataFrame) -> DataFrame:
         return rows.mapInArrow(lambda batches: kernel.thin_batches(batches, max_cells), SCHEMA)
 
-    single = {"weight": F.lit(1).cast("bigint"), "level": F.lit(kernel.EXACT_LEVEL).cast("bigint")}
-    rows = points.select(*POINT_COLUMNS).withColumns(single)
+    rows = single_points(points)
     if earlier is not None:
         rows = rows.unionByName(earlier)
     n_parts, fan_in = rows.rdd.getNumPartitions(), max(2, TASK_ROWS.of(points) // max_cells)

@@ -17,8 +17,8 @@ from outskirts.operators.sticky import Guarantee
 from outskirts.plans.items import DEFAULT_PREFIX
 from outskirts.sources.lines import good_lines, parse_item_lines
 from outskirts.sources.scratch import new_folder
-from outskirts.sources.streams import replay, replay_in_order
-from outskirts.sources.tables import read_centers, read_items, read_points, read_table, table_path
+from outskirts.sources.streams import batches_for, replay_in_order, replay_table
+from outskirts.sources.tables import SCHEMAS, read_centers, read_items, read_points, read_table, table_path
 from outskirts.streaming import counts, intake, points, samplers
 from outskirts.streaming.job import StreamJob
 
@@ -45,7 +45,7 @@ def ingest_item_stream(
 ) -> DataFrame:
     """Turn the raw lines into a typed item table, each arrival once, and quarantine the bad ones."""
     job = intake.ItemIngest(spark, _folder(spark, output), strict)
-    _play(job, read_table(spark, data_dir, "item_lines"))
+    _play(job, data_dir, "item_lines")
     return job.table.read()
 
 
@@ -53,7 +53,9 @@ def stream_first_n(spark: SparkSession, data_dir: str, *, n: int | None = None,
     """Take the first `n` items, by default four fifths, numbered across batches, and then stop."""
     n = _default_length(read_items(spark, data_dir)) if n is None else n
     job = intake.FirstItems(spark, _folder(spark, output), n)
-    job.run_steps(replay_in_order(_arrivals(spark, data_dir, "seq", "item"), f"{job.folder}/replay"))
+    arrivals = read_table(spark, data_dir, "item_arrivals").select("seq", "item")
+    n_batches = batches_for(spark, table_path(data_dir, "item_arrivals"))
+    job.run_steps(replay_in_order(arrivals, f"{job.folder}/replay", n_batches))
     return job.table.read()
 
 
@@ -62,7 +64,7 @@ def stream_item_counts(
 ) -> DataFrame:
     """Keep exact running counts of all items, and flag the frequent ones at the end."""
     job = counts.ItemCounter(spark, _folder(spark, output))
-    _play(job, _arrivals(spark, data_dir, "item"))
+    _play(job, data_dir, "item_arrivals", "item")
     return job.flagged_counts(phi)
 
 
@@ -71,7 +73,7 @@ def stream_window_frequent_items(
 ) -> DataFrame:
     """Report the frequent items of every hour of sender time, with late rows counted in their own hour."""
     job = counts.HourlyItemCounter(spark, _folder(spark, output))
-    _play(job, _arrivals(spark, data_dir, "item", "sent_at"))
+    _play(job, data_dir, "item_arrivals", "item", "sent_at")
     return job.frequent_items(phi)
 
 
@@ -80,7 +82,7 @@ def stream_reservoir_sample(
 ) -> DataFrame:
     """Keep a uniform sample of 1/`phi` occurrences of a stream whose length is unknown."""
     job = samplers.ReservoirSampler(spark, _folder(spark, output), phi, seed)
-    _play(job, _arrivals(spark, data_dir, "seq", "item"))
+    _play(job, data_dir, "item_arrivals", "seq", "item")
     return job.sample()
 
 
@@ -97,7 +99,7 @@ def stream_sticky_table(
     """Run sticky sampling across batches, and flag the items that it reports as frequent."""
     guarantee = Guarantee(phi, epsilon, delta)
     job = samplers.StickySampler(spark, _folder(spark, output), guarantee, read_items(spark, data_dir).count(), seed)
-    _play(job, _arrivals(spark, data_dir, "seq", "item"))
+    _play(job, data_dir, "item_arrivals", "seq", "item")
     return job.estimates()
 
 
@@ -115,7 +117,7 @@ def stream_sticky_per_port(
     guarantee = Guarantee(phi, epsilon, delta)
     lengths = group_lengths(read_items(spark, data_dir, "port"), ["port"])
     job = samplers.PortStickySampler(spark, _folder(spark, output), guarantee, lengths, seed)
-    _play(job, _arrivals(spark, data_dir, "seq", "port", "item"))
+    _play(job, data_dir, "item_arrivals", "seq", "port", "item")
     return job.frequent_items()
 
 
@@ -124,7 +126,7 @@ def stream_cell_verdicts(
 ) -> DataFrame:
     """Keep the grid of the feed current, so that cells lose their outlier status as points arrive nearby."""
     job = points.CellTracker(spark, _folder(spark, output), d, m)
-    _play(job, read_table(spark, data_dir, "point_feed"))
+    _play(job, data_dir, "point_feed")
     return job.verdicts()
 
 
@@ -133,7 +135,7 @@ def stream_screen_points(
 ) -> DataFrame:
     """Label each arriving point a sure outlier, uncertain or an inlier by the grid of the stored points."""
     job = points.PointScreen(spark, _folder(spark, output), read_points(spark, data_dir), d, m)
-    _play(job, read_table(spark, data_dir, "point_feed"))
+    _play(job, data_dir, "point_feed")
     return job.table.read()
 
 
@@ -142,21 +144,21 @@ def stream_daily_outliers(
 ) -> DataFrame:
     """Find the exact outliers within each day of the feed, with late points counted in their own day."""
     job = points.DailyOutliers(spark, _folder(spark, output), d, m)
-    _play(job, read_table(spark, data_dir, "point_feed"))
+    _play(job, data_dir, "point_feed")
     return job.outliers()
 
 
 def stream_center_loads(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Assign arriving points to the nearest proposed center, and keep each center's load and radius."""
     job = points.CenterLoads(spark, _folder(spark, output), read_centers(spark, data_dir))
-    _play(job, read_table(spark, data_dir, "point_feed"))
+    _play(job, data_dir, "point_feed")
     return job.table.read()
 
 
 def stream_kcenter(spark: SparkSession, data_dir: str, *, k: int = 30, output: str | None = None) -> DataFrame:
     """Keep `k` centers for the feed in one pass and bounded memory, with a proven covering radius."""
     job = points.StreamingKCenter(spark, _folder(spark, output), k)
-    _play(job, read_table(spark, data_dir, "point_feed"))
+    _play(job, data_dir, "point_feed")
     return job.centers()
 
 
@@ -164,12 +166,9 @@ def _folder(spark: SparkSession, output: str | None) -> str:
     return output or new_folder(spark, "stream")
 
 
-def _arrivals(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return read_table(spark, data_dir, "item_arrivals").select(*columns)
-
-
-def _play(job: StreamJob, rows: DataFrame) -> None:
-    job.run(replay(rows, f"{job.folder}/replay"))
+def _play(job: StreamJob, data_dir: str, table: str, *columns: str) -> None:
+    path = table_path(data_dir, table)
+    job.run(replay_table(job.spark, path, SCHEMAS[table], columns or ["*"], f"{job.folder}/replay"))
 
 
 def _default_length(items: DataFrame) -> int:

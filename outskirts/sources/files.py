@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from urllib.parse import quote, unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from outskirts.arguments import ArgumentError
 
@@ -52,10 +53,26 @@ class Folder:
         """Remove an entry with everything in it."""
         self._files.delete(self._entry(name), True)
 
+    def move(self, name: str, new_name: str) -> None:
+        """Give an entry another name, which may lie in a subfolder."""
+        target = self._entry(new_name)
+        if not (self._files.mkdirs(target.getParent()) and self._files.rename(self._entry(name), target)):
+            raise OSError(f"could not move {name} to {new_name} in {self.uri}")
+
+    def n_bytes(self) -> int:
+        """The size of all files in the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def _entry(self, name: str):
         return self._new_path(self._path, name)
 
 
+def fingerprint(table: DataFrame) -> str:
+    """A short text that changes with the rows of a table, but not with their order."""
+    n_rows, digest = table.agg(F.count("*"), F.sum(F.xxhash64(*table.columns).cast("decimal(38, 0)"))).first()
+    return f"{n_rows}-{int(digest or 0) % 2**64:x}"
+
+
 def pin_arguments(spark: SparkSession, path: str, **arguments: object) -> None:
     """Record the arguments that the state in a folder is built with, and refuse to continue it with other ones."""
     folder = Folder(spark, path)

@@ -24,11 +24,14 @@ def read_point_lines(spark: SparkSession, path: str) -> DataFrame:
 
     Text comes from a file, a pattern or a folder with its subfolders; file names are relative to that folder.
     The ids of text lines are unique but follow the file splits, so store the rows before joining on them.
+
+    Only a line feed ends a line. Spark's text reader drops a byte order mark at the very start of a file, and skips
+    files whose names begin with '_' or '.'.
     """
     require_path("path", path)
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(SCHEMAS["point_lines"]).parquet(path)
-    return spark.read.text(path, recursiveFileLookup=True).select(
+    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
         F.monotonically_increasing_id().alias("line_id"),
         _relative_name(F.col("_metadata.file_path"), Folder(spark, path)).alias("file_name"),
         F.col("value").alias("line"),

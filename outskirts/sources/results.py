@@ -1,8 +1,8 @@
-"""Result tables that a job can write again after a failure without losing or repeating rows.
+"""Result tables that a job can write again without losing or repeating rows.
 
-Every write goes to a new Parquet subfolder, and counts once Spark has marked it with `_SUCCESS`. Readers
-therefore never see half a write. A write can carry a name, such as a batch number or a delivery id; a name
-that is already there is skipped, which makes retries harmless. A table has one writer at a time.
+`publish` writes the result of a batch job as a plain Parquet table. Jobs that write a table many times, by batch or
+by delivery, use a `ResultTable`: every write is a partition named `write`, and counts once Spark has marked it with
+`_SUCCESS`. A name that is already there is skipped, which makes retries harmless. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Sequence
+from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -20,7 +21,10 @@ from outskirts.arguments import ArgumentError, require_path
 from outskirts.sources.files import Folder
 
 _NAME = r"[A-Za-z0-9_-]+"
-_SUBFOLDER = re.compile(rf"(?P<number>\d+)\.(?P<kind>whole|part)\.(?P<name>{_NAME})\.[0-9a-f]+")
+_SUBFOLDER = re.compile(rf"write=(?P<number>\d+)\.(?P<kind>whole|part)\.(?P<name>{_NAME})\.[0-9a-f]+")
+
+# Its presence also marks a folder as a published table.
+_SUPERSEDED = "_superseded"
 
 # A keyed table is written whole again after this many upserts, which bounds the cost of reading it.
 MAX_UPSERTS = 16
@@ -85,27 +89,28 @@ class ResultTable:
             files = files.where(~F.col("_metadata.file_path").contains(f"/{leftover}/"))
         return files
 
-    def replace(self, rows: DataFrame, name: str | None = None, partition_by: Sequence[str] = ()) -> None:
+    def replace(self, rows: DataFrame, name: str | None = None) -> None:
         """Make `rows` the whole content, in one step."""
         if self.has(name):
             return
         still_readable = self.current_writes()
-        self._write(self._writer(rows).partitionBy(*partition_by), name, is_whole=True)
+        self._write(self._writer(rows), name, is_whole=True)
         while self._prune and self._own_writes[0] not in (*still_readable, self.writes[-1]):
             outdated = self._own_writes.pop(0)
             self.writes.remove(outdated)
             self._folder.remove(outdated.subfolder)
 
-    def append(self, rows: DataFrame, name: str, **options: object) -> None:
+    def append(self, rows: DataFrame, name: str, partition_by: Sequence[str] = (), **options: object) -> None:
         """Add `rows`. The `options` go to the Parquet writer."""
         if not self.has(name):
-            self._write(self._writer(rows).options(**options), name, is_whole=False)
+            self._write(self._writer(rows).partitionBy(*partition_by).options(**options), name, is_whole=False)
 
     def _load(self, writes: Sequence[Write]) -> DataFrame:
         if not writes:
             return no_rows(self.spark, self.schema)
         paths = [f"{self.path}/{write.subfolder}" for write in writes]
-        return self.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.names)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*paths).select(*self.schema.names)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
@@ -116,7 +121,7 @@ class ResultTable:
         name = f"run-{attempt[:8]}" if name is None else name
         if not re.fullmatch(_NAME, name):
             raise ArgumentError(f"a name may hold only ASCII letters, digits, '_' and '-', not {name!r}")
-        subfolder = f"{self.next_number:010d}.{'whole' if is_whole else 'part'}.{name}.{attempt}"
+        subfolder = f"write={self.next_number:010d}.{'whole' if is_whole else 'part'}.{name}.{attempt}"
         writer.parquet(f"{self.path}/{subfolder}")
         write = Write(self.next_number, is_whole, name, subfolder)
         self.writes.append(write)
@@ -168,10 +173,22 @@ class KeyedTable:
 
 
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the result table at `path` with `rows`, and read it back."""
-    table = ResultTable(rows.sparkSession, path, rows.schema)
-    table.replace(rows, partition_by=partition_by)
-    return table.read()
+    """Make `rows` the Parquet table at `path`, and read it back.
+
+    Nothing is deleted. A table that was published there before moves to the subfolder `_superseded`, which Spark
+    doesn't read, and a folder with any other content is refused.
+    """
+    require_path("path", path)
+    folder = Folder(rows.sparkSession, path)
+    earlier = [name for name in folder.names() if name != _SUPERSEDED]
+    if earlier and not folder.has(_SUPERSEDED):
+        raise ArgumentError(f"{path} holds files that were not published by this library; use a new folder")
+    folder.make(_SUPERSEDED)
+    version = f"{_SUPERSEDED}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    for name in earlier:
+        folder.move(name, f"{version}/{name}")
+    rows.write.parquet(path, mode="append", partitionBy=list(partition_by))
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Iterator, Sequence
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outskirts.arguments import ArgumentError, require_count, require_path
+from outskirts.limits import BATCH_BYTES
+from outskirts.sources.files import Folder
 from outskirts.sources.results import ResultTable
 from outskirts.sources.tables import SCHEMAS
 
+# Even a small table is played back in this many batches.
 N_BATCHES = 3
 
 
@@ -47,6 +49,23 @@ def _host_and_port(source: str) -> tuple[str, int]:
     raise ArgumentError(f"a socket source is written host:port, not {source!r}")
 
 
+def batches_for(spark: SparkSession, path: str) -> int:
+    """In how many batches a stored table is played back."""
+    return max(N_BATCHES, math.ceil(Folder(spark, path).n_bytes() / BATCH_BYTES.of(spark)))
+
+
+def replay_table(spark: SparkSession, path: str, schema: str, columns: Sequence[str], folder: str) -> DataFrame:
+    """Some `columns` of a Parquet table as a stream, in no particular order and in batches of bounded size.
+
+    A table with enough files is streamed where it lies. Only one with too few is first copied to `folder`.
+    """
+    table, n_batches = spark.read.schema(schema).parquet(path), batches_for(spark, path)
+    if len(table.inputFiles()) < n_batches or Folder(spark, folder).names():
+        return replay(table.select(*columns), folder, n_batches)
+    batch_bytes = math.ceil(Folder(spark, path).n_bytes() / n_batches)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path).select(*columns)
+
+
 def replay(rows: DataFrame, folder: str, n_batches: int = N_BATCHES) -> DataFrame:
     """Stored rows as a stream of about `n_batches` batches, in no particular order.
 
@@ -61,20 +80,31 @@ def replay(rows: DataFrame, folder: str, n_batches: int = N_BATCHES) -> DataFram
 
 
 def replay_in_order(rows: DataFrame, folder: str, n_batches: int = N_BATCHES) -> Iterator[DataFrame]:
-    """Stored rows as a stream in ascending `seq`: each step delivers the next range to `folder`.
+    """Stored rows as a stream in ascending `seq`: each step delivers the next range.
 
-    Every step yields the stream so far, to be run until it has no more input. Ranges are plain filters, so the
-    table is never sorted, and a consumer that stops early spares the copy of the rest. A later call with the
-    same folder goes on where this one stopped.
+    Every step yields the stream so far, to be run until it has no more input. The rows are copied to `folder` once,
+    partitioned by range and without a shuffle, and a step only moves a partition. A later call with the same folder
+    goes on where this one stopped.
     """
     require_count("the number of batches", n_batches, 1)
-    seq = F.col("seq")
-    quantiles = F.percentile_approx(seq, [step / n_batches for step in range(1, n_batches + 1)], 20 * n_batches)
-    stored_cuts = ResultTable(rows.sparkSession, f"{folder}/cuts", "cuts array<bigint>")
-    stored_cuts.replace(rows.agg(quantiles.alias("cuts")), "all")
-    cuts = (stored_cuts.read().first().cuts or [])[:-1]
-    staged = ResultTable(rows.sparkSession, f"{folder}/ranges", rows.schema)
-    for number, (low, high) in enumerate(pairwise([None, *cuts, None])):
-        part = rows if low is None else rows.where(seq > low)
-        staged.append(part if high is None else part.where(seq <= high), f"range-{number}")
-        yield staged.read_stream()
+    spark, home = rows.sparkSession, Folder(rows.sparkSession, folder)
+    staged = ResultTable(spark, f"{folder}/waiting", rows.withColumn("range", F.lit(0)).schema)
+    if not staged.writes:
+        shares = [step / n_batches for step in range(1, n_batches + 1)]
+        cuts = rows.agg(F.percentile_approx("seq", shares, 20 * n_batches)).first()[0] or []
+        staged.append(rows.withColumn("range", _n_below(cuts[:-1], F.col("seq"))), "all", partition_by=["range"])
+    home.make("delivered")
+    for number in range(n_batches):
+        if home.has(waiting := f"waiting/{staged.writes[0].subfolder}/range={number}"):
+            home.move(waiting, f"delivered/{number}")
+        if not home.has(f"delivered/{number + 1}"):
+            yield spark.readStream.schema(rows.schema).parquet(f"{folder}/delivered/*")
+
+
+def _n_below(cuts: Sequence[int], value: Column, n_skipped: int = 0) -> Column:
+    """How many of the sorted `cuts` are below `value`, by bisection."""
+    if not cuts:
+        return F.lit(n_skipped)
+    middle = len(cuts) // 2
+    higher = _n_below(cuts[middle + 1 :], value, n_skipped + middle + 1)
+    return F.when(value > cuts[middle], higher).otherwise(_n_below(cuts[:middle], value, n_skipped))

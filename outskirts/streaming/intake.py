@@ -9,7 +9,7 @@ from outskirts.arguments import require_count
 from outskirts.operators.positions import first_n
 from outskirts.sources.lines import BAD_ITEM_LINES, bad_lines, good_lines, parse_item_lines, reject_bad_lines
 from outskirts.sources.results import ResultTable
-from outskirts.sources.scratch import cached, checkpoint, checkpoint_measured
+from outskirts.sources.scratch import cached
 from outskirts.streaming.job import StreamJob, deduplicate
 
 
@@ -57,43 +57,7 @@ class FirstItems(StreamJob):
         return stream.where(F.col("item").isNotNull()).select("seq", "item")
 
     def process(self, batch: DataFrame, name: str) -> None:
-        self._take(first_n(batch, self.n - self.n_taken), name)
-
-    def _take(self, numbered: DataFrame, name: str) -> None:
         written = Observation()
-        shifted = numbered.withColumn("position", F.col("position") + self.n_taken)
-        self.table.append(shifted.observe(written, F.count("*").alias("n_rows")), name)
+        numbered = first_n(batch, self.n - self.n_taken).withColumn("position", F.col("position") + self.n_taken)
+        self.table.append(numbered.observe(written, F.count("*").alias("n_rows")), name)
         self.n_taken += written.get["n_rows"]
-
-
-class FirstItemsOfLines(FirstItems):
-    """`FirstItems` of raw lines. Bad lines before the last item go to `quarantine`, or fail a `strict` run.
-
-    Lines with the same `seq` count once. If the stream has no `seq`, the order within each batch serves as one.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, n: int, strict: bool = False) -> None:
-        super().__init__(spark, folder, n)
-        self.strict = strict
-        self.quarantine = ResultTable(spark, f"{folder}/bad_lines", BAD_ITEM_LINES)
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return parse_item_lines(stream)
-
-    def process(self, batch: DataFrame, name: str) -> None:
-        lines, n_missing = checkpoint(self._new_lines(batch)), self.n - self.n_taken
-        numbered, taken = checkpoint_measured(
-            first_n(good_lines(lines), n_missing), n_rows=F.count("*"), last_seq=F.max("seq")
-        )
-        consumed = lines if taken.n_rows < n_missing else lines.where(F.col("seq") < taken.last_seq)
-        if self.strict:
-            reject_bad_lines(consumed)
-        self.quarantine.append(bad_lines(consumed), name)
-        self._take(numbered, name)
-
-    def _new_lines(self, batch: DataFrame) -> DataFrame:
-        """Every line consumed so far is in one of the two tables, so replays are known without further state."""
-        if "seq" not in batch.columns:
-            return batch.withColumn("seq", F.monotonically_increasing_id())
-        seen = self.table.read().select("seq").union(self.quarantine.read().select("seq"))
-        return batch.distinct().join(seen.where(F.col("seq") >= batch.agg(F.min("seq")).scalar()), "seq", "anti")

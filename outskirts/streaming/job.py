@@ -69,6 +69,15 @@ class StreamJob(ABC):
     def process(self, batch: DataFrame, name: str) -> None:
         """Write the results of one batch, each under `name`."""
 
+    def has_processed(self, name: str) -> bool:
+        """Whether all results of a batch are written."""
+        return self.table.has(name)
+
+    @staticmethod
+    def compute(batch: DataFrame) -> None:
+        """Run a batch without keeping its rows. Stateful operators commit their state only then."""
+        batch.write.format("noop").mode("append").save()
+
     @property
     def is_finished(self) -> bool:
         """Whether the job needs no more input."""
@@ -117,9 +126,8 @@ class StreamJob(ABC):
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         name = f"batch-{batch_id}"
-        if self.is_finished or self.table.has(name):
-            # Stateful operators commit their state only when the batch is computed.
-            batch.write.format("noop").mode("append").save()
+        if self.is_finished or self.has_processed(name):
+            self.compute(batch)
             return
         self._last_batch_id = batch_id
         try:

@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 
 from outskirts.arguments import require_count, require_distance
 from outskirts.functions.geometry import is_point
+from outskirts.kernels.outline import thin_batches
 from outskirts.operators import grid, outline
 from outskirts.operators.joins import lookup
 from outskirts.operators.nearest import assign_nearest
-from outskirts.operators.outliers import exact_outliers
+from outskirts.operators.outliers import count_neighbors, exact_outliers
 from outskirts.operators.traversal import farthest_first
+from outskirts.sources.files import fingerprint
 from outskirts.sources.results import KeyedTable, ResultTable
-from outskirts.sources.scratch import cached, checkpoint_counted
+from outskirts.sources.scratch import cached, checkpoint_counted, checkpoint_measured
 from outskirts.streaming.job import StreamJob, deduplicate
+from outskirts.streaming.summaries import SummaryJob
 
 CELLS = "i bigint, j bigint, size bigint"
 
@@ -93,31 +96,46 @@ class PointScreen(_OutlierJob):
 
 
 class DailyOutliers(_OutlierJob):
-    """Files each point in `table` under the day of its `measured_at`, however late it comes."""
+    """Keeps in `table` the exact outliers within each day of `measured_at`, however late a point comes.
+
+    Points are stored by day, and a batch reads only the days that it touches. It judges its own points, and adds
+    to the counts of the standing outliers near them; new points cannot turn an inlier into an outlier.
+    """
+
+    POINTS = "day date, point_id bigint, x double, y double"
 
     def __init__(self, spark: SparkSession, folder: str, distance: float, max_neighbors: int) -> None:
         super().__init__(spark, folder, distance, max_neighbors)
-        self.table = ResultTable(spark, f"{folder}/points", "point_id bigint, x double, y double, day date")
+        self.points = ResultTable(spark, f"{folder}/points", self.POINTS)
+        schema = f"{self.POINTS}, n_neighbors bigint"
+        self.table = KeyedTable(spark, f"{folder}/outliers", schema, ["day", "point_id"], prune=True)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         dated = stream.where(F.col("measured_at").isNotNull())
         return deduplicate(usable_points(dated, F.to_date("measured_at").alias("day")), "point_id")
 
     def process(self, batch: DataFrame, name: str) -> None:
-        self.table.append(batch, name)
+        new, found = checkpoint_measured(batch, days=F.collect_set(F.col("day").cast("string")))
+        is_touched = F.col("day").isin([F.lit(day).cast("date") for day in found.days])
+        self.points.append(new, name, partition_by=["day"])
+        everyone, standing = self.points.read().where(is_touched), self.table.read().where(is_touched)
+
+        added = exact_outliers(everyone, self.distance, self.max_neighbors, ["day"], suspects=new)
+        joined = count_neighbors(standing.withColumnRenamed("n_neighbors", "n_before"), new, self.distance, ["day"])
+        joined = joined.withColumn("n_neighbors", F.col("n_before") + F.col("n_neighbors")).drop("n_before")
+        self.table.upsert(joined.unionByName(added), name, delete=F.col("n_neighbors") > self.max_neighbors)
 
     def outliers(self) -> DataFrame:
         """`arrival_id`, `day` and `n_neighbors` of the points that are outliers within their day so far."""
-        outliers = exact_outliers(self.table.read(), self.distance, self.max_neighbors, ["day"])
-        return outliers.select(F.col("point_id").alias("arrival_id"), "day", "n_neighbors")
+        return self.table.read().select(F.col("point_id").alias("arrival_id"), "day", "n_neighbors")
 
 
 class CenterLoads(StreamJob):
     """Keeps in `table` how many points each of the `centers` is nearest to, and the `radius` that they need."""
 
     def __init__(self, spark: SparkSession, folder: str, centers: DataFrame) -> None:
-        super().__init__(spark, folder)
-        self.centers, self.n_centers = checkpoint_counted(centers)
+        self.centers, self.n_centers = checkpoint_counted(centers.select("center_id", "x", "y"))
+        super().__init__(spark, folder, centers=fingerprint(self.centers))
         self.table = self.state_table("loads", "center_id bigint, n_points bigint, radius double")
 
     @property
@@ -134,7 +152,7 @@ class CenterLoads(StreamJob):
         self.table.replace(merged.agg(F.sum("n_points").alias("n_points"), F.max("radius").alias("radius")), name)
 
 
-class StreamingKCenter(StreamJob):
+class StreamingKCenter(SummaryJob):
     """Keeps `k` centers for all points so far, from an outline of bounded size.
 
     A redelivered point occupies no new cell, so no ids need to be remembered.
@@ -145,19 +163,16 @@ class StreamingKCenter(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, k: int) -> None:
         require_count("K", k, 1)
-        super().__init__(spark, folder, k=k)
+        max_cells = self.CELLS_PER_CENTER * k
+        super().__init__(spark, folder, outline.SCHEMA, lambda batches: thin_batches(batches, max_cells), k=k)
         self.k = k
-        self.max_cells = self.CELLS_PER_CENTER * k
-        self.table = self.state_table("outline", outline.SCHEMA)
+        self.max_cells = max_cells
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return usable_points(stream)
-
-    def process(self, batch: DataFrame, name: str) -> None:
-        self.table.replace(outline.outline(batch, self.max_cells, self.table.read()), name)
+        return super().transform(outline.single_points(usable_points(stream)))
 
     def centers(self) -> DataFrame:
         """`arrival_id`, `x` and `y` of the centers, with a `radius_bound` of at most 3 times the best radius."""
-        picks = farthest_first(self.table.read(), self.k, max_rows=self.max_cells)
+        picks = farthest_first(self.summary(), self.k, max_rows=self.max_cells)
         bound = F.sqrt(F.min("squared_radius").over(Window.partitionBy())) + outline.slack()
         return picks.select(F.col("point_id").alias("arrival_id"), "x", "y", bound.alias("radius_bound"))

@@ -6,8 +6,11 @@ The stream has a unique `seq` and an `item`.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import asdict
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,29 +18,35 @@ from outskirts.arguments import Share, require_count
 from outskirts.functions.draws import DEFAULT_SEED
 from outskirts.operators import reservoir, sticky
 from outskirts.operators.joins import lookup
+from outskirts.sources.files import fingerprint
 from outskirts.sources.scratch import checkpoint_counted
 from outskirts.streaming.job import StreamJob
+from outskirts.streaming.summaries import SummaryJob
 
 
-class ReservoirSampler(StreamJob):
+class ReservoirSampler(SummaryJob):
     """Keeps a uniform sample of 1/phi of all items so far: the same one that the whole table would give."""
 
     def __init__(self, spark: SparkSession, folder: str, phi: Share, seed: int = DEFAULT_SEED) -> None:
-        self.size = reservoir.reservoir_size(phi)
-        super().__init__(spark, folder, size=self.size, seed=seed)
+        size = reservoir.reservoir_size(phi)
+
+        def keep_lowest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            kept = []
+            for batch in filter(len, batches):
+                rows = pa.Table.from_batches([*kept, batch])
+                order = [("priority", "ascending"), ("seq", "ascending")]
+                kept = rows.take(pc.select_k_unstable(rows, size, order)).to_batches()
+            yield from kept
+
+        super().__init__(spark, folder, "seq bigint, item bigint, priority double", keep_lowest, size=size, seed=seed)
         self.seed = seed
-        self.table = self.state_table("sample", "seq bigint, item bigint, priority double")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        items = stream.where(F.col("item").isNotNull()).select("seq", "item")
-        return reservoir.with_priority(items, seed=self.seed)
-
-    def process(self, batch: DataFrame, name: str) -> None:
-        self.table.replace(reservoir.lowest_priorities(batch.unionByName(self.table.read()), self.size), name)
+        return super().transform(reservoir.with_priority(stream.where(F.col("item").isNotNull()), seed=self.seed))
 
     def sample(self) -> DataFrame:
         """The `seq` and `item` of the sampled occurrences."""
-        return self.table.read().drop("priority")
+        return self.summary().drop("priority")
 
 
 class StickySampler(StreamJob):
@@ -47,7 +56,7 @@ class StickySampler(StreamJob):
         self, spark: SparkSession, folder: str, guarantee: sticky.Guarantee, n_items: int, seed: int = DEFAULT_SEED
     ) -> None:
         require_count("the stream length", n_items, 0)
-        super().__init__(spark, folder, n_items=n_items, **asdict(guarantee))
+        super().__init__(spark, folder, n_items=n_items, seed=seed, **asdict(guarantee))
         self.guarantee = guarantee
         self.n_items = n_items
         self.seed = seed
@@ -76,9 +85,9 @@ class PortStickySampler(StreamJob):
         lengths: DataFrame,
         seed: int = DEFAULT_SEED,
     ) -> None:
-        super().__init__(spark, folder, **asdict(guarantee))
+        self.lengths, self.n_ports = checkpoint_counted(lengths.select("port", "n_items"))
+        super().__init__(spark, folder, lengths=fingerprint(self.lengths), seed=seed, **asdict(guarantee))
         self.guarantee = guarantee
-        self.lengths, self.n_ports = checkpoint_counted(lengths)
         self.seed = seed
         self.table = self.state_table("tracked", "port bigint, item bigint, est_freq bigint")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from outskirts.jobs.items import merge_reservoirs, serve_runs, store_port_reservoirs
 from outskirts.operators import comparison, frequent, item_runs, positions, reservoir, sticky
-from outskirts.sources.results import ResultTable
+from outskirts.operators.ranking import nth_largest
 from outskirts.sources.tables import SCHEMAS
 from tests.brute import ITEM_SCHEMA, assert_uniform, frame, skewed_items, tuples
 
@@ -49,6 +49,18 @@ def test_an_item_exactly_on_the_threshold_is_frequent(spark, phi, count):
     assert tuples(frequent.frequent_items(counts, phi)) == [(-1, 1, count)]
 
 
+def test_a_tiny_phi_makes_every_item_frequent(items):
+    assert tuples(frequent.frequent_items(frequent.item_counts(items), 1e-10), "item", "freq") == sorted(FREQ.items())
+    assert tuples(reservoir.estimate_frequent(items, 1e-10), "item", "n_sampled") == sorted(FREQ.items())
+
+
+@pytest.mark.parametrize("column", ["seq", "item", "double(item) / 7"])
+def test_order_statistics_are_exact(items, any_limits, column):
+    numbers = items.selectExpr(f"{column} as number")
+    descending = [number for (number,) in tuples(numbers)][::-1]
+    assert all(nth_largest(numbers, "number", n) == descending[n - 1] for n in (1, 9_000, len(ITEMS)))
+
+
 def test_a_stream_shorter_than_its_steps_repeats_prefixes(spark):
     found = frequent.frequent_by_prefix(frame(spark, [(5, 1), (9, 2)], ITEM_SCHEMA), 0.5, 3)
     assert tuples(found) == [(1, 1, 1, 1), (2, 1, 1, 2), (2, 2, 1, 2), (3, 1, 1, 2), (3, 2, 1, 2)]
@@ -67,7 +79,7 @@ def test_invalid_runs_are_stored_with_their_reason(spark, items, tmp_path):
     runs = frame(spark, rows, "run_id bigint, port bigint, n bigint, phi double, epsilon double, delta double")
     answers = serve_runs(items.withColumn("port", F.lit(0)), runs, str(tmp_path))
     assert {row.run_id for row in answers.collect()} <= {1}
-    assert tuples(ResultTable(spark, str(tmp_path), "run_id bigint, reason string").read()) == [
+    assert tuples(spark.read.parquet(str(tmp_path)), "run_id", "reason") == [
         (2, "port is missing"),
         (3, "n must be at least 1; phi must be strictly between 0 and 1"),
     ]

@@ -11,9 +11,10 @@ from outskirts.jobs.frequent_report import run_frequent_items_job
 from outskirts.jobs.kcenter_report import run_kcenter_job
 from outskirts.jobs.merging import CellTable, CoresetTable, CountTable, OutlierTable, merge_item_lines
 from outskirts.jobs.outlier_report import run_outlier_job
+from outskirts.limits import TASK_ROWS
 from outskirts.sources.lines import BadLineError
 from outskirts.sources.results import ResultTable
-from outskirts.sources.tables import table_path
+from outskirts.sources.tables import SCHEMAS, table_path
 from tests import brute
 from tests.brute import frame, tuples
 from tests.sql_check import run_sql
@@ -42,6 +43,19 @@ def test_loading_a_folder_twice_leaves_no_row_twice(spark, tmp_path):
         ("a+b 100%.txt", "7", "short"),
         ("küste/c.txt", "NaN,1", "bad_number"),
     ]
+    assert [spark.read.parquet(f"{output}/{name}").count() for name in ("points", "bad_lines")] == [3, 3]
+
+
+def test_text_files_are_parsed_like_the_table(spark, tmp_path):
+    # Made up for the test: carriage returns within lines, and a byte order mark.
+    lines = ["3,3\r4,4", "6\r,6", "\ufeff1,1", "7,7\r"]
+    (tmp_path / "a.txt").write_bytes("\n".join(lines).encode())
+    table = frame(spark, [(own, "a.txt", line) for own, line in enumerate(lines)], SCHEMAS["point_lines"])
+    table.write.parquet(str(tmp_path / "a.parquet"))
+    for name in ("a.txt", "a.parquet"):
+        loaded = loading.load_point_files(spark, str(tmp_path / name), str(tmp_path / f"from {name}"))
+        assert tuples(loaded.points, "x", "y") == [(6, 6), (7, 7)]
+        assert tuples(loaded.bad_lines, "line") == [(lines[0],), (lines[2],)]
 
 
 def test_strict_loading_fails_before_it_writes(spark, point_file, tmp_path):
@@ -53,9 +67,11 @@ def test_strict_loading_fails_before_it_writes(spark, point_file, tmp_path):
 def test_buckets_are_even_whatever_the_ids(spark, tmp_path):
     points = spark.range(8000).selectExpr("id * 1024 as point_id", "0d as x", "0d as y")
     stored = loading.split_into_buckets(points, 16, str(tmp_path))
-    assert len(list(tmp_path.glob("*/bucket=*"))) == 16
     assert all(abs(size - 500) < 5 * math.sqrt(500) for _, size in tuples(stored.groupBy("bucket").count()))
-    assert tuples(loading.split_into_buckets(points.repartition(3), 16, str(tmp_path))) == tuples(stored)
+    rows = tuples(stored)
+    loading.split_into_buckets(points.repartition(3), 16, str(tmp_path))
+    assert tuples(spark.read.parquet(str(tmp_path))) == rows
+    assert len(list(tmp_path.glob("bucket=*"))) == 16
 
 
 def test_cleaning_puts_every_row_in_exactly_one_table(spark, tmp_path):
@@ -66,6 +82,7 @@ def test_cleaning_puts_every_row_in_exactly_one_table(spark, tmp_path):
     assert tuples(tables.cleaned) == sorted(point for point in POINTS if point[0] not in lonely)
     assert tuples(tables.outliers, "point_id", "n_neighbors") == sorted(lonely.items())
     assert tuples(tables.unusable, "point_id") == [(1,), (2,), (3,)]
+    assert sum(spark.read.parquet(str(tmp_path / name)).count() for name in tables._fields) == rows.count()
 
 
 @pytest.mark.parametrize("n_partitions", [1, 5])
@@ -96,6 +113,12 @@ def test_kcenter_job_counts_outliers_at_its_own_radius(spark, point_file, capsys
     assert capsys.readouterr().out.startswith(f"{point_file} M=3 K=6 L=500\n")
 
 
+def test_kcenter_job_does_not_depend_on_the_size_of_a_task(spark, point_file, configure):
+    expected = tuples(run_kcenter_job(spark, point_file, 3, 4, 2))
+    configure(TASK_ROWS.key, 40)
+    assert tuples(run_kcenter_job(spark, point_file, 3, 4, 2)) == expected
+
+
 def test_kcenter_job_has_no_grid_at_radius_zero(spark, tmp_path):
     (tmp_path / "same.txt").write_text("1,1\n1,1\n1,1\n")
     assert tuples(run_kcenter_job(spark, str(tmp_path), 2, 2, 8)) == [(1, 1, 1, 3, 0, None, None)]
@@ -176,7 +199,7 @@ def test_a_coreset_is_merged_once(spark, tmp_path):
 def test_cluster_members_are_stored(spark, tmp_path):
     points = [(1, 0.0, 0.0), (2, 10.0, 0.0), (3, 5.0, 0.0), (4, 9.0, 0.0)]
     assert tuples(profile_clusters(frame(spark, points), 2, str(tmp_path))) == [(1, 1, 2, 5, 2.5), (2, 2, 2, 1, 0.5)]
-    members = ResultTable(spark, str(tmp_path), "point_id bigint, rank bigint").read()
+    members = spark.read.parquet(str(tmp_path)).select("point_id", "rank")
     assert tuples(members) == [(1, 1), (2, 2), (3, 1), (4, 2)]
 
 

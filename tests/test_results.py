@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from outskirts.arguments import ArgumentError
 from outskirts.sources import results, scratch
-from outskirts.sources.results import KeyedTable, ResultTable
+from outskirts.sources.results import KeyedTable, ResultTable, publish
 from tests.brute import tuples
 
 
@@ -14,7 +14,22 @@ def test_a_named_write_happens_once(spark, tmp_path):
         table = ResultTable(spark, str(tmp_path), "id bigint")
         table.append(spark.range(2), "first")
         table.append(spark.range(1), "second")
-    assert tuples(table.read()) == [(0,), (0,), (1,)]
+    assert tuples(table.read()) == tuples(spark.read.parquet(str(tmp_path)), "id") == [(0,), (0,), (1,)]
+
+
+def test_publishing_again_replaces_a_plain_table_and_deletes_nothing(spark, tmp_path):
+    for n_rows in (3, 2):
+        publish(spark.range(n_rows), str(tmp_path))
+    assert tuples(spark.read.parquet(str(tmp_path))) == [(0,), (1,)]
+    (earlier,) = tmp_path.glob("_superseded/*")
+    assert spark.read.parquet(str(earlier)).count() == 3
+
+
+def test_publishing_leaves_a_foreign_folder_alone(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(ArgumentError):
+        publish(spark.range(1), str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
 
 
 def test_a_failed_write_is_invisible_and_can_be_repeated(spark, tmp_path):
@@ -31,7 +46,7 @@ def test_a_failed_write_is_invisible_and_can_be_repeated(spark, tmp_path):
 def test_files_of_an_unmarked_write_reach_neither_readers_nor_streams(spark, tmp_path):
     path = str(tmp_path / "table")
     unmarked = spark.range(5, 9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unmarked.parquet(f"{path}/0000000000.part.first.abc")
+    unmarked.parquet(f"{path}/write=0000000000.part.first.abc")
     table, streamed = ResultTable(spark, path, "id bigint"), []
     table.append(spark.range(2), "first")
     writer = table.read_stream().writeStream.foreachBatch(lambda batch, _: streamed.extend(tuples(batch)))

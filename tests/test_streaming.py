@@ -8,16 +8,19 @@ import numpy as np
 import pytest
 
 from outskirts.arguments import ArgumentError
+from outskirts.limits import BATCH_BYTES
 from outskirts.operators import reservoir, sticky
+from outskirts.operators.comparison import run_methods
 from outskirts.sources.lines import BadLineError
-from outskirts.sources.streams import replay, replay_in_order
+from outskirts.sources.streams import replay, replay_in_order, replay_table
 from outskirts.sources.tables import SCHEMAS
-from outskirts.streaming import counts, intake, points, samplers
+from outskirts.streaming import comparison, counts, intake, points, samplers
 from tests import brute
 from tests.brute import ITEM_SCHEMA, frame, skewed_items, tuples
 
 ITEMS = skewed_items(3000)
 DELIVERIES = [ITEMS[:10], [*ITEMS[10:2200], (ITEMS[9][0] - 2**50, None)], ITEMS[2200:]]
+GUARANTEE = sticky.Guarantee(0.05, 0.02, 0.1)
 NOON = datetime(2025, 5, 5, 12)
 
 
@@ -79,13 +82,38 @@ def test_first_items_cuts_the_batch_that_crosses_n(spark, tmp_path, n, n_writes)
     assert not spark.streams.active
 
 
-def test_replayed_lines_take_no_second_position(spark, tmp_path):
+def test_replayed_lines_count_once(spark, tmp_path):
     inbox, first = Inbox(spark, tmp_path, "seq bigint, line string"), [(4, "7"), (4, "7"), (5, "oops"), (8, "3")]
-    crash_after_writing(intake.FirstItemsOfLines(spark, str(tmp_path), 4), inbox.deliver(first))
-    job = intake.FirstItemsOfLines(spark, str(tmp_path), 4)
+    crash_after_writing(comparison.MethodComparison(spark, str(tmp_path), 4, GUARANTEE), inbox.deliver(first))
+    job = comparison.MethodComparison(spark, str(tmp_path), 4, GUARANTEE)
     job.run(inbox.deliver([*first, (6, "1"), (9, ""), (10, "2"), (11, "after the cut"), (12, "9")]))
-    assert tuples(job.table.read(), "position", "item") == [(1, 7), (2, 3), (3, 1), (4, 2)]
+    assert tuples(job.counts.read()) == [(1, 1), (2, 1), (3, 1), (7, 1)]
     assert tuples(job.quarantine.read(), "seq") == [(5,), (9,)]
+    assert (job.n_taken, job.n_bad) == (4, 2)
+
+
+def test_all_three_summaries_are_current_despite_crashes_between_their_writes(spark, tmp_path, monkeypatch):
+    def power_cut(*_):
+        raise RuntimeError("power cut")
+
+    monkeypatch.setattr(comparison, "MAX_UPSERTS", 1)
+    inbox = Inbox(spark, tmp_path, "seq bigint, line string")
+    crashes = [(0, 10, "table", "replace"), (5, 2200, "table", "replace"), (2200, None, "counts", "append")]
+    for start, stop, table, write in crashes:
+        stream = inbox.deliver([(seq, str(item)) for seq, item in ITEMS[start:stop]])
+        job = comparison.MethodComparison(spark, str(tmp_path), 2900, GUARANTEE)
+        setattr(getattr(job, table), write, power_cut)
+        with pytest.raises(RuntimeError, match="power cut"):
+            job.run(stream)
+        job = comparison.MethodComparison(spark, str(tmp_path), 2900, GUARANTEE)
+        job.run(stream)
+
+        seen, held = frame(spark, ITEMS[: stop or 2900], ITEM_SCHEMA), job.table.read()
+        assert tuples(job.counts.read().groupBy("item").sum("freq")) == tuples(seen.groupBy("item").count())
+        assert tuples(held.select("seq").dropna()) == tuples(reservoir.uniform_sample(seen, 20, job.n_taken), "seq")
+        whole = sticky.sticky_table(seen, GUARANTEE.rate(2900))
+        assert tuples(held.select("item", "est_freq").dropna()) == tuples(whole, "item", "est_freq")
+    assert tuples(job.methods()) == tuples(run_methods(seen, GUARANTEE))
 
 
 def test_a_job_is_not_resumed_with_other_arguments(spark, tmp_path):
@@ -97,6 +125,22 @@ def test_a_job_is_not_resumed_with_other_arguments(spark, tmp_path):
         counts.ItemCounter(spark, str(tmp_path))
 
 
+def test_a_job_is_not_resumed_with_other_centers_seeds_or_lengths(spark, tmp_path):
+    centers = frame(spark, [(8, 0.0, 0.0), (9, 100.0, 0.0)], "center_id bigint, x double, y double")
+    lengths = frame(spark, [(1, 10), (2, 20)], "port bigint, n_items bigint")
+    cases = [
+        (points.CenterLoads, [centers], [centers.replace(100.0, 99.0)]),
+        (samplers.StickySampler, [GUARANTEE, 9, 1], [GUARANTEE, 9, 2]),
+        (samplers.PortStickySampler, [GUARANTEE, lengths, 1], [GUARANTEE, lengths, 2]),
+        (samplers.PortStickySampler, [GUARANTEE, lengths], [GUARANTEE, lengths.replace(20, 21)]),
+    ]
+    for number, (job, first, other) in enumerate(cases):
+        for _ in range(2):
+            job(spark, f"{tmp_path}/{number}", *first)
+        with pytest.raises(ArgumentError, match="use a new folder"):
+            job(spark, f"{tmp_path}/{number}", *other)
+
+
 def test_a_followed_stream_stops_by_itself_at_n(spark, tmp_path):
     job = intake.FirstItems(spark, str(tmp_path), 4)
     job.run(Inbox(spark, tmp_path, ITEM_SCHEMA).deliver(ITEMS[:10]), follow=True)
@@ -138,6 +182,14 @@ def test_the_running_reservoir_is_that_of_all_items_so_far(spark, tmp_path):
         assert tuples(job.sample()) == tuples(whole, "seq", "item")
 
 
+def test_a_summary_takes_no_more_room_after_more_restarts(spark, tmp_path):
+    inbox, n_files = Inbox(spark, tmp_path, ITEM_SCHEMA), []
+    for start in range(0, 900, 100):
+        samplers.ReservoirSampler(spark, str(tmp_path / "job"), 0.02).run(inbox.deliver(ITEMS[start : start + 100]))
+        n_files.append(sum("sources" not in path.parts for path in (tmp_path / "job").rglob("*")))
+    assert len(set(n_files[-5:])) == 1, n_files
+
+
 def test_the_running_sticky_table_is_that_of_the_whole_stream(spark, tmp_path):
     inbox, guarantee = Inbox(spark, tmp_path, ITEM_SCHEMA), sticky.Guarantee(0.05, 0.02, 0.1)
     for number, rows in enumerate(DELIVERIES):
@@ -199,6 +251,18 @@ def test_a_late_point_clears_an_outlier_of_its_own_day_only(spark, tmp_path):
     assert tuples(job.outliers()) == [(2, later.date(), 1)]
 
 
+def test_a_late_point_reads_and_changes_only_its_own_day(spark, tmp_path):
+    feed, later = _feed(spark, tmp_path), datetime(2025, 5, 11)
+    points.DailyOutliers(spark, str(tmp_path), 5, 2).run(feed.deliver([(1, 0.0, 0.0, NOON), (2, 0.0, 0.0, later)]))
+    # Corrupted on purpose: reading the other day would now fail.
+    (other_day,) = tmp_path.glob(f"points/*/day={later.date()}/*.parquet")
+    other_day.write_bytes(b"no longer Parquet")
+    job = points.DailyOutliers(spark, str(tmp_path), 5, 2)
+    job.run(feed.deliver([(4, 3.0, 4.0, NOON)]))
+    assert tuples(job.table.changes("batch-1"), "point_id") == [(1,), (4,)]
+    assert tuples(job.outliers(), "arrival_id", "n_neighbors") == [(1, 2), (2, 1), (4, 2)]
+
+
 def test_center_loads_survive_a_crash(spark, tmp_path):
     centers = frame(spark, [(8, 0.0, 0.0), (9, 100.0, 0.0)], "center_id bigint, x double, y double")
     feed, first = _feed(spark, tmp_path), [(1, 3.0, 4.0, None)]
@@ -221,7 +285,7 @@ def test_streaming_centers_keep_their_bound_in_bounded_state(spark, tmp_path):
         best = min(brute.radius(seen, pair) for pair in combinations(seen, 2))
         assert len(centers) == 2 and set(centers) <= set(seen)
         assert brute.radius(seen, centers) <= bound <= 3 * best
-        assert job.table.read().count() <= job.max_cells < len(everyone)
+        assert job.summary().count() <= job.max_cells < len(everyone)
 
 
 def test_replay_gives_every_row_once_in_several_batches(spark, tmp_path):
@@ -232,6 +296,16 @@ def test_replay_gives_every_row_once_in_several_batches(spark, tmp_path):
     assert tuples(job.table.read()) == sorted(Counter(item for _, item in ITEMS).items())
 
 
+def test_a_table_of_many_files_is_streamed_in_place_in_batches_of_bounded_bytes(spark, tmp_path, configure):
+    table, copy = tmp_path / "table", tmp_path / "copy"
+    frame(spark, ITEMS, ITEM_SCHEMA).repartition(10).write.parquet(str(table))
+    configure(BATCH_BYTES.key, sum(path.stat().st_size for path in table.glob("*.parquet")) // 4 + 1)
+    job = counts.ItemCounter(spark, str(tmp_path / "job"))
+    job.run(replay_table(spark, str(table), ITEM_SCHEMA, ["item"], str(copy)))
+    assert job.table.latest_name == "batch-4" and not copy.exists()
+    assert tuples(job.table.read()) == sorted(Counter(item for _, item in ITEMS).items())
+
+
 def test_an_ordered_replay_resumes_where_it_stopped(spark, tmp_path):
     table, folder = frame(spark, ITEMS[::-1], ITEM_SCHEMA), str(tmp_path / "replay")
     intake.FirstItems(spark, str(tmp_path), 2900).run(next(replay_in_order(table, folder)))
