@@ -104,7 +104,7 @@ def document_shards(spark: SparkSession, data_dir: str, max_bytes: int = 32 << 2
     stored = spark.read.schema(documents.withColumn("shard", F.lit("")).schema).parquet(path)
     shards = directory.manifest(spark).select("shard", "depth", F.col("n_bytes").alias("shard_bytes"))
     placed = stored.select("doc_id", "shard", row_bytes(documents).alias("n_bytes"))
-    return lookup(placed, shards, ["shard"], table_rows=len(directory.buckets))
+    return lookup(placed, shards, ["shard"], table_rows=directory.n_shards)
 
 
 def chat_digests(conversations: DataFrame, tokenizer: Tokenizer) -> DataFrame:

@@ -5,9 +5,9 @@ run, only the buckets above the byte limit split on their next bit. So when a co
 fits keeps its name and its rows.
 
 A row's hash begins with bits of its key's hash, so a key's shards follow from the key alone. The other bits come
-from the whole row, so even the rows of one very common key are split. What no bit can split, a single row above the
-limit or the exact repeats of a row, gets a shard to itself. A null key is a key, a null value has no bytes, and
-without rows there is one empty shard.
+from the whole row, so even the rows of one very common key are split. The exact repeats of a row, which no bit can
+split, run over into further pages of their bucket. Only a single row above the limit makes a larger shard, which it
+has to itself. A null key is a key, a null value has no bytes, and without rows there is one empty shard.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outskirts.arguments import ArgumentError, require_count
+from outskirts.operators.joins import lookup
 from outskirts.sources.scratch import write_scratch
 
 HASH_BITS = 62
@@ -38,11 +39,15 @@ FIXED_BYTES = 8
 
 
 class Bucket(NamedTuple):
-    """The hashes that share their first `depth` bits with `start`, the lowest of them; and their rows' bytes."""
+    """The hashes that share their first `depth` bits with `start`, the lowest of them.
+
+    Their rows have `n_bytes`, and are stored in shards of `page_bytes`. That is one shard, but for repeats of a row.
+    """
 
     start: int
     depth: int
-    n_bytes: int
+    n_bytes: int = 0
+    page_bytes: int = 0
 
     @property
     def name(self) -> str:
@@ -54,25 +59,36 @@ class Bucket(NamedTuple):
         """The first hash after the bucket."""
         return self.start + (1 << HASH_BITS - self.depth)
 
+    def shards(self) -> Iterator[tuple[str, int]]:
+        """The name and the bytes of each page."""
+        for page, before in enumerate(range(0, self.n_bytes or 1, self.page_bytes or 1)):
+            yield f"{self.name}-{page}" if page else self.name, min(self.page_bytes, self.n_bytes - before)
+
 
 @dataclass(frozen=True)
 class Directory:
     """Buckets that cover all hashes, in order. The slots that would point to one bucket are kept as one entry."""
 
-    buckets: tuple[Bucket, ...] = (Bucket(0, 0, 0),)
+    buckets: tuple[Bucket, ...] = (Bucket(0, 0),)
 
     @classmethod
     def of_manifest(cls, manifest: DataFrame) -> Directory:
         """The directory that a `manifest` lists."""
-        return cls(tuple(sorted(Bucket(*row) for row in manifest.select(*Bucket._fields).collect())))
+        buckets = manifest.groupBy("start", "depth").agg(F.sum("n_bytes"), F.max("n_bytes"))
+        return cls(tuple(sorted(Bucket(*row) for row in buckets.collect())))
+
+    @property
+    def n_shards(self) -> int:
+        """The number of shards, empty ones included."""
+        return sum(1 for bucket in self.buckets for _ in bucket.shards())
 
     def manifest(self, spark: SparkSession) -> DataFrame:
-        """Every `shard` with its `start`, `depth` and `n_bytes`."""
-        numbers = dict(zip(Bucket._fields, np.array(self.buckets).T))
-        return spark.createDataFrame(pa.table({"shard": [bucket.name for bucket in self.buckets], **numbers}))
+        """Every `shard` with its `n_bytes`, and the `start` and `depth` of its bucket."""
+        rows = ((*shard, bucket.start, bucket.depth) for bucket in self.buckets for shard in bucket.shards())
+        return spark.createDataFrame(pa.table(dict(zip(("shard", "n_bytes", "start", "depth"), zip(*rows)))))
 
-    def shard_of(self, hashes: Column) -> Column:
-        """The name of the shard that each `row_hash` belongs to."""
+    def bucket_of(self, hashes: Column) -> Column:
+        """The name of the bucket that each `row_hash` belongs to."""
         return _by_bucket(self.buckets, [bucket.name for bucket in self.buckets], "string", hashes)
 
 
@@ -103,17 +119,28 @@ def plan_shards(rows: DataFrame, key: str, max_bytes: int, directory: Directory
     """
     require_count("max_bytes", max_bytes, 1)
     sizes = write_scratch(rows.select(row_hash(rows, key).alias("hash"), row_bytes(rows).alias("n_bytes")))
-    settled, pending = [], [bucket._replace(n_bytes=0) for bucket in directory.buckets]
+    settled, pending = [], [Bucket(bucket.start, bucket.depth) for bucket in directory.buckets]
     while pending:
-        if len(settled) + sum(bucket.n_bytes for bucket in pending) // max_bytes > MAX_SHARDS:
-            raise ArgumentError(f"max_bytes={max_bytes} would need more than {MAX_SHARDS} shards")
         cells = _Cells.count(sizes, pending, max_bytes)
         leaves = [leaf for bucket in pending for leaf in cells.split(bucket.start, bucket.depth, max_bytes)]
         settled += [bucket for bucket, is_settled in leaves if is_settled]
         pending = [bucket for bucket, is_settled in leaves if not is_settled]
+        if sum(bucket.n_bytes // max(bucket.page_bytes, max_bytes) or 1 for bucket in settled + pending) > MAX_SHARDS:
+            raise ArgumentError(f"max_bytes={max_bytes} would need more than {MAX_SHARDS} shards")
     return Directory(tuple(sorted(settled)))
 
 
+def assign_shards(rows: DataFrame, key: str, directory: Directory, column: str = "shard") -> DataFrame:
+    """The `rows` that `directory` was planned for, with the name of each one's shard as the further `column`."""
+    bucket = directory.bucket_of(row_hash(rows, key)).alias("shard")
+    placed = rows.select(F.struct("*").alias("row"), bucket, row_bytes(rows).alias("n_bytes"))
+    if paged := {bucket.name: bucket.page_bytes for bucket in directory.buckets if bucket.page_bytes < bucket.n_bytes}:
+        table = rows.sparkSession.createDataFrame(pa.table({"shard": list(paged), "page_bytes": list(paged.values())}))
+        others, repeats = (lookup(placed, table, ["shard"], how, table_rows=len(paged)) for how in ("anti", "inner"))
+        placed = others.select("row", "shard").union(_in_pages(repeats, directory.n_shards))
+    return placed.select("row.*", F.col("shard").alias(column))
+
+
 def write_shards(
     rows: DataFrame, path: str, key: str, max_bytes: int, directory: Directory = Directory(), column: str = "shard"
 ) -> Directory:
@@ -123,17 +150,31 @@ def write_shards(
     """
     rows = rows.drop(column)
     directory = plan_shards(rows, key, max_bytes, directory)
-    placed = rows.withColumn(column, directory.shard_of(row_hash(rows, key)))
-    placed.repartition(len(directory.buckets), column).write.parquet(path, partitionBy=column, compression="zstd")
+    placed = assign_shards(rows, key, directory, column)
+    placed.repartition(directory.n_shards, column).write.parquet(path, partitionBy=column, compression="zstd")
     directory.manifest(rows.sparkSession).write.parquet(f"{path}/_manifest")
     return directory
 
 
+def _in_pages(repeats: DataFrame, n_tasks: int) -> DataFrame:
+    """`row` and `shard` of repeated rows. They are counted and made again page by page, so no task sees them all."""
+    per_page = F.expr("greatest(page_bytes div n_bytes, 1)").alias("per_page")
+    counted = repeats.groupBy("shard", per_page, F.sha2(F.to_json("row"), 256))
+    counted = counted.agg(F.first("row").alias("row"), F.count("*").alias("n_rows"))
+    pages = counted.withColumn("page", F.expr("explode(sequence(0, (n_rows - 1) div per_page))"))
+    copies = F.expr("explode(sequence(1, least(per_page, n_rows - page * per_page)))")
+    name = F.concat_ws("-", "shard", F.nullif("page", F.lit(0)))
+    return pages.repartition(n_tasks, "shard", "page").withColumn("copy", copies).select("row", name)
+
+
 class _Cells(NamedTuple):
-    """Narrow ranges of hashes, in order: the `lowest` and `highest` hash in each, and the bytes before each."""
+    """Narrow ranges of hashes, in order: the `lowest` and `highest` hash in each, its `largest` row, and the
+    bytes before it.
+    """
 
     lowest: np.ndarray
     highest: np.ndarray
+    largest: np.ndarray
     bytes_before: np.ndarray
 
     @classmethod
@@ -143,16 +184,19 @@ class _Cells(NamedTuple):
         shifts = [max(HASH_BITS - depth, 0) for depth in depths]
         inside = sizes.withColumn("shift", _by_bucket(buckets, shifts, "bigint", F.col("hash"))).dropna()
         cells = inside.groupBy(F.expr("shiftleft(shiftright(hash, shift), shift)").alias("cell"))
-        found = cells.agg(F.min("hash"), F.max("hash"), F.sum("n_bytes")).toArrow().sort_by("cell")
-        _, lowest, highest, n_bytes = (column.to_numpy() for column in found.columns)
-        return cls(lowest, highest, np.concatenate([[0], np.cumsum(n_bytes)]))
+        found = cells.agg(F.min("hash"), F.max("hash"), F.max("n_bytes"), F.sum("n_bytes")).toArrow().sort_by("cell")
+        _, *extremes, n_bytes = (column.to_numpy() for column in found.columns)
+        return cls(*extremes, np.concatenate([[0], np.cumsum(n_bytes)]))
 
     def split(self, start: int, depth: int, max_bytes: int) -> Iterator[tuple[Bucket, bool]]:
         """The parts of a bucket, each with whether it is settled, or must be counted again in narrower cells."""
-        first, stop = np.searchsorted(self.lowest, [start, Bucket(start, depth, 0).stop])
+        first, stop = np.searchsorted(self.lowest, [start, Bucket(start, depth).stop])
         bucket = Bucket(start, depth, int(self.bytes_before[stop] - self.bytes_before[first]))
-        if bucket.n_bytes <= max_bytes or self.lowest[first] == self.highest[stop - 1]:
-            yield bucket, True
+        if bucket.n_bytes <= max_bytes:
+            yield bucket._replace(page_bytes=bucket.n_bytes), True
+        elif self.lowest[first] == self.highest[stop - 1]:
+            size = int(self.largest[first])
+            yield bucket._replace(page_bytes=max(max_bytes // size, 1) * size), True
         elif self.lowest[first] < (middle := (start + bucket.stop) // 2) <= self.highest[first]:
             yield bucket, False
         else:

@@ -47,15 +47,18 @@ def test_a_grown_corpus_keeps_the_shards_that_still_fit(spark, tmp_path):
     assert set(sizes_of(plan_shards(table(spark, rows[:9]), "doc_id", 5000, after))) == set(sizes_of(after))
 
 
-def test_odd_rows_are_all_written_and_only_the_unsplittable_exceed(spark, tmp_path):
+def test_odd_rows_are_all_written_and_only_a_single_large_one_exceeds(spark, tmp_path):
     rows = table(spark, [*enumerate(ODD_TEXTS), (None, "a"), (None, "b"), (9, "x" * 2_000_000), *[(10, "same")] * 20])
     rows = rows.withColumns({"a.b": F.create_map(F.lit(1), F.lit(2)), "shard": F.lit("old")})
     directory = write_shards(rows, str(tmp_path / "out"), "doc_id", 500)
     stored = spark.read.parquet(str(tmp_path / "out"))
     assert stored.columns == rows.columns and rows_of(stored, "doc_id", "text") == rows_of(rows, "doc_id", "text")
     assert all(len(list(folder.glob("*.parquet"))) == 1 for folder in tmp_path.glob("out/shard=*"))
-    oversized = [name for name, size in sizes_of(directory).items() if size > 500]
-    assert rows_of(stored.where(F.col("shard").isin(oversized)).groupBy("doc_id").count()) == [(9, 1), (10, 20)]
+    manifest = spark.read.parquet(f"{tmp_path}/out/_manifest")
+    sizes = stored.groupBy("shard").agg(F.sum(row_bytes(rows.drop("shard"))))
+    assert rows_of(sizes) == rows_of(manifest.where("n_bytes > 0"), "shard", "n_bytes")
+    assert rows_of(stored.join(manifest.where("n_bytes > 500"), "shard", "semi"), "doc_id") == [(9,)]
+    assert Directory.of_manifest(manifest) == directory
 
 
 def test_no_rows_have_one_empty_shard(spark, tmp_path):
