@@ -11,6 +11,7 @@ least vector counts. Ties go to the smaller id. With no vectors or no queries, t
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -26,9 +27,8 @@ from outskirts.llm.hamming_index import BinaryCoder, ShardSearch, best_rows
 from outskirts.operators.ranking import top_per_group
 from outskirts.sources.scratch import write_scratch
 
-# The vectors of one shard, and the queries of one block.
-SHARD_VECTORS = Limit("spark.outskirts.shardVectors", 32_768)
-BLOCK_QUERIES = Limit("spark.outskirts.blockQueries", 2_048)
+# The most queries that meet a shard together.
+BLOCK_QUERIES = Limit("spark.outskirts.blockQueries", 32_768)
 
 # Given a shard's ids and vectors, makes the function from a query's id, its vector and k to ids and scores.
 Searcher = Callable[[np.ndarray, np.ndarray], Callable[[int, np.ndarray, int], tuple[np.ndarray, np.ndarray]]]
@@ -42,13 +42,16 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
 
 
 class VectorIndex:
-    """All usable `vectors`, with codes that are learned from at most `sample_rows` of them."""
+    """All usable `vectors` in shards of about `shard_rows`, with codes learned from at most `sample_rows` of them."""
 
-    def __init__(self, vectors: DataFrame, sample_rows: int = 5_000, seed: int = DEFAULT_SEED) -> None:
+    def __init__(
+        self, vectors: DataFrame, shard_rows: int = 32_768, sample_rows: int = 5_000, seed: int = DEFAULT_SEED
+    ) -> None:
+        require_count("shard_rows", shard_rows, 1)
         require_count("sample_rows", sample_rows, 1)
         self.vectors = write_scratch(usable_vectors(vectors))
-        self._n_vectors, width = self.vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
-        self._width = width or 1
+        n_vectors, width = self.vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
+        self._n_shards, self._width = max(math.ceil(n_vectors / shard_rows), 1), width or 1
         sample = self.vectors.orderBy(F.xxhash64(F.lit(seed), "vec_id")).limit(sample_rows).toArrow()
         self.coder = BinaryCoder.learn(_matrix(sample, self._width) if width else np.zeros((1, 1)), seed)
 
@@ -83,10 +86,12 @@ class VectorIndex:
     def _merge(self, queries: DataFrame, k: int, searcher: Searcher) -> DataFrame:
         require_count("k", k, 1)
         queries, width = usable_vectors(queries), self._width
-        n_parts = {
-            "shard": max(-(-self._n_vectors // SHARD_VECTORS.of(queries)), 1),
-            "block": max(-(-queries.count() // BLOCK_QUERIES.of(queries)), 1),
-        }
+        spark = queries.sparkSession
+        n_cores = spark.sparkContext.defaultParallelism
+        n_blocks = math.ceil(max(queries.count() / BLOCK_QUERIES.of(spark), n_cores / self._n_shards))
+        n_parts = {"shard": self._n_shards, "block": n_blocks}
+        # The work of a task is far larger than its bytes suggest, so their number isn't left to adaptive execution.
+        n_tasks = max(2 * n_cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
         def dealt(rows: DataFrame, own: str, every: str):
             rows = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(n_parts[own])).cast("int"))
@@ -102,8 +107,6 @@ class VectorIndex:
             scores = pa.array([scores for _, scores in found], pa.list_(pa.float64()))
             return pa.table({"query_id": pa.array(query_ids, pa.int64()), "vec_id": ids, "score": scores})
 
-        # The work of a task is far larger than its bytes suggest, so their number isn't left to adaptive execution.
-        n_tasks = 2 * n_parts["shard"] * n_parts["block"]
         meetings = dealt(self.vectors, "shard", "block").cogroup(dealt(queries, "block", "shard"))
         found = meetings.applyInArrow(search_shard, "query_id bigint, vec_id array<bigint>, score array<double>")
         found = found.select("query_id", F.inline(F.arrays_zip("vec_id", "score")))

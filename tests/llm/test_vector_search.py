@@ -6,7 +6,7 @@ import pytest
 from outskirts.llm import queries
 from outskirts.llm.hamming_index import CODE_BITS, BinaryCoder, MultiIndex, ShardSearch
 from outskirts.llm.tables import read_table
-from outskirts.llm.vector_search import BLOCK_QUERIES, SHARD_VECTORS, VectorIndex
+from outskirts.llm.vector_search import BLOCK_QUERIES, VectorIndex
 from tests.llm.corpus import rows_of, table
 
 SCHEMA = "vec_id bigint, embedding array<float>"
@@ -65,13 +65,12 @@ def test_recall_holds_whatever_the_vectors(kind, max_opened, monkeypatch):
 
 
 def test_odd_vectors_and_ties_across_shards(spark, configure):
-    configure(SHARD_VECTORS.key, 10)
     configure(BLOCK_QUERIES.key, 2)
     usable = {**{own: [1.0, 2.0, 0.5] for own in range(10, 40)}, 1: [-1.0, 0, 0], 2: [0, 8.0, 0], 3: [0, 0, 1e-30]}
     unusable = [(4, None), (5, [0, -0.0, 0]), (6, [1, None, 0]), (7, [math.nan, 1, 1]), (8, [math.inf, 1, 1]), (9, [])]
     rows = [*{**usable, 2: [0, 8.0]}.items(), *unusable, (None, [9, 9, 9]), (10, usable[10]), (1, [5, 5, 5])]
     vectors = table(spark, rows, SCHEMA)
-    index = VectorIndex(vectors)
+    index = VectorIndex(vectors, shard_rows=10)
     for k in (5, 100):
         found = rows_of(index.search(vectors.where("vec_id < 12"), k))
         assert [row[:3] for row in found] == [row[:3] for row in brute_force(usable, [1, 2, 3, 10, 11], k)]
