@@ -2,10 +2,14 @@
 
 Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept. All but the last return
 the columns of their input, whichever these are, and an empty input gives an empty result.
+
+Submit it with the folder of the tables and a new folder for the output as its arguments.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +17,8 @@ from outskirts.llm.jaccard_join import drop_near_duplicates
 from outskirts.llm.mixing import Mix
 from outskirts.llm.quality_rules import plan_cascade
 from outskirts.llm.queries import MIN_QUALITY, SOURCE_WEIGHTS, quality_model, standard_tokenizer
+from outskirts.llm.tables import read_table
+from outskirts.session import build_session
 from outskirts.sources.scratch import write_scratch
 
 
@@ -60,7 +66,15 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply `STAGES` to the documents in `sf_dir`. Each reads its input from Parquet in the shared folder."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES[:-1]:
         docs = write_scratch(stage(spark, docs, sf_dir))
     return STAGES[-1][1](spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and encode a corpus.")
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the encoded mix")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables).write.parquet(arguments.output)
