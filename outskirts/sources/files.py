@@ -53,6 +53,10 @@ class Folder:
         """Remove an entry with everything in it."""
         self._files.delete(self._entry(name), True)
 
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self._files.deleteOnExit(self._path)
+
     def move(self, name: str, new_name: str) -> None:
         """Give an entry another name, which may lie in a subfolder."""
         target = self._entry(new_name)

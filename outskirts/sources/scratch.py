@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from outskirts.session import is_local
+from outskirts.sources.files import Folder
 
 FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -55,10 +56,14 @@ def checkpoint_counted(frame: DataFrame) -> tuple[DataFrame, int]:
 
 
 def write_scratch(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Cut lineage through a Parquet table, which also resets size estimates and allows partition pruning."""
+    """Cut lineage through a Parquet table, which also resets size estimates and allows partition pruning.
+
+    The table gets a new folder of its own, which is removed when the application ends.
+    """
     spark = frame.sparkSession
     folder = new_folder(spark, "scratch")
     frame.write.parquet(folder, partitionBy=partition_by)
+    Folder(spark, folder).remove_at_exit()
     return spark.read.schema(frame.schema).parquet(folder)
 
 

@@ -17,17 +17,17 @@ def statement_of(query):
     return importlib.util.find_spec(module) and getattr(importlib.import_module(module), query.__name__.upper(), None)
 
 
-def run_sql(statement, data_dir):
+def run_sql(statement, data_dir, views=SCHEMAS):
     """The result of `statement` as an Arrow table, with the input tables as views."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in views:
             connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{table_path(data_dir, name)}')")
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_matches_sql(result, statement, data_dir):
+def assert_matches_sql(result, statement, data_dir, views=SCHEMAS):
     """The Arrow table `result` and the statement have the same columns, types and rows, in any order."""
-    tables = result, run_sql(statement, data_dir)
+    tables = result, run_sql(statement, data_dir, views)
     assert tables[0].column_names == tables[1].column_names
     assert tables[0].schema.types == tables[1].schema.types
     exact = [name for name in result.column_names if name not in SUMMED_COLUMNS]
