@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from outskirts.llm.texts import ranges, scramble
+from outskirts.llm.arrays import ranges, scramble
 
 SLOTS_SCHEMA = "shard bigint, slot bigint, source_index bigint, epoch bigint, block bigint, length bigint"
 

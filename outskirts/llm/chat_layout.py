@@ -13,8 +13,8 @@ import numpy as np
 import pyarrow as pa
 
 from outskirts.llm import chat_template
+from outskirts.llm.arrays import as_batch, as_lists, offsets_of, ranges
 from outskirts.llm.chat_template import TRAINED_ROLE, TURN_END, TURN_START
-from outskirts.llm.texts import as_batch, as_lists, offsets_of, ranges
 from outskirts.llm.tokenization import Codec
 
 Turn = tuple[str, str]

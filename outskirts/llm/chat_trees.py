@@ -17,10 +17,11 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from outskirts.arguments import require_count
+from outskirts.llm.arrays import chunks
 from outskirts.llm.chat_layout import PATH, TREE, TreeLayout, Turn
-from outskirts.llm.texts import chunks, spark_schema
 from outskirts.llm.tokenization import Tokenizer
 from outskirts.operators.joins import lookup
 from outskirts.sources.scratch import write_counted, write_scratch
@@ -62,7 +63,8 @@ def build_trees(conversations: DataFrame, tokenizer: Tokenizer, tree_bytes: int
                 yield TreeLayout(codec.value).write(dict(trees))
 
     members = lookup(outlines.select("conv_id", "content"), placed, ["content"], table_rows=n_placed)
-    return ChatTrees(gathered.mapInArrow(lay_out, spark_schema(TREE)), members.select("conv_id", "tree_id", "path_id"))
+    trees = gathered.mapInArrow(lay_out, from_arrow_schema(TREE))
+    return ChatTrees(trees, members.select("conv_id", "tree_id", "path_id"))
 
 
 def read_paths(trees: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -73,7 +75,7 @@ def read_paths(trees: DataFrame, tokenizer: Tokenizer) -> DataFrame:
         for batch in batches:
             yield from map(TreeLayout(codec.value).read, chunks(batch, batch["token_ids"].value_lengths().to_numpy()))
 
-    return trees.select("token_ids", "loss_mask", "nodes", "paths").mapInArrow(read, spark_schema(PATH))
+    return trees.select("token_ids", "loss_mask", "nodes", "paths").mapInArrow(read, from_arrow_schema(PATH))
 
 
 def _outlines(turns: DataFrame) -> DataFrame:

@@ -18,9 +18,10 @@ from itertools import groupby
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from outskirts.arguments import require_count
-from outskirts.llm.texts import as_batch, spark_schema
+from outskirts.llm.arrays import as_batch
 from outskirts.llm.warc import WarcFile, list_files, open_files, split_record
 from outskirts.operators.joins import lookup, union_all
 from outskirts.sources.scratch import checkpoint_counted, write_scratch
@@ -84,7 +85,7 @@ def merkle_tree(spark: SparkSession, path: str) -> DataFrame:
         parents = children.groupBy("parent").agg(F.sha2(listing, 256).alias("digest"))
         return parents.withColumnRenamed("parent", "node").withColumns({"parent": F.lit(""), "level": F.lit(level)})
 
-    in_files = write_scratch(list_files(spark, path).mapInArrow(hash_files, spark_schema(NODE)), "level")
+    in_files = write_scratch(list_files(spark, path).mapInArrow(hash_files, from_arrow_schema(NODE)), "level")
     shelves = parents_of(in_files.where(F.col("level") == FILE_LEVEL), FILE_LEVEL + 1)
     return in_files.unionByName(shelves.union(parents_of(shelves, ROOT_LEVEL)), allowMissingColumns=True)
 

@@ -13,7 +13,7 @@ from statistics import NormalDist
 
 import numpy as np
 
-from outskirts.llm.texts import offsets_of, ranges
+from outskirts.llm.arrays import offsets_of, ranges
 
 CODE_BITS = 64
 ROTATION_STEPS = 30

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from outskirts.llm.texts import offsets_of
+from outskirts.llm.arrays import offsets_of
 
 # Without evidence from labels, a line is good at odds of nine to one and tends to agree with its neighbors.
 PRIOR_LOG_ODDS = 2.2

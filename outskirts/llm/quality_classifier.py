@@ -16,19 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.arguments import require_count
+from outskirts.llm.arrays import as_lists, as_structs
 from outskirts.llm.line_chain import Chains, fit_parameters
-from outskirts.llm.texts import (
-    CAPITALS,
-    DIGITS,
-    SYMBOLS,
-    Parts,
-    Texts,
-    as_lists,
-    as_structs,
-    byte_class,
-    in_repeated_window,
-    map_texts,
-)
+from outskirts.llm.texts import CAPITALS, DIGITS, SYMBOLS, Parts, Texts, byte_class, in_repeated_window, map_texts
 from outskirts.operators.joins import lookup
 
 _PAUSES = byte_class(b".,;:")

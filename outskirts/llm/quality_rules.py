@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 
 from outskirts.arguments import ArgumentError, require_count
 from outskirts.functions.draws import DEFAULT_SEED
-from outskirts.llm.texts import CAPITALS, DIGITS, SYMBOLS, Texts, as_lists, as_structs, in_repeated_window, map_texts
+from outskirts.llm.arrays import as_lists, as_structs
+from outskirts.llm.texts import CAPITALS, DIGITS, SYMBOLS, Texts, in_repeated_window, map_texts
 
 MEASURES: dict[str, Callable[[Texts], np.ndarray]] = {
     "n_words": lambda texts: texts.words.per_text,

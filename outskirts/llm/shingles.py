@@ -15,7 +15,8 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column
 
-from outskirts.llm.texts import Texts, as_lists, as_structs, map_texts, offsets_of, ranges, window_hashes
+from outskirts.llm.arrays import as_lists, as_structs, offsets_of, ranges
+from outskirts.llm.texts import Texts, map_texts, window_hashes
 
 
 def _sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
-from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -17,15 +16,12 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
+
+from outskirts.llm.arrays import chunks, offsets_of, scramble
 
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
-# A task works on about this much text at a time, so its memory follows the longest text and not the batch.
-CHUNK_BYTES = 2 << 20
-
 
 def byte_class(members: Iterable[int]) -> bytes:
     """A translation table that maps the `members` to 1 and all other bytes to 0."""
@@ -39,13 +35,6 @@ DIGITS = byte_class(b"0123456789")
 SYMBOLS = byte_class(b"#*$%&|<>")
 
 
-def chunks(rows, sizes: np.ndarray) -> Iterator:
-    """Consecutive slices of an Arrow array or batch whose `sizes` add up to about `CHUNK_BYTES`. No row is cut."""
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // CHUNK_BYTES)) + 1
-    for start, stop in pairwise([0, *cuts, len(rows)]):
-        yield rows.slice(start, stop - start)
-
-
 def map_texts(function: Callable[[pa.Array], pa.Array], return_type: str, text: Column | str) -> Column:
     """The values of `function`, which gets whole texts chunk by chunk, with nulls made empty."""
 
@@ -58,44 +47,6 @@ def map_texts(function: Callable[[pa.Array], pa.Array], return_type: str, text:
     return F.arrow_udf(by_chunk, return_type).asNondeterministic()(text)
 
 
-def offsets_of(lengths: np.ndarray) -> np.ndarray:
-    """Where runs of these `lengths` start when laid end to end, and where the last one ends."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
-
-
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The numbers of all ranges with these `starts` and `lengths`, laid end to end."""
-    offsets = offsets_of(lengths)
-    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
-
-
-def as_lists(values, lengths: np.ndarray) -> pa.ListArray:
-    """`values` cut into lists of these `lengths`."""
-    return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
-
-
-def as_structs(**fields) -> pa.StructArray:
-    """Equally long arrays as one array of structs."""
-    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
-
-
-def as_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    """Tuples as the rows of a batch."""
-    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
-
-
-def spark_schema(schema: pa.Schema) -> StructType:
-    """An Arrow schema as Spark states it."""
-    return from_arrow_schema(schema)
-
-
-def scramble(values: np.ndarray) -> np.ndarray:
-    """A one-to-one mix of unsigned 64-bit numbers."""
-    values = values * np.uint64(0x9E3779B97F4A7C15)
-    values ^= values >> np.uint64(32)
-    return values
-
-
 class Texts:
     """Texts without nulls. Whatever is derived from them is computed when it is first asked for."""
 

@@ -16,9 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from outskirts.llm.arrays import as_lists, as_structs, chunks, offsets_of
 from outskirts.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel, read_model
 from outskirts.llm.prefix_table import PrefixTableEncoder
-from outskirts.llm.texts import Texts, as_lists, as_structs, chunks, map_texts, offsets_of
+from outskirts.llm.texts import Texts, map_texts
 
 
 class Tokenizer:

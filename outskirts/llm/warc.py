@@ -20,9 +20,10 @@ import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from outskirts.arguments import ArgumentError
-from outskirts.llm.texts import as_batch, spark_schema
+from outskirts.llm.arrays import as_batch
 from outskirts.sources.files import Folder
 
 SUFFIX = ".warc.gz"
@@ -199,4 +200,4 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
             rows = ((name, *at, *(split_record(record) if record else (None, None))) for *at, record in file.extents())
             yield from (as_batch(some, schema) for some in batched(rows, _RECORDS_PER_BATCH))
 
-    return list_files(spark, path).mapInArrow(read, spark_schema(schema))
+    return list_files(spark, path).mapInArrow(read, from_arrow_schema(schema))
