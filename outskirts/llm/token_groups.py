@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from outskirts.kernels.graphs import label_components
 from outskirts.limits import Limit
-from outskirts.llm.texts import offsets_of
+from outskirts.llm.arrays import offsets_of
 from outskirts.operators.components import connected_components
 from outskirts.operators.joins import lookup
 from outskirts.sources.scratch import write_counted, write_scratch
@@ -123,7 +123,7 @@ class TokenGroups:
         """The probes that may lead to another group: `token`, `set_id`, `group_id`, `size`, `reach` and `hub`.
 
         `reach` is the size of the largest partner that the set can have if this token is the rarest that the two
-        share. `hub` is the group of the smallest set with the same probe.
+        share. `hub` is the group of the most typical set with the same probe: the one with the longest reach.
         """
         sets = self._frontier.select("group_id", "shared", F.inline("members"))
         ordered = F.array_intersect("shared", "tokens").alias("ordered")
@@ -139,34 +139,29 @@ class TokenGroups:
         probes = write_scratch(probes.where(F.col("token").isNotNull()))
 
         tokens = probes.groupBy("token").agg(
-            F.min(F.struct("size", "group_id")).alias("smallest"),
-            F.max("reach").alias("max_reach"),
+            F.max(F.struct("reach", "group_id"))["group_id"].alias("hub"),
             (F.min("group_id") != F.max("group_id")).alias("spans_groups"),
+            *_extremes(),
         )
-        can_link = (F.col("reach") >= F.col("smallest.size")) & (F.col("size") <= F.col("max_reach"))
-        useful = lookup(probes, tokens.where("spans_groups"), ["token"], where=can_link)
-        return write_scratch(useful.select(*probes.columns, F.col("smallest.group_id").alias("hub")))
+        useful = lookup(probes, tokens.where("spans_groups"), ["token"], where=_may_link())
+        return write_scratch(useful.select(*probes.columns, "hub"))
 
     def _visits_between(self, probes: DataFrame) -> DataFrame:
         """The visits that find all links between sets whose `component` differs.
 
-        Probes meet whole components before they meet groups, so no pair within a component is ever formed. Of two
-        components that share a probe, the one with fewer sets on it does the visiting.
+        Of the components that share a probe, the largest stays at home, so its size costs nothing. The sets of the
+        others visit each group in which a set of another component has that probe.
         """
         probes, n_probes = write_counted(probes)
-        extremes = F.min("size").alias("min_size"), F.max("reach").alias("max_reach")
-        can_link = (F.col("reach") >= F.col("min_size")) & (F.col("size") <= F.col("max_reach"))
-        parties = probes.groupBy("token", "component").agg(F.count("*").alias("n_sets"), *extremes)
-        parties, n_parties = write_counted(parties)
-
-        hosts = parties.withColumnsRenamed({"component": "host", "n_sets": "n_host_sets"})
-        guests = lookup(probes, parties.drop("min_size", "max_reach"), ["token", "component"], table_rows=n_parties)
-        is_guest = F.struct("n_sets", "component") < F.struct("n_host_sets", "host")
-        calls = lookup(guests, hosts, ["token"], where=is_guest & can_link, table_rows=n_parties)
-
-        doors = probes.groupBy("token", F.col("component").alias("host"), "group_id").agg(*extremes)
-        calls = calls.select("token", "host", "set_id", "size", "reach")
-        visits = lookup(calls, doors, ["token", "host"], where=can_link, table_rows=n_probes)
+        component = F.col("component")
+        parties = probes.groupBy("token", "component").count()
+        largest = parties.groupBy("token").agg(F.max(F.struct("count", component))["component"].alias("largest"))
+        guests = lookup(probes, largest, ["token"], where=component != F.col("largest"), table_rows=n_probes)
+
+        hosts = F.min(component).alias("first_host"), F.max(component).alias("last_host")
+        doors = probes.groupBy("token", "group_id").agg(*hosts, *_extremes())
+        is_foreign = (component != F.col("first_host")) | (component != F.col("last_host"))
+        visits = lookup(guests.drop("group_id"), doors, ["token"], where=is_foreign & _may_link(), table_rows=n_probes)
         return visits.select("set_id", "size", "group_id")
 
     def _at_home(self) -> DataFrame:
@@ -202,3 +197,12 @@ class TokenGroups:
 
 def _set() -> Column:
     return F.struct("set_id", "tokens")
+
+
+def _extremes() -> tuple[Column, Column]:
+    return F.min("size").alias("min_size"), F.max("reach").alias("max_reach")
+
+
+def _may_link() -> Column:
+    """Whether the sizes allow a link from a probe's set to any of the sets that have these `_extremes`."""
+    return (F.col("reach") >= F.col("min_size")) & (F.col("size") <= F.col("max_reach"))

@@ -77,7 +77,9 @@ def test_odd_rows_on_the_paths_of_large_tables(spark, configure, tight_limits):
 
 def test_a_large_family_costs_a_few_visits_per_document(spark, monkeypatch):
     base, draw = words(prose(150, 0)), random.Random(0)
-    rows = [(own, " ".join([*base[:at], f"w{own}", *base[at + 1 :]])) for own in range(3000) for at in [own % 150]]
+    # Most of these are linked only through the original, which is number 0.
+    edited = [draw.sample(range(150), 2 * bool(own)) for own in range(3000)]
+    rows = [(own, " ".join(f"w{own}" if at in edited[own] else base[at] for at in range(150))) for own in range(3000)]
     # These share a passage with each other, but too little of it to be linked.
     rows += [(own, f"{prose(100, 1)} {prose(draw.randint(16, 22), own)} w{own}") for own in range(3000, 4000)]
     n_visits, away = [], TokenGroups._away
