@@ -77,14 +77,15 @@ class BlockSchedule:
         Runs of shards draw their counts one after the other from what is left, and shorter runs within them do the
         same, down to single shards. That takes logarithmic time, and keeps every source's total exact.
         """
-        before, left, first, n_shards = np.zeros_like(self.quotas), self.n_draws, 0, self.n_shards
-        while n_shards > 1:
-            random = np.random.default_rng([self.seed, first, n_shards])
-            n_shards = -(-n_shards // RUNS_PER_LEVEL)
-            for first in range(first, shard + 1, n_shards):
-                counts = multinomial_within(left, min(n_shards * self.shard_blocks, left.sum()), random)
-                before, left = before + counts, left - counts
-            before, left = before - counts, counts
+        before, left, first, run = np.zeros_like(self.quotas), self.n_draws, 0, 1
+        while run < self.n_shards:
+            run *= RUNS_PER_LEVEL
+        while run > 1:
+            random, run = np.random.default_rng([self.seed, first, run]), run // RUNS_PER_LEVEL
+            while first + run <= shard:
+                counts = multinomial_within(left, run * self.shard_blocks, random)
+                before, left, first = before + counts, left - counts, first + run
+            left = multinomial_within(left, min(run * self.shard_blocks, left.sum()), random)
         return before, left
 
     def slots(self, shard: int) -> pa.RecordBatch:
