@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from outskirts.operators import kcenter, nearest
+from outskirts.operators import kcenter, nearest, traversal
 from outskirts.operators.covering import centers_within
 from outskirts.operators.outline import outline, slack
 from outskirts.operators.point_sets import radius_outliers_per_set
@@ -40,6 +40,14 @@ def test_traversal_never_picks_a_location_twice(spark, k):
     assert _found(farthest_first(frame(spark, points), k)) == _traversal(points, k)
 
 
+def test_a_traversal_takes_far_fewer_passes_than_picks(spark, monkeypatch):
+    passes, strongest = [], traversal._strongest
+    monkeypatch.setattr(traversal, "_strongest", lambda *arguments: passes.append(1) or strongest(*arguments))
+    points = with_ids(np.random.default_rng(0).standard_t(3, (20_000, 2)))
+    assert farthest_first(frame(spark, points, n_partitions=8), 60).count() == 60
+    assert len(passes) <= 15
+
+
 def test_groups_of_any_size_get_their_own_k(spark, any_limits):
     groups = {(1, 6): LATTICE, (2, 4): brute.awkward_points(n=20), (3, 5): LATTICE[:3], (4, 3): with_ids([(0, 0)] * 90)}
     rows = [(*group, *point) for group, points in groups.items() for point in points]
