@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 # A task works on about this much text at a time, so its memory follows the longest text and not the batch.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 
 def chunks(rows, sizes: np.ndarray) -> Iterator:

@@ -14,8 +14,8 @@ from itertools import pairwise
 
 import numpy as np
 
+from outskirts.llm.arrays import offsets_of
 from outskirts.llm.piece_model import BYTE, NORMAL, SPACE_MARK, PieceModel
-from outskirts.llm.texts import offsets_of
 
 # Words of up to this many bytes advance together. Longer ones are too few for that to pay.
 LOCKSTEP_BYTES = 64
@@ -56,7 +56,7 @@ class PrefixTableEncoder:
         numbered = list(enumerate(zip(model.pieces, model.types)))
         self._texts = {id_: piece.replace(SPACE_MARK, " ") for id_, (piece, kind) in numbered if kind == NORMAL}
         self._ranks = {text: -model.scores[id_] for id_, text in self._texts.items()}
-        self._history = cache(self._replay)
+        self._histories: dict[int, list[tuple[float, str, str]]] = {}
         self._nothing = len(numbered)
 
         byte_ids = {int(piece[1:-1], 16): id_ for id_, (piece, kind) in numbered if kind == BYTE}
@@ -154,6 +154,11 @@ class PrefixTableEncoder:
             else:
                 n_right += 1
 
+    def _history(self, id_: int) -> list[tuple[float, str, str]]:
+        if id_ not in self._histories:
+            self._histories[id_] = self._replay(id_)
+        return self._histories[id_]
+
     def _replay(self, id_: int) -> list[tuple[float, str, str]]:
         """The states from a piece's characters to the piece: rank of the next merge, first part and last part.
 

@@ -42,6 +42,8 @@ def map_texts(function: Callable[[pa.Array], pa.Array], return_type: str, text:
         for texts in batches:
             for chunk in chunks(texts, pc.binary_length(texts).fill_null(0).to_numpy()):
                 yield function(chunk.fill_null(""))
+        # The worker lives on beside the stages that follow, which need the executor's memory themselves.
+        pa.default_memory_pool().release_unused()
 
     # Marked so that the optimizer neither repeats the call for each use of its value nor moves it ahead of a join.
     return F.arrow_udf(by_chunk, return_type).asNondeterministic()(text)
