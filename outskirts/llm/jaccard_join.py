@@ -85,7 +85,7 @@ class JaccardJoin:
             return sizes - _ceil(threshold, sizes) + _ceil(SCREEN_MARGIN, _ceil(threshold, sizes))
 
         shown = F.explode_outer(leading_tokens("text", self._width, n_shown)).alias("token")
-        holders = self._documents.select("doc_id", shown).groupBy("token")
+        holders = self._documents.select("doc_id", shown).dropna().groupBy("token")
         private = holders.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")).where(F.col("n") == 1)
         found = private.groupBy("doc_id").agg(F.count("*").alias("n_private"))
 
