@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outskirts.arguments import ArgumentError, require_count
+from outskirts.llm.arrays import as_structs, offsets_of
 from outskirts.operators.joins import lookup
 from outskirts.sources.scratch import write_scratch
 
@@ -31,7 +32,7 @@ KEY_BITS = 32
 # The directory, and a few byte counts per shard, are held in memory. A limit that needs more shards is refused.
 MAX_SHARDS = 1 << 21
 
-# However few buckets are unsettled, a round counts their bytes in about this many cells.
+# However few buckets are unsettled, a pass counts their bytes in about this many cells.
 MIN_CELLS = 4_096
 
 # What a value that is neither text nor binary counts for, unless it is nested.
@@ -88,8 +89,10 @@ class Directory:
         return spark.createDataFrame(pa.table(dict(zip(("shard", "n_bytes", "start", "depth"), zip(*rows)))))
 
     def bucket_of(self, hashes: Column) -> Column:
-        """The name of the bucket that each `row_hash` belongs to."""
-        return _by_bucket(self.buckets, [bucket.name for bucket in self.buckets], "string", hashes)
+        """For each `row_hash`, a struct of the `name` and the `number` of its bucket's first shard."""
+        numbers = offsets_of([len(list(bucket.shards())) for bucket in self.buckets])[:-1].astype(np.int32)
+        shards = as_structs(name=[bucket.name for bucket in self.buckets], number=numbers)
+        return _by_bucket(self.buckets, shards, "struct<name string, number int>", hashes)
 
 
 def row_hash(rows: DataFrame, key: str) -> Column:
@@ -114,8 +117,8 @@ def row_bytes(rows: DataFrame) -> Column:
 def plan_shards(rows: DataFrame, key: str, max_bytes: int, directory: Directory = Directory()) -> Directory:
     """Split the buckets of `directory` until each holds at most `max_bytes` of `rows`.
 
-    The rows are read once. Each round then sums hashes and sizes of the unsettled buckets a few bits deeper than
-    they are expected to split, so that two or three rounds are enough at any size.
+    The rows are read once. Each pass then sums hashes and sizes of the unsettled buckets a few bits deeper than
+    they are expected to split, so that two or three passes are enough at any size.
     """
     require_count("max_bytes", max_bytes, 1)
     sizes = write_scratch(rows.select(row_hash(rows, key).alias("hash"), row_bytes(rows).alias("n_bytes")))
@@ -131,14 +134,17 @@ def plan_shards(rows: DataFrame, key: str, max_bytes: int, directory: Directory
 
 
 def assign_shards(rows: DataFrame, key: str, directory: Directory, column: str = "shard") -> DataFrame:
-    """The `rows` that `directory` was planned for, with the name of each one's shard as the further `column`."""
-    bucket = directory.bucket_of(row_hash(rows, key)).alias("shard")
-    placed = rows.select(F.struct("*").alias("row"), bucket, row_bytes(rows).alias("n_bytes"))
+    """The `rows` that `directory` was planned for, one partition per shard, with its name as the further `column`."""
+    shard = directory.bucket_of(row_hash(rows, key)).alias("shard")
+    placed = rows.select(F.struct("*").alias("row"), shard, row_bytes(rows).alias("n_bytes"))
+    placed = placed.select("row", "shard.*", "n_bytes", F.lit(1).alias("n_copies"))
     if paged := {bucket.name: bucket.page_bytes for bucket in directory.buckets if bucket.page_bytes < bucket.n_bytes}:
-        table = rows.sparkSession.createDataFrame(pa.table({"shard": list(paged), "page_bytes": list(paged.values())}))
-        others, repeats = (lookup(placed, table, ["shard"], how, table_rows=len(paged)) for how in ("anti", "inner"))
-        placed = others.select("row", "shard").union(_in_pages(repeats, directory.n_shards))
-    return placed.select("row.*", F.col("shard").alias(column))
+        table = rows.sparkSession.createDataFrame(pa.table({"name": list(paged), "page_bytes": list(paged.values())}))
+        others, repeats = (lookup(placed, table, ["name"], how, table_rows=len(paged)) for how in ("anti", "inner"))
+        placed = others.drop("n_bytes").union(_in_pages(repeats))
+    dealt = placed.repartitionById(directory.n_shards, F.col("number").cast("int"))
+    copies = dealt.withColumn("copy", F.explode(F.sequence(F.lit(1), "n_copies")))
+    return copies.select("row.*", F.col("name").alias(column))
 
 
 def write_shards(
@@ -150,21 +156,19 @@ def write_shards(
     """
     rows = rows.drop(column)
     directory = plan_shards(rows, key, max_bytes, directory)
-    placed = assign_shards(rows, key, directory, column)
-    placed.repartition(directory.n_shards, column).write.parquet(path, partitionBy=column, compression="zstd")
+    assign_shards(rows, key, directory, column).write.parquet(path, partitionBy=column, compression="zstd")
     directory.manifest(rows.sparkSession).write.parquet(f"{path}/_manifest")
     return directory
 
 
-def _in_pages(repeats: DataFrame, n_tasks: int) -> DataFrame:
-    """`row` and `shard` of repeated rows. They are counted and made again page by page, so no task sees them all."""
+def _in_pages(repeats: DataFrame) -> DataFrame:
+    """Repeated rows as one `row` per page, with the page's name and number and how many copies it holds."""
     per_page = F.expr("greatest(page_bytes div n_bytes, 1)").alias("per_page")
-    counted = repeats.groupBy("shard", per_page, F.sha2(F.to_json("row"), 256))
+    counted = repeats.groupBy("name", "number", per_page, F.sha2(F.to_json("row"), 256))
     counted = counted.agg(F.first("row").alias("row"), F.count("*").alias("n_rows"))
-    pages = counted.withColumn("page", F.expr("explode(sequence(0, (n_rows - 1) div per_page))"))
-    copies = F.expr("explode(sequence(1, least(per_page, n_rows - page * per_page)))")
-    name = F.concat_ws("-", "shard", F.nullif("page", F.lit(0)))
-    return pages.repartition(n_tasks, "shard", "page").withColumn("copy", copies).select("row", name)
+    return counted.withColumn("page", F.expr("explode(sequence(0, (n_rows - 1) div per_page))")).selectExpr(
+        "row", "concat_ws('-', name, nullif(page, 0))", "number + page", "least(per_page, n_rows - page * per_page)"
+    )
 
 
 class _Cells(NamedTuple):
@@ -186,7 +190,7 @@ class _Cells(NamedTuple):
         cells = inside.groupBy(F.expr("shiftleft(shiftright(hash, shift), shift)").alias("cell"))
         found = cells.agg(F.min("hash"), F.max("hash"), F.max("n_bytes"), F.sum("n_bytes")).toArrow().sort_by("cell")
         _, *extremes, n_bytes = (column.to_numpy() for column in found.columns)
-        return cls(*extremes, np.concatenate([[0], np.cumsum(n_bytes)]))
+        return cls(*extremes, offsets_of(n_bytes))
 
     def split(self, start: int, depth: int, max_bytes: int) -> Iterator[tuple[Bucket, bool]]:
         """The parts of a bucket, each with whether it is settled, or must be counted again in narrower cells."""
