@@ -9,17 +9,13 @@ import pyarrow as pa
 
 from outskirts.kernels.distances import coordinates, squared_distance_blocks
 
-LEAF_FIELDS = (
-    "min_x double, max_x double, min_y double, max_y double, xs array<double>, ys array<double>, bounds array<double>"
-)
 
+def cut_into_leaves(points: pa.Table, m: int, leaf_size: int) -> pa.RecordBatch:
+    """The bounding box and the `members` of each leaf.
 
-def cut_into_leaves(sites: pa.Table, m: int, leaf_size: int) -> pa.RecordBatch:
-    """`LEAF_FIELDS` for weighted locations. `bounds` holds each point's squared reach among those of its leaf.
-
-    A reach is decided by the nearest `m` + 1 points, so a location is repeated at most that often.
+    A member is a row of `points` with its `bound`: the squared distance to the `m`-th nearest other member.
     """
-    x, y = (np.repeat(values, np.minimum(sites["weight"].to_numpy(), m + 1)) for values in coordinates(sites))
+    x, y = coordinates(points)
 
     def halves(rows: np.ndarray) -> Iterator[np.ndarray]:
         if len(rows) <= leaf_size:
@@ -29,27 +25,42 @@ def cut_into_leaves(sites: pa.Table, m: int, leaf_size: int) -> pa.RecordBatch:
             for half in np.split(rows[along_longer_side], [len(rows) // 2]):
                 yield from halves(half)
 
-    def leaf(own: tuple[np.ndarray, np.ndarray]) -> tuple:
-        bounds = np.full(len(own[0]), np.inf)
-        if len(bounds) > m:
+    leaves, bounds = list(halves(np.arange(len(x)))), np.full(len(x), np.inf)
+    for leaf in leaves:
+        if len(leaf) > m:
+            own = x[leaf], y[leaf]
             for rows, block in squared_distance_blocks(own, own):
-                bounds[rows] = np.partition(block, m, axis=1)[:, m]
-        return own[0].min(), own[0].max(), own[1].min(), own[1].max(), *own, bounds
+                bounds[leaf[rows]] = np.partition(block, m, axis=1)[:, m]
 
-    columns = zip(*(leaf((x[rows], y[rows])) for rows in halves(np.arange(len(x)))))
-    return pa.record_batch(list(map(pa.array, columns)), [field.split()[0] for field in LEAF_FIELDS.split(", ")])
+    order, offsets = np.concatenate(leaves), np.cumsum([0, *map(len, leaves)])
+    box = {
+        f"{end}_{axis}": extreme.reduceat(values[order], offsets[:-1])
+        for axis, values in zip("xy", (x, y))
+        for end, extreme in (("min", np.minimum), ("max", np.maximum))
+    }
+    members = points.append_column("bound", [bounds]).take(order).to_struct_array().combine_chunks()
+    return pa.record_batch({**box, "members": pa.ListArray.from_arrays(offsets, members)})
 
 
 def nearest_in_leaves(leaves: pa.RecordBatch, n: int) -> pa.RecordBatch:
-    """For the `visitors` of some leaves, the `n` smallest squared distances `d2` to their points within its bound."""
-    found = []
-    for xs, ys, visitors in zip(leaves["xs"], leaves["ys"], leaves["visitors"]):
+    """For the `visitors` of some leaves, the `n` nearest `members` within their bound, and all that tie with these.
+
+    A row has the columns of a member, the `visitor`, and the squared distance `d2` between the two.
+    """
+    found, n_earlier = [], 0
+    for members, visitors in zip(leaves["members"], leaves["visitors"]):
         ids, x, y, bounds = (visitors.values.field(name).to_numpy() for name in ("visitor", "x", "y", "bound"))
-        for rows, block in squared_distance_blocks((x, y), (xs.values.to_numpy(), ys.values.to_numpy())):
-            least = np.sort(block, axis=1)[:, :n]
-            is_near = least <= bounds[rows, None]
-            found.append((np.repeat(ids[rows], is_near.sum(axis=1)), least[is_near]))
-    ids, squared = map(np.concatenate, zip(*found))
+        sites = tuple(members.values.field(axis).to_numpy() for axis in "xy")
+        last = min(n, len(members)) - 1
+        for rows, block in squared_distance_blocks((x, y), sites):
+            limits = np.minimum(np.partition(block, last, axis=1)[:, last], bounds[rows])
+            visitor, member = np.nonzero(block <= limits[:, None])
+            found.append((ids[rows][visitor], n_earlier + member, block[visitor, member]))
+        n_earlier += len(members)
+
+    ids, members, squared = map(np.concatenate, zip(*found))
     order = np.lexsort((squared, ids))
-    order = order[np.arange(len(ids)) - np.searchsorted(ids[order], ids[order]) < n]
-    return pa.record_batch({"visitor": ids[order], "d2": squared[order]})
+    first, end = (np.searchsorted(ids[order], ids[order], side) for side in ("left", "right"))
+    kept = order[squared[order] <= squared[order[np.minimum(first + n, end) - 1]]]
+    nearest = pa.RecordBatch.from_struct_array(leaves["members"].flatten().take(members[kept]))
+    return nearest.append_column("visitor", pa.array(ids[kept])).append_column("d2", pa.array(squared[kept]))

@@ -1,54 +1,32 @@
 """Outliers without a chosen distance.
 
-The reach of a point is the distance to its M-th nearest other point: it is an outlier at every D below that. The
-locations are sorted once along a space-filling curve and cut into compact leaves. A point's reach within its own
-leaf bounds its true reach from above. So only the points with the largest bounds are measured, and each of them
-only against the leaves that lie within its bound.
+The reach of a point is the distance to its M-th nearest other point: it is an outlier at every D below that.
+`leaves` gives every reach a cheap upper bound, so only the points with the largest bounds are measured.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from fractions import Fraction
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.arguments import require_count, require_share
 from outskirts.functions.counting import total
-from outskirts.functions.geometry import BOX_COLUMNS, POINT_COLUMNS, squared_distance_to_box
-from outskirts.kernels import leaves as kernel
-from outskirts.kernels.traversal import slices
-from outskirts.limits import TASK_ROWS
+from outskirts.functions.geometry import POINT_COLUMNS
 from outskirts.operators.joins import lookup
-from outskirts.operators.neighbors import REACH, locations
+from outskirts.operators.leaves import Leaves, largest_coordinate
+from outskirts.operators.neighbors import locations
 from outskirts.operators.ranking import nth_largest, top, top_per_group
 from outskirts.sources.results import no_rows
-from outskirts.sources.scratch import checkpoint_counted, checkpoint_measured, write_measured
-
-# A leaf has at most this many times the points that decide a reach.
-LEAF_NEIGHBORHOODS = 12
+from outskirts.sources.scratch import checkpoint_counted, checkpoint_measured
 
 # This many times the wanted points are measured at first, which seldom leaves any for a second pass.
 FIRST_PASS_FACTOR = 4
 
-# Boxes meet on grids of side 4**level. None is finer than this fraction of the largest coordinate.
-FINEST_GRID = 2.0**-40
-
-# The square of a much smaller distance underflows.
-SMALLEST_DISTANCE = 1e-150
-
-# The shifts and masks that move the 32 low bits of a number to every other place.
-_BIT_SPREADS = {
-    16: 0x0000FFFF0000FFFF,
-    8: 0x00FF00FF00FF00FF,
-    4: 0x0F0F0F0F0F0F0F0F,
-    2: 0x3333333333333333,
-    1: 0x5555555555555555,
-}
-
 _REACHES = "x double, y double, squared_reach double"
 
 
@@ -82,35 +60,21 @@ class _ReachSearch:
     """The leaves of some points, and the search for their largest reaches."""
 
     def __init__(self, points: DataFrame, m: int) -> None:
-        magnitude = F.max(F.greatest(F.abs("x"), F.abs("y")))
-        sites, found = checkpoint_measured(locations(points), n_points=total("weight"), magnitude=magnitude)
-        self.n_points, self._m, self._magnitude = found.n_points, m, max(found.magnitude or 0, SMALLEST_DISTANCE)
-        leaf_size = LEAF_NEIGHBORHOODS * (m + 1)
-        slice_rows = max(TASK_ROWS.of(points), leaf_size)
-
-        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (kernel.cut_into_leaves(piece, m, leaf_size) for piece in slices(batches, slice_rows))
-
-        order = "curve", "x", "y"
-        leaves = self._on_curve(sites).repartitionByRange(*order).sortWithinPartitions(*order)
-        leaves = leaves.select("x", "y", "weight").mapInArrow(cut, kernel.LEAF_FIELDS)
-        self._leaves, self._totals = write_measured(
-            leaves.withColumns({"leaf": F.monotonically_increasing_id(), "level": self._level()}),
-            n_leaves=F.count("*"),
-            n_apart=F.sum(F.size(F.array_remove("bounds", 0.0))),
-            levels=F.collect_set("level"),
-        )
+        sites, found = checkpoint_measured(locations(points), n_points=total("weight"), magnitude=largest_coordinate())
+        self.n_points, self._m, self._spark = found.n_points, m, points.sparkSession
+        # A reach is decided by the nearest M + 1 points, so a location is needed at most that often.
+        copies = F.explode(F.sequence(F.lit(1), F.least("weight", F.lit(m + 1))))
+        self._leaves = Leaves(sites.select("x", "y", copies).select("x", "y"), m, found.magnitude)
 
     def largest(self, n_wanted: int) -> tuple[DataFrame, int]:
         """`x`, `y` and a `squared_reach` above 0 of some points, and their number.
 
         Among them are the `n_wanted` most isolated and all that tie with these, unless their reach is 0.
         """
-        n_apart = self._totals.n_apart
+        n_apart = self._leaves.n_apart
         if self.n_points <= self._m or not n_apart or not n_wanted:
-            return no_rows(self._leaves.sparkSession, _REACHES), 0
-        points = self._leaves.select(F.inline(F.arrays_zip("xs", "ys", "bounds"))).toDF("x", "y", "bound")
-        bound = F.col("bound")
+            return no_rows(self._spark, _REACHES), 0
+        points, bound = self._leaves.members(), F.col("bound")
         first_bar = nth_largest(points, "bound", min(FIRST_PASS_FACTOR * n_wanted, n_apart))
         reaches, n_reaches = self._measure(points.where(bound >= first_bar))
         bar = nth_largest(reaches, "squared_reach", n_wanted) if n_reaches >= n_wanted else 0
@@ -121,52 +85,7 @@ class _ReachSearch:
 
     def _measure(self, points: DataFrame) -> tuple[DataFrame, int]:
         """Those of the `points` whose squared reach, which is at most their `bound`, is above 0; and their number."""
-        radius = F.least(F.sqrt("bound") * REACH + SMALLEST_DISTANCE, F.lit(3 * self._magnitude))
-        box = dict(zip(BOX_COLUMNS, (F.col(axis) + sign * radius for axis in "xy" for sign in (-1, 1))))
-        disks = points.withColumns({**box, "visitor": F.monotonically_increasing_id()})
-        disks = disks.withColumn("level", self._level())
-        disks, found = checkpoint_measured(disks, n_disks=F.count("*"), levels=F.collect_set("level"))
-        leaves, n_nearest = self._leaves.select("leaf", "level", *BOX_COLUMNS), self._m + 1
-
-        # A disk and a leaf meet on the grid of the larger of the two, on which each touches at most four cells.
-        visitor, grid = ("visitor", "x", "y", "bound"), ["grid", "i", "j"]
-        near = squared_distance_to_box() <= F.col("bound")
-        smaller_disks = _in_cells(disks, self._totals.levels).select(*visitor, *grid)
-        larger_disks = _in_cells(disks).select(*visitor, *grid)
-        visits = lookup(smaller_disks, _in_cells(leaves), grid, where=near, table_rows=4 * self._totals.n_leaves)
-        visits = visits.unionByName(
-            lookup(_in_cells(leaves, found.levels), larger_disks, grid, where=near, table_rows=4 * found.n_disks)
-        )
-        visited = visits.groupBy("leaf").agg(F.collect_set(F.struct(*visitor)).alias("visitors"))
-
-        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (kernel.nearest_in_leaves(batch, n_nearest) for batch in batches if len(batch))
-
-        opened = visited.join(self._leaves.select("leaf", "xs", "ys"), "leaf")
-        nearest = top_per_group(opened.mapInArrow(search, "visitor bigint, d2 double"), n_nearest, ["d2"], ["visitor"])
-        reaches = nearest.where((F.col("rank") == n_nearest) & (F.col("d2") > 0)).join(disks, "visitor")
+        visitors, candidates = self._leaves.search(points, F.monotonically_increasing_id())
+        nearest = top_per_group(candidates.select("visitor", "d2"), self._m + 1, ["d2"], ["visitor"])
+        reaches = nearest.where((F.col("rank") > self._m) & (F.col("d2") > 0)).join(visitors, "visitor")
         return checkpoint_counted(reaches.select("x", "y", F.col("d2").alias("squared_reach")))
-
-    def _on_curve(self, sites: DataFrame) -> DataFrame:
-        """Add each location's place on a Z-order curve over all of them as `curve`."""
-        steps = {f"step_{axis}": F.floor((F.col(axis) / self._magnitude + 1) * (2**30 - 1)) for axis in "xy"}
-        sites = sites.withColumns(steps)
-        for shift, mask in _BIT_SPREADS.items():
-            sites = sites.withColumns({name: F.expr(f"({name} | {name} << {shift}) & {mask}") for name in steps})
-        return sites.withColumn("curve", F.expr("step_x << 1 | step_y"))
-
-    def _level(self) -> Column:
-        """The level of the finest grid whose cells are larger than the box in `BOX_COLUMNS`."""
-        sides = (F.col(f"max_{axis}") - F.col(f"min_{axis}") for axis in "xy")
-        return F.floor(F.log(4.0, F.greatest(*sides, F.lit(self._magnitude * FINEST_GRID)))) + 1
-
-
-def _in_cells(boxes: DataFrame, levels: Sequence[int] | None = None) -> DataFrame:
-    """Each box once per cell `i`, `j` that it touches on the `grid` of its level, or of all `levels` from it up."""
-    level = F.col("level")
-    grids = F.array(level) if levels is None else F.lit(list(levels)).cast("array<bigint>")
-    boxes = boxes.withColumn("grid", F.explode(grids)).where(F.col("grid") >= level)
-    for index, axis in zip("ij", "xy"):
-        first, last = (F.floor(F.col(f"{end}_{axis}") / F.pow(4.0, "grid")) for end in ("min", "max"))
-        boxes = boxes.withColumn(index, F.explode(F.sequence(first, last)))
-    return boxes

@@ -11,7 +11,7 @@ from outskirts.arguments import require_count
 from outskirts.functions.draws import DEFAULT_SEED
 from outskirts.jobs import loading
 from outskirts.jobs.merging import OutlierTable
-from outskirts.operators import isolation, neighbors, outliers, peeling, point_sets, regions
+from outskirts.operators import isolation, local_outliers, neighbors, outliers, peeling, point_sets, regions
 from outskirts.sources.scratch import checkpoint, new_folder
 from outskirts.sources.tables import read_new_points, read_points, read_table
 
@@ -96,6 +96,11 @@ def most_isolated_points(spark: SparkSession, data_dir: str, *, m: int = 10, k:
     return isolation.most_isolated(read_points(spark, data_dir), m, k)
 
 
+def local_outlier_scores(spark: SparkSession, data_dir: str, *, m: int = 10) -> DataFrame:
+    """Score every point by how much sparser its surroundings are than those of the points near it."""
+    return local_outliers.local_outlier_scores(read_points(spark, data_dir), m)
+
+
 def distance_for_outlier_share(
     spark: SparkSession, data_dir: str, *, m: int = 10, percents: Sequence[int] = (1, 2, 5)
 ) -> DataFrame:

@@ -69,6 +69,16 @@ def reaches(points, m):
     return np.sqrt(squared_reaches(points, m))
 
 
+def local_outlier_scores(points, m):
+    """`point_id`, span and score of each point, by id. An undefined score is NaN."""
+    squared_spans = np.sort(squared_distances(points, list({point[1:] for point in points})), axis=1)[:, m]
+    squared, spans = squared_distances(points, points), np.sqrt(squared_spans)
+    peers = (squared <= squared_spans[:, None]) & ~np.eye(len(points), dtype=bool)
+    sparseness = np.maximum(np.sqrt(squared), spans).mean(axis=1, where=peers)
+    scores = (sparseness[:, None] / np.where(sparseness > 0, sparseness, np.nan)).mean(axis=1, where=peers)
+    return sorted(zip((point[0] for point in points), spans, scores))
+
+
 def most_isolated(points, m, k):
     """The order is by squared reach, because different squares can round to the same root."""
     ranked = sorted(zip(-squared_reaches(points, m), points))[:k]
