@@ -19,9 +19,9 @@ MAX_SALTED_KEYS = 100_000
 SIGHTINGS_AT_LIMIT = 64
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of one or more frames with the same column names."""
-    return reduce(DataFrame.unionByName, frames)
+def union_all(frames: Iterable[DataFrame], *, pad: bool = False) -> DataFrame:
+    """All rows of one or more frames with the same column names or, with `pad`, nulls for the missing ones."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=pad), frames)
 
 
 def heavy_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:

@@ -71,19 +71,25 @@ def sticky_table(items: DataFrame, rate: Column, by: Sequence[str] = (), seed: i
     )
 
 
-def advance(
+def counted_occurrences(
     table: DataFrame, items: DataFrame, rate: Column, by: Sequence[str] = (), seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """The `table` of items and their `est_freq` after a further batch of `items`."""
+    """Those of a further batch of `items` that count: all of the items in `table`, and others from their admission."""
     keys = [*by, "item"]
     entries = table.unionByName(admissions(items, rate, by, seed), allowMissingColumns=True)
     entries, n_entries = checkpoint_counted(
         entries.groupBy(*keys).agg(F.max("est_freq").alias("est_freq"), F.max("admitted_seq").alias("admitted_seq"))
     )
     counts = F.col("est_freq").isNotNull() | (F.col("seq") >= F.col("admitted_seq"))
-    counted = lookup(items, entries, keys, "semi", where=counts, table_rows=n_entries)
-    both = counted.select(*keys, F.lit(1).alias("est_freq")).unionByName(entries.drop("admitted_seq"))
-    return both.groupBy(*keys).agg(F.sum("est_freq").alias("est_freq"))
+    return lookup(items, entries, keys, "semi", where=counts, table_rows=n_entries)
+
+
+def advance(
+    table: DataFrame, items: DataFrame, rate: Column, by: Sequence[str] = (), seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """The stored `table` of items and their `est_freq` after a further batch of `items`."""
+    counted = counted_occurrences(table, items, rate, by, seed).select(*by, "item", F.lit(1).alias("est_freq"))
+    return counted.unionByName(table).groupBy(*by, "item").agg(F.sum("est_freq").alias("est_freq"))
 
 
 def estimate_frequent(items: DataFrame, guarantee: Guarantee, seed: int = DEFAULT_SEED) -> DataFrame:

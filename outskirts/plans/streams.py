@@ -19,7 +19,7 @@ from outskirts.sources.lines import good_lines, parse_item_lines
 from outskirts.sources.scratch import new_folder
 from outskirts.sources.streams import batches_for, replay_in_order, replay_table
 from outskirts.sources.tables import SCHEMAS, read_centers, read_items, read_points, read_table, table_path
-from outskirts.streaming import counts, intake, points, samplers
+from outskirts.streaming import counts, intake, monitor, points, samplers
 from outskirts.streaming.job import StreamJob
 
 
@@ -40,6 +40,23 @@ def frequent_items_job(
     return run_frequent_items_job(spark, n, phi, epsilon, delta, table_path(data_dir, "item_lines"), output=output)
 
 
+def stream_summaries_job(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    phi: Share = 0.01,
+    epsilon: Share = 0.005,
+    delta: Share = 0.001,
+    seed: int = DEFAULT_SEED,
+    output: str | None = None,
+) -> DataFrame:
+    """Keep the histogram, the reservoir and the sticky table of one stream, and log them after every tenth of it."""
+    guarantee = Guarantee(phi, epsilon, delta)
+    job = monitor.SummaryMonitor(spark, _folder(spark, output), read_items(spark, data_dir).count(), guarantee, seed)
+    _play_items_in_order(job, data_dir)
+    return job.snapshots.read()
+
+
 def ingest_item_stream(
     spark: SparkSession, data_dir: str, *, strict: bool = False, output: str | None = None
 ) -> DataFrame:
@@ -53,9 +70,7 @@ def stream_first_n(spark: SparkSession, data_dir: str, *, n: int | None = None,
     """Take the first `n` items, by default four fifths, numbered across batches, and then stop."""
     n = _default_length(read_items(spark, data_dir)) if n is None else n
     job = intake.FirstItems(spark, _folder(spark, output), n)
-    arrivals = read_table(spark, data_dir, "item_arrivals").select("seq", "item")
-    n_batches = batches_for(spark, table_path(data_dir, "item_arrivals"))
-    job.run_steps(replay_in_order(arrivals, f"{job.folder}/replay", n_batches))
+    _play_items_in_order(job, data_dir)
     return job.table.read()
 
 
@@ -171,5 +186,11 @@ def _play(job: StreamJob, data_dir: str, table: str, *columns: str) -> None:
     job.run(replay_table(job.spark, path, SCHEMAS[table], columns or ["*"], f"{job.folder}/replay"))
 
 
+def _play_items_in_order(job: StreamJob, data_dir: str) -> None:
+    arrivals = read_table(job.spark, data_dir, "item_arrivals").select("seq", "item")
+    n_batches = batches_for(job.spark, table_path(data_dir, "item_arrivals"))
+    job.run_steps(replay_in_order(arrivals, f"{job.folder}/replay", n_batches))
+
+
 def _default_length(items: DataFrame) -> int:
     return max(1, math.ceil(DEFAULT_PREFIX * items.count()))

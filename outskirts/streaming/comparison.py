@@ -2,36 +2,31 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from outskirts.arguments import require_count
 from outskirts.functions.draws import DEFAULT_SEED
-from outskirts.operators import reservoir, sticky
+from outskirts.operators import sticky
 from outskirts.operators.comparison import summarize_methods
-from outskirts.operators.frequent import item_counts
 from outskirts.operators.ranking import nth_largest
 from outskirts.sources.lines import BAD_ITEM_LINES, bad_lines, good_lines, parse_item_lines, reject_bad_lines
-from outskirts.sources.results import MAX_UPSERTS, ResultTable
+from outskirts.sources.results import ResultTable
 from outskirts.sources.scratch import checkpoint_measured, side_by_side
-from outskirts.streaming.job import StreamJob
-
-_PROGRESS = ("n_taken", "n_bad", "last_seq")
+from outskirts.streaming.item_summaries import ItemSummaries
 
 
-class MethodComparison(StreamJob):
+class MethodComparison(ItemSummaries):
     """Feeds the same `n` items to all three methods, and stops. All three summaries are current after each batch.
 
     The stream has a `line` and a `seq`, of which repeats count once; without `seq`, the order within each batch
     serves as one. Bad lines before the last item go to `quarantine`, or fail a `strict` run.
 
-    A batch adds its own histogram to `counts`, and its arrival numbers to a table that is read only if a later
-    batch reaches back before the highest one so far. Last, it replaces `table`: the reservoir, the sticky table and
-    one row of progress. A batch that is repeated after a crash skips the writes that it has made.
+    Arrival numbers go to a table that is read only if a later batch reaches back before the highest one so far.
     """
 
+    progress = ("n_taken", "n_bad", "last_seq")
+
     def __init__(
         self,
         spark: SparkSession,
@@ -42,15 +37,11 @@ class MethodComparison(StreamJob):
         seed: int = DEFAULT_SEED,
     ) -> None:
         require_count("n", n, 1)
-        super().__init__(spark, folder, n=n, seed=seed, **asdict(guarantee))
-        self.n, self.guarantee, self.strict, self.seed = n, guarantee, strict, seed
+        super().__init__(spark, folder, n, guarantee, seed)
+        self.strict = strict
         self.quarantine = ResultTable(spark, f"{folder}/bad_lines", BAD_ITEM_LINES)
-        self.counts = self.state_table("counts", "item bigint, freq bigint")
         self._arrivals = ResultTable(spark, f"{folder}/arrivals", "seq bigint, batch string")
-        whole_numbers = ", ".join(f"{name} bigint" for name in ("item", "est_freq", "seq", *_PROGRESS))
-        self.table = self.state_table("samplers", f"{whole_numbers}, priority double")
-        stored = self.table.writes and self.table.read().select(*_PROGRESS).dropna(how="all").first()
-        self.n_taken, self.n_bad, self._last_seq = stored or (0, 0, None)
+        self.n_taken, self.n_bad, self._last_seq = self._stored_progress() or (0, 0, None)
 
     @property
     def is_finished(self) -> bool:
@@ -69,8 +60,8 @@ class MethodComparison(StreamJob):
 
         samplers, *_ = side_by_side(
             self.spark,
-            lambda: self._advanced_samplers(items, progress),
-            lambda: self._add_counts(item_counts(items), name),
+            lambda: self._table_after(items, *progress),
+            lambda: self._add_counts(items, name),
             lambda: self._arrivals.append(lines.withColumn("batch", F.lit(name)), name),
             lambda: self.quarantine.append(bad_lines(lines), name),
         )
@@ -100,20 +91,6 @@ class MethodComparison(StreamJob):
             lines, found = _measured(lines.where(seq <= cut))
         return lines, found
 
-    def _advanced_samplers(self, items: DataFrame, progress: tuple[int, int, int | None]) -> DataFrame:
-        stored = self.table.read()
-        tracked = stored.select("item", "est_freq").dropna()
-        tracked = sticky.advance(tracked, items, self.guarantee.rate(self.n), seed=self.seed)
-        drawn = reservoir.with_priority(items, seed=self.seed).union(stored.select("seq", "item", "priority").dropna())
-        sample = reservoir.lowest_priorities(drawn, min(reservoir.reservoir_size(self.guarantee.phi), progress[0]))
-        totals = self.spark.range(1, numPartitions=1).select(*map(F.lit, progress)).toDF(*_PROGRESS)
-        return tracked.unionByName(sample, allowMissingColumns=True).unionByName(totals, allowMissingColumns=True)
-
-    def _add_counts(self, counts: DataFrame, name: str) -> None:
-        if len(self.counts.current_writes()) > MAX_UPSERTS and not self.counts.has(name):
-            self.counts.replace(self.counts.read().groupBy("item").agg(F.sum("freq").alias("freq")))
-        self.counts.append(counts, name)
-
 
 def _measured(lines: DataFrame) -> tuple[DataFrame, Row]:
     return checkpoint_measured(

@@ -14,7 +14,7 @@ from outskirts.operators.comparison import run_methods
 from outskirts.sources.lines import BadLineError
 from outskirts.sources.streams import replay, replay_in_order, replay_table
 from outskirts.sources.tables import SCHEMAS
-from outskirts.streaming import comparison, counts, intake, points, samplers
+from outskirts.streaming import comparison, counts, intake, item_summaries, monitor, points, samplers
 from tests import brute
 from tests.brute import ITEM_SCHEMA, frame, skewed_items, tuples
 
@@ -36,6 +36,10 @@ class Inbox:
         return self.spark.readStream.schema(self.schema).option("maxFilesPerTrigger", 1).parquet(self.path)
 
 
+def power_cut(*_):
+    raise RuntimeError("power cut")
+
+
 def crash_after_writing(job, stream):
     """Run a batch to the end of its writes, and fail before Spark records it as done."""
     process = job.process
@@ -93,10 +97,7 @@ def test_replayed_lines_count_once(spark, tmp_path):
 
 
 def test_all_three_summaries_are_current_despite_crashes_between_their_writes(spark, tmp_path, monkeypatch):
-    def power_cut(*_):
-        raise RuntimeError("power cut")
-
-    monkeypatch.setattr(comparison, "MAX_UPSERTS", 1)
+    monkeypatch.setattr(item_summaries, "MAX_UPSERTS", 1)
     inbox = Inbox(spark, tmp_path, "seq bigint, line string")
     crashes = [(0, 10, "table", "replace"), (5, 2200, "table", "replace"), (2200, None, "counts", "append")]
     for start, stop, table, write in crashes:
@@ -116,6 +117,51 @@ def test_all_three_summaries_are_current_despite_crashes_between_their_writes(sp
     assert tuples(job.methods()) == tuples(run_methods(seen, GUARANTEE))
 
 
+def snapshots_item_by_item(spark, rows):
+    """The monitor's log, from a plain loop over the occurrences with the same random draws."""
+    n, drawn = len(rows), reservoir.with_priority(frame(spark, rows, ITEM_SCHEMA))
+    draws = tuples(drawn.withColumn("admits", sticky.is_admitting(GUARANTEE.rate(n))))
+    freq, tracked, sample, log = Counter(), Counter(), [], []
+    for n_seen, (_, item, priority, admits) in enumerate(draws, 1):
+        freq[item] += 1
+        if admits or item in tracked:
+            tracked[item] += 1
+        sample = sorted([*sample, (priority, item)])[:20]
+        sampled = Counter(own for _, own in sample)
+        log += [
+            (tenth, own, count, sampled[own], tracked[own], n_seen, len(freq))
+            for tenth in range(1, 11)
+            if n_seen == (tenth * n + 9) // 10
+            for own, count in freq.items()
+            if 20 * count >= n_seen or own in sampled or own in tracked
+        ]
+    return sorted(log)
+
+
+def test_snapshots_are_logged_as_the_stream_runs_despite_a_crash_before_each_write(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(item_summaries, "MAX_UPSERTS", 1)
+    inbox, expected = Inbox(spark, tmp_path, ITEM_SCHEMA), snapshots_item_by_item(spark, ITEMS[:2900])
+    crashes = [(0, 580, "snapshots", "append"), (580, 2200, "counts", "append"), (2200, 3000, "table", "replace")]
+    for start, stop, table, write in crashes:
+        stream = inbox.deliver([*ITEMS[start:stop][::-1], (start - 2**50, None)])
+        job = monitor.SummaryMonitor(spark, str(tmp_path), 2900, GUARANTEE)
+        setattr(getattr(job, table), write, power_cut)
+        with pytest.raises(RuntimeError, match="power cut"):
+            job.run(stream)
+        job = monitor.SummaryMonitor(spark, str(tmp_path), 2900, GUARANTEE)
+        job.run(stream)
+        assert tuples(job.snapshots.read()) == [row for row in expected if row[5] <= stop]
+        assert tuples(job.histogram()) == sorted(Counter(item for _, item in ITEMS[: min(stop, 2900)]).items())
+    assert job.is_finished
+
+
+def test_a_stream_of_fewer_than_ten_items_still_has_ten_snapshots(spark, tmp_path):
+    inbox, job = Inbox(spark, tmp_path, ITEM_SCHEMA), monitor.SummaryMonitor(spark, str(tmp_path), 3, GUARANTEE)
+    job.run(inbox.deliver([(-(2**50), None)]))
+    job.run(inbox.deliver(ITEMS[:3]))
+    assert tuples(job.snapshots.read()) == snapshots_item_by_item(spark, ITEMS[:3])
+
+
 def test_a_job_is_not_resumed_with_other_arguments(spark, tmp_path):
     samplers.StickySampler(spark, str(tmp_path), sticky.Guarantee(0.1, 0.05, 0.5), 100)
     samplers.StickySampler(spark, str(tmp_path), sticky.Guarantee("1/10", "0.050", 0.5), 100)
