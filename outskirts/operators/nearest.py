@@ -67,7 +67,7 @@ def layout_radii(points: DataFrame, centers: DataFrame, by: Sequence[str], key:
     if page.num_rows <= page_rows:
         farthest = _farthest_per_batch(points, page, by)
     else:
-        farthest = union_all(_distances_per_layout(points, centers, by, key))
+        farthest = union_all(map(checkpoint, _farthest_by_page(points, centers, by, key)))
     both = centers.select(*by, "x").unionByName(farthest, allowMissingColumns=True)
     # The complement reverses the order of the ids, so that one maximum also breaks ties.
     worst = F.max(F.struct("d2", F.bitwise_not("point_id").alias("reversed_id")))
@@ -118,8 +118,25 @@ def _farthest_per_batch(points: DataFrame, page: pa.Table, by: Sequence[str]) ->
     return points.mapInArrow(scan, ", ".join([*(f"{name} bigint" for name in by), "point_id bigint, d2 double"]))
 
 
-def _distances_per_layout(points: DataFrame, centers: DataFrame, by: Sequence[str], key: str) -> Iterator[DataFrame]:
-    for layout in centers.select(*by).distinct().toLocalIterator():
-        names = {name: F.lit(value).cast("bigint") for name, value in layout.asDict().items()}
-        own = centers.where(F.array(*by) == F.array(*names.values()))
-        yield assign_nearest(points, own, key).withColumns(names).select(*by, "point_id", "d2")
+def _farthest_by_page(points: DataFrame, centers: DataFrame, by: Sequence[str], key: str) -> Iterator[DataFrame]:
+    """Candidates for the worst served point of each layout, from one scan per page of centers."""
+    page_rows = PAGE_CENTERS.of(points)
+    for first, last, n_centers in _runs_of_layouts(centers, by, page_rows):
+        own = centers.where(F.array(*by).between(F.lit(first), F.lit(last)))
+        if n_centers <= page_rows:
+            yield _farthest_per_batch(points, own.select(*by, "x", "y").toArrow(), by)
+        else:
+            names = (F.lit(value).cast("bigint").alias(name) for name, value in zip(by, first))
+            worst = assign_nearest(points, own, key).orderBy(F.desc("d2"), "point_id").limit(1)
+            yield worst.select(*names, "point_id", "d2")
+
+
+def _runs_of_layouts(centers: DataFrame, by: Sequence[str], page_rows: int) -> Iterator[tuple[list, list, int]]:
+    """The first and last layout of each run that fills a page, and its centers. A larger layout is a run alone."""
+    first, last, n_centers = None, None, 0
+    for *layout, size in centers.groupBy(*by).count().orderBy(*by).toLocalIterator():
+        if n_centers and n_centers + size > page_rows:
+            yield first, last, n_centers
+            first, n_centers = None, 0
+        first, last, n_centers = first or layout, layout, n_centers + size
+    yield first, last, n_centers

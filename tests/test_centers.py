@@ -114,6 +114,17 @@ def test_each_layout_is_measured_against_all_points(spark, any_limits):
     assert tuples(found) == expected
 
 
+def test_small_layouts_share_their_scans_beside_one_that_exceeds_a_page(spark, tight_limits):
+    layouts = [-7, 0, 0, 3, 4, 4, 4, 4, 4, 9, 2**40, 2**40]
+    sites = [(own, layout, 1.5 * own, own % 3 * 2.0) for own, layout in enumerate(layouts)]
+    expected, points, centers = [], sorted(LATTICE), frame(spark, sites, SITES)
+    for layout in sorted(set(layouts)):
+        squared = brute.squared_distances(points, [site for site in sites if site[1] == layout]).min(axis=1)
+        expected.append((layout, layouts.count(layout), math.sqrt(squared.max()), points[squared.argmax()][0]))
+    assert tuples(nearest.layout_radii(frame(spark, LATTICE), centers, ["layout_id"])) == expected
+    assert [n for *_, n in nearest._runs_of_layouts(centers, ["layout_id"], 4)] == [4, 5, 3]
+
+
 @pytest.mark.parametrize("points", [brute.awkward_points(), LATTICE], ids=["mixed", "ties"])
 def test_centers_for_a_radius_cover_and_keep_apart(spark, points):
     centers = tuples(centers_within(frame(spark, points), 5))
