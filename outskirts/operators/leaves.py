@@ -24,6 +24,9 @@ from outskirts.sources.scratch import checkpoint_measured, write_measured
 # A leaf has at most this many times the M + 1 points that decide a bound.
 LEAF_NEIGHBORHOODS = 12
 
+# A task searches this many leaves at a time, which bounds the candidates that it holds.
+LEAVES_AT_ONCE = 256
+
 # Boxes meet on grids of side 4**level. None is finer than this fraction of the largest coordinate.
 FINEST_GRID = 2.0**-40
 
@@ -101,8 +104,9 @@ class Leaves:
         visited, n_nearest = visits.unionByName(more_visits).groupBy("leaf").agg(guests), self._m + 1
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in filter(len, batches):
-                yield kernel.nearest_in_leaves(batch, n_nearest).drop_columns("bound")
+            for batch in batches:
+                for start in range(0, len(batch), LEAVES_AT_ONCE):
+                    yield kernel.nearest_in_leaves(batch.slice(start, LEAVES_AT_ONCE), n_nearest).drop_columns("bound")
 
         opened = visited.join(self._leaves.select("leaf", "members"), "leaf")
         return visitors, opened.mapInArrow(search, f"{self._fields}, visitor bigint, d2 double")

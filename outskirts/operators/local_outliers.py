@@ -56,11 +56,12 @@ def _nearest_sites(leaves: Leaves, m: int) -> DataFrame:
     `n_points` is the number of peers that a point of the site has there, at the given `distance`.
     """
     _, candidates = leaves.search(leaves.members(), F.col("site"))
-    around = Window.partitionBy("visitor")
-    nearest = candidates.withColumn("rank", F.rank().over(around.orderBy("d2"))).where(F.col("rank") <= m + 1)
-    return nearest.select(
+    by_distance = Window.partitionBy("visitor").orderBy("d2")
+    all_by_distance = by_distance.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    spanned = candidates.withColumn("squared_span", F.nth_value("d2", m + 1).over(all_by_distance))
+    return spanned.where(F.col("d2") <= F.col("squared_span")).select(
         F.col("visitor").alias("site"),
-        F.sqrt(F.max("d2").over(around)).alias("span"),
+        F.sqrt("squared_span").alias("span"),
         F.col("site").alias("peer"),
         F.sqrt("d2").alias("distance"),
         (F.col("weight") - (F.col("site") == F.col("visitor")).cast("int")).alias("n_points"),
