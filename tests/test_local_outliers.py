@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from outskirts.arguments import ArgumentError
+from outskirts.operators import leaves
 from outskirts.operators.local_outliers import local_outlier_scores
 from outskirts.plans import outliers
 from outskirts.sources.tables import read_points
@@ -20,6 +21,12 @@ def test_scores_equal_brute_force_with_heaps_ties_and_strays(spark, any_limits):
     assert_equals_brute_force(local_outlier_scores(frame(spark, points), 3), points, 3)
 
 
+def test_scores_do_not_depend_on_how_many_leaves_are_searched_at_once(spark, monkeypatch):
+    monkeypatch.setattr(leaves, "LEAVES_AT_ONCE", 2)
+    points = brute.awkward_points()
+    assert_equals_brute_force(local_outlier_scores(frame(spark, points), 1), points, 1)
+
+
 def test_the_query_equals_brute_force_on_the_given_points(spark, data_dir):
     scores = outliers.local_outlier_scores(spark, data_dir)
     assert_equals_brute_force(scores, tuples(read_points(spark, data_dir)), 10)
