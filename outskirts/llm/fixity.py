@@ -3,7 +3,7 @@
 Each replica is read once, and its tree can be stored and compared later. The leaves are the records, and any damaged
 stretches between them. Above them stand ever wider ranges of offsets, the files, shelves of files, and one root.
 Equal roots prove equal replicas. Otherwise the audit compares the children of differing nodes only, so what it
-shuffles follows the damage and not the archive.
+shuffles follows the damage and not the archive. Files are hashed in splits, so a huge one is never one task's work.
 
 Nodes are named by offset, so damage that shifts the rest of a file shows in all later records. An empty file is the
 same as none, and replicas without files are equal.
@@ -16,13 +16,13 @@ from collections.abc import Iterator, Mapping
 from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from outskirts.arguments import require_count
 from outskirts.llm.arrays import as_batch
-from outskirts.llm.warc import WarcFile, list_files, open_files, split_record
+from outskirts.llm.warc import WarcFile, list_splits, open_file, split_record
 from outskirts.operators.joins import lookup, union_all
 from outskirts.sources.scratch import checkpoint_counted, write_scratch
 
@@ -30,6 +30,9 @@ from outskirts.sources.scratch import checkpoint_counted, write_scratch
 RANGE_BITS = (18, 24)
 N_SHELVES = 4_096
 
+# A task hashes the records that begin in this many bytes of a file. It is a multiple of the widest range.
+SPLIT_BYTES = 1 << 27
+
 RECORD_LEVEL = 0
 FILE_LEVEL = len(RANGE_BITS) + 1
 ROOT_LEVEL = FILE_LEVEL + 2
@@ -49,15 +52,16 @@ NODE = pa.schema(
 )
 
 
-def file_nodes(name: str, file: WarcFile) -> Iterator[tuple]:
-    """The rows of `NODE` from the records of one file up to the file itself."""
-    shelf = str(int.from_bytes(hashlib.sha256(name.encode()).digest()) % N_SHELVES)
+def split_nodes(name: str, file: WarcFile, start: int) -> Iterator[tuple]:
+    """The rows of `NODE` for the records and ranges of one split of a file."""
+    stop = start + SPLIT_BYTES
 
     def node_at(level: int, offset: int) -> str:
-        return (*(f"{name}@{offset >> bits}" for bits in (0, *RANGE_BITS)), name, shelf)[level]
+        # Damage after the last record may begin beyond the split. It hangs below the split's own last range.
+        return (f"{name}@{offset}", *(f"{name}@{min(offset, stop - 1) >> bits}" for bits in RANGE_BITS), name)[level]
 
     below = []
-    for offset, length, record in file.extents():
+    for offset, length, record in file.extents(start, stop):
         hasher = hashlib.sha256()
         for piece in file.read(offset, offset + length):
             hasher.update(piece)
@@ -65,7 +69,7 @@ def file_nodes(name: str, file: WarcFile) -> Iterator[tuple]:
         url = record and split_record(record)[0].get("warc-target-uri")
         yield RECORD_LEVEL, node_at(0, offset), node_at(1, offset), digest, name, offset, length, bool(record), url
 
-    for level in range(1, FILE_LEVEL + 1):
+    for level in range(1, FILE_LEVEL):
         families, below = [list(family) for _, family in groupby(below, lambda child: node_at(level, child[0]))], []
         for children in families:
             offset, listing = children[0][0], "".join(f"{at} {digest}\n" for at, digest in children)
@@ -76,18 +80,23 @@ def file_nodes(name: str, file: WarcFile) -> Iterator[tuple]:
 def merkle_tree(spark: SparkSession, path: str) -> DataFrame:
     """All nodes of the replica in a folder, as rows of `NODE`. The one at `ROOT_LEVEL` stands for the whole."""
 
-    def hash_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, file in open_files(batches):
-            yield as_batch(list(file_nodes(name, file)), NODE)
+    def hash_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for split in batch.to_pylist():
+                with open_file(split["uri"]) as file:
+                    yield as_batch(list(split_nodes(split["file"], file, split["start"])), NODE)
 
-    def parents_of(children: DataFrame, level: int) -> DataFrame:
+    def parents_of(children: DataFrame, level: int, parent: Column) -> DataFrame:
         listing = F.array_join(F.sort_array(F.collect_list(F.concat_ws(" ", "node", "digest"))), "\n")
         parents = children.groupBy("parent").agg(F.sha2(listing, 256).alias("digest"))
-        return parents.withColumnRenamed("parent", "node").withColumns({"parent": F.lit(""), "level": F.lit(level)})
-
-    in_files = write_scratch(list_files(spark, path).mapInArrow(hash_files, from_arrow_schema(NODE)), "level")
-    shelves = parents_of(in_files.where(F.col("level") == FILE_LEVEL), FILE_LEVEL + 1)
-    return in_files.unionByName(shelves.union(parents_of(shelves, ROOT_LEVEL)), allowMissingColumns=True)
+        return parents.withColumnRenamed("parent", "node").withColumns({"parent": parent, "level": F.lit(level)})
+
+    splits = list_splits(spark, path, SPLIT_BYTES)
+    in_files = write_scratch(splits.mapInArrow(hash_splits, from_arrow_schema(NODE)), "level")
+    shelf = (F.crc32("node") % N_SHELVES).cast("string")
+    files = parents_of(in_files.where(F.col("level") == FILE_LEVEL - 1), FILE_LEVEL, shelf)
+    shelves = parents_of(files, FILE_LEVEL + 1, F.lit(""))
+    return union_all([in_files, files, shelves, parents_of(shelves, ROOT_LEVEL, F.lit(""))], pad=True)
 
 
 def compare_trees(trees: Mapping[str, DataFrame]) -> DataFrame:

@@ -11,6 +11,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import batched, chain
 from typing import NamedTuple
 from urllib.parse import quote
@@ -97,19 +98,32 @@ class WarcFile:
             start += len(piece)
             yield piece
 
-    def extents(self) -> Iterator[Extent]:
-        """Every record, and every damaged stretch between records. Together they cover each byte once."""
-        covered = offset = 0
-        while offset < self._size:
+    def extents(self, start: int = 0, stop: int | None = None) -> Iterator[Extent]:
+        """Every record, and every damaged stretch between records. Together they cover each byte once.
+
+        A split of the file, from `start` to `stop`, has the records that begin in it and the damage that follows
+        these. It can't tell a record from an archived one that lies uncompressed in a record across its start.
+        """
+        stop = self._size if stop is None else min(stop, self._size)
+        found = self._next_record(start, stop if start else self._size)
+        if start and not found:
+            return
+        covered = found.offset if start else 0
+        while True:
+            if covered < (end := found.offset if found else self._size):
+                yield Extent(covered, end - covered, None)
+            if end >= stop:
+                return
+            yield found
+            covered = found.offset + found.length
+            found = self._next_record(covered, self._size)
+
+    def _next_record(self, offset: int, stop: int) -> Extent | None:
+        while offset < stop:
             if extent := self._record_at(offset):
-                if covered < offset:
-                    yield Extent(covered, offset - covered, None)
-                yield extent
-                covered = offset = offset + extent.length
-            else:
-                offset = self._next_member(offset + 1)
-        if covered < self._size:
-            yield Extent(covered, self._size - covered, None)
+                return extent
+            offset = self._next_member(offset + 1, stop)
+        return None
 
     def _record_at(self, offset: int) -> Extent | None:
         inflater, parts, n_read = zlib.decompressobj(_GZIP_FRAMING), [], 0
@@ -124,9 +138,9 @@ class WarcFile:
                 return Extent(offset, n_read - len(inflater.unused_data), record) if record[:5] == b"WARC/" else None
         return None
 
-    def _next_member(self, offset: int) -> int:
+    def _next_member(self, offset: int, stop: int) -> int:
         tail = b""
-        for piece in self.read(offset, self._size):
+        for piece in self.read(offset, min(stop + len(_GZIP_MAGIC), self._size)):
             if (found := (tail + piece).find(_GZIP_MAGIC)) >= 0:
                 return offset - len(tail) + found
             offset, tail = offset + len(piece), (tail + piece)[1 - len(_GZIP_MAGIC) :]
@@ -171,20 +185,36 @@ def write_warc(pages: DataFrame, path: str, date: str) -> int:
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The `uri` of every WARC file below a folder, and as `file` its path from there. No content is read."""
+    """The `uri` and `length` of every WARC file below a folder, and as `file` its path from there."""
     listing = spark.read.load(path, "binaryFile", pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
     uri = F.col("_metadata.file_path")
     depth = len(re.findall("[^/]+", Folder(spark, path).uri))
-    return listing.select(uri.alias("uri"), F.regexp_replace(uri, f"^([^/]+/+){{{depth}}}", "").alias("file"))
+    name = F.regexp_replace(uri, f"^([^/]+/+){{{depth}}}", "")
+    return listing.select(uri.alias("uri"), "length", name.alias("file"))
+
+
+def list_splits(spark: SparkSession, path: str, split_bytes: int) -> DataFrame:
+    """`list_files` with a row for the `start` of each split. Those of a large file are dealt to many tasks."""
+    starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(split_bytes))
+    splits = list_files(spark, path).withColumn("start", F.explode(starts))
+    first, later = splits.where(F.col("start") == 0), splits.where(F.col("start") > 0)
+    return first.union(later.repartition(n_later)) if (n_later := later.count()) else first
+
+
+@contextmanager
+def open_file(uri: str) -> Iterator[WarcFile]:
+    """Inside a task: the content of one file."""
+    files, path = locate(uri)
+    with files.open_input_file(path) as file:
+        yield WarcFile(file)
 
 
 def open_files(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, WarcFile]]:
     """Inside a task: the name and content of each file in rows of `list_files`."""
     for batch in batches:
         for row in batch.to_pylist():
-            files, path = locate(row["uri"])
-            with files.open_input_file(path) as file:
-                yield row["file"], WarcFile(file)
+            with open_file(row["uri"]) as file:
+                yield row["file"], file
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:

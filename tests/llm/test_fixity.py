@@ -3,7 +3,10 @@
 import gzip
 import shutil
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from outskirts.arguments import ArgumentError
@@ -81,6 +84,39 @@ def test_each_kind_of_damage_is_located_and_outvoted(spark, archive, tmp_path):
     )
 
 
+_MEMBER = warc.compress(warc.response_record(0, "https://example.org/", "a page", DATE))
+
+
+@settings(deadline=None, derandomize=True, database=None, max_examples=300)
+@given(st.lists(st.sampled_from([_MEMBER, _MEMBER[:-1], _MEMBER[:3], b"?" * 500]), max_size=8), st.integers(1, 900))
+def test_the_splits_of_a_file_add_up_to_the_whole(pieces, split_bytes):
+    content = b"".join(pieces)
+    file = warc.WarcFile(pa.BufferReader(content))
+    found = [at for start in range(0, len(content), split_bytes) for at in file.extents(start, start + split_bytes)]
+    assert found == list(file.extents())
+    assert b"".join(content[at.offset : at.offset + at.length] for at in found) == content
+    assert sum(at.record is not None for at in found) == pieces.count(_MEMBER)
+
+
+def test_damage_at_the_border_of_two_splits_is_located(spark, archive, tmp_path, monkeypatch):
+    monkeypatch.setattr(fixity, "RANGE_BITS", (14, 16))
+    monkeypatch.setattr(fixity, "SPLIT_BYTES", split_bytes := 1 << 16)
+    path, records = archive
+    name = records[0][0]
+    across = max(row for row in records if row[0] == name and row[1] < split_bytes)
+    beyond = min(row for row in records if row[0] == name and row[1] >= 3 * split_bytes)
+    flipped = bytearray((path / name).read_bytes())
+    for _, offset, length, _ in (across, beyond):
+        flipped[offset + length - 8] ^= 1
+    replicas = {"original": str(path), "damaged": copy_with(path, tmp_path / "a", {name: lambda _: flipped})}
+    assert warc.list_splits(spark, str(path), split_bytes).rdd.getNumPartitions() > len(flipped) // split_bytes
+    assert rows_of(fixity.audit_replicas(spark, replicas), "file", "offset", "length", "replica", "status") == [
+        (*record[:3], *finding)
+        for record in (across, beyond)
+        for finding in (("damaged", "corrupt"), ("original", "intact"))
+    ]
+
+
 def test_empty_replicas_are_equal_but_lack_all_records_of_another(spark, archive, tmp_path):
     assert warc.write_warc(table(spark, [], SCHEMA), str(tmp_path), DATE) == 0
     empty = fixity.merkle_tree(spark, str(tmp_path))
