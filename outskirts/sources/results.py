@@ -176,7 +176,8 @@ def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
     """Make `rows` the Parquet table at `path`, and read it back.
 
     Nothing is deleted. A table that was published there before moves to the subfolder `_superseded`, which Spark
-    doesn't read, and a folder with any other content is refused.
+    doesn't read, and a folder with any other content is refused. The earlier table stays in place until the new one
+    is written in full, so a failed job leaves it readable, and `rows` may be derived from it.
     """
     require_path("path", path)
     folder = Folder(rows.sparkSession, path)
@@ -185,9 +186,14 @@ def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
         raise ArgumentError(f"{path} holds files that were not published by this library; use a new folder")
     folder.make(_SUPERSEDED)
     version = f"{_SUPERSEDED}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    for name in earlier:
-        folder.move(name, f"{version}/{name}")
-    rows.write.parquet(path, mode="append", partitionBy=list(partition_by))
+    staged = f"{version}.next"
+    rows.write.parquet(f"{path}/{staged}" if earlier else path, mode="append", partitionBy=list(partition_by))
+    if earlier:
+        for name in earlier:
+            folder.move(name, f"{version}/{name}")
+        for name in Folder(rows.sparkSession, f"{path}/{staged}").names():
+            folder.move(f"{staged}/{name}", name)
+        folder.remove(staged)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

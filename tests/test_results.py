@@ -25,6 +25,19 @@ def test_publishing_again_replaces_a_plain_table_and_deletes_nothing(spark, tmp_
     assert spark.read.parquet(str(earlier)).count() == 3
 
 
+def test_a_failed_rerun_leaves_the_published_table_readable(spark, tmp_path):
+    publish(spark.range(2), str(tmp_path))
+    with pytest.raises(Exception, match="disk on fire"):
+        publish(spark.range(1).select(F.raise_error("disk on fire").cast("bigint").alias("id")), str(tmp_path))
+    assert tuples(spark.read.parquet(str(tmp_path))) == [(0,), (1,)]
+
+
+def test_a_table_can_be_replaced_by_rows_derived_from_it(spark, tmp_path):
+    first = publish(spark.range(4).withColumn("bucket", F.col("id") % 2), str(tmp_path), ["bucket"])
+    assert tuples(publish(first.where("bucket = 1"), str(tmp_path), ["bucket"])) == [(1, 1), (3, 1)]
+    assert [path.name for path in tmp_path.glob("bucket=*")] == ["bucket=1"]
+
+
 def test_publishing_leaves_a_foreign_folder_alone(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(ArgumentError):
