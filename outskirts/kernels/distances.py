@@ -1,4 +1,7 @@
-"""Distances between batches of points and a list of centers."""
+"""Distances between batches of points and a list of centers.
+
+Bounding boxes skip most pairs. Their bounds round as the distances do, so results equal those of comparing all pairs.
+"""
 
 from __future__ import annotations
 
@@ -10,6 +13,9 @@ import pyarrow as pa
 # Distance matrices are computed in blocks of this many entries, which stay in the processor's cache.
 BLOCK_ENTRIES = 32_768
 
+# This many points aren't halved any further.
+LEAF_POINTS = 48
+
 Coordinates = tuple[np.ndarray, np.ndarray]
 
 
@@ -31,17 +37,64 @@ def squared_distance_blocks(points: Coordinates, others: Coordinates) -> Iterato
 
 
 def nearest(points: Coordinates, centers: Coordinates) -> tuple[np.ndarray, np.ndarray]:
-    """For each point, the index of its nearest center, the first on ties, and the squared distance to it."""
+    """For each point, the index of its nearest center, the first on ties, and the squared distance to it.
+
+    The points are halved again and again, and each half keeps only the centers that can be nearest within its box.
+    """
     index, squared = np.empty(len(points[0]), np.int64), np.empty(len(points[0]))
-    for rows, block in squared_distance_blocks(points, centers):
-        index[rows] = block.argmin(axis=1)
-        squared[rows] = block[np.arange(len(block)), index[rows]]
+    if _is_small(points, centers) or len(centers[0]) <= LEAF_POINTS:
+        for rows, block in squared_distance_blocks(points, centers):
+            index[rows] = block.argmin(axis=1)
+            squared[rows] = block[np.arange(len(block)), index[rows]]
+        return index, squared
+    for half in _halves(points):
+        part = _take(points, half)
+        near, far = _squared_distances_to_box(centers, part)
+        rivals = np.flatnonzero(~(near > far.min()))
+        best, squared[half] = nearest(part, _take(centers, rivals))
+        index[half] = rivals[best]
     return index, squared
 
 
 def weight_within(points: Coordinates, others: Coordinates, weights: np.ndarray, limit: float) -> np.ndarray:
-    """For each point, the sum of the `weights` of the `others` at a squared distance of at most `limit`."""
-    totals = np.empty(len(points[0]), np.int64)
-    for rows, block in squared_distance_blocks(points, others):
-        totals[rows] = np.einsum("ij,j->i", block <= limit, weights)
+    """For each point, the sum of the `weights` of the `others` at a squared distance of at most `limit`.
+
+    The others are halved again and again, and a point follows only the halves that the rim of its disk crosses.
+    """
+    totals = np.zeros(len(points[0]), np.int64)
+    if _is_small(others, points):
+        for rows, block in squared_distance_blocks(others, points):
+            totals += np.einsum("ij,i->j", block <= limit, weights[rows])
+        return totals
+    for half in _halves(others):
+        part = _take(others, half)
+        near, far = _squared_distances_to_box(points, part)
+        totals += (far <= limit) * weights[half].sum()
+        on_rim = np.flatnonzero((near <= limit) & (far > limit))
+        totals[on_rim] += weight_within(_take(points, on_rim), part, weights[half], limit)
     return totals
+
+
+def _is_small(halved: Coordinates, others: Coordinates) -> bool:
+    """Whether comparing all pairs costs less than halving once more."""
+    return len(halved[0]) <= LEAF_POINTS or len(halved[0]) * len(others[0]) <= BLOCK_ENTRIES
+
+
+def _halves(points: Coordinates) -> list[np.ndarray]:
+    """The positions of the points on either side of the median of their wider axis."""
+    middle = len(points[0]) // 2
+    return np.split(np.argpartition(max(points, key=np.ptp), middle), [middle])
+
+
+def _take(points: Coordinates, positions: np.ndarray) -> Coordinates:
+    return points[0][positions], points[1][positions]
+
+
+def _squared_distances_to_box(points: Coordinates, boxed: Coordinates) -> tuple[np.ndarray, np.ndarray]:
+    """From each point to the nearest and to the farthest spot of the bounding box of `boxed`."""
+    near = far = 0.0
+    for own, other in zip(points, boxed):
+        below, above = other.min() - own, own - other.max()
+        near += np.square(np.maximum(np.maximum(below, above), 0.0))
+        far += np.square(np.minimum(below, above))
+    return near, far

@@ -35,6 +35,9 @@ TASK_ROWS = Limit("spark.outskirts.taskRows", 1_000_000)
 # A box of the plane with more locations than this is subdivided before distances are compared.
 BOX_LOCATIONS = Limit("spark.outskirts.boxLocations", 4_096)
 
+# Where only weights are summed, a part of a crowd with up to this many locations is searched within a task.
+TREE_LOCATIONS = Limit("spark.outskirts.treeLocations", 65_536)
+
 # The most centers that are collected and broadcast at once; more are handled page by page.
 PAGE_CENTERS = Limit("spark.outskirts.pageCenters", 50_000)
 

@@ -17,7 +17,7 @@ from outskirts.arguments import require_distance
 from outskirts.functions import geometry
 from outskirts.functions.geometry import BOX_COLUMNS, Distance, cell_index, squared_distance
 from outskirts.kernels.distances import coordinates, weight_within
-from outskirts.limits import BOX_LOCATIONS
+from outskirts.limits import BOX_LOCATIONS, TREE_LOCATIONS
 from outskirts.operators.joins import heavy_keys, lookup, salt_hot_keys, salted_join, union_all
 from outskirts.sources.scratch import checkpoint, checkpoint_counted, write_counted, write_scratch
 
@@ -90,8 +90,10 @@ def join_dense(
     visitors, residents = _in_own_bin(probes, distance), _in_reachable_bins(sites, distance)
     box, found = list(BIN_KEYS), []
     for depth in count():
-        *calm, residents = _split_off_crowds(visitors, residents, box)
-        if depth and pool_by is not None:
+        is_weighed = depth > 0 and pool_by is not None
+        capacity = (TREE_LOCATIONS if is_weighed else BOX_LOCATIONS).of(sites)
+        *calm, residents = _split_off_crowds(visitors, residents, box, capacity)
+        if is_weighed:
             found.append(_weigh_in_boxes(*calm, box, limit))
         elif depth or probes is not sites:
             found.append(salted_join(*calm, box, where=squared_distance() <= limit))
@@ -171,10 +173,10 @@ def _in_reachable_bins(points: DataFrame, distance: Distance, by: Sequence[str]
 
 
 def _split_off_crowds(
-    visitors: DataFrame, residents: DataFrame, box: list[str]
+    visitors: DataFrame, residents: DataFrame, box: list[str], capacity: int
 ) -> tuple[DataFrame, DataFrame, DataFrame | None]:
-    """The visitors and the residents of boxes that are not crowded, and the residents of the crowded ones, if any."""
-    crowded, n_crowded = checkpoint_counted(heavy_keys(residents, box, BOX_LOCATIONS.of(residents)))
+    """The visitors and the residents of boxes within `capacity`, and the residents of the crowded ones, if any."""
+    crowded, n_crowded = checkpoint_counted(heavy_keys(residents, box, capacity))
     if not n_crowded:
         return visitors, residents, None
     sides = (visitors, "anti"), (residents, "anti"), (residents, "semi")

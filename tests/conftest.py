@@ -13,6 +13,7 @@ TIGHT_LIMITS = {
     limits.HOT_KEY_ROWS: 20,
     limits.TASK_ROWS: 40,
     limits.BOX_LOCATIONS: 40,
+    limits.TREE_LOCATIONS: 40,
     limits.PAGE_CENTERS: 4,
 }
 

@@ -2,10 +2,11 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from outskirts.kernels import graphs, outline, traversal
+from outskirts.kernels import distances, graphs, outline, traversal
 from tests import brute
 
 checked = settings(deadline=None, derandomize=True, database=None)
@@ -72,3 +73,31 @@ def test_an_outline_does_not_depend_on_batches(coordinates, batch_rows):
     assert pa.Table.from_batches(outline.thin_batches(points.to_batches(batch_rows), 5)) == whole
     assert whole.num_rows <= 5
     assert np.sum(whole["weight"]) == len(rows)
+
+
+def _on_lattice(n_points, n_others, step, origin):
+    """Two lists of points with many equal distances, and the matrix of their squared distances."""
+    random = np.random.default_rng(0)
+    points, others = (tuple(origin + step * random.integers(-30, 30, (2, n))) for n in (n_points, n_others))
+    return points, others, sum(np.square(own[:, None] - other) for own, other in zip(points, others))
+
+
+sizes = pytest.mark.parametrize("n_points, n_others", [(0, 100), (1, 40_000), (3000, 1), (3000, 2000)])
+lattices = pytest.mark.parametrize("step, origin", [(1.0, 0.0), (0.1, 999_999_990.0), (1e-162, 0.0), (0.0, 7.0)])
+
+
+@sizes
+@lattices
+def test_boxes_skip_no_nearest_center_and_keep_the_first_of_a_tie(n_points, n_others, step, origin):
+    points, centers, squared = _on_lattice(n_points, n_others, step, origin)
+    index, least = distances.nearest(points, centers)
+    assert np.array_equal(index, squared.argmin(axis=1))
+    assert np.array_equal(least, squared.min(axis=1))
+
+
+@sizes
+@lattices
+def test_boxes_count_every_weight_up_to_the_very_rim(n_points, n_others, step, origin):
+    points, others, squared = _on_lattice(n_points, n_others, step, origin)
+    weights, limit = 2**40 + np.arange(n_others), (25 * step) ** 2
+    assert np.array_equal(distances.weight_within(points, others, weights, limit), (squared <= limit) @ weights)

@@ -3,7 +3,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from outskirts.limits import BOX_LOCATIONS
+from outskirts.limits import BOX_LOCATIONS, TREE_LOCATIONS
 from outskirts.operators import neighbors
 from outskirts.sources.scratch import checkpoint
 from tests import brute
@@ -18,6 +18,7 @@ def test_neighbor_counts_equal_brute_force(spark, any_limits):
 
 def test_crowds_within_crowds_are_subdivided_until_they_are_resolved(spark, configure):
     configure(BOX_LOCATIONS.key, 12)
+    configure(TREE_LOCATIONS.key, 12)
     rng = np.random.default_rng(1)
     points = with_ids(np.concatenate([rng.normal((x, 0), scale, (25, 2)) for x in (0, 5) for scale in (1, 1e-3)]))
     found = neighbors.neighbor_counts(frame(spark, points), 5)

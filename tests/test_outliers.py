@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from outskirts.limits import BOX_LOCATIONS, BROADCAST_ROWS, TASK_ROWS
+from outskirts.limits import BOX_LOCATIONS, BROADCAST_ROWS, TASK_ROWS, TREE_LOCATIONS
 from outskirts.operators import isolation, outliers, peeling, regions
 from outskirts.operators.components import connected_components
 from outskirts.operators.peeling import peel_outliers
@@ -123,6 +123,7 @@ def test_many_passes_of_peeling_do_not_grow_in_cost(spark, configure, monkeypatc
 @pytest.mark.parametrize("box_locations", [BOX_LOCATIONS.default, 60])
 def test_inlier_clusters_equal_brute_force(spark, configure, box_locations):
     configure(BOX_LOCATIONS.key, box_locations)
+    configure(TREE_LOCATIONS.key, box_locations)
     ring = [(own, 400 * math.cos(own / 90), 400 * math.sin(own / 90)) for own in range(1, 540)]
     points = brute.awkward_points() + ring
     assert tuples(regions.inlier_clusters(frame(spark, points), 5, 2)) == brute.clusters(points, 5, 2)
