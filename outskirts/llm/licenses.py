@@ -19,12 +19,34 @@ from outskirts.operators.joins import lookup
 # Word stems and signs that license texts spell in two ways, with the spelling that is kept.
 SPELLINGS = {
     "acknowledgement": "acknowledgment",
+    "analogue": "analog",
+    "analys": "analyz",
+    "artefact": "artifact",
     "authoris": "authoriz",
+    "calibre": "caliber",
+    "cancelled": "canceled",
+    "capitalis": "capitaliz",
+    "catalogue": "catalog",
+    "categoris": "categoriz",
+    "centre": "center",
+    "emphasis": "emphasiz",
+    "favour": "favor",
+    "fulfill": "fulfil",
+    "initialis": "initializ",
+    "judgement": "judgment",
+    "labell": "label",
+    "labour": "labor",
     "licenc": "licens",
+    "maximis": "maximiz",
+    "modell": "model",
     "offence": "offense",
+    "optimis": "optimiz",
     "organis": "organiz",
+    "practis": "practic",
     "programme": "program",
+    "realis": "realiz",
     "recognis": "recogniz",
+    "signall": "signal",
     "utilis": "utiliz",
     "whilst": "while",
     "wilful": "willful",

@@ -57,3 +57,20 @@ def test_the_query_finds_the_notices_without_python(spark, data_dir):
     signs = "icensed under", "MIT License", "rights reserved"
     expected = [(doc_id, any(sign in text for sign in signs)) for doc_id, text in texts]
     assert [(doc_id, bool(names)) for doc_id, names in rows_of(found, "doc_id", "licenses")] == expected
+
+
+def test_british_and_american_spellings_are_one_license(spark):
+    # Both wordings are made up for the test.
+    american = (
+        "In its judgment the Center may analyze, categorize, optimize and practice labeled artifacts of the catalog,"
+        " to fulfill canceled labor in favor of noncommercial modeling, for ten percent of each sublicense."
+    )
+    british = (
+        "In its judgement the Centre may analyse, categorise, optimise and practise labelled artefacts of the"
+        " catalogue, to fulfil cancelled labour in favour of non-commercial modelling, for ten per cent of each"
+        " sub-licence."
+    )
+    known = spark.createDataFrame([("Made-Up-1.0", american)], "license string, text string")
+    documents = table(spark, [(1, american), (2, british), (3, british.replace("may", "may not"))])
+    found = scan_licenses(documents, known)
+    assert rows_of(found, "doc_id", "license") == [(1, "Made-Up-1.0"), (2, "Made-Up-1.0"), (3, None)]
