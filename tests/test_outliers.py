@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from outskirts.limits import BOX_LOCATIONS, BROADCAST_ROWS, TASK_ROWS, TREE_LOCATIONS
-from outskirts.operators import isolation, outliers, peeling, regions
+from outskirts.operators import isolation, leaves, outliers, peeling, regions
 from outskirts.operators.components import connected_components
 from outskirts.operators.peeling import peel_outliers
 from outskirts.operators.point_sets import outliers_per_set
@@ -72,7 +72,7 @@ def test_most_isolated_equal_brute_force(spark, configure, case):
 
 def test_loose_bounds_are_made_up_for_by_a_second_pass(spark, tight_limits, monkeypatch):
     monkeypatch.setattr(isolation, "FIRST_PASS_FACTOR", 1)
-    monkeypatch.setattr(isolation, "LEAF_NEIGHBORHOODS", 2)
+    monkeypatch.setattr(leaves, "LEAF_NEIGHBORHOODS", 2)
     points = brute.awkward_points()
     assert tuples(isolation.most_isolated(frame(spark, points), 6, 150)) == brute.most_isolated(points, 6, 150)
 
