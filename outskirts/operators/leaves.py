@@ -7,7 +7,7 @@ that lie within that bound.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from outskirts.functions.geometry import BOX_COLUMNS, squared_distance_to_box
 from outskirts.kernels import leaves as kernel
+from outskirts.kernels.curve import BIT_SPREADS, STEPS
 from outskirts.kernels.traversal import slices
 from outskirts.limits import TASK_ROWS
 from outskirts.operators.joins import lookup
@@ -33,15 +34,6 @@ FINEST_GRID = 2.0**-40
 # The square of a much smaller distance underflows.
 SMALLEST_DISTANCE = 1e-150
 
-# The shifts and masks that move the 32 low bits of a number to every other place.
-_BIT_SPREADS = {
-    16: 0x0000FFFF0000FFFF,
-    8: 0x00FF00FF00FF00FF,
-    4: 0x0F0F0F0F0F0F0F0F,
-    2: 0x3333333333333333,
-    1: 0x5555555555555555,
-}
-
 
 def largest_coordinate() -> Column:
     """The aggregate that gives the `magnitude` of some points."""
@@ -49,11 +41,19 @@ def largest_coordinate() -> Column:
 
 
 class Leaves:
-    """Stored `points` in leaves, for searches of the `m` nearest others. At most `m` + 1 points may coincide."""
-
-    def __init__(self, points: DataFrame, m: int, magnitude: float | None) -> None:
+    """Stored `points` in leaves, for searches of the `m` nearest others. At most `m` + 1 points may coincide.
+
+    `annotate` may add columns to the points while they are sorted along the curve, whose magnitude it also gets.
+    """
+
+    def __init__(
+        self,
+        points: DataFrame,
+        m: int,
+        magnitude: float | None,
+        annotate: Callable[[DataFrame, float], DataFrame] | None = None,
+    ) -> None:
         self._m, self._magnitude = m, max(magnitude or 0, SMALLEST_DISTANCE)
-        self._fields = points.schema.toNullable().toDDL()
         leaf_size = LEAF_NEIGHBORHOODS * (m + 1)
         slice_rows = max(TASK_ROWS.of(points), leaf_size)
 
@@ -61,9 +61,12 @@ class Leaves:
             return (kernel.cut_into_leaves(piece, m, leaf_size) for piece in slices(batches, slice_rows))
 
         order, box = ("curve", "x", "y"), ", ".join(f"{name} double" for name in BOX_COLUMNS)
-        ordered = self._on_curve(points).repartitionByRange(*order).sortWithinPartitions(*order)
+        ordered = self._on_curve(points).repartitionByRange(*order).sortWithinPartitions(*order).select(*points.columns)
+        if annotate:
+            ordered = annotate(ordered, self._magnitude)
+        self._fields = ordered.schema.toNullable().toDDL()
         schema = f"{box}, members array<struct<{self._fields}, bound double>>"
-        leaves = ordered.select(*points.columns).mapInArrow(cut, schema)
+        leaves = ordered.mapInArrow(cut, schema)
         self._leaves, self._totals = write_measured(
             leaves.withColumns({"leaf": F.monotonically_increasing_id(), "level": self._level()}),
             n_leaves=F.count("*"),
@@ -113,9 +116,9 @@ class Leaves:
 
     def _on_curve(self, points: DataFrame) -> DataFrame:
         """Add each point's place on a Z-order curve over all of them as `curve`."""
-        steps = {f"step_{axis}": F.floor((F.col(axis) / self._magnitude + 1) * (2**30 - 1)) for axis in "xy"}
+        steps = {f"step_{axis}": F.floor((F.col(axis) / self._magnitude + 1) * STEPS) for axis in "xy"}
         points = points.withColumns(steps)
-        for shift, mask in _BIT_SPREADS.items():
+        for shift, mask in BIT_SPREADS.items():
             points = points.withColumns({name: F.expr(f"({name} | {name} << {shift}) & {mask}") for name in steps})
         return points.withColumn("curve", F.expr("step_x << 1 | step_y"))
 

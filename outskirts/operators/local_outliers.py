@@ -6,19 +6,31 @@
 - Its *sparseness* is the mean, over its peers, of the larger of the distance to the peer and the peer's span.
 - Its *score* is the mean, over its peers, of its own sparseness divided by the peer's.
 
-All work is done on weighted locations. In the plane a location is the peer of at most about 6M others, so the
-table of peers is linear in the input, and joins on the peer have no hot key.
+All work is done on weighted locations, sorted along a space-filling curve. A task scores a stretch of the curve at a
+time, which settles every location but those on its rim. Only these are searched for in the leaves of all stretches,
+and only their peers become rows of a table. In the plane a location is the peer of at most about 6M others, so joins
+on the peer have no hot key.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outskirts.arguments import require_count
+from outskirts.kernels.curve import encloses
+from outskirts.kernels.distances import Coordinates
+from outskirts.kernels.local_outliers import MEASURES, settle
+from outskirts.kernels.traversal import slices
+from outskirts.limits import STRETCH_PAIRS, TASK_ROWS
 from outskirts.operators.joins import lookup
-from outskirts.operators.leaves import Leaves, largest_coordinate
-from outskirts.operators.neighbors import locations
+from outskirts.operators.leaves import SMALLEST_DISTANCE, Leaves, largest_coordinate
+from outskirts.operators.neighbors import REACH, locations
 from outskirts.sources.results import no_rows
 from outskirts.sources.scratch import checkpoint_measured, write_scratch
 
@@ -29,33 +41,65 @@ def local_outlier_scores(points: DataFrame, m: int) -> DataFrame:
     A score is null if a peer's sparseness is 0. With `m` locations or fewer, there are no rows.
     """
     require_count("M", m, 1)
-    sites = locations(points).withColumnRenamed("point_id", "site")
-    sites, found = checkpoint_measured(sites, n_sites=F.count("*"), magnitude=largest_coordinate())
+    sites, is_heap = locations(points).withColumnRenamed("point_id", "site"), F.col("weight") > 1
+    sites, found = checkpoint_measured(
+        sites, n_sites=F.count("*"), n_heaps=F.count_if(is_heap), magnitude=largest_coordinate()
+    )
     if found.n_sites <= m:
         return no_rows(points.sparkSession, "point_id bigint, span double, score double")
 
-    stored = write_scratch(_nearest_sites(Leaves(sites, m, found.magnitude), m))
-    spans = stored.where(F.col("site") == F.col("peer")).select("peer", F.col("span").alias("peer_span"))
+    leaves = Leaves(sites, m, found.magnitude, partial(_settle_stretches, m=m))
+    settled = leaves.members().where(F.col("score").isNotNull()).drop("sparseness", "bound")
+    scores = settled.unionByName(_score_rims(leaves, m))
+
+    heaps = scores.where(is_heap).select("x", "y", "span", "score")
+    in_heaps = lookup(points.select("point_id", "x", "y"), heaps, ["x", "y"], table_rows=found.n_heaps)
+    alone = scores.where(~is_heap).select(F.col("site").alias("point_id"), "span", "score")
+    return alone.unionByName(in_heaps.drop("x", "y"))
+
+
+def _settle_stretches(ordered: DataFrame, magnitude: float, m: int) -> DataFrame:
+    """Add `span`, `sparseness` and `score` to the locations along the curve, or null where a stretch can't tell."""
+    stretch_rows = max(min(STRETCH_PAIRS.of(ordered) // (m + 1), TASK_ROWS.of(ordered)), 1)
+
+    def is_final(stretch: Coordinates, spans: np.ndarray) -> np.ndarray:
+        return encloses(stretch, spans * REACH + SMALLEST_DISTANCE, magnitude)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stretch in slices(batches, stretch_rows):
+            yield from settle(stretch, m, is_final).to_batches()
+
+    measures = ", ".join(f"{name} double" for name in MEASURES)
+    return ordered.mapInArrow(score, f"{ordered.schema.toNullable().toDDL()}, {measures}")
+
+
+def _score_rims(leaves: Leaves, m: int) -> DataFrame:
+    """The locations that their stretch left without a score, with their `span` and `score`."""
+    rims = leaves.members().where(F.col("score").isNull())
+    stored = write_scratch(_nearest_sites(leaves, rims, m))
+    spans = stored.where(F.col("site") == F.col("peer")).select("site", "span")
     peers = stored.where(F.col("n_points") > 0)
 
+    reached = _fill_in(peers, "peer_span", spans)
     mean_reach = _mean(F.greatest("distance", "peer_span")).alias("sparseness")
-    sparseness = write_scratch(peers.join(spans, "peer").groupBy("site").agg(F.max("span").alias("span"), mean_reach))
+    sparseness = write_scratch(reached.groupBy("site").agg(F.max("span").alias("span"), mean_reach))
 
     divisor = F.col("peer_sparseness")
-    compared = peers.join(sparseness.select("site", "sparseness").toDF("peer", "peer_sparseness"), "peer")
+    compared = _fill_in(peers, "peer_sparseness", sparseness.select("site", "sparseness"))
     density = F.when(F.min(divisor) > 0, _mean(F.try_divide(F.lit(1.0), divisor))).alias("peer_density")
+    sites = rims.select("site", "x", "y", "weight")
     scored = compared.groupBy("site").agg(density).join(sparseness, "site").join(sites, "site")
-    scores = scored.select("x", "y", "span", (F.col("sparseness") * F.col("peer_density")).alias("score"))
-    located = lookup(points.select("point_id", "x", "y"), scores, ["x", "y"], table_rows=found.n_sites)
-    return located.select("point_id", "span", "score")
+    score = (F.col("sparseness") * F.col("peer_density")).alias("score")
+    return write_scratch(scored.select(*sites.columns, "span", score))
 
 
-def _nearest_sites(leaves: Leaves, m: int) -> DataFrame:
+def _nearest_sites(leaves: Leaves, sites: DataFrame, m: int) -> DataFrame:
     """Each `site` with its `span` and every `peer` location within that, itself included.
 
-    `n_points` is the number of peers that a point of the site has there, at the given `distance`.
+    `n_points` is the number of peers that a point of the site has there, at the given `distance`. `peer_span` and
+    `peer_sparseness` are null unless the peer's stretch settled them.
     """
-    _, candidates = leaves.search(leaves.members(), F.col("site"))
+    _, candidates = leaves.search(sites, F.col("site"))
     by_distance = Window.partitionBy("visitor").orderBy("d2")
     all_by_distance = by_distance.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     spanned = candidates.withColumn("squared_span", F.nth_value("d2", m + 1).over(all_by_distance))
@@ -63,10 +107,18 @@ def _nearest_sites(leaves: Leaves, m: int) -> DataFrame:
         F.col("visitor").alias("site"),
         F.sqrt("squared_span").alias("span"),
         F.col("site").alias("peer"),
+        F.col("span").alias("peer_span"),
+        F.col("sparseness").alias("peer_sparseness"),
         F.sqrt("d2").alias("distance"),
         (F.col("weight") - (F.col("site") == F.col("visitor")).cast("int")).alias("n_points"),
     )
 
 
+def _fill_in(peers: DataFrame, name: str, by_site: DataFrame) -> DataFrame:
+    """Replace the nulls of a column by the peer's value in a table of sites and values. Other rows aren't joined."""
+    is_open = F.col(name).isNull()
+    return peers.where(~is_open).unionByName(peers.where(is_open).drop(name).join(by_site.toDF("peer", name), "peer"))
+
+
 def _mean(value: Column) -> Column:
     return F.sum(value * F.col("n_points")) / F.sum("n_points")

@@ -101,3 +101,15 @@ def test_boxes_count_every_weight_up_to_the_very_rim(n_points, n_others, step, o
     points, others, squared = _on_lattice(n_points, n_others, step, origin)
     weights, limit = 2**40 + np.arange(n_others), (25 * step) ** 2
     assert np.array_equal(distances.weight_within(points, others, weights, limit), (squared <= limit) @ weights)
+
+
+@lattices
+@pytest.mark.parametrize("n_points, m", [(2, 1), (1500, 10), (1500, 200)])
+def test_boxes_skip_no_neighbor_and_no_tie(n_points, m, step, origin):
+    points, _, _ = _on_lattice(n_points, 1, step, origin)
+    squared = sum(np.square(own[:, None] - own) for own in points)
+    found = np.full_like(squared, np.inf)
+    for rows, others, block in distances.neighbor_blocks(points, m):
+        found[np.ix_(rows, others)] = block
+    wanted = squared <= np.sort(squared, axis=1)[:, [m]]
+    assert np.array_equal(found[wanted], squared[wanted])

@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from outskirts.arguments import ArgumentError
+from outskirts.limits import TASK_ROWS
 from outskirts.operators import leaves
 from outskirts.operators.local_outliers import local_outlier_scores
 from outskirts.plans import outliers
@@ -27,6 +28,41 @@ def test_scores_do_not_depend_on_how_many_leaves_are_searched_at_once(spark, mon
     assert_equals_brute_force(local_outlier_scores(frame(spark, points), 1), points, 1)
 
 
+def test_the_search_makes_fewer_than_three_rows_per_point_for_ten_peers_each(spark, configure, monkeypatch):
+    configure("spark.sql.shuffle.partitions", 2)
+    search, n_candidates = leaves.Leaves.search, []
+
+    def counted(*arguments):
+        visitors, candidates = search(*arguments)
+        n_candidates.append(candidates.count())
+        return visitors, candidates
+
+    monkeypatch.setattr(leaves.Leaves, "search", counted)
+    points = with_ids(np.random.default_rng(0).uniform(-100, 100, (40_000, 2)))
+    assert local_outlier_scores(frame(spark, points), 10).where("score > 0").count() == len(points)
+    assert 0 < sum(n_candidates) < 3 * len(points)
+
+
+LATTICE = [(x, y) for x in range(-22, 22) for y in range(-22, 22)]
+RING = [(x, y) for x in range(-75, 76) for y in range(-75, 76) if x * x + y * y == 5525]
+CLOUD = np.random.default_rng(1).standard_t(2, (2000, 2)).round(2)
+
+STRETCH_CASES = {
+    "unequal density": CLOUD,
+    "tied lattice with heaps": LATTICE + LATTICE[::7] * 2,
+    "one place on the curve": [*(CLOUD / 1e4 + 0.5), (1e9, -1e9)],
+    "a center tied with a whole ring": [(0, 0), *RING, *(CLOUD[:300] - 400), *(CLOUD[:900] + 400)],
+}
+
+
+@pytest.mark.parametrize("case", STRETCH_CASES)
+def test_scores_equal_brute_force_across_the_rims_of_stretches(spark, configure, case):
+    configure(TASK_ROWS.key, 500)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 100)
+    points = with_ids(STRETCH_CASES[case])
+    assert_equals_brute_force(local_outlier_scores(frame(spark, points), 3), points, 3)
+
+
 def test_the_query_equals_brute_force_on_the_given_points(spark, data_dir):
     scores = outliers.local_outlier_scores(spark, data_dir)
     assert_equals_brute_force(scores, tuples(read_points(spark, data_dir)), 10)
