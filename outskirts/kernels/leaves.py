local_outlier_scores: stop reading peers and points again

Symptom: Scoring 1.5 million points read 4.76 million rows, in 18 Parquet scans and 24 stages.
Evidence: The stored peers of rim locations (311,430 rows) were scanned five times. With too many coincident locations to broadcast, the points were also read a third time, only to estimate counts that were already known.
Fix: Peers now pass once through windows by peer and by site, without being stored, and the leaf search reads only the fields that they need. Hot locations come from their exact weights. Results are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1094 -> 915 s, shuffle 1.93 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 4.11 -> 2.87 GB, longest task 36 -> 36 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 3440 -> 3310 s, shuffle 12.14 -> 11.66 GB, spill 0.00 -> 0.00 GB, read 24.58 -> 17.18 GB, longest task 68 -> 66 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 936 -> 810 s, shuffle 1.93 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 4.11 -> 2.87 GB, longest task 35 -> 28 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -43,24 +43,25 @@ def cut_into_leaves(points: pa.Table, m: int, leaf_size: int) -> pa.RecordBatch:
 
 
 def nearest_in_leaves(leaves: pa.RecordBatch, n: int) -> pa.RecordBatch:
-    """For the `visitors` of some leaves, the `n` nearest `members` within their bound, and all that tie with these.
+    """For the `visitors` of some leaves, the `n` nearest members within their bound, and all that tie with these.
 
-    A row has the columns of a member, the `visitor`, and the squared distance `d2` between the two.
+    Each other column of a leaf lists one field of its members. A row of the result has the fields of a member, the
+    `visitor`, and the squared distance `d2` between the two.
     """
     found, n_earlier = [], 0
-    for members, visitors in zip(leaves["members"], leaves["visitors"]):
+    for visitors, *axes in zip(leaves["visitors"], leaves["x"], leaves["y"]):
         ids, x, y, bounds = (visitors.values.field(name).to_numpy() for name in ("visitor", "x", "y", "bound"))
-        sites = tuple(members.values.field(axis).to_numpy() for axis in "xy")
-        last = min(n, len(members)) - 1
+        sites = tuple(axis.values.to_numpy() for axis in axes)
+        last = min(n, len(sites[0])) - 1
         for rows, block in squared_distance_blocks((x, y), sites):
             limits = np.minimum(np.partition(block, last, axis=1)[:, last], bounds[rows])
             visitor, member = np.nonzero(block <= limits[:, None])
             found.append((ids[rows][visitor], n_earlier + member, block[visitor, member]))
-        n_earlier += len(members)
+        n_earlier += len(sites[0])
 
     ids, members, squared = map(np.concatenate, zip(*found))
     order = np.lexsort((squared, ids))
     first, end = (np.searchsorted(ids[order], ids[order], side) for side in ("left", "right"))
     kept = order[squared[order] <= squared[order[np.minimum(first + n, end) - 1]]]
-    nearest = pa.RecordBatch.from_struct_array(leaves["members"].flatten().take(members[kept]))
-    return nearest.append_column("visitor", pa.array(ids[kept])).append_column("d2", pa.array(squared[kept]))
+    nearest = {name: leaves[name].flatten().take(members[kept]) for name in leaves.column_names if name != "visitors"}
+    return pa.record_batch({**nearest, "visitor": ids[kept], "d2": squared[kept]})

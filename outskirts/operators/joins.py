@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.limits import BROADCAST_ROWS, HOT_KEY_ROWS
-from outskirts.sources.scratch import checkpoint_counted
+from outskirts.sources.scratch import checkpoint, checkpoint_counted
 
 # Only this many of the heaviest keys are salted. That bounds their broadcast, and any other key has less than
 # one part in MAX_SALTED_KEYS of the rows.
@@ -24,12 +24,15 @@ def union_all(frames: Iterable[DataFrame], *, pad: bool = False) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=pad), frames)
 
 
-def heavy_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+def heavy_keys(rows: DataFrame, keys: Sequence[str], limit: int, size: str | None = None) -> DataFrame:
     """The keys with more than about `limit` rows, and `n_parts`, the number of parts of that size they fill.
 
     The sizes are estimates, which is enough to decide how work is split and costs almost no shuffle. The
-    chance to overlook a key of twice the limit is below one in a billion.
+    chance to overlook a key of twice the limit is below one in a billion. Rows that are already counted, one per
+    key, name the column that holds the count as `size`.
     """
+    if size:
+        return rows.where(F.col(size) > limit).select(*keys, F.ceil(F.col(size) / limit).alias("n_parts"))
     sightings = min(limit, SIGHTINGS_AT_LIMIT)
     sizes = rows.sample(sightings / limit, seed=0).groupBy(*keys).count()
     return sizes.where(F.col("count") > sightings).select(
@@ -45,34 +48,47 @@ def lookup(
     *,
     where: Column | None = None,
     table_rows: int | None = None,
+    size: str | None = None,
 ) -> DataFrame:
     """Join distinct `rows`, whose keys may be hot, to a `table` with few rows per key.
 
     A table within the broadcast limit is broadcast, and a larger one takes `salted_join`. `table_rows` is an
     upper bound on its size; without one, the table is checkpointed and counted. `where` is a further join
-    condition, and `how` is 'inner', 'left', 'semi' or 'anti'.
+    condition, and `how` is 'inner', 'left', 'semi' or 'anti'. A table with one row per key may tell in the column
+    `size` how many of the `rows` have that key, which saves reading them once more to find the hot ones.
     """
     if table_rows is None:
         table, table_rows = checkpoint_counted(table)
     if table_rows <= BROADCAST_ROWS.of(rows):
         return _join(rows, F.broadcast(table), keys, how, where)
-    return salted_join(rows, table, keys, how, where=where)
+    return salted_join(rows, table, keys, how, where=where, size=size)
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", *, where: Column | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    where: Column | None = None,
+    size: str | None = None,
 ) -> DataFrame:
     """A shuffle join that spreads each hot key of `rows` over several tasks, and copies its `table` rows."""
-    rows, table, keys = salt_hot_keys(rows, table, keys)
+    rows, table, keys = salt_hot_keys(rows, table, keys, size)
     return _join(rows, table.hint("merge"), keys, how, where).drop("salt")
 
 
-def salt_hot_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
+def salt_hot_keys(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], size: str | None = None
+) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides, and keys to bring them together by under which no key has too many `rows`.
 
     The salt is a hash of the whole row, so a retried task sends every row to the same place again.
     """
-    heaviest = heavy_keys(rows, keys, HOT_KEY_ROWS.of(rows)).orderBy(F.desc("n_parts")).limit(MAX_SALTED_KEYS)
+    if size:
+        table = checkpoint(table)
+    heavy = heavy_keys(table if size else rows, keys, HOT_KEY_ROWS.of(rows), size)
+    heaviest = heavy.orderBy(F.desc("n_parts")).limit(MAX_SALTED_KEYS)
     hot, n_hot = checkpoint_counted(heaviest.withColumnRenamed("n_parts", "n_salts"))
     if not n_hot:
         return rows, table, list(keys)

@@ -64,8 +64,7 @@ class Leaves:
         ordered = self._on_curve(points).repartitionByRange(*order).sortWithinPartitions(*order).select(*points.columns)
         if annotate:
             ordered = annotate(ordered, self._magnitude)
-        self._fields = ordered.schema.toNullable().toDDL()
-        schema = f"{box}, members array<struct<{self._fields}, bound double>>"
+        schema = f"{box}, members array<struct<{ordered.schema.toNullable().toDDL()}, bound double>>"
         leaves = ordered.mapInArrow(cut, schema)
         self._leaves, self._totals = write_measured(
             leaves.withColumns({"leaf": F.monotonically_increasing_id(), "level": self._level()}),
@@ -83,11 +82,11 @@ class Leaves:
         """The points with a `bound` on the squared distance to their `m`-th nearest other point."""
         return self._leaves.select(F.inline("members"))
 
-    def search(self, members: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
+    def search(self, members: DataFrame, key: Column, unused: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
         """Some of the `members`, stored with the unique `key` as `visitor`, and candidates for their neighbors.
 
-        A candidate has the columns of a point, the `visitor` and their squared distance `d2`. Among the candidates
-        are each visitor's `m` + 1 nearest points, itself included, and all that tie with these.
+        A candidate has the columns of a point but the `unused` ones, the `visitor` and their squared distance `d2`.
+        Among the candidates are each visitor's `m` + 1 nearest points, itself included, and all that tie with these.
         """
         radius = F.least(F.sqrt("bound") * REACH + SMALLEST_DISTANCE, F.lit(3 * self._magnitude))
         box = dict(zip(BOX_COLUMNS, (F.col(axis) + sign * radius for axis in "xy" for sign in (-1, 1))))
@@ -109,10 +108,12 @@ class Leaves:
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for start in range(0, len(batch), LEAVES_AT_ONCE):
-                    yield kernel.nearest_in_leaves(batch.slice(start, LEAVES_AT_ONCE), n_nearest).drop_columns("bound")
+                    yield kernel.nearest_in_leaves(batch.slice(start, LEAVES_AT_ONCE), n_nearest)
 
-        opened = visited.join(self._leaves.select("leaf", "members"), "leaf")
-        return visitors, opened.mapInArrow(search, f"{self._fields}, visitor bigint, d2 double")
+        fields = self.members().drop("bound", *unused).schema
+        contents = self._leaves.select("leaf", *(f"members.{name}" for name in fields.names))
+        opened = visited.join(contents, "leaf").drop("leaf")
+        return visitors, opened.mapInArrow(search, f"{fields.toDDL()}, visitor bigint, d2 double")
 
     def _on_curve(self, points: DataFrame) -> DataFrame:
         """Add each point's place on a Z-order curve over all of them as `curve`."""

@@ -8,8 +8,8 @@
 
 All work is done on weighted locations, sorted along a space-filling curve. A task scores a stretch of the curve at a
 time, which settles every location but those on its rim. Only these are searched for in the leaves of all stretches,
-and only their peers become rows of a table. In the plane a location is the peer of at most about 6M others, so joins
-on the peer have no hot key.
+and only their peers become rows of a table. In the plane a location is the peer of at most about 6M others, so
+grouping by the peer has no hot key.
 """
 
 from __future__ import annotations
@@ -52,10 +52,10 @@ def local_outlier_scores(points: DataFrame, m: int) -> DataFrame:
     settled = leaves.members().where(F.col("score").isNotNull()).drop("sparseness", "bound")
     scores = settled.unionByName(_score_rims(leaves, m))
 
-    heaps = scores.where(is_heap).select("x", "y", "span", "score")
-    in_heaps = lookup(points.select("point_id", "x", "y"), heaps, ["x", "y"], table_rows=found.n_heaps)
+    heaps = scores.where(is_heap).select("x", "y", "weight", "span", "score")
+    in_heaps = lookup(points.select("point_id", "x", "y"), heaps, ["x", "y"], table_rows=found.n_heaps, size="weight")
     alone = scores.where(~is_heap).select(F.col("site").alias("point_id"), "span", "score")
-    return alone.unionByName(in_heaps.drop("x", "y"))
+    return alone.unionByName(in_heaps.drop("x", "y", "weight"))
 
 
 def _settle_stretches(ordered: DataFrame, magnitude: float, m: int) -> DataFrame:
@@ -74,51 +74,58 @@ def _settle_stretches(ordered: DataFrame, magnitude: float, m: int) -> DataFrame
 
 
 def _score_rims(leaves: Leaves, m: int) -> DataFrame:
-    """The locations that their stretch left without a score, with their `span` and `score`."""
-    rims = leaves.members().where(F.col("score").isNull())
-    stored = write_scratch(_nearest_sites(leaves, rims, m))
-    spans = stored.where(F.col("site") == F.col("peer")).select("site", "span")
-    peers = stored.where(F.col("n_points") > 0)
+    """The locations that their stretch left without a score, with their `span` and `score`.
 
-    reached = _fill_in(peers, "peer_span", spans)
-    mean_reach = _mean(F.greatest("distance", "peer_span")).alias("sparseness")
-    sparseness = write_scratch(reached.groupBy("site").agg(F.max("span").alias("span"), mean_reach))
+    The rows of their peers are grouped by peer and by site in turn, so they are made once and never stored.
+    """
+    peers = _nearest_sites(leaves, leaves.members().where(F.col("score").isNull()), m)
+    by_site, by_peer, n_points = Window.partitionBy("site"), Window.partitionBy("peer"), F.col("n_points")
+
+    # Should locations share an id, a peer whose span is open counts once for each of them.
+    n_spans = F.when(F.col("peer_span").isNull(), F.count("span").over(by_peer)).otherwise(1)
+    reached = peers.withColumns({"reach": F.greatest("distance", _fill_in("span")), "n_reaches": n_points * n_spans})
+    mean_reach = _mean(F.col("reach"), F.col("n_reaches"))
+    measured = reached.withColumn("sparseness", F.when(F.col("site") == F.col("peer"), mean_reach))
 
-    divisor = F.col("peer_sparseness")
-    compared = _fill_in(peers, "peer_sparseness", sparseness.select("site", "sparseness"))
-    density = F.when(F.min(divisor) > 0, _mean(F.try_divide(F.lit(1.0), divisor))).alias("peer_density")
-    sites = rims.select("site", "x", "y", "weight")
-    scored = compared.groupBy("site").agg(density).join(sparseness, "site").join(sites, "site")
-    score = (F.col("sparseness") * F.col("peer_density")).alias("score")
-    return write_scratch(scored.select(*sites.columns, "span", score))
+    compared, divisor = measured.withColumn("divisor", F.when(n_points > 0, _fill_in("sparseness"))), F.col("divisor")
+    density = F.when(F.min(divisor).over(by_site) > 0, _mean(F.try_divide(F.lit(1.0), divisor), n_points))
+    scored = compared.select("site", "x", "y", "weight", "span", (F.col("sparseness") * density).alias("score"))
+    return write_scratch(scored.where(F.col("x").isNotNull()))
 
 
 def _nearest_sites(leaves: Leaves, sites: DataFrame, m: int) -> DataFrame:
-    """Each `site` with its `span` and every `peer` location within that, itself included.
+    """Each `site` with every `peer` location within its span, itself included.
 
-    `n_points` is the number of peers that a point of the site has there, at the given `distance`. `peer_span` and
-    `peer_sparseness` are null unless the peer's stretch settled them.
+    `n_points` is the number of peers that a point of the site has there, at the given `distance`, and `weight` that
+    of all points there. `peer_span` and `peer_sparseness` are null unless the peer's stretch settled them. Only the
+    row that pairs a site with itself has its `x`, `y` and `span`.
     """
-    _, candidates = leaves.search(sites, F.col("site"))
+    _, candidates = leaves.search(sites, F.col("site"), ["score"])
+    is_own = F.col("site") == F.col("visitor")
+    candidates = candidates.withColumns({axis: F.when(is_own & (F.col("d2") == 0), F.col(axis)) for axis in "xy"})
     by_distance = Window.partitionBy("visitor").orderBy("d2")
     all_by_distance = by_distance.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     spanned = candidates.withColumn("squared_span", F.nth_value("d2", m + 1).over(all_by_distance))
     return spanned.where(F.col("d2") <= F.col("squared_span")).select(
         F.col("visitor").alias("site"),
-        F.sqrt("squared_span").alias("span"),
         F.col("site").alias("peer"),
         F.col("span").alias("peer_span"),
         F.col("sparseness").alias("peer_sparseness"),
         F.sqrt("d2").alias("distance"),
-        (F.col("weight") - (F.col("site") == F.col("visitor")).cast("int")).alias("n_points"),
+        (F.col("weight") - is_own.cast("int")).alias("n_points"),
+        "weight",
+        "x",
+        "y",
+        F.when(is_own, F.sqrt("squared_span")).alias("span"),
     )
 
 
-def _fill_in(peers: DataFrame, name: str, by_site: DataFrame) -> DataFrame:
-    """Replace the nulls of a column by the peer's value in a table of sites and values. Other rows aren't joined."""
-    is_open = F.col(name).isNull()
-    return peers.where(~is_open).unionByName(peers.where(is_open).drop(name).join(by_site.toDF("peer", name), "peer"))
+def _fill_in(measure: str) -> Column:
+    """The peer's `measure` as its stretch settled it, or else from the row that pairs the peer with itself."""
+    return F.coalesce(f"peer_{measure}", F.max(measure).over(Window.partitionBy("peer")))
 
 
-def _mean(value: Column) -> Column:
-    return F.sum(value * F.col("n_points")) / F.sum("n_points")
+def _mean(value: Column, weight: Column) -> Column:
+    """The weighted mean over the rows of a site."""
+    by_site = Window.partitionBy("site")
+    return F.sum(value * weight).over(by_site) / F.sum(weight).over(by_site)

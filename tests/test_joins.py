@@ -38,6 +38,17 @@ def test_a_hot_key_is_spread_over_tasks(spark, configure):
     assert max(loads) < 60_000 / 5
 
 
+def test_a_hot_key_is_spread_by_the_size_that_the_table_gives(spark, configure):
+    configure(HOT_KEY_ROWS.key, 200)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.enabled", False)
+    rows = _skewed(spark, 60_000)
+    joined = salted_join(rows, rows.groupBy("key").count(), ["key"], size="count")
+    loads = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 60_000
+    assert max(loads) < 60_000 / 5
+
+
 def test_heavy_keys_finds_the_hot_key_and_its_size(spark):
     ((key, n_parts),) = tuples(heavy_keys(_skewed(spark, 60_000), ["key"], 1000))
     assert key == 0

@@ -3,10 +3,11 @@ import pytest
 
 from outskirts.arguments import ArgumentError
 from outskirts.limits import TASK_ROWS
-from outskirts.operators import leaves
+from outskirts.operators import leaves, local_outliers
 from outskirts.operators.local_outliers import local_outlier_scores
 from outskirts.plans import outliers
-from outskirts.sources.tables import read_points
+from outskirts.sources.scratch import write_scratch
+from outskirts.sources.tables import SCHEMAS, read_points, table_path
 from tests import brute
 from tests.brute import frame, tuples, with_ids
 
@@ -43,6 +44,48 @@ def test_the_search_makes_fewer_than_three_rows_per_point_for_ten_peers_each(spa
     assert 0 < sum(n_candidates) < 3 * len(points)
 
 
+def test_no_table_of_peers_is_stored_to_be_read_again(spark, monkeypatch):
+    stored = []
+
+    def recorded(rows):
+        stored.append(write_scratch(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(local_outliers, "write_scratch", recorded)
+    points = brute.awkward_points()
+    assert local_outlier_scores(frame(spark, points), 10).count() == len(points)
+    assert sum(table.count() for table in stored) <= len({point[1:] for point in points})
+
+
+def test_the_points_are_read_twice_even_if_the_heaps_are_too_many_to_broadcast(spark, tight_limits):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    points = brute.awkward_points()
+    rows = frame(spark, points).mapInArrow(counted, brute.POINT_SCHEMA)
+    assert_equals_brute_force(local_outlier_scores(rows, 3), points, 3)
+    assert n_read.value == 2 * len(points)
+
+
+def test_rows_that_come_twice_count_twice_and_unusable_ones_not_at_all(spark, any_limits, tmp_path):
+    points = brute.awkward_points(n=30) * 2
+    unusable = [(1, None, 1.0), (2, 1.0, None), (3, float("nan"), 0.0), (4, 0.0, 3.4e38)]
+    rows = [(own, None, x, y) for own, x, y in points + unusable]
+    spark.createDataFrame(rows, SCHEMAS["points"]).write.parquet(table_path(tmp_path, "points"))
+    assert_equals_brute_force(outliers.local_outlier_scores(spark, str(tmp_path)), points, 10)
+
+
+def test_locations_that_share_an_id_each_keep_their_row(spark):
+    points = [(1, 0.0, 0.0), (2, 1.0, 0.0), (3, 3.0, 0.0), (1, 50.0, 0.0), (4, 52.0, 0.0), (5, 57.0, 0.0)]
+    ids, spans, scores = zip(*tuples(local_outlier_scores(frame(spark, points), 2)))
+    assert (ids, spans) == ((1, 1, 2, 3, 4, 5), (1, 1, 2, 3, 5, 7))
+    assert scores == pytest.approx((6 / 5, 6 / 5, 35 / 48, 22 / 15, 275 / 228, 323 / 132))
+
+
 LATTICE = [(x, y) for x in range(-22, 22) for y in range(-22, 22)]
 RING = [(x, y) for x in range(-75, 76) for y in range(-75, 76) if x * x + y * y == 5525]
 CLOUD = np.random.default_rng(1).standard_t(2, (2000, 2)).round(2)
