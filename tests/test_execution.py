@@ -33,6 +33,13 @@ def test_the_grid_scans_only_the_coordinates_and_only_once(spark, data_dir, caps
     assert "GreaterThanOrEqual(x,-1.0E9)" in plan
 
 
+def test_the_sweep_shuffles_only_to_count_cells_to_deal_them_and_to_add_up(spark, data_dir, capsys):
+    plan = _final_plan(QUERIES["grid_outlier_sweep"](spark, data_dir), capsys)
+    assert plan.count("FileScan") == 1
+    assert plan.count("- Exchange") == 3
+    assert not re.search("Exchange.*block_i", plan)
+
+
 def test_assigning_centers_shuffles_nothing(spark, data_dir, capsys):
     assert "Exchange" not in _final_plan(QUERIES["nearest_center"](spark, data_dir), capsys)
 

@@ -1,6 +1,8 @@
+import numpy as np
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from outskirts.functions.geometry import cell_side
 from outskirts.operators import grid
 from tests import brute
 from tests.brute import frame, tuples, with_ids
@@ -47,6 +49,34 @@ def test_sweep_takes_fractional_distances(spark):
     assert tuples(grid.bounds_sweep(frame(spark, points), [7.25, 0.5], [2, 0])) == expected
 
 
+def _sweep(points, distances, limits):
+    return [
+        (d, m, len(brute.neighborhoods(points, d)), *brute.sure_and_uncertain(points, d, m))
+        for d in distances
+        for m in limits
+    ]
+
+
+@pytest.mark.parametrize("n_partitions", [1, 8])
+def test_sweep_counts_each_cell_once_across_the_borders_of_tiles(spark, configure, n_partitions):
+    configure("spark.sql.shuffle.partitions", n_partitions)
+    rng = np.random.default_rng(0)
+    corners = rng.integers(-2, 3, (1500, 2)) * 2**grid.TILE_BITS
+    points = with_ids((corners + rng.uniform(-6, 6, corners.shape)) * cell_side(2))
+    arguments = [2, 4], [1, 3, 6, 12, 20, 30]
+    assert tuples(grid.bounds_sweep(frame(spark, points), *arguments)) == _sweep(points, *arguments)
+
+
+def test_sweep_counts_repeated_rows_and_takes_a_null_coordinate_for_zero(spark):
+    points = brute.awkward_points(n=20) * 2 + [(7, 90.0, 90.0), (7, -90.0, 90.0), (None, 300.0, 1.0)]
+    found = grid.bounds_sweep(frame(spark, [*points, (8, None, 500.0), (9, None, None)]), [2, 50], [1, 3])
+    assert tuples(found) == _sweep([*points, (8, 0.0, 500.0), (9, 0.0, 0.0)], [2, 50], [1, 3])
+
+
+def test_sweep_of_no_points_has_a_row_of_zeros_per_combination(spark):
+    assert tuples(grid.bounds_sweep(frame(spark, []), [2, 5], [3])) == [(2, 3, 0, 0, 0), (5, 3, 0, 0, 0)]
+
+
 def test_a_tiny_distance_works_only_for_tiny_coordinates(spark):
     tiny = with_ids([(0, 0), (1e-15, 0), (9e-12, 0)])
     assert tuples(grid.outlier_bounds(frame(spark, tiny), 1e-12, 1)) == [(3, 1, 0)]
