@@ -40,6 +40,12 @@ def test_the_sweep_shuffles_only_to_count_cells_to_deal_them_and_to_add_up(spark
     assert not re.search("Exchange.*block_i", plan)
 
 
+def test_both_sides_of_the_distance_pairs_share_one_shuffle(spark, data_dir, capsys):
+    plan = _final_plan(QUERIES["distance_pairs"](spark, data_dir), capsys)
+    assert plan.count("- Exchange") == 1
+    assert not re.search("Exchange.*bin_x|Broadcast", plan)
+
+
 def test_assigning_centers_shuffles_nothing(spark, data_dir, capsys):
     assert "Exchange" not in _final_plan(QUERIES["nearest_center"](spark, data_dir), capsys)
 

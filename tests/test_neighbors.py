@@ -39,8 +39,8 @@ def test_new_points_do_not_count_for_each_other(spark, any_limits):
     assert tuples(found, "point_id", "n_neighbors") == sorted(expected)
 
 
-def test_distance_pairs_stand_for_every_pair_of_points(spark, any_limits):
-    points = sorted(brute.awkward_points(n=45))
+def assert_pairs_equal_brute_force(spark, points):
+    points = sorted(points)
     names = {}
     for own, x, y in points:
         names.setdefault((x, y), own)
@@ -53,6 +53,33 @@ def test_distance_pairs_stand_for_every_pair_of_points(spark, any_limits):
     assert found == sorted((*pair, n) for pair, n in expected.items())
 
 
+def test_distance_pairs_stand_for_every_pair_of_points(spark, any_limits):
+    assert_pairs_equal_brute_force(spark, brute.awkward_points(n=45))
+
+
+@pytest.mark.parametrize("n_partitions", [1, 8])
+def test_pairs_across_the_borders_of_tiles_are_found_once(spark, configure, n_partitions):
+    configure("spark.sql.shuffle.partitions", n_partitions)
+    rng = np.random.default_rng(0)
+    corners = rng.choice([-1, 0, 1, 24_000_000], (900, 2)) * (5 * neighbors.BIN_SIDE * neighbors.TILE_BINS)
+    assert_pairs_equal_brute_force(spark, with_ids(corners + rng.integers(-6, 7, corners.shape)))
+
+
+def test_pairs_between_a_crowded_bin_and_calm_ones_are_found_once(spark, any_limits, configure):
+    configure(BOX_LOCATIONS.key, 60)
+    rng = np.random.default_rng(0)
+    points = with_ids(np.concatenate([rng.normal(2, 0.3, (80, 2)), rng.uniform(-25, 25, (150, 2))]))
+    assert_pairs_equal_brute_force(spark, points)
+
+
+def test_pairs_of_odd_rows_and_of_none(spark):
+    repeated = [(1, -1.0, 0.0), (1, -1.0, 0.0), (1, 1.0, 0.0), (2, 0.0, -2.0)]
+    unusable = [(None, 0.0, 1.0), (3, None, 0.0), (4, 0.0, float("nan"))] * 2
+    found = tuples(neighbors.distance_pairs(frame(spark, repeated + unusable), 5))
+    assert found == [(1, 1, 0.0, 1), (1, 1, 4.0, 1), (1, 2, 5.0, 1), (1, 2, 5.0, 2)]
+    assert neighbors.distance_pairs(frame(spark, []), 5).isEmpty()
+
+
 @pytest.mark.parametrize("origin", [0, -10.05, 999_999_990])
 def test_a_distance_of_exactly_d_counts(spark, origin):
     points = with_ids([(origin + dx, dy) for dx, dy in [(0, 0), (3, 4), (5, 0), (-5, 0), (0, -5.000001)]])
